@@ -1,0 +1,182 @@
+"""The tables: their columns, types and constraints.
+
+Parquet enforces none of the constraints, so loads check them with queries before they write.
+"""
+
+from dataclasses import dataclass, replace
+from typing import Protocol, Self
+
+from pyspark.sql import DataFrame
+
+from panelflow.functions.numbers import AMOUNT
+
+
+@dataclass(frozen=True)
+class Field:
+    """A column. `default` is the SQL expression that stands in when a delivery omits it."""
+
+    name: str
+    type: str
+    nullable: bool = False
+    max_length: int | None = None
+    default: str | None = None
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table whose first column is its primary key.
+
+    A fact holds the primary key of each of its `dimensions` under the same name. `measure` is the
+    column that can be added up, and `kind` the dimension that says what was measured.
+    """
+
+    name: str
+    fields: tuple[Field, ...]
+    natural_key: tuple[str, ...] = ()
+    dimensions: tuple[Self, ...] = ()
+    measure: str | None = None
+    kind: Self | None = None
+
+    @property
+    def primary_key(self) -> str:
+        return self.fields[0].name
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.name for field in self.fields]
+
+    @property
+    def attributes(self) -> list[str]:
+        """The columns outside both keys: what a revision may change."""
+        return [name for name in self.columns[1:] if name not in self.natural_key]
+
+    @property
+    def unique_keys(self) -> dict[str, tuple[str, ...]]:
+        keys = {"primary": (self.primary_key,), "natural": self.natural_key}
+        return {name: key for name, key in keys.items() if key}
+
+    @property
+    def ddl(self) -> str:
+        return ", ".join(f"{field.name} {field.type}" for field in self.fields)
+
+
+class TableStore(Protocol):
+    """Anything that holds declared tables: a folder, a warehouse or a database."""
+
+    def read(self, table: Table) -> DataFrame: ...
+
+
+def _ids(*names: str) -> tuple[Field, ...]:
+    return tuple(Field(name, "bigint") for name in names)
+
+
+def _text(name: str, max_length: int, nullable: bool = False) -> Field:
+    return Field(name, "string", nullable, max_length)
+
+
+DIM_COUNTRY = Table(
+    "dim_country",
+    (
+        *_ids("country_id"),
+        _text("name", 100),
+        _text("code", 10),
+        _text("region", 50, nullable=True),
+        Field("accession_date", "date", nullable=True),
+    ),
+)
+DIM_TIME = Table(
+    "dim_time",
+    (
+        *_ids("time_id"),
+        Field("year", "int"),
+        Field("quarter", "int", nullable=True),
+        Field("month", "int", nullable=True),
+    ),
+)
+DIM_FLOW_TYPE = Table(
+    "dim_flow_type",
+    (*_ids("flow_type_id"), _text("name", 100), _text("category", 50, nullable=True)),
+)
+DIM_SOURCE = Table(
+    "dim_source",
+    (
+        *_ids("source_id"),
+        _text("name", 100),
+        _text("dataset", 50),
+        _text("source_type", 50, nullable=True),
+        _text("filter_text", 255, nullable=True),
+    ),
+)
+DIM_INDICATOR = Table(
+    "dim_indicator",
+    (
+        *_ids("indicator_id"),
+        _text("name", 100),
+        _text("unit", 50),
+        _text("description", 255, nullable=True),
+    ),
+)
+
+_QUALITY = (
+    Field("is_interpolated", "boolean", default="false"),
+    _text("quality_flag", 20, nullable=True),
+)
+FACT_MIGRATION = Table(
+    "fact_migration",
+    (
+        *_ids("migration_id", "country_id", "time_id", "flow_type_id", "source_id"),
+        Field("migrants", "bigint", nullable=True),
+        *_QUALITY,
+    ),
+    natural_key=("country_id", "time_id", "flow_type_id", "source_id"),
+    dimensions=(DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_SOURCE),
+    measure="migrants",
+    kind=DIM_FLOW_TYPE,
+)
+FACT_INDICATOR = Table(
+    "fact_indicator",
+    (
+        *_ids("indicator_fact_id", "country_id", "time_id", "indicator_id", "source_id"),
+        Field("value", AMOUNT),
+        *_QUALITY,
+    ),
+    natural_key=("country_id", "time_id", "indicator_id", "source_id"),
+    dimensions=(DIM_COUNTRY, DIM_TIME, DIM_INDICATOR, DIM_SOURCE),
+    measure="value",
+    kind=DIM_INDICATOR,
+)
+FACT_FORECAST = Table(
+    "fact_forecast",
+    (
+        *_ids("forecast_id", "country_id", "time_id", "flow_type_id"),
+        Field("value", AMOUNT),
+        _text("method", 100),
+        Field("created_at", "timestamp_ntz", default="localtimestamp()"),
+    ),
+    dimensions=(DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE),
+    measure="value",
+    kind=DIM_FLOW_TYPE,
+)
+
+DIMENSIONS = (DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_SOURCE, DIM_INDICATOR)
+FACTS = (FACT_MIGRATION, FACT_INDICATOR, FACT_FORECAST)
+TABLES = DIMENSIONS + FACTS
+
+
+def _staged(name: str, fact: Table) -> Table:
+    """Rows offered for a fact. Nothing about them is checked yet, and amounts are doubles."""
+    offered = tuple(
+        replace(field, type="double" if field.type == AMOUNT else field.type, nullable=True)
+        for field in fact.fields
+    )
+    delivery = (
+        *_ids("batch_id"),
+        Field("revised_at", "timestamp_ntz"),
+        Field("received_at", "timestamp_ntz"),
+    )
+    return replace(fact, name=name, fields=offered + delivery)
+
+
+STAGED_MIGRATION = _staged("staged_migration", FACT_MIGRATION)
+STAGED_INDICATOR = _staged("staged_indicator", FACT_INDICATOR)
+STAGED = {FACT_MIGRATION: STAGED_MIGRATION, FACT_INDICATOR: STAGED_INDICATOR}
