@@ -1,71 +1,59 @@
-"""The text of a published cell: a number or ``:`` for missing, then maybe a quality flag."""
+"""The text of a published cell: a number or ``:`` for missing, then maybe a quality flag.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+These functions take and return SQL text, so that they can be used inside SQL lambdas.
+"""
 
-from panelflow.functions.numbers import finite_or_null
+TAB = "'\t'"
 
-MISSING = ":"
+# (?U) makes \s match all Unicode white space. Possessive quantifiers keep long notes linear.
+_NUMBER = r"[+-]?+(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?>[eE][+-]?[0-9]+)?+"
+_SPACES = r"[^\S\t]*+"
+_CELL_TO_CLEAN = rf"(?U)\t(?![0-9]++\.?+[0-9]*+ ?+(?![^\t])){_SPACES}({_NUMBER}(?!\S))?+[^\t]*+"
+_UNUSUAL_CELL = rf"(?U)\t{_SPACES}(?!(?>:|[0-9]{{1,18}}(?:\.[0-9]*)?)?+(?!\S))"
+_STATES_SOMETHING = r"(?U)^\s*+(?!:(?!\S))\S"
+_FLAG = r"(?U)^\s*+\S++\s++(?!:(?!\S))(\S+)"
 
-# Quantifiers are possessive, so that matching stays linear on cells that carry long notes.
-_SPACE = r"\p{IsWhite_Space}"
-_TEXT = r"\P{IsWhite_Space}"
-_NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_LEADING_NUMBER = rf"^{_SPACE}*+({_NUMBER})(?!{_TEXT})"
-_FLAG = rf"^{_SPACE}*+{_TEXT}++{_SPACE}++(?!{MISSING}(?!{_TEXT}))({_TEXT}++)"
-_STATES_NOTHING = rf"^{_SPACE}*+{MISSING}?+(?!{_TEXT})"
-_UNUSUAL_CELL = rf"\t(?!(?:{MISSING}|-?+[0-9]{{1,18}}+(?:\.[0-9]*+)?+)?+(?!{_TEXT}))"
 
-
-def is_blank(text: Column) -> Column:
+def is_blank(text: str) -> str:
     """True for null, empty and white-space-only text."""
-    return text.isNull() | ~text.rlike(_TEXT)
+    return rf"({text} IS NULL OR {text} NOT RLIKE r'(?U)\S')"
 
 
-def strip(text: Column) -> Column:
+def strip(text: str) -> str:
     """Trim Unicode white space. The built-in ``trim`` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, rf"^{_SPACE}++|{_SPACE}++\z", "")
-
-
-def count_of(text: Column, separator: str) -> Column:
-    """How often a single ASCII character occurs."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(separator)))
+    return rf"regexp_replace({text}, r'(?U)^\s++|\s++\z', '')"
 
 
-def number_text(cell: Column) -> Column:
-    """The cell's first token if it is spelled like a decimal number, else the empty string.
+def number_texts(line: str) -> str:
+    """A line's fields, each cell cut down to its number, or to nothing if it starts with none.
 
-    A bare cast would also accept ``12d``, ``12f`` and ``nan``.
+    A bare cast would also read ``12d``, ``12f`` and ``nan`` as numbers. One pass over the line,
+    which leaves plain cells as they are, is several times faster than one match per cell.
     """
-    return F.regexp_extract(cell, _LEADING_NUMBER, 1)
-
-
-def to_value(text: Column) -> Column:
-    """The value of a `number_text`; null if there is none or a double cannot hold it."""
-    return F.when(text != "", finite_or_null(text.cast("double")))
+    return f"split(regexp_replace({line}, r'{_CELL_TO_CLEAN}', '\t$1'), {TAB})"
 
 
-def flag_text(cell: Column) -> Column:
-    """The cell's second token, or the empty string if that is absent or the missing marker."""
-    return F.regexp_extract(cell, _FLAG, 1)
+def to_number(number_text: str) -> str:
+    """One of the `number_texts` as a double, which `finite` still has to vet."""
+    return f"CASE WHEN {number_text} <> '' THEN double({number_text}) END"
 
 
-def to_flag(text: Column) -> Column:
-    """The flag of a `flag_text`; null if there is none."""
-    return F.when(text != "", text)
+def finite(number: str) -> str:
+    """Null for a number that a double cannot hold."""
+    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
 
 
-def cells_of(line: Column) -> Column:
-    """The fields of a tab-separated line after its first."""
-    return F.slice(F.split(line, "\t"), 2, F.octet_length(line))
+def flag_text(cell: str, number_text: str) -> str:
+    """The cell's second token; null or empty if that is absent or the missing marker."""
+    return f"CASE WHEN {cell} <> {number_text} THEN regexp_extract({cell}, r'{_FLAG}', 1) END"
 
 
-def has_unreadable_cell(line: Column) -> Column:
+def has_unreadable_cell(line: str) -> str:
     """True if some cell starts with a token that is neither a number nor the missing marker.
 
-    One scan clears the lines that hold only plain cells; the others are read cell by cell.
+    One scan clears the lines that hold only ordinary cells; the others are read cell by cell.
     """
-    return line.rlike(_UNUSUAL_CELL) & F.exists(
-        cells_of(line),
-        lambda cell: ~cell.rlike(_STATES_NOTHING) & to_value(number_text(cell)).isNull(),
-    )
+    pairs = f"zip_with(split({line}, {TAB}), {number_texts(line)}, (raw, cut) -> struct(raw, cut))"
+    unreadable = f"{finite(to_number('cell.cut'))} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
+    return f"""({line} RLIKE r'{_UNUSUAL_CELL}'
+        AND exists(slice({pairs}, 2, octet_length({line})), cell -> {unreadable}))"""

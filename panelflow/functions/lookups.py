@@ -1,5 +1,6 @@
-"""Small fixed lookups written into the plan."""
+"""Small fixed values written into the plan."""
 
+import json
 from collections.abc import Mapping
 from itertools import chain
 
@@ -13,5 +14,10 @@ def lookup(key: Column, mapping: Mapping) -> Column:
     return F.try_element_at(F.create_map(*entries), key)
 
 
+def nested_literal(value: list | dict, data_type: str) -> Column:
+    """Lists and dictionaries as one constant of the given type."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def year_array(years: range) -> Column:
-    return F.sequence(F.lit(years[0]), F.lit(years[-1]))
+    return F.expr(f"sequence({years[0]}, {years[-1]})")

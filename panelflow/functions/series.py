@@ -1,81 +1,64 @@
-"""Expressions over one series held as an array in year order."""
+"""Expressions over one series held as an array in year order. Arguments are column names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelflow.functions.numbers import finite_or_null
 
-
-def _steps_to_known(values: Column) -> Column:
+def _steps_to_known(values: str) -> str:
     """The position of the first non-null element, counted from 1; 0 if there is none."""
-    return F.array_position(F.transform(values, F.isnotnull), True).cast("int")
+    return f"int(array_position(transform({values}, other -> other IS NOT NULL), true))"
 
 
-def _between(left: Column, right: Column, behind: Column, ahead: Column) -> Column:
-    """The point `behind` steps after `left` and `ahead` steps before `right`."""
-    span = behind + ahead
-    along_slope = (right - left) / span * behind + left
-    without_overflow = left * (ahead / span) + right * (behind / span)
-    return F.coalesce(finite_or_null(along_slope), without_overflow)
+def _sum(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
 
 
-def fill_linearly(values: Column) -> Column:
+def fill_linearly(values: str) -> Column:
     """Fill nulls on the straight line between their nearest known neighbours, by position.
 
     Nulls at either end take the nearest known value, and an all-null series stays as it is.
+    Working with halves is exact, and keeps the difference of two huge values finite.
     """
-
-    def distances(value: Column, index: Column) -> Column:
-        behind = _steps_to_known(F.reverse(F.slice(values, 1, index)))
-        ahead = _steps_to_known(F.slice(values, index + 2, F.size(values)))
-        return F.when(value.isNull(), F.struct(behind.alias("behind"), ahead.alias("ahead")))
-
-    def fill(gap: Column, index: Column) -> Column:
-        behind, ahead = gap["behind"], gap["ahead"]
-        left, right = F.get(values, index - behind), F.get(values, index + ahead)
-        return (
-            F.when(gap.isNull(), F.get(values, index))
-            .when(behind == 0, right)
-            .when(ahead == 0, left)
-            .otherwise(_between(left, right, behind, ahead))
-        )
-
-    return F.transform(F.transform(values, distances), fill)
-
-
-def longest_gap(values: Column) -> Column:
+    gaps = f"""transform({values}, (value, i) -> CASE WHEN value IS NULL THEN struct(
+        {_steps_to_known(f"reverse(slice({values}, 1, i))")} AS behind,
+        {_steps_to_known(f"slice({values}, i + 2, size({values}))")} AS ahead) END)"""
+    earlier, later = f"{values}[i - gap.behind]", f"{values}[i + gap.ahead]"
+    half_step = f"({later} / 2 - {earlier} / 2) / (gap.behind + gap.ahead)"
+    return F.expr(f"""transform({gaps}, (gap, i) -> CASE
+        WHEN gap IS NULL THEN {values}[i]
+        WHEN gap.behind = 0 THEN {later}
+        WHEN gap.ahead = 0 THEN {earlier}
+        ELSE 2 * ({earlier} / 2 + {half_step} * gap.behind) END)""")
+
+
+def longest_gap(values: str) -> Column:
     """The length of the longest run of nulls."""
-    pattern = F.array_join(F.transform(values, lambda v: F.when(v.isNull(), "-")), "", "x")
-    return F.array_max(F.transform(F.split(pattern, "x"), F.length))
+    return F.expr(f"""aggregate({values}, struct(0 AS run, 0 AS longest), (seen, value) -> CASE
+        WHEN value IS NULL THEN struct(seen.run + 1 AS run,
+                                       greatest(seen.longest, seen.run + 1) AS longest)
+        ELSE struct(0 AS run, seen.longest AS longest) END).longest""")
 
 
-def array_sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
-def rmse(actual: Column, predicted: Column) -> Column:
+def rmse(actual: str, predicted: str) -> Column:
     """The root mean squared difference of two arrays. ``hypot`` keeps large errors finite."""
-    errors = F.zip_with(actual, predicted, lambda a, p: a - p)
-    return F.aggregate(errors, F.lit(0.0), F.hypot) / F.sqrt(F.array_size(actual))
-
+    errors = f"zip_with({actual}, {predicted}, (a, p) -> a - p)"
+    length = f"aggregate({errors}, 0D, (total, error) -> hypot(total, error))"
+    return F.expr(f"{length} / sqrt(array_size({actual}))")
 
-def extend_trend(years: Column, values: Column, future_years: Column) -> Column:
-    """The least-squares line of the values on two or more calendar years, at each future year."""
-    count = F.size(years)
 
-    def project(means: Column) -> Column:
-        offsets = F.transform(years, lambda year: year - means["year"])
-        products = F.zip_with(offsets, values, lambda dx, value: dx * (value - means["value"]))
-        slope = array_sum(products) / array_sum(F.transform(offsets, lambda dx: dx * dx))
-        return _given(
-            slope,
-            lambda b: F.transform(future_years, lambda x: means["value"] + b * (x - means["year"])),
-        )
+def extend_trend(years: str, values: str, future_years: str, floor: str = "NULL") -> Column:
+    """The least-squares line of the values on two or more calendar years, at each future year.
 
-    mean_year, mean_value = array_sum(years) / count, array_sum(values) / count
-    return _given(F.struct(mean_year.alias("year"), mean_value.alias("value")), project)
-
-
-def _given(value: Column, use) -> Column:
-    """Evaluate `value` once and hand it to `use`. Inside a lambda it would run per element."""
-    return F.transform(F.array(value), use)[0]
+    Years and values are measured from their first element, so that large numbers do not cancel.
+    `floor` is the SQL for the lowest value allowed.
+    """
+    n, dx, dy = f"size({years})", f"double(x - {years}[0])", f"(y - {values}[0])"
+    terms = {"x": dx, "y": dy, "xx": f"{dx} * {dx}", "xy": f"{dx} * {dy}"}
+    sums = ", ".join(
+        f"{_sum(f'zip_with({years}, {values}, (x, y) -> {term})')} AS {name}"
+        for name, term in terms.items()
+    )
+    slope = f"({n} * s.xy - s.x * s.y) / ({n} * s.xx - s.x * s.x)"
+    fitted = f"greatest({values}[0] + s.y / {n} + {slope} * ({dx} - s.x / {n}), {floor})"
+    path = f"transform({future_years}, x -> {fitted})"
+    return F.expr(f"transform(array(struct({sums})), s -> {path})[0]")

@@ -16,12 +16,14 @@ def fit_holt(history: Column, steps: int) -> Column:
 
 
 def fit(values: np.ndarray, steps: int) -> np.ndarray:
-    offsets = values - values[0]
+    """The starting state absorbs any straight line, so only the offsets from one are searched."""
+    slope = (values[-1] - values[0]) / (len(values) - 1)
+    offsets = values - values[0] - slope * np.arange(len(values))[:, None]
     scale = magnitude(offsets)
     offsets = offsets / scale
     alpha, beta = minimise(_loss, offsets, _GRID, _confine)
     _, level0, trend0 = _best_start(offsets, alpha, beta)
-    level0, trend0 = values[0] + level0 * scale, trend0 * scale
+    level0, trend0 = values[0] - slope + level0 * scale, slope + trend0 * scale
     states = list(_smooth(values, alpha, beta, level0, trend0))
     sse = sum(error * error for error, _, _ in states)
     _, level, trend = states[-1]

@@ -15,24 +15,29 @@ _COMPASS = np.array([(a, b) for a in (-1, 0, 1) for b in (-1, 0, 1) if a or b]).
 _FIRST_STEP = 0.05
 _REFINEMENTS = 12
 # Work is cut into arrays of about this many numbers, which stay in the processor's cache.
-_BLOCK = 12_000
+_BLOCK = 16_000
 
 
 def minimise(loss: Callable, series: np.ndarray, grid: np.ndarray, confine: Callable) -> np.ndarray:
-    """Each series' best two parameters, as two rows.
+    """Each series' best two parameters, as two rows. The series should be scaled to about 1.
 
     Losses on short series have several valleys, so the whole `grid` is tried first. From its best
     point a compass search moves downhill, halving its step whenever it cannot, and `confine`
-    pulls its trials back into the allowed region.
+    pulls its trials back into the allowed region. Trials are only compared, for which single
+    precision is enough and twice as fast.
     """
+
+    def rough_loss(values: np.ndarray, parameters: np.ndarray) -> np.ndarray:
+        return loss(values.astype(np.float32), *parameters.astype(np.float32))
+
     count = series.shape[1]
     width = max(1, _BLOCK // grid.shape[1])
     blocks = (series[:, start : start + width, None] for start in range(0, count, width))
-    best = grid[:, np.concatenate([loss(block, *grid).argmin(axis=1) for block in blocks])]
-    lowest, step, each = loss(series, *best), np.full(count, _FIRST_STEP), np.arange(count)
+    best = grid[:, np.concatenate([rough_loss(block, grid).argmin(axis=1) for block in blocks])]
+    lowest, step, each = rough_loss(series, best), np.full(count, _FIRST_STEP), np.arange(count)
     for _ in range(_REFINEMENTS):
         trials = confine(best[:, None] + _COMPASS * step)
-        losses = loss(series, *trials)
+        losses = rough_loss(series, trials)
         pick = losses.argmin(axis=0)
         improved = losses[pick, each] < lowest
         best = np.where(improved, trials[:, pick, each], best)

@@ -17,17 +17,17 @@ def faulty_lines(archive: Archive) -> DataFrame:
 
     Short lines and lines with an unreadable cell are `usable`: the rest of them still loads.
     """
-    line = F.col("line")
     reason = F.coalesce(
-        F.when(F.col("periods").isNull(), "unknown_file"),
+        F.when(F.isnull("header"), "unknown_file"),
         parsing.structure_fault(),
-        F.when(cells.count_of(line, "\t") < F.size("periods"), "short"),
-        F.when(cells.has_unreadable_cell(line), "bad_cell"),
+        F.when(F.size("fields") - 1 < F.size("periods"), "short"),
+        F.when(F.expr(cells.has_unreadable_cell("line")), "bad_cell"),
     )
+    lines = archive.lines.join(parsing.parse_headers(archive.files), "file_id", "left")
     return (
-        archive.lines.join(parsing.parse_headers(archive.files), "file_id", "left")
+        parsing.split_lines(lines)
         .withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
+        .where(F.isnotnull("reason"))
         .groupBy("file_id", "line_no", "reason", "line")
         .agg(F.count("*").alias("copies"))
         .withColumn("usable", F.col("reason").isin("short", "bad_cell"))
@@ -37,12 +37,13 @@ def faulty_lines(archive: Archive) -> DataFrame:
 
 def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per file, how many lines were repeated, malformed, filtered out, of other places or kept."""
-    stage, code, lines = F.col("stage"), F.col("code"), F.col("lines")
+    stage, lines = F.col("stage"), F.col("lines")
     dropped_at = F.when(parsing.structure_fault().isNotNull(), "malformed").when(
-        parsing.measure_of(study).isNull(), "filtered"
+        ~parsing.passes_a_filter(), "filtered"
     )
+    headers = parsing.with_filters(parsing.parse_headers(archive.files), study)
     per_line = (
-        parsing.with_members(archive.lines.join(parsing.parse_headers(archive.files), "file_id"))
+        parsing.split_lines(archive.lines.join(headers, "file_id"))
         .withColumn("stage", dropped_at)
         .withColumn("code", F.when(stage.isNull(), parsing.member(study.place_dimension)))
         .groupBy("file_id", "line_no", "stage", "code")
@@ -55,7 +56,7 @@ def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STU
     outcome = F.coalesce(stage, "membership", F.lit("outside"))
     outcomes = ("malformed", "filtered", "outside", "kept")
     per_file = (
-        per_place.join(kept.where(code.isNotNull()), "code", "left")
+        per_place.join(kept, "code", "left")
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("line_count"),
@@ -109,7 +110,7 @@ def repeated_observations(
     newest_high = F.max(F.struct(*release, stated.alias("value")))["value"]
     newest_low = -F.max(F.struct(*release, (-stated).alias("value")))["value"]
     return (
-        parsing.observations(once, columns, study.years)
+        parsing.observations(parsing.split_lines(once), columns, study.years)
         .groupBy(*key)
         .agg(
             F.count("*").alias("candidates"),
@@ -137,7 +138,7 @@ def series_coverage(
         F.size(F.filter("flags", F.isnotnull)).alias("flagged"),
         F.array_min(known_years).alias("first_known"),
         F.array_max(known_years).alias("last_known"),
-        longest_gap(values).alias("longest_gap"),
+        longest_gap("values").alias("longest_gap"),
     )
     measures = F.explode(F.lit([source.measure for source in study.sources]))
     expected = members.select("code").distinct().select(measures.alias("measure"), "code")

@@ -33,7 +33,8 @@ def balance_by_citizenship(
     lines = study_lines(archive, members, _for_any_citizenship(study))
     lines = lines.withColumn("citizen", member(study.citizen_dimension))
     keys = ("measure", *_PAIR)
-    statements = line_statements(keep_members(lines, "citizen", members), keys, study.years)
+    lines = keep_members(lines, "citizen", members)
+    statements = line_statements(lines, keys, study.years, flags=False)
 
     def side(measure: str) -> Column:
         return F.first(F.when(F.col("measure") == measure, F.col("statements")), ignorenulls=True)

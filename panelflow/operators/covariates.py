@@ -23,20 +23,18 @@ _FEATURES = ("years", *COVARIATES)
 _FUTURE_FEATURES = tuple(f"future_{name}" for name in _FEATURES)
 
 
-def _projection(measure: Column, values: Column, future_years: Column) -> Column:
-    """A covariate's own straight line. Only unemployment is kept from falling below 0."""
-    return F.transform(
-        extend_trend(F.col("years"), values, future_years),
-        lambda value: F.when(measure == UNEMPLOYMENT, floor_at_zero(value)).otherwise(value),
-    )
+def _projection(measure: str, values: str) -> Column:
+    """A covariate's own straight line over the `future_years`. Only unemployment stops at 0."""
+    floor = f"CASE WHEN {measure} = '{UNEMPLOYMENT}' THEN 0D END"
+    return extend_trend("years", values, "future_years", floor)
 
 
 def extrapolate_covariates(series: DataFrame, years: range) -> DataFrame:
     """GDP and unemployment of each country, `projected` to each of the years."""
     measure = F.col("measure")
     usable = series.where(measure.isin(*COVARIATES) & (F.size("years") >= 2) & has_values())
-    path = _projection(measure, F.col("filled"), year_array(years))
-    steps = usable.select(*FLOW_KEYS, F.posexplode(path).alias("step", "projected"))
+    path = F.posexplode(_projection("measure", "filled")).alias("step", "projected")
+    steps = usable.withColumn("future_years", year_array(years)).select(*FLOW_KEYS, path)
     return steps.select(*FLOW_KEYS, (F.col("step") + years[0]).alias("year"), "projected")
 
 
@@ -61,10 +59,7 @@ def _flows_with_covariates(series: DataFrame) -> DataFrame:
 
 def _with_future(flows: DataFrame) -> DataFrame:
     """Add both covariates, projected to the `future_years`."""
-    years = F.col("future_years")
-    return flows.withColumns(
-        {f"future_{name}": _projection(F.lit(name), F.col(name), years) for name in COVARIATES}
-    )
+    return flows.withColumns({f"future_{c}": _projection(f"'{c}'", c) for c in COVARIATES})
 
 
 def align_covariates(series: DataFrame, years: range) -> DataFrame:
@@ -90,7 +85,7 @@ def _grow_forests(flows: DataFrame) -> DataFrame:
         F.array(*(F.col(name).cast("array<double>") for name in names))
         for names in (_FEATURES, _FUTURE_FEATURES)
     )
-    return _with_future(spread(flows, FLOW_KEYS)).withColumns(
+    return spread(_with_future(flows), FLOW_KEYS).withColumns(
         {
             "method": F.lit(RANDOM_FOREST),
             "low": floor_at_zero(F.array_min("filled")),
@@ -119,7 +114,7 @@ def backtest_forest(series: DataFrame) -> DataFrame:
             **{name: training_part(name) for name in ("filled", *_FEATURES)},
         }
     )
-    scored = _grow_forests(split).withColumn("rmse", rmse(F.col("actual"), F.col("path")))
+    scored = _grow_forests(split).withColumn("rmse", rmse("actual", "path"))
     return scored.select("*", F.posexplode_outer("future_years").alias("index", "year")).select(
         *FLOW_KEYS,
         "year",

@@ -33,7 +33,7 @@ def long_enough(series: DataFrame) -> DataFrame:
 
 def has_values() -> Column:
     """True for a series with a known value, and so with every gap filled."""
-    return F.exists("values", F.isnotnull)
+    return F.isnotnull(F.array_max("values"))
 
 
 def training_part(values: Column | str) -> Column:
@@ -97,10 +97,8 @@ def select_models(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     scored = (F.col("history") >= MIN_VALIDATED_HISTORY) & filled.isNotNull()
     training = F.when(scored, training_part(filled))
     tried = _with_both_fits(_histories(series, keys), training, training, TEST_ROWS)
-    errors = {
-        f"rmse_{method}": finite_or_null(rmse(held_out_part(filled), F.col(method)["path"]))
-        for method in (ARIMA, HOLT)
-    }
+    tried = tried.withColumn("actual", held_out_part(filled))
+    errors = {f"rmse_{m}": finite_or_null(rmse("actual", f"{m}.path")) for m in (ARIMA, HOLT)}
     arima_error, holt_error = F.col("rmse_arima"), F.col("rmse_holt")
     holt_wins = F.coalesce(F.round(holt_error, 6) < F.round(arima_error, 6), holt_error.isNotNull())
     choice = {

@@ -1,170 +1,187 @@
 """From raw lines to observations, reading every line by the header of its own file.
 
-Headers are data here, not schema: each is parsed once into arrays and joined to its lines. So one
-plan reads any number of files, whatever their dimensions and periods and the order of either.
+Headers are data here, not schema. Whatever depends on a file's layout is worked out once from its
+header and joined to its lines, so one plan reads any number of files, whatever their dimensions
+and periods and the order of either.
 """
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import and_
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import cells
-from panelflow.functions.lookups import year_array
+from panelflow.functions.cells import TAB
+from panelflow.functions.lookups import nested_literal
 from panelflow.sources.tables import Archive
 from panelflow.study import Study
 
+_SERIES_KEY = f"substring_index(line, {TAB}, 1)"
+_SOURCES_TYPE = "array<struct<measure: string, dataset: string, conditions: map<string, string>>>"
 
-def parse_headers(files: DataFrame, years: range | None = None) -> DataFrame:
-    """Replace each file's header by its `dimensions` and `periods`.
 
-    With `years`, also add `year_fields`: for each of those years the index of its field in the
-    file's lines, or 0 if the file does not state it.
-    """
-    header = F.col("header")
-    names = F.regexp_replace(F.substring_index(header, "\t", 1), r"\\[^,]*+\z", "")
-    parsed = files.withColumns(
-        {
-            "dimensions": F.transform(F.split(names, ","), cells.strip),
-            "periods": F.transform(cells.cells_of(header), cells.strip),
-        }
-    ).drop("header")
-    if years is None:
-        return parsed
-    fields = F.transform(
-        year_array(years),
-        lambda year: F.array_position("periods", year.cast("string")).cast("int"),
+def parse_headers(files: DataFrame) -> DataFrame:
+    """Add each file's `dimensions` and `periods`. The last dimension's name ends at a backslash."""
+    names = rf"regexp_replace(substring_index(header, {TAB}, 1), r'\\[^,]*+\z', '')"
+    labels = f"slice(split(header, {TAB}), 2, length(header))"
+    return files.selectExpr(
+        "*",
+        f"transform(split({names}, ','), name -> {cells.strip('name')}) AS dimensions",
+        f"transform({labels}, label -> {cells.strip('label')}) AS periods",
     )
-    return parsed.withColumn("year_fields", fields)
 
 
-def without_copies(archive: Archive) -> Archive:
-    """Each line once. Copies collapse before the shuffle, however many there are."""
-    return Archive(archive.files, archive.lines.distinct())
+def _with_year_fields(headers: DataFrame, years: range) -> DataFrame:
+    """Add `year_fields`: for each year the index of its field, or 0 if the file omits it."""
+    wanted = f"sequence({years[0]}, {years[-1]})"
+    fields = f"transform({wanted}, year -> int(array_position(periods, string(year))))"
+    return headers.selectExpr("*", f"{fields} AS year_fields")
 
 
-def series_key() -> Column:
-    """The line's first field: one member per dimension, joined by commas."""
-    return F.substring_index("line", "\t", 1)
+def with_filters(headers: DataFrame, study: Study) -> DataFrame:
+    """Add `filters`: per `measure` of the file's dataset, the `wanted` member of each dimension.
 
+    Null stands for any member. A condition on a dimension that the file lacks so drops out.
+    """
+    sources = nested_literal([asdict(source) for source in study.sources], _SOURCES_TYPE)
+    filters = """transform(filter(filters, source -> source.dataset = dataset), source -> struct(
+        source.measure AS measure,
+        transform(dimensions, name -> try_element_at(source.conditions, name)) AS wanted))"""
+    return headers.withColumn("filters", sources).withColumn("filters", F.expr(filters))
 
-def structure_fault() -> Column:
-    """Why a line cannot be matched to its parsed header; null if it can."""
-    line = F.col("line")
-    return (
-        F.when(cells.is_blank(line), "blank")
-        .when(cells.count_of(line, "\t") > F.size("periods"), "extra_fields")
-        .when(cells.count_of(series_key(), ",") != F.size("dimensions") - 1, "bad_key")
-    )
 
+def _has_members(wanted: str) -> str:
+    return f"forall(zip_with(members, {wanted}, (m, w) -> w IS NULL OR m = w), met -> met)"
 
-def with_members(lines: DataFrame) -> DataFrame:
-    """Add `members`, the line's series key split in header order.
 
-    Filters stay above a generator, so the key is split once and not once per condition.
-    """
-    return lines.withColumn("members", F.explode(F.array(F.split(series_key(), ","))))
+def passes_a_filter() -> Column:
+    """True if a split line has the members that one of its file's `filters` wants."""
+    return F.expr(f"exists(filters, candidate -> {_has_members('candidate.wanted')})")
 
 
-def well_formed_lines(archive: Archive, years: range | None = None) -> DataFrame:
-    """The lines that match their header, with their file's columns (see `parse_headers`)."""
-    lines = archive.lines.join(parse_headers(archive.files, years), "file_id")
-    return lines.where(structure_fault().isNull())
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's `fields`, and the `members` that its first field holds.
 
+    Filters stay above a generator, so a line is split once and not once per condition.
+    """
+    parts = f"split(line, {TAB}) AS fields, split({_SERIES_KEY}, ',') AS members"
+    return lines.selectExpr("*", f"inline(array(struct({parts})))")
 
-def member(dimension: str) -> Column:
-    """The line's member of a dimension; null if its file lacks the dimension."""
-    return F.get("members", F.array_position("dimensions", dimension).cast("int") - 1)
 
+def structure_fault() -> Column:
+    """Why a split line cannot be matched to its parsed header; null if it can."""
+    return F.expr(f"""CASE
+        WHEN {cells.is_blank("line")} THEN 'blank'
+        WHEN size(fields) - 1 > size(periods) THEN 'extra_fields'
+        WHEN size(members) <> size(dimensions) THEN 'bad_key' END""")
 
-def meets(conditions: Mapping[str, str]) -> Column:
-    """True if the line has the wanted member in each of these dimensions that its file has."""
-    tests = (F.coalesce(member(name) == value, F.lit(True)) for name, value in conditions.items())
-    return reduce(and_, tests, F.lit(True))
 
+def _well_formed(lines: DataFrame) -> DataFrame:
+    return split_lines(lines).where(F.isnull(structure_fault()))
 
-def measure_of(study: Study) -> Column:
-    """The measure that a line states; null if it is of another dataset or another cut."""
-    dataset = F.col("dataset")
-    return F.coalesce(
-        *(F.when((dataset == s.dataset) & meets(s.conditions), s.measure) for s in study.sources)
-    )
+
+def member(dimension: str) -> Column:
+    """The line's member of a dimension; null if its file lacks the dimension."""
+    return F.get("members", F.array_position("dimensions", dimension).cast("int") - 1)
 
 
-def series_name() -> Column:
-    """``dimension=member`` pairs in order of dimension: the same text in every file layout."""
-    pairs = F.sort_array(F.arrays_zip("dimensions", "members"))
-    named = F.transform(pairs, lambda pair: F.concat_ws("=", pair["dimensions"], pair["members"]))
-    return F.array_join(named, ",")
+def without_copies(archive: Archive) -> Archive:
+    """Each line once. Copies collapse before the shuffle, however many there are."""
+    return Archive(archive.files, archive.lines.distinct())
 
 
 def named_lines(archive: Archive, years: range) -> DataFrame:
-    """Every well-formed line of every dataset, with its `members` and its `series` name."""
-    return with_members(well_formed_lines(archive, years)).withColumn("series", series_name())
+    """Every well-formed line of every dataset, with the name of its `series`.
+
+    The name lists ``dimension=member`` pairs by dimension, so it is the same in every layout.
+    """
+    parts = """transform(sort_array(dimensions), name -> struct(
+        concat(name, '=') AS label, int(array_position(dimensions, name)) - 1 AS index))"""
+    headers = _with_year_fields(parse_headers(archive.files), years)
+    lines = archive.lines.join(headers.selectExpr("*", f"{parts} AS name_parts"), "file_id")
+    pairs = "transform(name_parts, part -> concat(part.label, get(members, part.index)))"
+    return _well_formed(lines).selectExpr("*", f"concat_ws(',', {pairs}) AS series")
 
 
 def keep_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """The rows whose `column` is exactly a `code` of the member list."""
-    return df.join(members.select(F.col("code").alias(column)), column, "left_semi")
+    return df.join(members.selectExpr(f"code AS {column}"), column, "left_semi")
 
 
 def study_lines(archive: Archive, members: DataFrame, study: Study) -> DataFrame:
-    """The lines that state a `measure` of the study for the member country `code`.
+    """The well-formed lines that state a `measure` of the study for the member country `code`.
 
-    Only series keys are read to decide this, so the cells of other lines are never split.
+    Most lines are other cuts. A filter fixes how the series key starts and ends, and comparing
+    just that turns nearly all of them away before they are split.
     """
-    files = archive.files.where(F.col("dataset").isin(study.datasets))
-    lines = with_members(well_formed_lines(Archive(files, archive.lines), study.years))
-    tagged = lines.withColumns(
-        {"measure": measure_of(study), "code": member(study.place_dimension)}
+    pattern = f"array_join(wanted, ',', {TAB})"
+    headers = (
+        with_filters(_with_year_fields(parse_headers(archive.files), study.years), study)
+        .selectExpr("*", "inline_outer(filters)")
+        .where("measure IS NOT NULL")
+        .selectExpr(
+            "*",
+            f"substring_index({pattern}, {TAB}, 1) AS key_start",
+            f"substring_index({pattern}, {TAB}, -1) AS key_end",
+        )
+    )
+    likely = archive.lines.join(headers, "file_id").where(
+        f"startswith(line, key_start) AND endswith({_SERIES_KEY}, key_end)"
     )
-    return keep_members(tagged.where(F.col("measure").isNotNull()), "code", members)
+    lines = _well_formed(likely).where(_has_members("wanted"))
+    return keep_members(lines.withColumn("code", member(study.place_dimension)), "code", members)
 
 
 def wide_table(archive: Archive) -> DataFrame:
     """One row of text per well-formed line, with a cell for each period of its header."""
-    line = F.col("line")
-    padding = F.array_repeat(F.lit(""), F.size("periods") - cells.count_of(line, "\t"))
-    return well_formed_lines(archive).select(
+    padding = "array_repeat('', size(periods) + 1 - size(fields))"
+    return _well_formed(archive.lines.join(parse_headers(archive.files), "file_id")).selectExpr(
         "file_id",
         "dataset",
-        series_key().alias("series_key"),
+        "fields[0] AS series_key",
         "periods",
-        F.concat(cells.cells_of(line), padding).alias("cells"),
+        f"concat(slice(fields, 2, size(fields)), {padding}) AS cells",
     )
 
 
 def line_members(archive: Archive) -> DataFrame:
     """One row per distinct well-formed line and dimension, with the member exactly as written."""
-    keys = well_formed_lines(archive).select("file_id", "line_no", series_key().alias("key"))
-    named = keys.distinct().join(parse_headers(archive.files), "file_id")
-    return named.select("*", F.posexplode(F.split("key", ",")).alias("index", "member")).select(
-        "file_id",
-        "line_no",
-        "dataset",
-        (F.col("index") + 1).alias("position"),
-        F.get("dimensions", F.col("index")).alias("dimension"),
-        "member",
+    headers = parse_headers(archive.files)
+    lines = _well_formed(archive.lines.join(headers, "file_id"))
+    keys = lines.selectExpr("file_id", "line_no", "fields[0] AS series_key").distinct()
+    return (
+        keys.join(headers, "file_id")
+        .selectExpr("*", "posexplode(split(series_key, ',')) AS (index, member)")
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "dataset",
+            "index + 1 AS position",
+            "dimensions[index] AS dimension",
+            "member",
+        )
     )
 
 
+def with_numbers(lines: DataFrame) -> DataFrame:
+    """Add `numbers`, the `cells.number_texts` of a line; as in `split_lines`, computed once."""
+    return lines.selectExpr("*", f"explode(array({cells.number_texts('line')})) AS numbers")
+
+
 def observations(lines: DataFrame, columns: list[str], years: range) -> DataFrame:
-    """Unpivot: one row per line and year that its file states, with `value` and `flag`."""
-    index, field = F.col("index"), F.col("field")
-    stated = (
-        lines.withColumn("fields", F.split("line", "\t"))
-        .select(*columns, "fields", F.posexplode_outer("year_fields").alias("index", "field"))
-        .where(field > 0)
-    )
-    cell = F.get("fields", field)
-    tokens = stated.select(
-        *columns,
-        (index + years[0]).alias("year"),
-        cells.number_text(cell).alias("value"),
-        cells.flag_text(cell).alias("flag"),
-    )
-    return tokens.withColumns(
-        {"value": cells.to_value(F.col("value")), "flag": cells.to_flag(F.col("flag"))}
+    """Unpivot split lines: one row per year that the file states, with `value` and `flag`."""
+    cell, number = "get(fields, field)", "get(numbers, field)"
+    return (
+        with_numbers(lines)
+        .selectExpr("*", "posexplode_outer(year_fields) AS (index, field)")
+        .where("field > 0")
+        .selectExpr(
+            *columns,
+            f"index + {years[0]} AS year",
+            f"{cells.to_number(number)} AS number",
+            f"{cells.flag_text(cell, number)} AS flag",
+        )
+        .selectExpr(
+            *columns, "year", f"{cells.finite('number')} AS value", "nullif(flag, '') AS flag"
+        )
     )

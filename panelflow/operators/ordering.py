@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.functions.lookups import nested_literal
 from panelflow.runtime import durable
 
 
@@ -28,7 +29,7 @@ def number_rows(
     for index, first_place, size in ranges:
         shifts[index] = start - first_place
         start += size
-    shift = F.get(F.from_json(F.lit(str(shifts)), "array<bigint>"), F.col("_range"))
+    shift = F.get(nested_literal(shifts, "array<bigint>"), F.col("_range"))
     return placed.select((F.col("_place") + shift).alias(name), *df.columns)
 
 

@@ -7,43 +7,40 @@ once per year.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import cells
 from panelflow.functions.series import fill_linearly
-from panelflow.operators.lines import named_lines, study_lines
+from panelflow.operators.lines import named_lines, study_lines, with_numbers
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, Study
 
 COUNTRY_KEYS = ("measure", "code")
 BREAKDOWN_KEYS = ("dataset", "series")
 
+_STATED = "filter(statements, slot -> slot IS NOT NULL)"
 
-def line_statements(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
+
+def line_statements(
+    lines: DataFrame, keys: Sequence[str], years: range, flags: bool = True
+) -> DataFrame:
     """One row per line with `statements`: a slot per year, null where the file omits the year.
 
     Statements compare in the order of their fields, so the greatest is that of the newest release.
+    Without `flags`, all flags are null, which saves reading them and changes no value.
     """
-
-    def tokens(field: Column) -> Column:
-        cell = F.get("fields", field)
-        texts = F.struct(cells.number_text(cell).alias("value"), cells.flag_text(cell).alias("flag"))
-        return F.when(field > 0, texts)
-
-    def statement(texts: Column, index: Column) -> Column:
-        fields = F.struct(
-            "released_at",
-            "file_id",
-            cells.to_value(texts["value"]).alias("value"),
-            cells.to_flag(texts["flag"]).alias("flag"),
-            (index + years[0]).alias("year"),
-        )
-        return F.when(texts.isNotNull(), fields)
-
-    statements = F.transform(F.transform("year_fields", tokens), statement)
-    split = lines.withColumn("fields", F.split("line", "\t"))
-    return split.select(*keys, statements.alias("statements"))
+    cell, number = "get(fields, field)", "get(numbers, field)"
+    parsed = f"""transform(year_fields, field -> CASE WHEN field > 0 THEN struct(
+        {cells.to_number(number)} AS number,
+        {cells.flag_text(cell, number) if flags else "string(NULL)"} AS flag) END)"""
+    statements = f"""transform({parsed}, (cell, index) -> CASE WHEN cell IS NOT NULL THEN struct(
+        released_at,
+        file_id,
+        {cells.finite("cell.number")} AS value,
+        CASE WHEN cell.flag <> '' THEN cell.flag END AS flag,
+        index + {years[0]} AS year) END)"""
+    return with_numbers(lines).selectExpr(*keys, f"{statements} AS statements")
 
 
 def newest_statements(statements: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
@@ -52,25 +49,24 @@ def newest_statements(statements: DataFrame, keys: Sequence[str], years: range)
     A maximum per slot combines before the shuffle, so a series that is stated a million times
     still sends one row per task. It also ignores repeats, and can be applied to its own results.
     """
-    slots = F.col("statements")
-    winners = F.array(*(F.max(slots[index]) for index in range(len(years))))
-    return statements.groupBy(*keys).agg(winners.alias("statements"))
+    winners = ", ".join(f"max(statements[{slot}])" for slot in range(len(years)))
+    return statements.groupBy(*keys).agg(F.expr(f"array({winners}) AS statements"))
 
 
 def as_series(statements: DataFrame) -> DataFrame:
     """Add `years`, `values`, `flags` and `filled`: parallel arrays over the stated years."""
-    stated = F.col("stated")
-    return (
-        statements.withColumn("stated", F.filter("statements", F.isnotnull))
-        .withColumns({"years": stated["year"], "values": stated["value"], "flags": stated["flag"]})
-        .withColumn("filled", fill_linearly(F.col("values")))
-        .drop("stated")
+    arrays = ("stated.year AS years", "stated.value AS values", "stated.flag AS flags")
+    stated = statements.selectExpr("*", f"{_STATED} AS stated")
+    return stated.selectExpr("* EXCEPT (stated)", *arrays).withColumn(
+        "filled", fill_linearly("values")
     )
 
 
-def collect_series(lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
+def collect_series(
+    lines: DataFrame, keys: Sequence[str], years: range, flags: bool = True
+) -> DataFrame:
     """One row per series of the given lines (see `as_series`)."""
-    newest = newest_statements(line_statements(lines, keys, years), keys, years)
+    newest = newest_statements(line_statements(lines, keys, years, flags), keys, years)
     return as_series(newest).drop("statements")
 
 
@@ -84,25 +80,26 @@ def country_series(
 def breakdown_series(
     archive: Archive, study: Study = DEFAULT_STUDY, datasets: Sequence[str] | None = None
 ) -> DataFrame:
-    """Every published series, with all cuts and places: one row per `dataset` and `series`."""
+    """Every published series, of all cuts and places but without flags, by `dataset` and `series`."""
     if datasets is not None:
         archive = Archive(archive.files.where(F.col("dataset").isin(*datasets)), archive.lines)
-    return collect_series(named_lines(archive, study.years), BREAKDOWN_KEYS, study.years)
+    lines = named_lines(archive, study.years)
+    return collect_series(lines, BREAKDOWN_KEYS, study.years, flags=False)
 
 
 def yearly_rows(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series and stated year. Every row without a value of its own is marked."""
-    points = F.arrays_zip(
-        F.col("years").alias("year"),
-        F.col("values").alias("value"),
-        F.col("flags").alias("flag"),
-        "filled",
+    return series.selectExpr("*", "posexplode(years) AS (index, year)").selectExpr(
+        *keys,
+        "year",
+        "values[index] AS value",
+        "flags[index] AS flag",
+        "filled[index] AS filled",
+        "values[index] IS NULL AS is_interpolated",
     )
-    rows = series.select(*keys, F.inline(points))
-    return rows.withColumn("is_interpolated", F.col("value").isNull())
 
 
 def yearly_statements(statements: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per series and stated year, with the release that stated it. Nothing is filled."""
-    stated = statements.select(*keys, F.inline(F.filter("statements", F.isnotnull)))
+    stated = statements.selectExpr(*keys, f"inline({_STATED})")
     return stated.select(*keys, "year", "value", "flag", "file_id", "released_at")

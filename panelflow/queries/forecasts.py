@@ -6,7 +6,7 @@ from panelflow.models import arima, holt
 from panelflow.operators import covariates, forecasting, outlook
 from panelflow.operators.covariates import FLOW_KEYS
 from panelflow.plans import forecast
-from panelflow.queries.inputs import member_series
+from panelflow.queries.inputs import archive_to_parse, member_series
 from panelflow.runtime import scratch_folder
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import TableFolder
@@ -49,7 +49,7 @@ def forecast_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored forecasts for every published flow series, with all cuts by citizenship, sex, age."""
-    archive = TableFolder(spark, data_dir).archive()
+    archive = archive_to_parse(spark, data_dir)
     return forecast.forecast_breakdowns(archive, scratch_folder(spark, "forecasts"))
 
 

@@ -3,8 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators import audit, citizenship, lines, series
-from panelflow.queries.inputs import archive_and_members, member_series, restored_files, stored
-from panelflow.sources.tables import TableFolder
+from panelflow.queries.inputs import (
+    archive_and_members,
+    archive_to_parse,
+    member_series,
+    restored_files,
+    stored,
+)
 from panelflow.sources.tsv import read_published_files
 from panelflow.study import DEFAULT_STUDY
 
@@ -16,13 +21,13 @@ def scan_wide_tsv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_series_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's members, named by the dimensions of its file."""
-    return lines.line_members(TableFolder(spark, data_dir).archive()).drop("dataset")
+    return lines.line_members(archive_to_parse(spark, data_dir)).drop("dataset")
 
 
 def parse_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the study's years as a number and a quality flag."""
     years = DEFAULT_STUDY.years
-    named = lines.named_lines(lines.without_copies(TableFolder(spark, data_dir).archive()), years)
+    named = lines.named_lines(lines.without_copies(archive_to_parse(spark, data_dir)), years)
     cells = lines.observations(named, ["file_id", "line_no", "dataset", "series"], years)
     return cells.select("file_id", "line_no", "year", "dataset", "series", "value", "flag")
 
@@ -39,14 +44,14 @@ def interpolate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interpolate_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every published series with its gaps filled, stored as one long table."""
-    everything = series.breakdown_series(TableFolder(spark, data_dir).archive())
+    everything = series.breakdown_series(archive_to_parse(spark, data_dir))
     rows = series.yearly_rows(everything, series.BREAKDOWN_KEYS)
     return stored(rows.drop("flag"), "filled-breakdowns")
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that cannot be read in full, stored unchanged with the reason."""
-    return stored(audit.faulty_lines(TableFolder(spark, data_dir).archive()), "quarantine")
+    return stored(audit.faulty_lines(archive_to_parse(spark, data_dir)), "quarantine")
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +61,7 @@ def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each dataset uses, from which to choose filters."""
-    return audit.dimension_members(TableFolder(spark, data_dir).archive())
+    return audit.dimension_members(archive_to_parse(spark, data_dir))
 
 
 def repeated_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_series_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many series and places each dataset covers per year, to size a run."""
-    return audit.estimate_series_counts(TableFolder(spark, data_dir).archive())
+    return audit.estimate_series_counts(archive_to_parse(spark, data_dir))
 
 
 def balance_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:

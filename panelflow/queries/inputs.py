@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators.series import country_series
-from panelflow.runtime import scratch_folder
+from panelflow.runtime import scratch_folder, widen
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive, TableFolder
 from panelflow.sources.tsv import write_published_files
@@ -15,9 +15,14 @@ from panelflow.warehouse.schema import DIM_COUNTRY, Table
 from panelflow.warehouse.store import Warehouse
 
 
+def archive_to_parse(spark: SparkSession, data_dir: str) -> Archive:
+    """The archive with its lines on all cores, as parsing one costs far more than reading it."""
+    files, lines = TableFolder(spark, data_dir).archive()
+    return Archive(files, widen(lines))
+
+
 def archive_and_members(spark: SparkSession, data_dir: str) -> tuple[Archive, DataFrame]:
-    tables = TableFolder(spark, data_dir)
-    return tables.archive(), tables.read(DIM_COUNTRY)
+    return archive_to_parse(spark, data_dir), TableFolder(spark, data_dir).read(DIM_COUNTRY)
 
 
 def member_series(spark: SparkSession, data_dir: str, measures: Sequence[str] = ()) -> DataFrame:

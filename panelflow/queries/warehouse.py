@@ -9,7 +9,7 @@ from panelflow.functions.numbers import TOTAL
 from panelflow.operators import balance
 from panelflow.operators.panel import labelled_facts
 from panelflow.operators.reshape import stack
-from panelflow.queries.inputs import member_series, working_copy
+from panelflow.queries.inputs import archive_to_parse, member_series, working_copy
 from panelflow.runtime import run_together, scratch_folder
 from panelflow.sources.jdbc import configured_database
 from panelflow.sources.tables import TableFolder
@@ -118,7 +118,7 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the migration fact with the newest published flows merged in."""
     warehouse = working_copy(spark, data_dir, [DIM_COUNTRY, FACT_MIGRATION])
-    return loading.merge_release(warehouse, TableFolder(spark, data_dir).archive())
+    return loading.merge_release(warehouse, archive_to_parse(spark, data_dir))
 
 
 def layout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,8 +136,7 @@ def export_to_database(spark: SparkSession, data_dir: str, url: str | None = Non
     """Append all eight tables to a database, and return totals of what it then holds."""
     database = configured_database(spark, url)
     database.load(TableFolder(spark, data_dir), TABLES)
-    totals = {table.name: inspection.fingerprint(database.read(table), table) for table in TABLES}
-    return stack(totals, "table_name")
+    return inspection.fingerprints(database, TABLES)
 
 
 def read_from_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

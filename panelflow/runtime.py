@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from panelflow.sources.folders import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 
@@ -18,7 +20,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
@@ -30,14 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not folder:
+    if not (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()):
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="panelflow-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="panelflow-"))
+    return (spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,10 +47,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def durable(df: DataFrame) -> DataFrame:
     """Compute once into the shared folder, for a result that is read again.
 
-    Unlike a cache, the copy outlives the loss of an executor.
+    Unlike a cache, the copy outlives the loss of an executor. Unlike a checkpoint, it can be read
+    by column and tells the planner its true size, so a later broadcast rests on a measurement.
+    The copy is removed when the application ends.
     """
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    spark = df.sparkSession
+    copy = Folder(spark, shared_folder(spark)).temporary_child()
+    df.write.parquet(copy.path, mode="append")
+    return spark.read.schema(df.schema).parquet(copy.path)
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -68,6 +71,12 @@ def spread(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     return df.repartition(parallelism(df.sparkSession), *keys)
 
 
+def widen(scan: DataFrame) -> DataFrame:
+    """Deal a file scan out to all cores if it is too small to have a split for each of them."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

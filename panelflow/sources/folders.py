@@ -1,5 +1,6 @@
 """Folder operations on whichever file system the session is set up for."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Self
 
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Folder:
-    """A path on HDFS, an object store or a local disk. Nothing here deletes."""
+    """A path on HDFS, an object store or a local disk."""
 
     spark: SparkSession
     path: str
@@ -24,6 +25,14 @@ class Folder:
         system, path = self._resolve()
         system.mkdirs(path)
 
+    def temporary_child(self) -> Self:
+        """Make a new folder inside this one, which is removed when the application ends."""
+        child = self / f"temporary-{uuid.uuid4().hex}"
+        system, path = child._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return child
+
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it does not exist."""
         system, path = self._resolve()

@@ -36,9 +36,8 @@ class TableFolder:
         return self._scan(table.name, table.ddl)
 
     def archive(self) -> Archive:
-        return Archive(
-            self._scan("stat_files", FILES_SCHEMA), self._scan("stat_lines", LINES_SCHEMA)
-        )
+        files = self._scan("stat_files", FILES_SCHEMA)
+        return Archive(files, self._scan("stat_lines", LINES_SCHEMA))
 
     def _scan(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")

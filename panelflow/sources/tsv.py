@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.runtime import durable, scratch_folder
+from panelflow.runtime import durable, parallelism
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive, literal_table
 
@@ -24,17 +24,25 @@ _MANIFEST_SCHEMA = (
     "released_at timestamp_ntz, received_at timestamp_ntz"
 )
 _PIECE_PATH = r"/file_id=(-?[0-9]+)/piece=[0-9]+/[^/]+$"
+_FEWEST_LINES_PER_PIECE = 20_000
+_MOST_LINES_PER_PIECE = 2_000_000
 
 
-def write_published_files(archive: Archive, folder: str, lines_per_piece: int = 250_000) -> None:
+def write_published_files(
+    archive: Archive, folder: str, lines_per_piece: int | None = None
+) -> None:
     """Store an archive as gzipped text in a new folder.
 
     Gzip cannot be split, so a large file is cut into pieces that separate tasks write and read.
+    By default, pieces are sized so that every core gets a few.
     """
+    if lines_per_piece is None:
+        share = archive.lines.count() // (4 * parallelism(archive.lines.sparkSession))
+        lines_per_piece = min(max(share, _FEWEST_LINES_PER_PIECE), _MOST_LINES_PER_PIECE)
     sizes = archive.lines.groupBy("file_id").agg(
         F.ceil(F.count("*") / lines_per_piece).alias("pieces")
     )
-    files = archive.files.join(sizes, "file_id", "left").fillna(1, ["pieces"])
+    files = durable(archive.files.join(sizes, "file_id", "left").fillna(1, ["pieces"]))
     headers = files.select(
         "file_id",
         F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
@@ -43,7 +51,7 @@ def write_published_files(archive: Archive, folder: str, lines_per_piece: int =
     )
     bodies = archive.lines.join(files.select("file_id", "pieces"), "file_id").select(
         "file_id",
-        F.pmod(F.xxhash64("line_no"), F.col("pieces")).alias("piece"),
+        F.pmod(F.xxhash64("line_no", F.spark_partition_id()), F.col("pieces")).alias("piece"),
         F.lit(True).alias("is_body"),
         F.coalesce("line", F.lit("")).alias("text"),
     )
@@ -53,6 +61,7 @@ def write_published_files(archive: Archive, folder: str, lines_per_piece: int =
         .sortWithinPartitions("file_id", "piece", "is_body")
         .drop("is_body")
         .write.partitionBy("file_id", "piece")
+        .option("zlib.compress.level", "BEST_SPEED")
         .text(folder, compression="gzip")
     )
     archive.files.drop("header").write.parquet(f"{folder}/{_MANIFEST}")
@@ -71,21 +80,17 @@ def read_published_files(spark: SparkSession, folder: str, datasets: Sequence[st
         F.monotonically_increasing_id().alias("line_no"),
         F.col("value").alias("line"),
     )
-    landing = scratch_folder(spark, "landed-lines")
-    numbered.write.parquet(landing)
-    landed = spark.read.schema(numbered.schema).parquet(landing)
-
-    first_lines = landed.groupBy("path").agg(F.min("line_no").alias("line_no"))
+    landed = durable(numbered)
     stored_id = F.regexp_extract("path", _PIECE_PATH, 1).try_cast("bigint")
-    pieces = durable(
-        landed.join(first_lines, "line_no", "left_semi").withColumn(
-            "file_id", F.coalesce(stored_id, F.xxhash64("path"))
-        )
+    starts = durable(
+        landed.groupBy("path")
+        .agg(F.min("line_no").alias("header_no"))
+        .withColumn("file_id", F.coalesce(stored_id, F.xxhash64("path")))
     )
-    starts = pieces.select("path", "file_id", F.col("line_no").alias("header_no"))
-    lines = landed.join(starts, "path").where(F.col("line_no") > F.col("header_no"))
-    files = _describe_files(pieces, _read_manifest(Folder(spark, folder)), datasets)
-    return Archive(durable(files), lines.select("file_id", "line_no", "line"))
+    located, is_header = landed.join(starts, "path"), F.col("line_no") == F.col("header_no")
+    manifest = _read_manifest(Folder(spark, folder))
+    files = _describe_files(located.where(is_header), manifest, datasets)
+    return Archive(durable(files), located.where(~is_header).select("file_id", "line_no", "line"))
 
 
 def _read_manifest(folder: Folder) -> DataFrame:

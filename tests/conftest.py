@@ -3,6 +3,7 @@ import os
 import pytest
 
 from panelflow.runtime import build_session
+from tests import awkward
 
 
 @pytest.fixture(scope="session")
@@ -29,3 +30,10 @@ def small_tables():
 @pytest.fixture(scope="session")
 def medium_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_tables(small_tables, tmp_path_factory):
+    """The small tables, with made-up odd rows added."""
+    target = tmp_path_factory.mktemp("awkward")
+    return awkward.write_tables(small_tables, target, awkward.add_awkward_rows)
