@@ -29,7 +29,11 @@ class Warehouse:
             raise ValueError(f"{self.database!r} is not a valid database name")
 
     def create(self) -> Self:
-        """Create the database, the typed tables and the balance view wherever they are absent."""
+        """Create the database, the typed tables and the balance view wherever they are absent.
+
+        Tables that the catalog already has are pointed at their current files.
+        """
+        was_registered = self.spark.catalog.databaseExists(self.database)
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.folder)}"
         )
@@ -39,6 +43,8 @@ class Warehouse:
                 "OPTIONS (recursiveFileLookup 'true') "
                 f"LOCATION {_quoted(self.storage(table).create())}"
             )
+            if was_registered:
+                self._update_catalog(table)
         definition = balance.VIEW_DEFINITION.format(
             facts=self._name(FACT_MIGRATION), flow_types=self._name(DIM_FLOW_TYPE)
         )
@@ -114,7 +120,7 @@ class Warehouse:
         return f"{self.database}.{table.name}"
 
     def _update_catalog(self, table: Table) -> None:
-        if self.spark.catalog.databaseExists(self.database):
+        if self.spark.catalog.tableExists(self._name(table)):
             location = _quoted(self.storage(table).current())
             self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {location}")
 

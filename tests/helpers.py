@@ -1,8 +1,10 @@
 """Building small inputs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 
@@ -58,21 +60,49 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def session_settings(spark, settings):
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping_at(owner, name, when=lambda *args: True, after=False):
+    """Make a function raise `Stopped` instead of, or `after`, doing its work."""
+    original = getattr(owner, name)
+
+    def stop(*args):
+        if not when(*args):
+            return original(*args)
+        if after:
+            original(*args)
+        raise Stopped
+
+    return mock.patch.object(owner, name, stop)
+
+
 def day(number):
     return datetime(2026, 1, number)
 
 
-def archive_rows(files):
-    """Table rows for (dataset, header, lines) triples, released and received in that order."""
+def make_archive(spark, *files):
+    """An archive of (dataset, header, lines) triples, released and received in that order."""
     described, lines = [], []
     for file_id, (dataset, header, body) in enumerate(files, 1):
-        described.append((file_id, f"{file_id}.tsv.gz", dataset, header, day(file_id), day(file_id)))
+        described.append((file_id, f"{file_id}.gz", dataset, header, day(file_id), day(file_id)))
         lines += [(file_id, number, line) for number, line in enumerate(body, 1)]
-    return described, lines
-
-
-def make_archive(spark, *files):
-    described, lines = archive_rows(files)
     return Archive(
         literal_table(spark, described, FILES_SCHEMA), literal_table(spark, lines, LINES_SCHEMA)
     )
