@@ -54,6 +54,7 @@ def has_unreadable_cell(line: str) -> str:
     One scan clears the lines that hold only ordinary cells; the others are read cell by cell.
     """
     pairs = f"zip_with(split({line}, {TAB}), {number_texts(line)}, (raw, cut) -> struct(raw, cut))"
-    unreadable = f"{finite(to_number('cell.cut'))} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
+    value = finite(to_number("cell.cut"))
+    unreadable = f"{value} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
     return f"""({line} RLIKE r'{_UNUSUAL_CELL}'
         AND exists(slice({pairs}, 2, octet_length({line})), cell -> {unreadable}))"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def lookup(key: Column, mapping: Mapping) -> Column:
     """The mapping's value for the key; null if it has none."""
     entries = [F.lit(item) for item in chain.from_iterable(mapping.items())]
-    return F.try_element_at(F.create_map(*entries), key)
+    return F.try_element_at(F.create_map(*entries), key) if entries else F.lit(None)
 
 
 def nested_literal(value: list | dict, data_type: str) -> Column:

@@ -59,14 +59,14 @@ def exact_total(value: Column) -> Column:
     return sum_or_zero(value.cast(TOTAL)).cast(TOTAL)
 
 
-def steady_mean(value: Column) -> Column:
-    """Aggregate: the mean as a double, kept within the values' range.
+def weighted_mean(value: str, weight: str) -> Column:
+    """Aggregate: the mean of a double column, kept within the values' range.
 
     The mean of equal values is then exactly that value, however many there are, so later steps
-    still recognise a constant column.
+    still recognise a constant column. Null values must have the weight 0.
     """
-    value = value.cast("double")
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    mean = f"try_divide(sum({weight} * {value}), sum({weight}))"
+    return F.expr(f"least(greatest({mean}, min({value})), max({value}))")
 
 
 def varies(value: Column | str) -> Column:

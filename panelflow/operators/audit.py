@@ -23,7 +23,7 @@ def faulty_lines(archive: Archive) -> DataFrame:
         F.when(F.size("fields") - 1 < F.size("periods"), "short"),
         F.when(F.expr(cells.has_unreadable_cell("line")), "bad_cell"),
     )
-    lines = archive.lines.join(parsing.parse_headers(archive.files), "file_id", "left")
+    lines = parsing.with_headers(archive.lines, parsing.parse_headers(archive.files), "left")
     return (
         parsing.split_lines(lines)
         .withColumn("reason", reason)
@@ -43,7 +43,7 @@ def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STU
     )
     headers = parsing.with_filters(parsing.parse_headers(archive.files), study)
     per_line = (
-        parsing.split_lines(archive.lines.join(headers, "file_id"))
+        parsing.split_lines(parsing.with_headers(archive.lines, headers))
         .withColumn("stage", dropped_at)
         .withColumn("code", F.when(stage.isNull(), parsing.member(study.place_dimension)))
         .groupBy("file_id", "line_no", "stage", "code")
@@ -102,25 +102,30 @@ def repeated_observations(
     """
     key, release = ["measure", "code", "year"], ["released_at", "file_id"]
     columns = ["measure", "code", *release]
-    lines = parsing.study_lines(archive, members, study)
+    lines = parsing.study_lines(archive, study)
     once = lines.select(*columns, "line_no", "line", "year_fields").distinct()
-    value = F.col("value")
-    # Values are finite, so an infinity can stand for "missing" where that has to count as a value.
-    stated = F.coalesce(value, F.lit(float("-inf")))
-    newest_high = F.max(F.struct(*release, stated.alias("value")))["value"]
-    newest_low = -F.max(F.struct(*release, (-stated).alias("value")))["value"]
-    return (
-        parsing.observations(parsing.split_lines(once), columns, study.years)
-        .groupBy(*key)
+    stated = parsing.observations(parsing.split_lines(once), columns, study.years)
+    per_file = stated.groupBy(*key, *release).agg(
+        F.count("*").alias("lines"),
+        F.count("value").alias("known"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+    )
+    disagrees = F.expr("known > 0 AND (known < lines OR low < high)")
+    repeated = (
+        per_file.groupBy(*key)
         .agg(
-            F.count("*").alias("candidates"),
-            F.count_distinct("file_id").alias("file_count"),
-            F.count_distinct(stated).alias("distinct_values"),
-            F.min(value).alias("low"),
-            F.max(value).alias("high"),
-            (newest_low < newest_high).alias("ambiguous"),
+            F.sum("lines").alias("candidates"),
+            F.count("*").alias("file_count"),
+            F.min("low").alias("low"),
+            F.max("high").alias("high"),
+            F.max_by(disagrees, F.struct(*release)).alias("ambiguous"),
         )
-        .where(F.col("candidates") > 1)
+        .where("candidates > 1")
+    )
+    variety = stated.select(*key, "value").distinct().groupBy(*key).count()
+    return parsing.keep_members(repeated.join(variety, key), "code", members).selectExpr(
+        *key, "candidates", "file_count", "count AS distinct_values", "low", "high", "ambiguous"
     )
 
 

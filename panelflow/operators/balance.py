@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from panelflow.runtime import broadcast_if_small
 from panelflow.study import EMIGRATION, IMMIGRATION
 
 VIEW_NAME = "v_net_balance"
@@ -25,4 +26,5 @@ def net_balance(facts: DataFrame, flow_types: DataFrame) -> DataFrame:
 
     The analysis panel differs on purpose: it pairs the facts, and a missing side stays missing.
     """
+    flow_types = broadcast_if_small(flow_types)
     return facts.sparkSession.sql(VIEW_DEFINITION, facts=facts, flow_types=flow_types)

@@ -30,10 +30,9 @@ def balance_by_citizenship(
 
     Gaps are not filled. `net` counts a missing side as 0, unless both are missing.
     """
-    lines = study_lines(archive, members, _for_any_citizenship(study))
+    lines = study_lines(archive, _for_any_citizenship(study))
     lines = lines.withColumn("citizen", member(study.citizen_dimension))
     keys = ("measure", *_PAIR)
-    lines = keep_members(lines, "citizen", members)
     statements = line_statements(lines, keys, study.years, flags=False)
 
     def side(measure: str) -> Column:
@@ -43,8 +42,10 @@ def balance_by_citizenship(
         newest_statements(statements, keys, study.years)
         .groupBy(*_PAIR)
         .agg(side(IMMIGRATION).alias("arrivals"), side(EMIGRATION).alias("departures"))
-        .withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(len(study.years) - 1))))
     )
+    for column in _PAIR:
+        sides = keep_members(sides, column, members)
+    sides = sides.selectExpr("*", f"explode(sequence(0, {len(study.years) - 1})) AS slot")
     arrived, departed = F.get("arrivals", "slot"), F.get("departures", "slot")
     inflow, outflow = arrived["value"], departed["value"]
     return sides.select(

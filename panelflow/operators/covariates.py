@@ -9,13 +9,15 @@ from panelflow.functions.series import extend_trend, rmse
 from panelflow.models.forest import forest_predictions
 from panelflow.operators.forecasting import (
     MIN_VALIDATED_HISTORY,
+    TEST_ROWS,
     has_values,
     held_out_part,
     long_enough,
+    select_models,
     training_part,
 )
-from panelflow.runtime import spread
-from panelflow.study import COVARIATES, FLOWS, RANDOM_FOREST, UNEMPLOYMENT
+from panelflow.runtime import durable, spread
+from panelflow.study import ARIMA, COVARIATES, FLOWS, HOLT, RANDOM_FOREST, UNEMPLOYMENT
 
 FLOW_KEYS = ("code", "measure")
 
@@ -101,11 +103,8 @@ def forest_fits(series: DataFrame, years: range) -> DataFrame:
     return _grow_forests(flows).select(*FLOW_KEYS, "method", "low", "high", "path")
 
 
-def backtest_forest(series: DataFrame) -> DataFrame:
-    """The forest's forecasts of the rows that validate ARIMA and Holt, with their `rmse`.
-
-    The covariates of those rows are projected too, since a real forecast would not know them.
-    """
+def _backtests(series: DataFrame) -> DataFrame:
+    """One row per series whose forest was grown without the held-out rows, with its `rmse`."""
     flows = _flows_with_covariates(series).where(F.size("years") >= MIN_VALIDATED_HISTORY)
     split = flows.withColumns(
         {
@@ -114,14 +113,48 @@ def backtest_forest(series: DataFrame) -> DataFrame:
             **{name: training_part(name) for name in ("filled", *_FEATURES)},
         }
     )
-    scored = _grow_forests(split).withColumn("rmse", rmse("actual", "path"))
-    return scored.select("*", F.posexplode_outer("future_years").alias("index", "year")).select(
+    floored = _grow_forests(split).withColumn("path", F.transform("path", floor_at_zero))
+    return floored.withColumn("rmse", rmse("actual", "path"))
+
+
+def backtest_forest(series: DataFrame) -> DataFrame:
+    """The forest's forecasts of the rows that validate ARIMA and Holt, with their `rmse`.
+
+    The covariates of those rows are projected too, since a real forecast would not know them.
+    """
+    years = F.posexplode_outer("future_years").alias("index", "year")
+    rows = _backtests(series).select("*", years)
+    return rows.select(
         *FLOW_KEYS,
         "year",
         F.get("actual", "index").alias("actual"),
         *(F.get(f"future_{name}", "index").alias(name) for name in COVARIATES),
         "low",
         "high",
-        floor_at_zero(F.get("path", "index")).alias("forecast"),
+        F.get("path", "index").alias("forecast"),
         "rmse",
     )
+
+
+def compare_methods(series: DataFrame) -> DataFrame:
+    """Each validated flow series' held-out error under every method, and the `best_method`.
+
+    The yardstick is the ``naive`` forecast, which repeats the last training value. It also wins
+    ties, so a model is best only if it adds something. The forest's error is null for a series
+    without covariates.
+    """
+    series = durable(series)
+    selection = select_models(series.where(F.col("measure").isin(*FLOWS)), FLOW_KEYS)
+    repeated = F.array_repeat(F.element_at(training_part("filled"), -1), TEST_ROWS)
+    forests = _backtests(series).select(*FLOW_KEYS, F.col("rmse").alias(f"rmse_{RANDOM_FOREST}"))
+    errors = {method: F.col(f"rmse_{method}") for method in ("naive", ARIMA, HOLT, RANDOM_FOREST)}
+    rounded = F.array(*(F.round(error, 6) for error in errors.values()))
+    place = F.array_position(rounded, F.array_min(rounded)).cast("int")
+    best = F.element_at(F.lit(list(errors)), place)
+    return (
+        selection.where("scored")
+        .withColumns({"actual": held_out_part("filled"), "naive": repeated})
+        .withColumn("rmse_naive", rmse("actual", "naive"))
+        .join(forests, list(FLOW_KEYS), "left")
+        .select(*FLOW_KEYS, *errors.values(), best.alias("best_method"))
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from panelflow.functions import cells
 from panelflow.functions.cells import TAB
 from panelflow.functions.lookups import nested_literal
+from panelflow.runtime import broadcast_if_small
 from panelflow.sources.tables import Archive
 from panelflow.study import Study
 
@@ -59,6 +60,11 @@ def passes_a_filter() -> Column:
     return F.expr(f"exists(filters, candidate -> {_has_members('candidate.wanted')})")
 
 
+def with_headers(lines: DataFrame, headers: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each line the columns of its file."""
+    return lines.join(broadcast_if_small(headers), "file_id", how)
+
+
 def split_lines(lines: DataFrame) -> DataFrame:
     """Add each line's `fields`, and the `members` that its first field holds.
 
@@ -98,18 +104,22 @@ def named_lines(archive: Archive, years: range) -> DataFrame:
     parts = """transform(sort_array(dimensions), name -> struct(
         concat(name, '=') AS label, int(array_position(dimensions, name)) - 1 AS index))"""
     headers = _with_year_fields(parse_headers(archive.files), years)
-    lines = archive.lines.join(headers.selectExpr("*", f"{parts} AS name_parts"), "file_id")
+    lines = with_headers(archive.lines, headers.selectExpr("*", f"{parts} AS name_parts"))
     pairs = "transform(name_parts, part -> concat(part.label, get(members, part.index)))"
     return _well_formed(lines).selectExpr("*", f"concat_ws(',', {pairs}) AS series")
 
 
 def keep_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
-    """The rows whose `column` is exactly a `code` of the member list."""
+    """The rows whose `column` is exactly a `code` of the member list.
+
+    Call this after reducing lines to series, when no country is a hot key any more. If the list
+    is small enough to broadcast, Spark moves the test ahead of the reduction by itself.
+    """
     return df.join(members.selectExpr(f"code AS {column}"), column, "left_semi")
 
 
-def study_lines(archive: Archive, members: DataFrame, study: Study) -> DataFrame:
-    """The well-formed lines that state a `measure` of the study for the member country `code`.
+def study_lines(archive: Archive, study: Study) -> DataFrame:
+    """The well-formed lines that state a `measure` of the study, with their place as `code`.
 
     Most lines are other cuts. A filter fixes how the series key starts and ends, and comparing
     just that turns nearly all of them away before they are split.
@@ -125,17 +135,17 @@ def study_lines(archive: Archive, members: DataFrame, study: Study) -> DataFrame
             f"substring_index({pattern}, {TAB}, -1) AS key_end",
         )
     )
-    likely = archive.lines.join(headers, "file_id").where(
+    likely = with_headers(archive.lines, headers).where(
         f"startswith(line, key_start) AND endswith({_SERIES_KEY}, key_end)"
     )
     lines = _well_formed(likely).where(_has_members("wanted"))
-    return keep_members(lines.withColumn("code", member(study.place_dimension)), "code", members)
+    return lines.withColumn("code", member(study.place_dimension))
 
 
 def wide_table(archive: Archive) -> DataFrame:
     """One row of text per well-formed line, with a cell for each period of its header."""
     padding = "array_repeat('', size(periods) + 1 - size(fields))"
-    return _well_formed(archive.lines.join(parse_headers(archive.files), "file_id")).selectExpr(
+    return _well_formed(with_headers(archive.lines, parse_headers(archive.files))).selectExpr(
         "file_id",
         "dataset",
         "fields[0] AS series_key",
@@ -147,10 +157,10 @@ def wide_table(archive: Archive) -> DataFrame:
 def line_members(archive: Archive) -> DataFrame:
     """One row per distinct well-formed line and dimension, with the member exactly as written."""
     headers = parse_headers(archive.files)
-    lines = _well_formed(archive.lines.join(headers, "file_id"))
+    lines = _well_formed(with_headers(archive.lines, headers))
     keys = lines.selectExpr("file_id", "line_no", "fields[0] AS series_key").distinct()
     return (
-        keys.join(headers, "file_id")
+        with_headers(keys, headers)
         .selectExpr("*", "posexplode(split(series_key, ',')) AS (index, member)")
         .selectExpr(
             "file_id",

@@ -5,32 +5,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.lookups import nested_literal
+from panelflow.functions.lookups import lookup, nested_literal
 from panelflow.runtime import durable
 
 
-def number_rows(
-    df: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1
-) -> DataFrame:
-    """Add a first column `name` that numbers all rows in the given order, without gaps.
+def number_sorted(ordered: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Add a first column `name` that numbers the rows of a sorted table without gaps.
 
-    ``row_number`` over a whole table runs in one task. Here the rows are sorted into ranges and
-    numbered within each, and each range is shifted by the sizes of those before it; one size per
-    range is all that is collected. The ranges come from a sample, so the sorted rows are made
+    ``row_number`` over a whole table runs in one task. Here the rows are numbered within the
+    ranges that the sort has made, and each range is shifted by the sizes of those before it; one
+    size per range is all that is collected. The ranges come from a sample, so the rows are made
     durable before they are counted.
     """
-    placed = durable(
-        df.orderBy(*order_by).withColumns(
-            {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
-        )
-    )
+    places = ("spark_partition_id() AS _range", "monotonically_increasing_id() AS _place")
+    placed = durable(ordered.selectExpr("*", *places))
     ranges = sorted(placed.groupBy("_range").agg(F.min("_place"), F.count("*")).collect())
     shifts = [0] * (ranges[-1]["_range"] + 1 if ranges else 1)
     for index, first_place, size in ranges:
         shifts[index] = start - first_place
         start += size
     shift = F.get(nested_literal(shifts, "array<bigint>"), F.col("_range"))
-    return placed.select((F.col("_place") + shift).alias(name), *df.columns)
+    return placed.select((F.col("_place") + shift).alias(name), *ordered.columns)
+
+
+def number_rows(
+    df: DataFrame, order_by: Sequence[Column | str], name: str, start: int = 1
+) -> DataFrame:
+    """Number all rows in the given order; see `number_sorted`."""
+    return number_sorted(df.orderBy(*order_by), name, start)
 
 
 def top_rows(df: DataFrame, order_by: Sequence[Column | str], count: int) -> DataFrame:
@@ -48,13 +50,15 @@ def top_rows(df: DataFrame, order_by: Sequence[Column | str], count: int) -> Dat
 def number_within(
     df: DataFrame, group: str, order_by: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1 and add its `group_size`, for groups too large for a task."""
+    """Number each group's rows from 1 and add its `group_size`.
+
+    This is for a handful of groups, each of which may be too large for a window's single task.
+    """
     numbered = number_rows(df, [group, *order_by], name)
-    extents = numbered.groupBy(group).agg(
-        F.min(name).alias("_first"), F.count("*").alias("group_size")
-    )
-    restarted = numbered.join(extents, group).withColumn(name, F.col(name) - F.col("_first") + 1)
-    return restarted.drop("_first")
+    extents = numbered.groupBy(group).agg(F.min(name) - 1, F.count("*")).collect()
+    before = lookup(F.col(group), {label: skipped for label, skipped, _ in extents})
+    size = lookup(F.col(group), {label: rows for label, _, rows in extents})
+    return numbered.withColumns({name: F.col(name) - before, "group_size": size.cast("bigint")})
 
 
 def mean_and_median(df: DataFrame, group: str, value: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import exact_total, rate
 from panelflow.operators.ordering import number_rows
+from panelflow.operators.reshape import join_dimension
 from panelflow.study import EMIGRATION, FLOWS, IMMIGRATION, RANDOM_FOREST
 from panelflow.warehouse.schema import (
     DIM_COUNTRY,
@@ -17,6 +18,10 @@ from panelflow.warehouse.schema import (
 _TARGET = ["country_id", "time_id", "flow_type_id"]
 
 
+def _dated_forecasts(store: TableStore) -> DataFrame:
+    return join_dimension(store.read(FACT_FORECAST), DIM_TIME, store.read(DIM_TIME))
+
+
 def list_forecasts(forecasts: DataFrame) -> DataFrame:
     """All forecasts with their `position` in order of country and time."""
     return number_rows(forecasts, ["country_id", "time_id", "forecast_id"], "position")
@@ -25,10 +30,9 @@ def list_forecasts(forecasts: DataFrame) -> DataFrame:
 def country_forecasts(store: TableStore, code: str, flow_type_id: int) -> DataFrame:
     """One country's forecasts of one flow type, with their `position` by year and method."""
     found = (
-        store.read(FACT_FORECAST)
+        _dated_forecasts(store)
         .where(F.col("flow_type_id") == flow_type_id)
         .join(store.read(DIM_COUNTRY).where(F.col("code") == code), "country_id")
-        .join(store.read(DIM_TIME), "time_id")
         .select("code", "year", "value", "method", "forecast_id")
     )
     return number_rows(found, ["year", "method", "forecast_id"], "position").drop("forecast_id")
@@ -87,10 +91,9 @@ def outlook_totals(store: TableStore) -> DataFrame:
     """Yearly forecast totals per family of methods, over the countries with both directions."""
     flow, inflow, outflow = F.col("name"), F.col("inflow"), F.col("outflow")
     family = F.when(F.col("method") == RANDOM_FOREST, "forest").otherwise("series")
+    directions = store.read(DIM_FLOW_TYPE).where(flow.isin(*FLOWS))
     return (
-        store.read(FACT_FORECAST)
-        .join(store.read(DIM_FLOW_TYPE).where(flow.isin(*FLOWS)), "flow_type_id")
-        .join(store.read(DIM_TIME), "time_id")
+        join_dimension(_dated_forecasts(store), DIM_FLOW_TYPE, directions)
         .groupBy("country_id", "year", family.alias("family"))
         .agg(
             _latest("value", flow == IMMIGRATION).alias("inflow"),

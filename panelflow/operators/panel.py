@@ -1,16 +1,26 @@
 """The analysis panel: flows and indicators side by side, per country and year."""
 
-import math
 from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.functions.numbers import rate, steady_mean
-from panelflow.study import EMIGRATION, GDP, IMMIGRATION, POPULATION, UNEMPLOYMENT
+from panelflow.functions.numbers import rate, weighted_mean
+from panelflow.operators.reshape import join_dimension
+from panelflow.study import (
+    COVARIATES,
+    EMIGRATION,
+    FLOWS,
+    GDP,
+    IMMIGRATION,
+    POPULATION,
+    UNEMPLOYMENT,
+)
 from panelflow.warehouse.schema import (
     DIM_COUNTRY,
+    DIM_FLOW_TYPE,
+    DIM_INDICATOR,
     DIM_TIME,
     FACT_INDICATOR,
     FACT_MIGRATION,
@@ -18,9 +28,11 @@ from panelflow.warehouse.schema import (
     TableStore,
 )
 
+PANEL_TABLES = (FACT_MIGRATION, FACT_INDICATOR, DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_INDICATOR)
 PANEL_KEY = ["code", "year"]
 FLOW_COLUMNS = ("inflow", "outflow", "net")
 RATE_COLUMNS = ("inflow_per_1000", "outflow_per_1000", "net_per_1000")
+PROFILE_COLUMNS = (*FLOW_COLUMNS, *RATE_COLUMNS, "gdp", "unemployment")
 
 # The panel's five inputs: the measures of each fact, and the column that each becomes.
 _INPUTS = {
@@ -28,20 +40,31 @@ _INPUTS = {
     FACT_INDICATOR: {GDP: "gdp", UNEMPLOYMENT: "unemployment", POPULATION: "population"},
 }
 
+# What `panel_summary` needs to know of each input's facts. A population of 0 gives no rate.
+_INPUT_TOTALS = {
+    **dict.fromkeys(FLOWS, {"total": "sum(migrants)", "known": "count(migrants)"}),
+    **dict.fromkeys(COVARIATES, {"mean": "avg(double(value))"}),
+    POPULATION: {
+        "known": "count(nullif(value, 0))",
+        "size": "max(double(nullif(value, 0)))",
+        "inverse": "avg(try_divide(1, double(value)))",
+    },
+}
 
-def labelled_facts(store: TableStore, fact: Table) -> DataFrame:
-    """A fact joined to its country, its `year`, and its flow type or indicator as `measure`.
 
-    The joins carry no hints: the country dimension grows with the data, so Spark decides by its
-    size whether to broadcast it.
-    """
-    kind_id = fact.kind.primary_key
-    return (
-        store.read(fact)
-        .join(store.read(fact.kind).select(kind_id, F.col("name").alias("measure")), kind_id)
-        .join(store.read(DIM_TIME).select("time_id", "year"), "time_id")
-        .join(store.read(DIM_COUNTRY), "country_id")
-    )
+def _with_measure(store: TableStore, fact: Table) -> DataFrame:
+    names = store.read(fact.kind).selectExpr(fact.kind.primary_key, "name AS measure")
+    return join_dimension(store.read(fact), fact.kind, names)
+
+
+def _with_country_and_year(facts: DataFrame, store: TableStore) -> DataFrame:
+    dated = join_dimension(facts, DIM_TIME, store.read(DIM_TIME).select("time_id", "year"))
+    return join_dimension(dated, DIM_COUNTRY, store.read(DIM_COUNTRY))
+
+
+def labelled_facts(store: TableStore, fact: Table) -> DataFrame:
+    """A fact joined to its country, its `year`, and its flow type or indicator as `measure`."""
+    return _with_country_and_year(_with_measure(store, fact), store)
 
 
 def _side_by_side(store: TableStore, inputs: Mapping[Table, Mapping[str, str]]) -> DataFrame:
@@ -75,29 +98,70 @@ def analytic_panel(store: TableStore) -> DataFrame:
     return _side_by_side(store, _INPUTS).select(*PANEL_KEY, *FLOW_COLUMNS, *indicators, *rates)
 
 
-def panel_dropouts(store: TableStore) -> DataFrame:
-    """The country-years that do not have exactly one panel row, with their facts of each kind."""
-    measure = F.col("measure")
-    facts = (
-        labelled_facts(store, fact).where(measure.isin(*columns)).select(*PANEL_KEY, measure)
+def _inputs_per_country_year(store: TableStore) -> DataFrame:
+    """Counts and sums of each of the five inputs, and the `panel_rows` that they would make."""
+    flows, indicators = (
+        _with_measure(store, fact)
+        .where(F.col("measure").isin(*columns))
+        .select("country_id", "time_id", "measure", fact.measure)
         for fact, columns in _INPUTS.items()
     )
-    counts = {
-        f"{column}_facts": F.count_if(measure == name)
-        for columns in _INPUTS.values()
-        for name, column in columns.items()
-    }
-    return (
-        reduce(DataFrame.union, facts)
-        .groupBy(*PANEL_KEY)
-        .agg(*(count.alias(name) for name, count in counts.items()))
-        .withColumn("panel_rows", math.prod(map(F.col, counts)))
-        .where(F.col("panel_rows") != 1)
-    )
+    facts = _with_country_and_year(flows.unionByName(indicators, allowMissingColumns=True), store)
+    totals, counts = [], []
+    for columns in _INPUTS.values():
+        for measure, column in columns.items():
+            counts.append(f"{column}_facts")
+            for name, total in {"facts": "count(*)", **_INPUT_TOTALS[measure]}.items():
+                totals.append(f"{total} FILTER (WHERE measure = '{measure}') AS {column}_{name}")
+    grouped = facts.groupBy(*PANEL_KEY).agg(*map(F.expr, totals))
+    return grouped.selectExpr("*", f"{' * '.join(counts)} AS panel_rows")
 
 
-def country_profile(panel: DataFrame) -> DataFrame:
-    """Each country's means over its panel rows. Rates are means of yearly rates."""
-    columns = (*FLOW_COLUMNS, *RATE_COLUMNS, "gdp", "unemployment")
-    means = (steady_mean(F.col(column)).alias(column) for column in columns)
-    return panel.groupBy("code").agg(*means, F.count("*").alias("panel_rows"))
+def panel_dropouts(store: TableStore) -> DataFrame:
+    """The country-years that do not have exactly one panel row, with their facts of each kind."""
+    inputs = _inputs_per_country_year(store).where("panel_rows <> 1")
+    counts = [column for column in inputs.columns if column.endswith("_facts")]
+    return inputs.select(*PANEL_KEY, *counts, "panel_rows")
+
+
+def panel_summary(store: TableStore) -> DataFrame:
+    """The `analytic_panel` added up per country and year, without forming its rows.
+
+    A country-year's rows are all combinations of its facts, so what they add up to follows from
+    the totals of each input. That takes one scan of each fact and one combining shuffle, however
+    many sources there are. For each measure the result has its `_mean` and the number of `_rows`
+    in which it is known; for the three flows also their exact `_sum`.
+    """
+    pairs = {
+        "inflow": ("inflow_total * outflow_facts", "inflow_known * outflow_facts"),
+        "outflow": ("outflow_total * inflow_facts", "outflow_known * inflow_facts"),
+        "net": (
+            "inflow_total * outflow_known - outflow_total * inflow_known",
+            "inflow_known * outflow_known",
+        ),
+    }
+    economies, columns = "gdp_facts * unemployment_facts", []
+    for flow, (total, known) in pairs.items():
+        mean = f"try_divide({total}, {known})"
+        per_1000 = f"""if(population_known = 1, 1000 * {mean} / population_size,
+            1000 * {mean} * population_inverse)"""
+        columns += [
+            f"({total}) * {economies} * population_facts AS {flow}_sum",
+            f"{mean} AS {flow}_mean",
+            f"{known} * {economies} * population_facts AS {flow}_rows",
+            f"{per_1000} AS {flow}_per_1000_mean",
+            f"{known} * {economies} * population_known AS {flow}_per_1000_rows",
+        ]
+    for indicator in ("gdp", "unemployment"):
+        columns += [f"{indicator}_mean", f"panel_rows AS {indicator}_rows"]
+    inputs = _inputs_per_country_year(store).where("panel_rows > 0")
+    return inputs.selectExpr(*PANEL_KEY, "panel_rows", *columns)
+
+
+def country_profile(summary: DataFrame) -> DataFrame:
+    """Each country's means over its panel rows, from a `panel_summary`.
+
+    Rates are means of yearly rates, not ratios of sums.
+    """
+    means = (weighted_mean(f"{name}_mean", f"{name}_rows").alias(name) for name in PROFILE_COLUMNS)
+    return summary.groupBy("code").agg(*means, F.sum("panel_rows").alias("panel_rows"))

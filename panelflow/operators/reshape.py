@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.runtime import broadcast_if_small
+from panelflow.warehouse.schema import Table
+
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Put tables of the same columns under each other, named in a first column `label`."""
@@ -13,6 +16,18 @@ def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
+def join_dimension(
+    facts: DataFrame, dimension: Table, rows: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join facts to `rows` of a dimension by its id.
+
+    A dimension that grows with the data gets no hint. Spark broadcasts it while it is small, and
+    beyond that shuffles it and splits the partitions of hot keys.
+    """
+    side = broadcast_if_small(rows) if dimension.fixed else rows
+    return facts.join(side, dimension.primary_key, how)
+
+
 def with_summary(df: DataFrame, summary: DataFrame) -> DataFrame:
     """Add the columns of a one-row aggregate to every row, as a scalar subquery."""
     packed = summary.select(F.struct("*")).scalar()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions import cells
 from panelflow.functions.series import fill_linearly
-from panelflow.operators.lines import named_lines, study_lines, with_numbers
+from panelflow.operators.lines import keep_members, named_lines, study_lines, with_numbers
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, Study
 
@@ -74,13 +74,14 @@ def country_series(
     archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The yearly totals of the member countries: one row per `measure` and `code`."""
-    return collect_series(study_lines(archive, members, study), COUNTRY_KEYS, study.years)
+    places = collect_series(study_lines(archive, study), COUNTRY_KEYS, study.years)
+    return keep_members(places, "code", members)
 
 
 def breakdown_series(
     archive: Archive, study: Study = DEFAULT_STUDY, datasets: Sequence[str] | None = None
 ) -> DataFrame:
-    """Every published series, of all cuts and places but without flags, by `dataset` and `series`."""
+    """Every published series, of all cuts and places, without flags, by `dataset` and `series`."""
     if datasets is not None:
         archive = Archive(archive.files.where(F.col("dataset").isin(*datasets)), archive.lines)
     lines = named_lines(archive, study.years)

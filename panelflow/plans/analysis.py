@@ -7,9 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators import clustering, statistics, trends
-from panelflow.operators.panel import RATE_COLUMNS, analytic_panel, country_profile
+from panelflow.operators.panel import (
+    PANEL_TABLES,
+    RATE_COLUMNS,
+    analytic_panel,
+    country_profile,
+    panel_summary,
+)
 from panelflow.runtime import durable, run_together
 from panelflow.sources.folders import Folder
+from panelflow.sources.tables import Snapshot
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse.schema import TableStore
@@ -51,7 +58,7 @@ def run_analysis(
 ) -> DataFrame:
     """Write every analysis table below `output_folder`, and return a report per country.
 
-    All tables rest on one copy of the panel. A rerun replaces them.
+    All tables rest on the same panel, even if a load runs meanwhile. A rerun replaces them.
     """
     written = {}
 
@@ -59,13 +66,20 @@ def run_analysis(
         written[name] = VersionedTable(Folder(spark, output_folder) / name).replace(rows)
         return written[name]
 
-    panel = durable(analytic_panel(store))
-    profile = write("country_profile", country_profile(panel))
+    snapshot = Snapshot(store, PANEL_TABLES)
+    panel, summary = run_together(
+        spark,
+        [
+            lambda: write("analytic_panel", analytic_panel(snapshot)),
+            lambda: durable(panel_summary(snapshot)),
+        ],
+    )
+    profile = write("country_profile", country_profile(summary))
     run_together(
         spark,
         [
             partial(_write_clusters, profile, write),
-            partial(_write_trends, panel, write, study),
+            partial(_write_trends, panel, summary, write, study),
             partial(_write_correlations, profile, write),
             partial(_write_regression, profile, write),
         ],
@@ -73,10 +87,10 @@ def run_analysis(
     return _country_report(written)
 
 
-def _write_trends(panel: DataFrame, write: Callable, study: Study) -> None:
-    totals = write("yearly_totals", trends.yearly_totals(panel))
+def _write_trends(panel: DataFrame, summary: DataFrame, write: Callable, study: Study) -> None:
+    totals = write("yearly_totals", trends.yearly_totals(summary))
     write("endpoint_change", trends.endpoint_change(totals, study.first_year, study.last_year))
-    recent = write("recent_mean_balance", trends.recent_mean_balance(panel, study.recent_years))
+    recent = write("recent_mean_balance", trends.recent_mean_balance(summary, study.recent_years))
     write("top_country_history", trends.top_country_history(panel, recent))
 
 

@@ -111,7 +111,9 @@ def load_report(warehouse: Warehouse) -> DataFrame:
             rejected = warehouse.quarantine(table.name).read().agg(F.count("*")).scalar()
             interpolated = F.count_if("is_interpolated")
         sums = warehouse.read(table).agg(
-            F.count("*").alias("row_count"), interpolated.alias("interpolated"), measure_total(table)
+            F.count("*").alias("row_count"),
+            interpolated.alias("interpolated"),
+            measure_total(table),
         )
         return sums.select("row_count", rejected.alias("rejected"), "interpolated", "total")
 

@@ -9,6 +9,10 @@ from panelflow.study import DEFAULT_STUDY
 from panelflow.warehouse.schema import DIM_COUNTRY
 
 
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.panel_summary(TableFolder(spark, data_dir))
+
+
 def pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country-year's immigration, emigration and their difference."""
     return panel.pair_flows(TableFolder(spark, data_dir))
@@ -26,7 +30,7 @@ def panel_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall trend: the flows of all countries per year."""
-    return trends.yearly_totals(analytic_panel(spark, data_dir))
+    return trends.yearly_totals(_summary(spark, data_dir))
 
 
 def endpoint_change(
@@ -43,20 +47,19 @@ def recent_mean_balance(
     spark: SparkSession, data_dir: str, years: range = DEFAULT_STUDY.recent_years
 ) -> DataFrame:
     """Each country's mean net balance over the last years."""
-    return trends.recent_mean_balance(analytic_panel(spark, data_dir), years)
+    return trends.recent_mean_balance(_summary(spark, data_dir), years)
 
 
 def top_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole balance history of the five countries with the largest recent net inflow."""
-    rows = analytic_panel(spark, data_dir)
-    recent = trends.recent_mean_balance(rows, DEFAULT_STUDY.recent_years)
-    return trends.top_country_history(rows, recent)
+    recent = recent_mean_balance(spark, data_dir)
+    return trends.top_country_history(analytic_panel(spark, data_dir), recent)
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly totals and the mean net rate of each region."""
     countries = TableFolder(spark, data_dir).read(DIM_COUNTRY)
-    return trends.regional_trends(analytic_panel(spark, data_dir), countries)
+    return trends.regional_trends(_summary(spark, data_dir), countries)
 
 
 def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +69,7 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's mean flows, rates, GDP and unemployment."""
-    return panel.country_profile(analytic_panel(spark, data_dir))
+    return panel.country_profile(_summary(spark, data_dir))
 
 
 def pearson_test(spark: SparkSession, data_dir: str) -> DataFrame:

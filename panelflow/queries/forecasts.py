@@ -62,7 +62,8 @@ def model_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_fits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five flow series whose model predicted the held-out years best."""
-    return forecasting.best_fits(forecasting.scored_choices(select_model(spark, data_dir), FLOW_KEYS))
+    choices = forecasting.scored_choices(select_model(spark, data_dir), FLOW_KEYS)
+    return forecasting.best_fits(choices)
 
 
 def extrapolate_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +87,11 @@ def backtest_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return covariates.backtest_forest(member_series(spark, data_dir, FLOWS + COVARIATES))
 
 
+def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which method predicted each series best, and whether any beat repeating the last value."""
+    return covariates.compare_methods(member_series(spark, data_dir, FLOWS + COVARIATES))
+
+
 def list_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored forecasts, numbered in order of country and time."""
     return outlook.list_forecasts(TableFolder(spark, data_dir).read(FACT_FORECAST))

@@ -19,7 +19,9 @@ def _has(**conditions: str) -> str:
 
 
 _ALL_MIGRANTS = _has(freq="A", unit="NR", sex="T", age="TOTAL", agedef="COMPLET")
-_FLOW = "CASE dataset WHEN 'migr_imm1ctz' THEN 'immigration' WHEN 'migr_emi1ctz' THEN 'emigration' END"
+_FLOW = """CASE dataset
+    WHEN 'migr_imm1ctz' THEN 'immigration' WHEN 'migr_emi1ctz' THEN 'emigration'
+END"""
 _MEASURE = f"""CASE
     WHEN dataset = 'demo_gind' AND {_has(freq="A", indic_de="AVG")} THEN 'population'
     WHEN dataset = 'nama_10_pc' AND {_has(freq="A", unit="CLV10_EUR_HAB", na_item="B1GQ")}

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import TOTAL
 from panelflow.operators import balance
-from panelflow.operators.panel import labelled_facts
+from panelflow.operators.panel import PANEL_TABLES, labelled_facts
 from panelflow.operators.reshape import stack
 from panelflow.queries.inputs import archive_to_parse, member_series, working_copy
 from panelflow.runtime import run_together, scratch_folder
@@ -19,7 +19,6 @@ from panelflow.warehouse.layout import write_for_lookups
 from panelflow.warehouse.schema import (
     DIM_COUNTRY,
     DIM_FLOW_TYPE,
-    DIM_INDICATOR,
     DIM_TIME,
     DIMENSIONS,
     FACT_INDICATOR,
@@ -32,6 +31,11 @@ from panelflow.warehouse.schema import (
 )
 from panelflow.warehouse.store import Warehouse
 
+_BALANCE_BY_NAME = f"""
+SELECT code, name, year, inflow, outflow, net
+FROM {balance.VIEW_NAME} JOIN dim_country USING (country_id) JOIN dim_time USING (time_id)
+"""
+
 
 def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create a warehouse, load the stored tables, and list what its catalog then holds."""
@@ -40,6 +44,13 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.row_counts(warehouse.base_tables())
 
 
+def read_warehouse(
+    spark: SparkSession, data_dir: str, statement: str = _BALANCE_BY_NAME
+) -> DataFrame:
+    """Run SQL against a warehouse of the stored tables; by default, the balance view by name."""
+    return working_copy(spark, data_dir, TABLES).create().sql(statement)
+
+
 def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country dimension of a new warehouse, numbered in code order."""
     return star.country_dimension(TableFolder(spark, data_dir).read(DIM_COUNTRY))
@@ -61,8 +72,9 @@ def insert_missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time dimension after two runs have each offered it the forecast years."""
     warehouse = working_copy(spark, data_dir, [DIM_TIME])
     before = warehouse.read(DIM_TIME).select("time_id", F.lit(False).alias("added"))
+    years = star.year_table(spark, DEFAULT_STUDY.forecast_years)
     for _ in range(2):
-        loading.insert_missing_years(warehouse, star.year_table(spark, DEFAULT_STUDY.forecast_years))
+        loading.insert_missing_years(warehouse, years)
     return warehouse.read(DIM_TIME).join(before, "time_id", "left").fillna(True, ["added"])
 
 
@@ -107,12 +119,12 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the indicator fact with the delivered revisions merged in."""
-    warehouse = working_copy(spark, data_dir, [*FACT_INDICATOR.dimensions, FACT_INDICATOR])
+    fact = FACT_INDICATOR
+    warehouse = working_copy(spark, data_dir, [*fact.dimensions, fact])
     staged = TableFolder(spark, data_dir).read(STAGED_INDICATOR)
-    merged = loading.upsert_revisions(warehouse, FACT_INDICATOR, staged)
-    return merged.replace(["updated", "unchanged"], "replaced", ["action"]).select(
-        *FACT_INDICATOR.natural_key, FACT_INDICATOR.primary_key, *FACT_INDICATOR.attributes, "action"
-    )
+    merged = loading.upsert_revisions(warehouse, fact, staged)
+    relabelled = merged.replace(["updated", "unchanged"], "replaced", ["action"])
+    return relabelled.select(*fact.natural_key, fact.primary_key, *fact.attributes, "action")
 
 
 def merge_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,8 +155,7 @@ def read_from_database(spark: SparkSession, data_dir: str, url: str | None = Non
     """Move the star schema into a database, and extract both facts from there with their labels."""
     facts = {"migration": FACT_MIGRATION, "indicator": FACT_INDICATOR}
     database = configured_database(spark, url)
-    dimensions = [DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_INDICATOR]
-    database.load(TableFolder(spark, data_dir), [*dimensions, *facts.values()])
+    database.load(TableFolder(spark, data_dir), PANEL_TABLES)
     extracts = {
         name: labelled_facts(database, fact).select(
             F.col(fact.primary_key).alias("fact_id"),
@@ -176,6 +187,13 @@ def preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.preview(TableFolder(spark, data_dir).read(FACT_MIGRATION), FACT_MIGRATION)
 
 
+def interpolated_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each measure and year rests on filled gaps or on flagged values."""
+    tables = TableFolder(spark, data_dir)
+    shares = {f.name: inspection.estimate_shares(labelled_facts(tables, f), f) for f in STAGED}
+    return stack(shares, "table_name")
+
+
 def star_join_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every migration fact with its country, region, year and flow type by name."""
     facts = labelled_facts(TableFolder(spark, data_dir), FACT_MIGRATION)

@@ -157,8 +157,8 @@ WITH winners AS (
 )
 SELECT country_id, time_id, indicator_id, source_id,
        coalesce(kept.indicator_fact_id,
-                (SELECT coalesce(max(indicator_fact_id), 0) FROM fact_indicator) + row_number() OVER (
-                    PARTITION BY kept.indicator_fact_id
+                (SELECT coalesce(max(indicator_fact_id), 0) FROM fact_indicator)
+                + row_number() OVER (PARTITION BY kept.indicator_fact_id
                     ORDER BY country_id, time_id, indicator_id, source_id)) AS indicator_fact_id,
        {_amount("winners.value")} AS value, winners.is_interpolated, winners.quality_flag,
        CASE WHEN kept.indicator_fact_id IS NULL THEN 'inserted' ELSE 'replaced' END AS action
@@ -217,6 +217,21 @@ NET_BALANCE_VIEW = net_balance_of("fact_migration")
 
 BALANCE_FOR_COUNTRY = f"SELECT * FROM ({NET_BALANCE_VIEW}) WHERE country_id = 1"
 
+READ_WAREHOUSE = f"""
+SELECT code, name, year, inflow, outflow, net
+FROM ({NET_BALANCE_VIEW}) JOIN dim_country USING (country_id) JOIN dim_time USING (time_id)
+"""
+
+INTERPOLATED_SHARE = _union(
+    f"""SELECT '{fact.name}' AS table_name, kind.name AS measure, year, count(*) AS facts,
+        count(*) FILTER (is_interpolated) AS interpolated, count(quality_flag) AS flagged,
+        100 * coalesce(sum({fact.measure}) FILTER (is_interpolated), 0)::DOUBLE
+            / nullif(sum({fact.measure}), 0)::DOUBLE AS interpolated_pct
+        FROM {fact.name} JOIN dim_country USING (country_id) JOIN dim_time USING (time_id)
+        JOIN {fact.kind.name} kind USING ({fact.kind.primary_key}) GROUP BY measure, year"""
+    for fact in STAGED
+)
+
 PREVIEW_FACTS = """
 SELECT *, count(*) OVER () AS table_rows FROM fact_migration ORDER BY migration_id LIMIT 10
 """

@@ -12,6 +12,7 @@ from panelflow.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
+_BROADCAST_BYTES = 16 * 2**20
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,9 +58,19 @@ def durable(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(copy.path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if its files are small, else leave the join to Spark.
+
+    This is for tables of few keys, such as headers or years. Shuffling by those would put most
+    rows into a few tasks, which adaptive execution then has to split again.
+    """
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.hint("broadcast") if size <= _BROADCAST_BYTES else df
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks it takes to keep the cluster busy."""
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks keep the cluster busy: its cores, or its shuffle width if it has set one."""
+    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions", "1"))
     return max(shuffle_width, spark.sparkContext.defaultParallelism)
 
 

@@ -2,10 +2,13 @@
 
 import uuid
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import SparkSession
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -18,44 +21,45 @@ class Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.exists(path)
 
     def create(self) -> None:
-        system, path = self._resolve()
+        system, path = self._resolved
         system.mkdirs(path)
 
     def temporary_child(self) -> Self:
         """Make a new folder inside this one, which is removed when the application ends."""
         child = self / f"temporary-{uuid.uuid4().hex}"
-        system, path = child._resolve()
+        system, path = child._resolved
         system.mkdirs(path)
         system.deleteOnExit(path)
         return child
 
     def names(self) -> list[str]:
         """The names directly inside the folder, sorted; none if it does not exist."""
-        system, path = self._resolve()
+        system, path = self._resolved
         if not system.exists(path):
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def mark(self, name: str) -> None:
         """Leave an empty file that records that something has happened."""
-        system, path = (self / name)._resolve()
+        system, path = (self / name)._resolved
         system.createNewFile(path)
 
     def rename(self, target: Self) -> None:
         """Give the folder a name that is still free."""
-        system, path = self._resolve()
-        if target.exists() or not system.rename(path, target._resolve()[1]):
+        system, path = self._resolved
+        if target.exists() or not system.rename(path, target._resolved[1]):
             raise OSError(f"Cannot rename {self.path} to {target.path}")
 
     def absolute(self) -> str:
         """The path from the file system's root, with its scheme."""
-        system, path = self._resolve()
+        system, path = self._resolved
         return system.makeQualified(path).toString()
 
-    def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+    @cached_property
+    def _resolved(self):
+        path = getattr(self.spark._jvm, _HADOOP_PATH)(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

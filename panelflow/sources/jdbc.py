@@ -5,12 +5,14 @@ from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.runtime import run_together, scratch_folder
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import literal_table
-from panelflow.warehouse.schema import Table, TableStore
+from panelflow.warehouse.schema import Table, TableStore, load_order
 
 URL_SETTING = "spark.panelflow.jdbc.url"
 BATCH_SIZE = 500
@@ -35,17 +37,24 @@ class Database:
         Absent tables are created first, so an unreachable database fails before any row is sent.
         """
         for table in tables:
-            self._write(table, literal_table(self.spark, [], table.ddl))
-        dimensions = [table for table in tables if not table.dimensions]
-        facts = [table for table in tables if table.dimensions]
-        for group in (dimensions, facts):
+            self._create(table)
+        for group in load_order(tables):
             run_together(self.spark, [partial(self.append, t, store.read(t)) for t in group])
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add the rows whose primary key the database lacks, so a stopped load can be repeated."""
-        if self._key_extent(table)[0]:
-            rows = rows.join(self.read(table), table.primary_key, "left_anti")
-        self._write(table, rows)
+        """Add the rows whose primary key the database lacks, so a stopped load can be repeated.
+
+        Each task is one transaction. If its executor is lost just after the commit, Spark runs it
+        again and the primary key refuses its rows; the load then goes on with what is missing.
+        """
+        present = self._key_extent(table)[0]
+        missing = rows.join(self.read(table), table.primary_key, "left_anti") if present else rows
+        try:
+            self._write(table, missing, "append")
+        except Py4JJavaError:
+            if self._key_extent(table)[0] == present:
+                raise
+            self.append(table, rows)
 
     def read(self, table: Table) -> DataFrame:
         """The table with its declared types, read in parallel by ranges of its primary key."""
@@ -54,7 +63,7 @@ class Database:
         ranges += [f"{key} < {cuts[0]}", f"{key} >= {cuts[-1]}"] if cuts else ["1 = 1"]
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
         rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
-        typed = (f"CAST({column.name} AS {column.type}) AS {column.name}" for column in table.fields)
+        typed = (f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields)
         return rows.selectExpr(*typed).coalesce(self.connections)
 
     def query(self, sql: str) -> DataFrame:
@@ -62,11 +71,24 @@ class Database:
         options = {**self.properties, "url": self.url, "query": sql}
         return self.spark.read.format("jdbc").options(**options).load()
 
-    def _write(self, table: Table, rows: DataFrame) -> None:
-        """Each task is one transaction, so a task that fails leaves no rows behind."""
+    def _create(self, table: Table) -> None:
+        """Create the table with its primary key, unless the database has it."""
+        columns = (f"{f.name} {f.type} {'' if f.nullable else 'NOT NULL'}" for f in table.fields)
+        try:
+            self._write(table, literal_table(self.spark, [], ", ".join(columns)), "errorifexists")
+        except AnalysisException as error:
+            if "already exists" not in str(error):
+                raise
+            return
+        # Spark cannot declare keys, but it runs this statement when it connects to read.
+        add_key = f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")'
+        options = {**self.properties, "sessionInitStatement": add_key}
+        self.spark.read.jdbc(self.url, table.name, properties=options).isEmpty()
+
+    def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*table.columns).write
         writer = writer.options(batchsize=BATCH_SIZE, numPartitions=self.connections)
-        writer.jdbc(self.url, table.name, "append", dict(self.properties))
+        writer.jdbc(self.url, table.name, mode, dict(self.properties))
 
     def _key_extent(self, table: Table, within: tuple[int, int] | None = None) -> tuple:
         """The number of rows and their least and greatest primary key."""

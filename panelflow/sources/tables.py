@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelflow.warehouse.schema import Table
+from panelflow.warehouse.schema import Table, TableStore
 
 FILES_SCHEMA = (
     "file_id bigint, file_name string, dataset string, header string, "
@@ -43,6 +43,16 @@ class TableFolder:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
 
+class Snapshot:
+    """Some tables of a store as they are now, so that several results agree with each other."""
+
+    def __init__(self, store: TableStore, tables: Sequence[Table]):
+        self._tables = {table: store.read(table) for table in tables}
+
+    def read(self, table: Table) -> DataFrame:
+        return self._tables[table]
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as part of the plan, so that their size is known and no Python worker starts."""
     struct = StructType.fromDDL(schema)

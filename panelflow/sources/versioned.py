@@ -121,7 +121,7 @@ class KeyedTable:
         rows = self._table.read().drop("_segment")
         if not self._table.segments():
             return rows
-        return rows.join(wanted.select(*self.keys), self.keys, "left_semi")
+        return rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def upsert(self, rows: DataFrame) -> None:
         """Update the rows whose keys are stored, and insert the others."""

@@ -1,12 +1,10 @@
 """Tables that stay current as deliveries of facts arrive."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators.balance import net_balance
-from panelflow.runtime import durable, run_together
+from panelflow.operators.reshape import join_dimension
 from panelflow.sources.versioned import KeyedTable, VersionedTable
 from panelflow.streaming.job import StreamJob
 from panelflow.warehouse.constraints import faulty_rows, mark_faults, sound_rows
@@ -30,7 +28,8 @@ class CheckedLoad(StreamJob):
         super().__init__(spark, location, STAGED[fact].ddl)
         self.dimensions, self.fact = dimensions, fact
         self.accepted = VersionedTable(self.folder / "accepted", self.schema)
-        self.quarantine = VersionedTable(self.folder / "quarantine", f"{self.schema}, reason string")
+        with_reason = f"{self.schema}, reason string"
+        self.quarantine = VersionedTable(self.folder / "quarantine", with_reason)
         self.accepted.create()
         self.quarantine.create()
 
@@ -40,18 +39,15 @@ class CheckedLoad(StreamJob):
         A copy has its original's `received_at`, so only that span of the tables is searched, and
         Parquet's statistics skip the files outside it.
         """
-        received = F.col("received_at")
-        span = instalment.agg(F.min(received).cast("string"), F.max(received).cast("string")).first()
-        in_span = received.between(*(F.lit(end).cast("timestamp_ntz") for end in span))
-        unseen = instalment.subtract(self.read().where(in_span).drop("reason"))
-        marked = durable(mark_faults(unseen, self.fact, self.dimensions.read))
-        run_together(
-            self.spark,
-            [
-                partial(self.accepted.append, sound_rows(marked)),
-                partial(self.quarantine.append, faulty_rows(marked)),
-            ],
-        )
+        span = instalment.selectExpr("string(min(received_at))", "string(max(received_at))").first()
+        in_span = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+        unseen = instalment.distinct().subtract(self.read().where(in_span).drop("reason"))
+        marked = mark_faults(unseen, self.fact, self.dimensions.read).persist()
+        try:
+            self.accepted.append(sound_rows(marked))
+            self.quarantine.append(faulty_rows(marked))
+        finally:
+            marked.unpersist()
 
     def read(self) -> DataFrame:
         """The rows of both tables. `reason` is null for the accepted ones."""
@@ -85,7 +81,7 @@ class LiveBalance(StreamJob):
     def absorb(self, instalment: DataFrame) -> None:
         known = instalment
         for dimension in FACT_MIGRATION.dimensions:
-            known = known.join(self.store.read(dimension), dimension.primary_key, "left_semi")
+            known = join_dimension(known, dimension, self.store.read(dimension), "left_semi")
         stored = self.revisions.history(instalment)
         candidates = known.select(*stored.columns).union(stored)
         self.revisions.upsert(latest_revisions(candidates, self.key, ["migrants"]))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelflow.operators import series
-from panelflow.operators.lines import named_lines, study_lines
-from panelflow.runtime import durable
+from panelflow.operators.lines import keep_members, named_lines, study_lines
 from panelflow.sources.tables import LINES_SCHEMA, Archive
 from panelflow.sources.versioned import KeyedTable
 from panelflow.streaming.job import StreamJob
@@ -21,8 +20,8 @@ _FILLED = "years array<int>, values array<double>, flags array<string>, filled a
 
 def _revise(table: KeyedTable, lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
     """The winning statements of the series that these lines touch, stored statements included."""
-    stated = durable(series.line_statements(lines, keys, years))
-    stored = table.history(stated).select(*stated.columns)
+    stated = series.line_statements(lines, keys, years)
+    stored = table.history(lines).select(*stated.columns)
     return series.newest_statements(stated.union(stored), keys, years)
 
 
@@ -57,9 +56,9 @@ class FilledSeries(StreamJob):
         self.table = KeyedTable(self.folder / "filled_series", schema, series.COUNTRY_KEYS)
 
     def absorb(self, instalment: DataFrame) -> None:
-        lines = study_lines(Archive(self.files, instalment), self.members, self.study)
+        lines = study_lines(Archive(self.files, instalment), self.study)
         touched = _revise(self.table, lines, series.COUNTRY_KEYS, self.study.years)
-        self.table.upsert(series.as_series(touched))
+        self.table.upsert(series.as_series(keep_members(touched, "code", self.members)))
 
     def read(self) -> DataFrame:
         return series.yearly_rows(self.table.read(), series.COUNTRY_KEYS)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import AMOUNT, fits_amount, to_amount
-from panelflow.operators.reshape import stack
+from panelflow.operators.reshape import join_dimension, stack
 from panelflow.runtime import run_together
 from panelflow.warehouse.schema import Table
 
@@ -110,7 +110,8 @@ def mark_faults(rows: DataFrame, table: Table, read: TableReader | None = None)
     checked = rows
     for dimension in table.dimensions if read else ():
         key, found = dimension.primary_key, f"_in_{dimension.name}"
-        checked = checked.join(read(dimension).select(key, F.lit(True).alias(found)), key, "left")
+        known = read(dimension).selectExpr(key, f"true AS {found}")
+        checked = join_dimension(checked, dimension, known, "left")
         faults.append(F.when(F.isnotnull(key) & F.isnull(found), f"orphan:{key}"))
     reason = F.nullif(F.concat_ws(",", *faults), F.lit(""))
     return checked.select(*rows.columns, reason.alias("reason"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,23 +32,29 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
     matter, and a batch that is offered again clashes with itself and is refused. Returns each
     batch's numbers of `offered`, `faulty` and `loaded` rows.
     """
-    offered = staged.distinct()
-    judged = mark_faults(offered, fact, warehouse.read).withColumn("faulty", F.isnotnull("reason"))
-    for key in map(list, fact.unique_keys.values()):
-        rivals = warehouse.read(fact).join(staged, key, "left_semi")
-        clashes = duplicate_keys(rivals, offered, key).select(*key, F.lit(True).alias("clash"))
+    stored, keys = warehouse.read(fact), [list(key) for key in fact.unique_keys.values()]
+    offered = durable(mark_faults(staged.distinct(), fact, warehouse.read))
+
+    def clashing(key: list[str]) -> DataFrame:
+        rivals = stored.join(offered.select(*key).distinct(), key, "left_semi")
+        return durable(duplicate_keys(rivals, offered, key).selectExpr(*key, "true AS clash"))
+
+    judged = offered.withColumn("faulty", F.isnotnull("reason"))
+    found = run_together(warehouse.spark, [partial(clashing, key) for key in keys])
+    for key, clashes in zip(keys, found, strict=True):
         judged = judged.join(clashes, key, "left")
         judged = judged.withColumn("faulty", F.coalesce("clash", "faulty")).drop("clash")
-    judged = durable(judged)
-
-    accepted = judged.join(judged.where("faulty").select("batch_id"), "batch_id", "left_anti")
-    warehouse.append(fact, conform(accepted, fact))
     size, faulty = F.count("*"), F.count_if("faulty")
-    return judged.groupBy("batch_id").agg(
-        size.alias("offered"),
-        faulty.alias("faulty"),
-        F.when(faulty == 0, size).otherwise(0).alias("loaded"),
+    batches = durable(
+        judged.groupBy("batch_id").agg(
+            size.alias("offered"),
+            faulty.alias("faulty"),
+            F.when(faulty == 0, size).otherwise(0).alias("loaded"),
+        )
     )
+    accepted = offered.join(batches.where("faulty = 0"), "batch_id", "left_semi")
+    warehouse.append(fact, conform(accepted, fact))
+    return batches
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFrame:
@@ -60,7 +67,9 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFram
     key, old, new = list(fact.natural_key), F.struct(*fact.attributes), F.col("new")
     incoming = durable(incoming.select(*key, *fact.attributes))
     action = (
-        F.when(new.isNull(), "untouched").when(new.eqNullSafe(old), "unchanged").otherwise("updated")
+        F.when(new.isNull(), "untouched")
+        .when(new.eqNullSafe(old), "unchanged")
+        .otherwise("updated")
     )
     revised = (
         stored.join(incoming.select(*key, old.alias("new")), key, "left")
@@ -96,7 +105,7 @@ def upsert_revisions(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Da
             lambda: set_aside(warehouse, f"{fact.name}_revisions", faulty_rows(marked)),
         ],
     )
-    incoming = conform(winners.join(offered, key, "left_semi"), fact)
+    incoming = conform(winners.join(offered.select(*key).distinct(), key, "left_semi"), fact)
     return warehouse.replace(fact, merge_facts(warehouse.read(fact), incoming, fact), ["action"])
 
 
@@ -116,7 +125,8 @@ def merge_release(
 def set_aside(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     """Add rows to a quarantine table. Each distinct row is kept once, however often it is sent."""
     quarantine = warehouse.quarantine(name)
-    quarantine.append(rows.subtract(quarantine.read()) if quarantine.segments() else rows.distinct())
+    once = rows.distinct()
+    quarantine.append(once.subtract(quarantine.read()) if quarantine.segments() else once)
 
 
 def insert_missing_years(

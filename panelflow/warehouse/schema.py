@@ -3,6 +3,7 @@
 Parquet enforces none of the constraints, so loads check them with queries before they write.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, replace
 from typing import Protocol, Self
 
@@ -27,7 +28,8 @@ class Table:
     """A table whose first column is its primary key.
 
     A fact holds the primary key of each of its `dimensions` under the same name. `measure` is the
-    column that can be added up, and `kind` the dimension that says what was measured.
+    column that can be added up, and `kind` the dimension that says what was measured. A `fixed`
+    table does not grow with the data.
     """
 
     name: str
@@ -36,6 +38,7 @@ class Table:
     dimensions: tuple[Self, ...] = ()
     measure: str | None = None
     kind: Self | None = None
+    fixed: bool = False
 
     @property
     def primary_key(self) -> str:
@@ -66,6 +69,11 @@ class TableStore(Protocol):
     def read(self, table: Table) -> DataFrame: ...
 
 
+def load_order(tables: Collection[Table]) -> tuple[list[Table], list[Table]]:
+    """The dimensions, then the facts that refer to them."""
+    return [t for t in tables if not t.dimensions], [t for t in tables if t.dimensions]
+
+
 def _ids(*names: str) -> tuple[Field, ...]:
     return tuple(Field(name, "bigint") for name in names)
 
@@ -92,10 +100,12 @@ DIM_TIME = Table(
         Field("quarter", "int", nullable=True),
         Field("month", "int", nullable=True),
     ),
+    fixed=True,
 )
 DIM_FLOW_TYPE = Table(
     "dim_flow_type",
     (*_ids("flow_type_id"), _text("name", 100), _text("category", 50, nullable=True)),
+    fixed=True,
 )
 DIM_SOURCE = Table(
     "dim_source",
@@ -106,6 +116,7 @@ DIM_SOURCE = Table(
         _text("source_type", 50, nullable=True),
         _text("filter_text", 255, nullable=True),
     ),
+    fixed=True,
 )
 DIM_INDICATOR = Table(
     "dim_indicator",
@@ -115,6 +126,7 @@ DIM_INDICATOR = Table(
         _text("unit", 50),
         _text("description", 255, nullable=True),
     ),
+    fixed=True,
 )
 
 _QUALITY = (

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.lookups import lookup
 from panelflow.functions.numbers import to_amount, to_count
-from panelflow.operators.ordering import number_rows
+from panelflow.operators.ordering import number_rows, number_sorted
 from panelflow.operators.series import yearly_rows
 from panelflow.sources.tables import literal_table
 from panelflow.study import (
@@ -24,6 +24,7 @@ from panelflow.warehouse.schema import (
     DIM_INDICATOR,
     DIM_SOURCE,
     DIM_TIME,
+    FACT_INDICATOR,
     FACT_MIGRATION,
     Table,
 )
@@ -36,6 +37,8 @@ INDICATOR_TYPES = (
 )
 FLOW_TYPE_IDS = {name: type_id for type_id, name, *_ in FLOW_TYPES}
 INDICATOR_IDS = {name: type_id for type_id, name, *_ in INDICATOR_TYPES}
+_KIND_IDS = {FACT_MIGRATION: FLOW_TYPE_IDS, FACT_INDICATOR: INDICATOR_IDS}
+_ROUNDING = {FACT_MIGRATION: to_count, FACT_INDICATOR: to_amount}
 
 # The member states of the European Union: statistical code, name, region and accession date.
 EU_MEMBERS = (
@@ -120,39 +123,44 @@ def fixed_dimensions(spark: SparkSession, study: Study = DEFAULT_STUDY) -> dict[
     }
 
 
-def fact_rows(
-    series: DataFrame, countries: DataFrame, fact: Table, study: Study = DEFAULT_STUDY
-) -> DataFrame:
-    """Country series as rows of the migration or the indicator fact, still without their ids.
-
-    `countries` has one row per code. Keys are resolved per series, before it becomes many rows.
-    """
-    kinds, rounded = (
-        (FLOW_TYPE_IDS, to_count) if fact == FACT_MIGRATION else (INDICATOR_IDS, to_amount)
-    )
-    measure = F.col("measure")
-    keys = {
+def _with_keys(series: DataFrame, countries: DataFrame, fact: Table, study: Study) -> DataFrame:
+    """The series that belong in a fact, with the ids of their country, measure and source."""
+    kinds, measure = _KIND_IDS[fact], F.col("measure")
+    ids = {
         fact.kind.primary_key: lookup(measure, kinds),
         "source_id": lookup(measure, {s.measure: s.source_id for s in study.sources}),
     }
-    keyed = (
-        series.where(measure.isin(*kinds))
-        .join(countries.select("code", "country_id"), "code")
-        .withColumns(keys)
-    )
-    rows = yearly_rows(keyed, ["country_id", *keys]).withColumns(
+    wanted = series.where(measure.isin(*kinds))
+    return wanted.join(countries.select("code", "country_id"), "code").withColumns(ids)
+
+
+def _yearly_facts(keyed: DataFrame, fact: Table, study: Study) -> DataFrame:
+    rows = yearly_rows(keyed, ["country_id", fact.kind.primary_key, "source_id"]).withColumns(
         {
             "time_id": study.time_id(F.col("year")),
-            fact.measure: rounded(F.col("filled")),
+            fact.measure: _ROUNDING[fact](F.col("filled")),
             "quality_flag": F.col("flag"),
         }
     )
     return conform(rows, fact).drop(fact.primary_key)
 
 
+def fact_rows(
+    series: DataFrame, countries: DataFrame, fact: Table, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Country series as rows of the migration or the indicator fact, still without their ids.
+
+    `countries` has one row per code. Keys are resolved per series, before it becomes many rows.
+    """
+    return _yearly_facts(_with_keys(series, countries, fact, study), fact, study)
+
+
 def build_fact(
     series: DataFrame, countries: DataFrame, fact: Table, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """`fact_rows`, numbered from 1 by flow type or indicator, country and year."""
-    order = [fact.kind.primary_key, "country_id", "time_id"]
-    return number_rows(fact_rows(series, countries, fact, study), order, fact.primary_key)
+    """`fact_rows`, numbered from 1 by flow type or indicator, country and year.
+
+    A series already has its years in order, so only the series are sorted.
+    """
+    keyed = _with_keys(series, countries, fact, study).orderBy(fact.kind.primary_key, "country_id")
+    return number_sorted(_yearly_facts(keyed, fact, study), fact.primary_key)

@@ -11,7 +11,14 @@ from panelflow.operators import balance
 from panelflow.runtime import run_together
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import VersionedTable
-from panelflow.warehouse.schema import DIM_FLOW_TYPE, FACT_MIGRATION, TABLES, Table, TableStore
+from panelflow.warehouse.schema import (
+    DIM_FLOW_TYPE,
+    FACT_MIGRATION,
+    TABLES,
+    Table,
+    TableStore,
+    load_order,
+)
 
 
 class Warehouse:
@@ -82,9 +89,7 @@ class Warehouse:
 
     def load(self, tables: Mapping[Table, DataFrame]) -> Self:
         """Replace several tables. No fact is written until all the dimensions are in place."""
-        dimensions = [table for table in tables if not table.dimensions]
-        facts = [table for table in tables if table.dimensions]
-        for group in (dimensions, facts):
+        for group in load_order(tables):
             run_together(self.spark, [partial(self.replace, t, tables[t]) for t in group])
         return self
 

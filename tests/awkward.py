@@ -62,6 +62,20 @@ _LINES = {
     BIG + 9: ["A,AVG,xa\t1", None],
 }
 
+# One country that up to three sources report on: time, flow type or indicator, source and value.
+_MANY_COUNTS = [
+    (time_id, flow, source, count)
+    for time_id, flows in {15: ([9, None, 4], [1, 2]), 16: ([None], [3, 5]), 17: ([6], [7])}.items()
+    for flow, counts in enumerate(flows, 1)
+    for source, count in enumerate(counts, 1)
+]
+_MANY_VALUES = [
+    (time_id, indicator, source, Decimal(value))
+    for time_id, populations in {15: [0, 700, 900], 16: [0, 800], 17: [0]}.items()
+    for indicator, values in enumerate((populations, [100, 300], [5, 6, 8]), 1)
+    for source, value in enumerate(values, 1)
+]
+
 
 def _staged(row_id, key, value, flag=None, batch=BIG, revised=NOON, received=NOON):
     return (row_id, *key, value, False, flag, batch, revised, received)
@@ -91,11 +105,13 @@ ROWS = {
         (BIG + 3, BIG, 2, BIG + 1, 1, 4, False, None),
         (BIG + 4, 999_999, 1, 1, 1, -3, False, None),
         (BIG + 5, 1, 999, 999, 999, 5, False, None),
+        *((2 * BIG + i, BIG + 2, *fact, False, None) for i, fact in enumerate(_MANY_COUNTS)),
     ],
     "fact_indicator": [
         (BIG, 1, BIG, 1, 3, Decimal("0.00"), False, None),
         (BIG + 1, 999_999, 1, 1, 3, Decimal("9999999999999999.99"), False, None),
         (BIG + 2, -5, 1, 2, 4, Decimal("-0.01"), True, ASTRAL * 20),
+        *((2 * BIG + i, BIG + 2, *fact, False, None) for i, fact in enumerate(_MANY_VALUES)),
     ],
     "fact_forecast": [
         (BIG, 1, 17, 1, Decimal("0.00"), "random_forest", NOON),

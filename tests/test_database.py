@@ -33,6 +33,21 @@ def test_reads_are_spread_evenly_over_ids_with_large_gaps(spark, tmp_path):
     assert read.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 250
 
 
+def test_a_task_that_runs_again_after_its_commit_adds_nothing(spark, small_tables, monkeypatch):
+    tables, database = TableFolder(spark, small_tables), configured_database(spark)
+    write = Database._write
+
+    def commit_some_rows_first(self, table, rows, mode):
+        if mode == "append":
+            monkeypatch.undo()
+            write(self, table, rows.where("year < 2010"), mode)
+        write(self, table, rows, mode)
+
+    monkeypatch.setattr(Database, "_write", commit_some_rows_first)
+    database.load(tables, [DIM_TIME])
+    assert rows_of(database.read(DIM_TIME)) == rows_of(tables.read(DIM_TIME))
+
+
 def test_an_unreachable_database_fails_before_anything_is_read(spark, tmp_path):
     database = Database(spark, f"jdbc:unknown:{tmp_path}")
     with pytest.raises(Py4JJavaError, match="SQLException"):

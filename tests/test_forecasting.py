@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from panelflow.operators import covariates, forecasting
+from panelflow.operators import covariates
 from panelflow.operators.covariates import FLOW_KEYS
 from panelflow.plans.forecast import forecast_series
 from panelflow.queries import forecasts, forecasts_sql, ingest_sql
@@ -23,7 +23,8 @@ def make_series(spark, series):
     """Gap-free series by code and measure, each ending in 2024 unless it is given by year."""
     rows = []
     for key, values in series.items():
-        by_year = values if isinstance(values, dict) else dict(enumerate(values, 2025 - len(values)))
+        first_year = 2025 - len(values)
+        by_year = values if isinstance(values, dict) else dict(enumerate(values, first_year))
         rows.append((*key, list(by_year), list(by_year.values()), list(by_year.values())))
     arrays = "years array<int>, values array<double>, filled array<double>"
     return literal_table(spark, rows, f"code string, measure string, {arrays}")
@@ -114,7 +115,8 @@ def test_the_quality_report_summarises_the_choices(spark, small_tables, selectio
 
     scored.sort(key=lambda row: (row.rmse, row.code, row.measure == "emigration"))
     assert rows_of(forecasts.best_fits(spark, small_tables)) == [
-        (rank, row.code, row.measure, row.method, row.rmse) for rank, row in enumerate(scored[:5], 1)
+        (rank, row.code, row.measure, row.method, row.rmse)
+        for rank, row in enumerate(scored[:5], 1)
     ]
 
 
@@ -165,7 +167,8 @@ def test_only_unemployment_is_floored_when_projected(spark):
 
 
 def test_a_forest_needs_covariates_in_exactly_its_years(spark):
-    gdp = {"same": [1, 2, 3, 4, 5], "longer": [1] * 6, "shifted": dict.fromkeys(range(2019, 2024), 1)}
+    a_year_earlier = dict.fromkeys(range(2019, 2024), 1)
+    gdp = {"same": [1, 2, 3, 4, 5], "longer": [1] * 6, "shifted": a_year_earlier}
     series = {(code, "gdp"): values for code, values in gdp.items()}
     for code in (*gdp, "absent"):
         series |= {(code, "emigration"): [9] * 5, (code, "unemployment"): [3, 1, 4, 1, 5]}
@@ -208,3 +211,14 @@ def test_the_backtest_sees_nothing_of_the_held_out_years(spark, small_tables, al
         errors = actual - [row.forecast for row in rows]
         assert [row.rmse for row in rows] == pytest.approx([np.sqrt(np.mean(errors**2))] * 3)
     assert_like_a_plain_forest(found, training, points)
+
+
+def test_methods_are_compared_with_repeating_the_last_value(spark):
+    flows = {"rising": [1, 2, 3, 4, 5, 6, 7], "negative": [-4] * 7, "short": [1] * 6}
+    series = {(code, "immigration"): values for code, values in flows.items()}
+    series |= {("negative", "gdp"): [1] * 7, ("negative", "unemployment"): [1] * 7}
+    compared = covariates.compare_methods(make_series(spark, series)).drop("measure", "rmse_arima")
+    assert_same_rows(
+        compared.collect(),
+        [("rising", (14 / 3) ** 0.5, 0.0, None, "holt"), ("negative", 0.0, 0.0, 4.0, "naive")],
+    )

@@ -19,6 +19,7 @@ from panelflow.warehouse.store import Warehouse
 from tests.helpers import Stopped, assert_same_rows, rows_of, run_sql, stopping_at
 
 ANALYSIS_ROWS = {
+    "analytic_panel": 27 * 17,
     "cluster_profile": 3,
     "correlation_matrix": 25,
     "country_profile": 27,
@@ -38,13 +39,14 @@ ANALYSIS_ROWS = {
 def downloads(tmp_path_factory):
     """One file per dataset for all EU members, with gaps, flags, other cuts and a broken line."""
     folder, random = tmp_path_factory.mktemp("downloads"), np.random.default_rng(5)
-    years = range(2006, 2025)
+    years, places = range(2006, 2025), [*(code for code, *_ in EU_MEMBERS), "NO"]
     for source in DEFAULT_STUDY.sources:
         key = ",".join(source.conditions.values())
         text = [",".join(source.conditions) + ",geo\\TIME_PERIOD\t" + " \t".join(map(str, years))]
-        for series in (f"{cut}{key},{code}" for code, *_ in (*EU_MEMBERS, ["NO"]) for cut in ("", "Q")):
+        for series in (f"{cut}{key},{code}" for code in places for cut in ("", "Q")):
             values = random.uniform(500, 5000) + random.normal(10, 30, len(years)).cumsum()
-            cells = [random.choice([f"{v:.1f} ", f"{v:.0f} p", ": "], p=[0.8, 0.1, 0.1]) for v in values]
+            styles = random.choice(["{:.1f} ", "{:.0f} p", ": "], len(years), p=[0.8, 0.1, 0.1])
+            cells = map(str.format, styles, values)
             text.append("\t".join([series, *cells]))
         content = "\n".join([*text, "stray text"]).encode()
         (folder / f"{source.dataset}_tabular.tsv.gz").write_bytes(gzip.compress(content))
@@ -116,7 +118,8 @@ def test_the_country_report_draws_on_every_analysis(spark, small_tables):
     SELECT code, p.net_per_1000, p.gdp, unemployment, r.mean_net, top_rank, fitted, z_gdp IS NULL
     FROM ({analysis_sql.COUNTRY_PROFILE}) p
     LEFT JOIN ({analysis_sql.RECENT_MEAN_BALANCE}) r USING (code)
-    LEFT JOIN (SELECT DISTINCT code, top_rank FROM ({analysis_sql.TOP_COUNTRY_HISTORY})) USING (code)
+    LEFT JOIN (SELECT DISTINCT code, top_rank FROM ({analysis_sql.TOP_COUNTRY_HISTORY}))
+        USING (code)
     LEFT JOIN ({analysis_sql.REGRESSION_LINE}) USING (code)
     LEFT JOIN ({analysis_sql.STANDARDIZE_FEATURES}) USING (code)
     """
@@ -128,11 +131,9 @@ def test_the_country_report_draws_on_every_analysis(spark, small_tables):
 def test_the_forecast_job_stores_both_families_in_order(spark, small_tables):
     ids = dict(run_sql("SELECT code, country_id FROM dim_country", small_tables)[1])
     made = forecasts.forecast_selected(spark, small_tables).collect()
-    made += forecasts.forecast_random_forest(spark, small_tables).collect()
-    ordered = sorted(
-        (r.code, FLOW_TYPE_IDS[r.measure], r.year, getattr(r, "method", "random_forest"), r.forecast)
-        for r in made
-    )
+    forests = forecasts.forecast_random_forest(spark, small_tables)
+    made += forests.selectExpr("*", "'random_forest' AS method").collect()
+    ordered = sorted((r.code, FLOW_TYPE_IDS[r.measure], r.year, r.method, r.forecast) for r in made)
     assert rows_of(jobs.run_forecast(spark, small_tables)) == [
         (number, ids[code], year - 2007, flow, round(Decimal(repr(value)), 2), method)
         for number, (code, flow, year, method, value) in enumerate(ordered, 1)

@@ -66,7 +66,8 @@ def test_filters_are_exact_and_ignore_absent_dimensions(spark):
         ("d", "area,sex\t2008", ["AT,M"]),
         ("other", "geo,sex\t2008", ["AT,M"]),
     )
-    kept = lines.study_lines(archive, make_members(spark, "AT", "PL", "PL"), study)
+    members = make_members(spark, "AT", "PL", "PL")
+    kept = lines.keep_members(lines.study_lines(archive, study), "code", members)
     assert rows_of(kept, "measure", "code") == [("men", "AT"), ("women", "AT"), ("women", "PL")]
 
 

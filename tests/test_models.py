@@ -60,7 +60,8 @@ def test_a_fit_does_not_depend_on_its_batch(model):
 @pytest.mark.parametrize("rows", [5, 11, 17])
 def test_the_forest_agrees_with_recursive_trees(rows):
     random = np.random.default_rng(rows)
-    x = np.array([np.arange(rows), random.normal(size=rows).cumsum(), random.integers(4, size=rows)])
+    walk, few_levels = random.normal(size=rows).cumsum(), random.integers(4, size=rows)
+    x = np.array([np.arange(rows), walk, few_levels])
     y = 100 + 5 * x[0] + 20 * random.normal(size=rows)
     at = random.uniform(x.min(axis=1), x.max(axis=1) + 1, size=(6, 3)).T
     predicted = forest.predict(x, y, at, *forest.draw(3, rows, trees=4000, depth=4, seed=42))

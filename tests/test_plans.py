@@ -36,7 +36,8 @@ def test_a_country_filter_reaches_the_scan_through_the_view(spark, small_tables)
     ],
     ids=lambda query: query.__name__,
 )
-def test_no_broadcast_is_forced_and_no_python_runs(spark, small_tables, query):
+def test_large_tables_are_not_broadcast_and_no_python_runs(spark, small_tables, query, monkeypatch):
+    monkeypatch.setattr("panelflow.runtime._BROADCAST_BYTES", 0)
     with session_settings(spark, NO_BROADCASTS):
         plan = plan_of(query(spark, small_tables))
     assert not re.search("Broadcast|Cartesian|Python", plan)

@@ -7,7 +7,7 @@ import pytest
 
 from panelflow.functions.significance import correlation_p_value
 from panelflow.operators import statistics, trends
-from panelflow.operators.panel import FLOW_COLUMNS, RATE_COLUMNS, country_profile
+from panelflow.operators.panel import PROFILE_COLUMNS, RATE_COLUMNS, country_profile
 from panelflow.queries import analysis, analysis_sql
 from panelflow.sources.tables import literal_table
 from tests import brute_force
@@ -61,7 +61,8 @@ def test_the_band_is_close_to_that_of_ordinary_resampling(spark, medium_tables):
     x, y, slope, intercept, _ = np.array([row[1:] for row in rows]).T
     band = np.array(rows_of(analysis.regression_band(spark, medium_tables))).T
     places = np.linspace(x.min(), x.max(), 100)
-    assert band[:3] == pytest.approx(np.array([range(1, 101), places, intercept[0] + slope[0] * places]))
+    fitted = intercept[0] + slope[0] * places
+    assert band[:3] == pytest.approx(np.array([range(1, 101), places, fitted]))
     expected = brute_force.bootstrap_band(x, y, places)
     assert (np.abs(band[3:] - expected) <= 0.12 * (expected[1] - expected[0])).all()
 
@@ -73,9 +74,9 @@ def test_scores_use_the_population_deviation_of_complete_rows(spark):
 
 
 def test_a_constant_measure_stays_constant_in_the_profile(spark):
-    columns = [f"0.1D AS {c}" for c in (*FLOW_COLUMNS, *RATE_COLUMNS, "gdp", "unemployment")]
-    panel = spark.range(200).selectExpr("int(sqrt(id)) AS code", *columns)
-    assert set(rows_of(country_profile(panel), "gdp")) == {(0.1,)}
+    columns = [c for name in PROFILE_COLUMNS for c in (f"0.1D AS {name}_mean", f"3 AS {name}_rows")]
+    summary = spark.range(200).selectExpr("int(sqrt(id)) AS code", "3 AS panel_rows", *columns)
+    assert set(rows_of(country_profile(summary), "gdp")) == {(0.1,)}
 
 
 def test_quantiles_are_within_their_rank_error(spark):

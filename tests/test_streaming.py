@@ -33,7 +33,8 @@ def deliver(job, inbox, *rows):
 
 
 def test_a_late_release_only_adds_what_no_newer_one_states(files, inbox, location):
-    deliver(NewestValues(files, location), inbox, (2, 1, "AT\t:\t20 p\t30"), (2, 2, None), (9, 1, "x"))
+    broken = [(2, 2, None), (9, 1, "x")]
+    deliver(NewestValues(files, location), inbox, (2, 1, "AT\t:\t20 p\t30"), *broken)
     with stopping_at(KeyedTable, "upsert", after=True), pytest.raises(StreamingQueryException):
         deliver(NewestValues(files, location), inbox, (1, 1, "AT\t1\t2\t99"))
 
@@ -93,7 +94,8 @@ def test_a_revision_replaces_a_count_and_is_never_added(spark, small_tables, inb
 
     steps = [
         ([count(100, 1, revised=5), count(40, 2, revised=5)], (100, 40, 60)),
-        ([count(999, 1, revised=4), count(50, 2, revised=6), count(7, 99, revised=9)], (100, 50, 50)),
+        ([count(999, 1, revised=4), count(50, 2, revised=6)], (100, 50, 50)),
+        ([count(7, flow=99, revised=9)], (100, 50, 50)),
         ([count(None, 1, revised=7), count(50, 2, revised=6)], (0, 50, -50)),
     ]
     for rows, expected in steps:

@@ -1,6 +1,7 @@
 """The warehouse's catalog, its constraints, and loads that are repeated or stopped."""
 
 from decimal import Decimal
+from itertools import pairwise
 
 import pyarrow.parquet as pq
 import pytest
@@ -36,7 +37,8 @@ SOUND = (1, 1, 1, 1, 1, 100, False, None)
 
 @pytest.fixture(scope="module")
 def dimensions(spark):
-    return {DIM_COUNTRY: star.country_dimension(star.eu_members(spark)), **star.fixed_dimensions(spark)}
+    countries = star.country_dimension(star.eu_members(spark))
+    return {DIM_COUNTRY: countries, **star.fixed_dimensions(spark)}
 
 
 @pytest.fixture
@@ -49,7 +51,12 @@ def table_of(spark, table, *rows):
 
 
 def test_the_view_adds_sources_up_while_the_panel_pairs_them(spark, warehouse):
-    by_year = {1: [(1, 100)], 2: [(1, None), (2, 40)], 3: [(1, None)], 4: [(1, 100), (1, 10), (2, 40)]}
+    by_year = {
+        1: [(1, 100)],
+        2: [(1, None), (2, 40)],
+        3: [(1, None)],
+        4: [(1, 100), (1, 10), (2, 40)],
+    }
     facts = [
         (10 * time_id + source_id, 1, time_id, flow, source_id, count, False, None)
         for time_id, stated in by_year.items()
@@ -182,6 +189,7 @@ def test_the_layout_lets_reads_skip_folders_and_files(spark, medium_tables, tmp_
     assert "PartitionFilters: [isnotnull(source_id" in plan_of(written.where("source_id = 2"))
 
     files = (tmp_path / "fact/flow_type_id=1/source_id=1").glob("*.parquet")
-    spans = sorted((min(ids), max(ids)) for f in files for ids in [pq.read_table(f)["country_id"].to_pylist()])
+    countries = (pq.read_table(file)["country_id"].to_pylist() for file in files)
+    spans = sorted((min(ids), max(ids)) for ids in countries)
     assert len(spans) > 2
-    assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:], strict=False))
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
