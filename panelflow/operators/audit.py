@@ -1,6 +1,6 @@
 """Reports on the published files: what is broken, repeated, left out or missing."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.functions import cells
@@ -152,23 +152,32 @@ def series_coverage(
 
 
 def estimate_series_counts(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Per dataset and year: the known values, and about how many series and places have one."""
-    place = parsing.member(study.place_dimension)
-    lines = parsing.named_lines(parsing.without_copies(archive), study.years).withColumns(
-        {"series": F.xxhash64("series"), "place": F.when(place.isNotNull(), F.xxhash64(place))}
-    )
-    return (
-        parsing.observations(lines, ["dataset", "series", "place"], study.years)
-        .where(F.col("value").isNotNull())
-        .groupBy("dataset", "year")
-        .agg(
-            F.count("*").alias("observations"),
-            _estimate_distinct("series").alias("series_count"),
-            _estimate_distinct("place").alias("place_count"),
+    """Per dataset and year: the known values, and about how many series and places have one.
+
+    Theta sketches are exact while small and then within about 1%, whatever the order of the rows.
+    Lines shrink to two hashes and a mark per year before they are shuffled to drop their copies.
+    """
+    value = cells.finite(cells.to_number("get(numbers, field)"))
+    marks = f"transform(year_fields, field -> if(field > 0 AND {value} IS NOT NULL, 'x', '-'))"
+    lines = parsing.with_numbers(parsing.named_lines(archive, study.years))
+    once = (
+        lines.withColumn("place", parsing.member(study.place_dimension))
+        .selectExpr(
+            "file_id",
+            "line_no",
+            "dataset",
+            "xxhash64(series) AS series",
+            "nvl2(place, xxhash64(place), NULL) AS place",
+            f"array_join({marks}, '') AS marks",
         )
+        .distinct()
     )
-
-
-def _estimate_distinct(column: str) -> Column:
-    """A theta sketch: exact while it is small, then within about 1%, whatever the row order."""
-    return F.theta_sketch_estimate(F.theta_sketch_agg(column, _SKETCH_BITS))
+    per_year = (
+        f"""struct({year} AS year, count(*) {known} AS observations,
+            theta_sketch_estimate(theta_sketch_agg(series, {_SKETCH_BITS}) {known}) AS series_count,
+            theta_sketch_estimate(theta_sketch_agg(place, {_SKETCH_BITS}) {known}) AS place_count)"""
+        for position, year in enumerate(study.years, 1)
+        for known in [f"FILTER (WHERE substr(marks, {position}, 1) = 'x')"]
+    )
+    counted = once.groupBy("dataset").agg(F.expr(f"array({', '.join(per_year)}) AS years"))
+    return counted.selectExpr("dataset", "inline(years)").where("observations > 0")

@@ -13,6 +13,7 @@ from panelflow.sources.folders import Folder
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
 _BROADCAST_BYTES = 16 * 2**20
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -21,6 +22,7 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     builder = SparkSession.builder.appName(name)
@@ -58,14 +60,23 @@ def durable(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(copy.path)
 
 
+def _size(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Mark a lookup table for broadcast if its files are small, else leave the join to Spark.
+    """Mark a stored table for broadcast if its files are small, else leave the join to Spark.
 
-    This is for tables of few keys, such as headers or years. Shuffling by those would put most
-    rows into a few tasks, which adaptive execution then has to split again.
+    This is for joins on a key that may be hot, such as a file, a year or a batch. A shuffle would
+    put that key's rows into one task, which adaptive execution then has to split again.
     """
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.hint("broadcast") if size <= _BROADCAST_BYTES else df
+    return df.hint("broadcast") if _size(df) <= _BROADCAST_BYTES else df
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """True if the table is within the session's own limit for broadcast joins."""
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _size(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -85,7 +96,7 @@ def spread(df: DataFrame, keys: Iterable[str]) -> DataFrame:
 def widen(scan: DataFrame) -> DataFrame:
     """Deal a file scan out to all cores if it is too small to have a split for each of them."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if _size(scan) < cores * _SMALLEST_SPLIT_BYTES else scan
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:

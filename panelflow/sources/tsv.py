@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.runtime import durable, parallelism
+from panelflow.runtime import broadcast_if_small, durable, parallelism
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive, literal_table
 
@@ -49,7 +49,8 @@ def write_published_files(
         F.lit(False).alias("is_body"),
         F.col("header").alias("text"),
     )
-    bodies = archive.lines.join(files.select("file_id", "pieces"), "file_id").select(
+    piece_counts = broadcast_if_small(files.select("file_id", "pieces"))
+    bodies = archive.lines.join(piece_counts, "file_id").select(
         "file_id",
         F.pmod(F.xxhash64("line_no", F.spark_partition_id()), F.col("pieces")).alias("piece"),
         F.lit(True).alias("is_body"),
@@ -87,7 +88,8 @@ def read_published_files(spark: SparkSession, folder: str, datasets: Sequence[st
         .agg(F.min("line_no").alias("header_no"))
         .withColumn("file_id", F.coalesce(stored_id, F.xxhash64("path")))
     )
-    located, is_header = landed.join(starts, "path"), F.col("line_no") == F.col("header_no")
+    located = landed.join(broadcast_if_small(starts), "path")
+    is_header = F.col("line_no") == F.col("header_no")
     manifest = _read_manifest(Folder(spark, folder))
     files = _describe_files(located.where(is_header), manifest, datasets)
     return Archive(durable(files), located.where(~is_header).select("file_id", "line_no", "line"))

@@ -79,12 +79,12 @@ class LiveBalance(StreamJob):
         self.revisions = KeyedTable(self.folder / "revisions", schema, self.key)
 
     def absorb(self, instalment: DataFrame) -> None:
-        known = instalment
-        for dimension in FACT_MIGRATION.dimensions:
-            known = join_dimension(known, dimension, self.store.read(dimension), "left_semi")
         stored = self.revisions.history(instalment)
-        candidates = known.select(*stored.columns).union(stored)
-        self.revisions.upsert(latest_revisions(candidates, self.key, ["migrants"]))
+        candidates = instalment.select(*stored.columns).union(stored)
+        winners = latest_revisions(candidates, self.key, ["migrants"])
+        for dimension in FACT_MIGRATION.dimensions:
+            winners = join_dimension(winners, dimension, self.store.read(dimension), "left_semi")
+        self.revisions.upsert(winners)
 
     def read(self) -> DataFrame:
         revised = self.revisions.read().select(*self.key, "migrants")

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import AMOUNT, fits_amount, to_amount
-from panelflow.operators.reshape import join_dimension, stack
-from panelflow.runtime import run_together
+from panelflow.operators.reshape import stack
+from panelflow.runtime import broadcast_if_small, durable, run_together, will_be_broadcast
 from panelflow.warehouse.schema import Table
 
 TableReader = Callable[[Table], DataFrame]
@@ -109,10 +109,14 @@ def mark_faults(rows: DataFrame, table: Table, read: TableReader | None = None)
     ]
     checked = rows
     for dimension in table.dimensions if read else ():
-        key, found = dimension.primary_key, f"_in_{dimension.name}"
-        known = read(dimension).selectExpr(key, f"true AS {found}")
-        checked = join_dimension(checked, dimension, known, "left")
-        faults.append(F.when(F.isnotnull(key) & F.isnull(found), f"orphan:{key}"))
+        key, listed = dimension.primary_key, f"_listed_{dimension.name}"
+        ids, is_orphan = read(dimension).select(key), F.isnotnull(key) & F.isnull(listed)
+        if not (dimension.fixed or will_be_broadcast(ids)):
+            # Looking up the few unknown ids instead spares the rows a shuffle by a hot key.
+            ids = durable(rows.select(key).distinct().join(ids, key, "left_anti"))
+            is_orphan = F.isnotnull(listed)
+        checked = checked.join(broadcast_if_small(ids.withColumn(listed, F.lit(True))), key, "left")
+        faults.append(F.when(is_orphan, f"orphan:{key}"))
     reason = F.nullif(F.concat_ws(",", *faults), F.lit(""))
     return checked.select(*rows.columns, reason.alias("reason"))
 

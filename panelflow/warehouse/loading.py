@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators.ordering import number_rows
 from panelflow.operators.series import country_series
-from panelflow.runtime import durable, run_together
+from panelflow.runtime import broadcast_if_small, durable, run_together
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, FLOWS, Study
 from panelflow.warehouse import star
@@ -42,7 +42,7 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
     judged = offered.withColumn("faulty", F.isnotnull("reason"))
     found = run_together(warehouse.spark, [partial(clashing, key) for key in keys])
     for key, clashes in zip(keys, found, strict=True):
-        judged = judged.join(clashes, key, "left")
+        judged = judged.join(broadcast_if_small(clashes), key, "left")
         judged = judged.withColumn("faulty", F.coalesce("clash", "faulty")).drop("clash")
     size, faulty = F.count("*"), F.count_if("faulty")
     batches = durable(
@@ -52,8 +52,8 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
             F.when(faulty == 0, size).otherwise(0).alias("loaded"),
         )
     )
-    accepted = offered.join(batches.where("faulty = 0"), "batch_id", "left_semi")
-    warehouse.append(fact, conform(accepted, fact))
+    accepted = broadcast_if_small(batches.where("faulty = 0"))
+    warehouse.append(fact, conform(offered.join(accepted, "batch_id", "left_semi"), fact))
     return batches
 
 
@@ -133,7 +133,7 @@ def insert_missing_years(
     warehouse: Warehouse, years: DataFrame, study: Study = DEFAULT_STUDY
 ) -> None:
     """Add the years whose id the time dimension lacks. Stored rows never change."""
-    offered = star.time_dimension(years.select("year").distinct(), study)
+    offered = star.time_dimension(years.select("year").dropna().distinct(), study)
     absent = durable(offered.join(warehouse.read(DIM_TIME), "time_id", "left_anti"))
     if not absent.isEmpty():
         warehouse.append(DIM_TIME, absent)
@@ -150,11 +150,11 @@ def publish_forecasts(
     `forecasts` has `code`, `country_id`, `flow_type_id`, `year`, `method` and `value`. The old
     forecasts stay readable until the new ones are complete. Returns the table as read back.
     """
-    years = star.year_table(warehouse.spark, study.forecast_years)
-    insert_missing_years(warehouse, years.unionByName(forecasts.select("year")), study)
-
     order = ["code", "flow_type_id", "year", "method", "country_id"]
     rows = number_rows(forecasts, order, FACT_FORECAST.primary_key)
+    horizon = star.year_table(warehouse.spark, study.forecast_years)
+    insert_missing_years(warehouse, horizon.unionByName(rows.select("year")), study)
+
     rows = rows.withColumn("time_id", study.time_id(F.col("year")))
     if created_at is not None:
         rows = rows.withColumn("created_at", F.lit(created_at.isoformat()))

@@ -9,7 +9,12 @@ import pytest
 from panelflow.operators.panel import pair_flows
 from panelflow.sources.tables import TableFolder, literal_table
 from panelflow.warehouse import loading, star
-from panelflow.warehouse.constraints import ConstraintViolation, conform, require_valid
+from panelflow.warehouse.constraints import (
+    ConstraintViolation,
+    conform,
+    mark_faults,
+    require_valid,
+)
 from panelflow.warehouse.layout import write_for_lookups
 from panelflow.warehouse.schema import (
     DIM_COUNTRY,
@@ -105,6 +110,18 @@ def test_each_kind_of_violation_is_named(spark, dimensions, row, reason):
         require_valid({FACT_MIGRATION: table_of(spark, FACT_MIGRATION, SOUND, row)}, dimensions.get)
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_orphans_are_found_whatever_the_size_of_the_dimension(spark, dimensions, broadcast_limit):
+    rows = table_of(spark, FACT_MIGRATION, *((1, c, *SOUND[2:]) for c in (1, 99, 99, None)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert rows_of(mark_faults(rows, FACT_MIGRATION, dimensions.get), "reason") == [
+            (None,),
+            ("not_null:country_id",),
+            ("orphan:country_id",),
+            ("orphan:country_id",),
+        ]
+
+
 def test_only_omitted_columns_take_defaults(spark):
     omitted = conform(literal_table(spark, [(7,)], "migrants int"), FACT_MIGRATION)
     explicit = conform(literal_table(spark, [(None,)], "is_interpolated boolean"), FACT_MIGRATION)
