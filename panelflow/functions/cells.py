@@ -33,19 +33,20 @@ def number_texts(line: str) -> str:
     return f"split(regexp_replace({line}, r'{_CELL_TO_CLEAN}', '\t$1'), {TAB})"
 
 
-def to_number(number_text: str) -> str:
-    """One of the `number_texts` as a double, which `finite` still has to vet."""
-    return f"CASE WHEN {number_text} <> '' THEN double({number_text}) END"
+def value(number_text: str) -> str:
+    """One of the `number_texts` as a double; null if it is empty or too large for one.
 
-
-def finite(number: str) -> str:
-    """Null for a number that a double cannot hold."""
-    return f"CASE WHEN abs({number}) < double('Infinity') THEN {number} END"
+    The remainder leaves a finite number as it is and turns an infinite one into NaN, which saves
+    reading the text a second time for the test.
+    """
+    finite = f"nanvl(double({number_text}) % double('Infinity'), NULL)"
+    return f"CASE WHEN {number_text} <> '' THEN {finite} END"
 
 
-def flag_text(cell: str, number_text: str) -> str:
-    """The cell's second token; null or empty if that is absent or the missing marker."""
-    return f"CASE WHEN {cell} <> {number_text} THEN regexp_extract({cell}, r'{_FLAG}', 1) END"
+def flag(cell: str, number_text: str) -> str:
+    """The cell's second token; null if that is absent or the missing marker."""
+    return f"""CASE WHEN {cell} <> {number_text} AND {cell} RLIKE r'{_FLAG}'
+        THEN regexp_extract({cell}, r'{_FLAG}', 1) END"""
 
 
 def has_unreadable_cell(line: str) -> str:
@@ -54,7 +55,6 @@ def has_unreadable_cell(line: str) -> str:
     One scan clears the lines that hold only ordinary cells; the others are read cell by cell.
     """
     pairs = f"zip_with(split({line}, {TAB}), {number_texts(line)}, (raw, cut) -> struct(raw, cut))"
-    value = finite(to_number("cell.cut"))
-    unreadable = f"{value} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
+    unreadable = f"{value('cell.cut')} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
     return f"""({line} RLIKE r'{_UNUSUAL_CELL}'
         AND exists(slice({pairs}, 2, octet_length({line})), cell -> {unreadable}))"""

@@ -1,5 +1,7 @@
 """Reports on the published files: what is broken, repeated, left out or missing."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -157,8 +159,7 @@ def estimate_series_counts(archive: Archive, study: Study = DEFAULT_STUDY) -> Da
     Theta sketches are exact while small and then within about 1%, whatever the order of the rows.
     Lines shrink to two hashes and a mark per year before they are shuffled to drop their copies.
     """
-    value = cells.finite(cells.to_number("get(numbers, field)"))
-    marks = f"transform(year_fields, field -> if(field > 0 AND {value} IS NOT NULL, 'x', '-'))"
+    value = cells.value("get(numbers, field)")
     lines = parsing.with_numbers(parsing.named_lines(archive, study.years))
     once = (
         lines.withColumn("place", parsing.member(study.place_dimension))
@@ -168,16 +169,20 @@ def estimate_series_counts(archive: Archive, study: Study = DEFAULT_STUDY) -> Da
             "dataset",
             "xxhash64(series) AS series",
             "nvl2(place, xxhash64(place), NULL) AS place",
-            f"array_join({marks}, '') AS marks",
+            f"transform(year_fields, field -> if(field > 0, {value}, NULL) IS NOT NULL) AS known",
         )
         .distinct()
     )
-    per_year = (
-        f"""struct({year} AS year, count(*) {known} AS observations,
-            theta_sketch_estimate(theta_sketch_agg(series, {_SKETCH_BITS}) {known}) AS series_count,
-            theta_sketch_estimate(theta_sketch_agg(place, {_SKETCH_BITS}) {known}) AS place_count)"""
-        for position, year in enumerate(study.years, 1)
-        for known in [f"FILTER (WHERE substr(marks, {position}, 1) = 'x')"]
-    )
+
+    def counts(slot: int, year: int) -> str:
+        where = f"FILTER (WHERE known[{slot}])"
+        series, places = (
+            f"theta_sketch_estimate(theta_sketch_agg({column}, {_SKETCH_BITS}) {where})"
+            for column in ("series", "place")
+        )
+        return f"""struct({year} AS year, count(*) {where} AS observations,
+            {series} AS series_count, {places} AS place_count)"""
+
+    per_year = starmap(counts, enumerate(study.years))
     counted = once.groupBy("dataset").agg(F.expr(f"array({', '.join(per_year)}) AS years"))
     return counted.selectExpr("dataset", "inline(years)").where("observations > 0")

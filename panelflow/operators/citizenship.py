@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelflow.operators.lines import keep_members, member, study_lines
-from panelflow.operators.series import line_statements, newest_statements
+from panelflow.operators.series import newest_statements
 from panelflow.runtime import durable
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, EMIGRATION, FLOWS, IMMIGRATION, Study
@@ -32,14 +32,12 @@ def balance_by_citizenship(
     """
     lines = study_lines(archive, _for_any_citizenship(study))
     lines = lines.withColumn("citizen", member(study.citizen_dimension))
-    keys = ("measure", *_PAIR)
-    statements = line_statements(lines, keys, study.years, flags=False)
 
     def side(measure: str) -> Column:
         return F.first(F.when(F.col("measure") == measure, F.col("statements")), ignorenulls=True)
 
     sides = (
-        newest_statements(statements, keys, study.years)
+        newest_statements(lines, ("measure", *_PAIR), study.years, flags=False)
         .groupBy(*_PAIR)
         .agg(side(IMMIGRATION).alias("arrivals"), side(EMIGRATION).alias("departures"))
     )

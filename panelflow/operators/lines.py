@@ -188,10 +188,7 @@ def observations(lines: DataFrame, columns: list[str], years: range) -> DataFram
         .selectExpr(
             *columns,
             f"index + {years[0]} AS year",
-            f"{cells.to_number(number)} AS number",
-            f"{cells.flag_text(cell, number)} AS flag",
-        )
-        .selectExpr(
-            *columns, "year", f"{cells.finite('number')} AS value", "nullif(flag, '') AS flag"
+            f"{cells.value(number)} AS value",
+            f"{cells.flag(cell, number)} AS flag",
         )
     )

@@ -6,6 +6,7 @@ once per year.
 """
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,35 +23,25 @@ BREAKDOWN_KEYS = ("dataset", "series")
 _STATED = "filter(statements, slot -> slot IS NOT NULL)"
 
 
-def line_statements(
+def newest_statements(
     lines: DataFrame, keys: Sequence[str], years: range, flags: bool = True
 ) -> DataFrame:
-    """One row per line with `statements`: a slot per year, null where the file omits the year.
+    """One row per series with `statements`: per year the one that counts, or null if none is made.
 
     Statements compare in the order of their fields, so the greatest is that of the newest release.
-    Without `flags`, all flags are null, which saves reading them and changes no value.
+    A maximum ignores repeats and combines before the shuffle, so a series that is stated a million
+    times still sends one row per task. Leaving out the `flags` saves reading them.
     """
-    cell, number = "get(fields, field)", "get(numbers, field)"
-    parsed = f"""transform(year_fields, field -> CASE WHEN field > 0 THEN struct(
-        {cells.to_number(number)} AS number,
-        {cells.flag_text(cell, number) if flags else "string(NULL)"} AS flag) END)"""
-    statements = f"""transform({parsed}, (cell, index) -> CASE WHEN cell IS NOT NULL THEN struct(
-        released_at,
-        file_id,
-        {cells.finite("cell.number")} AS value,
-        CASE WHEN cell.flag <> '' THEN cell.flag END AS flag,
-        index + {years[0]} AS year) END)"""
-    return with_numbers(lines).selectExpr(*keys, f"{statements} AS statements")
-
-
-def newest_statements(statements: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
-    """Reduce any number of rows per series to one, which has the winning statement in each slot.
-
-    A maximum per slot combines before the shuffle, so a series that is stated a million times
-    still sends one row per task. It also ignores repeats, and can be applied to its own results.
-    """
-    winners = ", ".join(f"max(statements[{slot}])" for slot in range(len(years)))
-    return statements.groupBy(*keys).agg(F.expr(f"array({winners}) AS statements"))
+
+    def winner(slot: int, year: int) -> str:
+        field = f"year_fields[{slot}]"
+        number = f"get(numbers, {field})"
+        flag = cells.flag(f"get(fields, {field})", number) if flags else "string(NULL)"
+        return f"""max(CASE WHEN {field} > 0 THEN struct(released_at, file_id,
+            {cells.value(number)} AS value, {flag} AS flag, {year} AS year) END)"""
+
+    winners = ", ".join(starmap(winner, enumerate(years)))
+    return with_numbers(lines).groupBy(*keys).agg(F.expr(f"array({winners}) AS statements"))
 
 
 def as_series(statements: DataFrame) -> DataFrame:
@@ -66,8 +57,7 @@ def collect_series(
     lines: DataFrame, keys: Sequence[str], years: range, flags: bool = True
 ) -> DataFrame:
     """One row per series of the given lines (see `as_series`)."""
-    newest = newest_statements(line_statements(lines, keys, years, flags), keys, years)
-    return as_series(newest).drop("statements")
+    return as_series(newest_statements(lines, keys, years, flags)).drop("statements")
 
 
 def country_series(

@@ -12,7 +12,7 @@ Nothing is deleted, so running readers stay valid. Each table must have one writ
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from panelflow.sources.folders import Folder
 
 _COMMITTED = "_COMMITTED"
+_BROADCAST_HASHES = 2_000_000
 
 
 class VersionedTable:
@@ -106,25 +107,39 @@ class KeyedTable:
         self._table.create()
 
     def read(self) -> DataFrame:
-        """The current row of every key. Only the keys of recent upserts are shuffled for this."""
-        segments = self._table.segments()
-        if len(segments) <= 1:
-            return self._table.read().drop("_segment")
-        rows = self._table.scan(segments, self._table.schema)
-        updates = self._table.scan(segments[1:], self._table.schema)
-        newest = updates.groupBy(*self.keys).agg(F.max("_segment").alias("_newest"))
-        visible = F.col("_segment") == F.coalesce("_newest", "_segment")
-        return rows.join(newest, self.keys, "left").where(visible).drop("_segment", "_newest")
-
-    def history(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows, hidden ones too, of the keys that occur in `wanted`."""
-        rows = self._table.read().drop("_segment")
-        if not self._table.segments():
-            return rows
-        return rows.join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The current row of every key."""
+        return self._current(lambda rows: rows)
 
     def upsert(self, rows: DataFrame) -> None:
         """Update the rows whose keys are stored, and insert the others."""
         if len(self._table.segments()) >= self.max_segments:
             self._table.replace(self.read().withColumn("_segment", F.lit(0)))
         self._table.append(rows.withColumn("_segment", F.lit(len(self._table.segments()))))
+
+    def revise(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert what `change` makes of the current rows of the keys that occur in `touched`.
+
+        Those rows are picked by the hashes of their keys, millions of which fit in a broadcast, so
+        the table itself is not shuffled. A collision only hands `change` a row too many.
+        """
+        if not self._table.segments():
+            self.upsert(change(self.read()))
+            return
+        key_hash = F.xxhash64(*self.keys)
+        hashes = touched.select(key_hash.alias("_hash")).distinct().persist()
+        try:
+            wanted = F.broadcast(hashes) if hashes.count() <= _BROADCAST_HASHES else hashes
+            is_wanted = key_hash == F.col("_hash")
+            self.upsert(change(self._current(lambda rows: rows.join(wanted, is_wanted, "semi"))))
+        finally:
+            hashes.unpersist()
+
+    def _current(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        segments, schema = self._table.segments(), self._table.schema
+        rows = pick(self._table.scan(segments, schema))
+        if len(segments) <= 1:
+            return rows.drop("_segment")
+        updates = pick(self._table.scan(segments[1:], schema))
+        newest = updates.groupBy(*self.keys).agg(F.max("_segment").alias("_newest"))
+        visible = F.col("_segment") == F.coalesce("_newest", "_segment")
+        return rows.join(newest, self.keys, "left").where(visible).drop("_segment", "_newest")

@@ -79,12 +79,15 @@ class LiveBalance(StreamJob):
         self.revisions = KeyedTable(self.folder / "revisions", schema, self.key)
 
     def absorb(self, instalment: DataFrame) -> None:
-        stored = self.revisions.history(instalment)
-        candidates = instalment.select(*stored.columns).union(stored)
-        winners = latest_revisions(candidates, self.key, ["migrants"])
-        for dimension in FACT_MIGRATION.dimensions:
-            winners = join_dimension(winners, dimension, self.store.read(dimension), "left_semi")
-        self.revisions.upsert(winners)
+        def latest(stored: DataFrame) -> DataFrame:
+            candidates = instalment.select(*stored.columns).union(stored)
+            winners = latest_revisions(candidates, self.key, ["migrants"])
+            for dimension in FACT_MIGRATION.dimensions:
+                known = self.store.read(dimension)
+                winners = join_dimension(winners, dimension, known, "left_semi")
+            return winners
+
+        self.revisions.revise(instalment, latest)
 
     def read(self) -> DataFrame:
         revised = self.revisions.read().select(*self.key, "migrants")

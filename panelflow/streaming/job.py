@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from panelflow.runtime import scratch_folder
 from panelflow.sources.folders import Folder
 
+# A backlog is taken in instalments of this size, so that a stop loses little work.
+_INSTALMENT_BYTES = 64 * 2**30
+
 
 class StreamJob(ABC):
     """A job that folds arriving Parquet files of a declared `schema` into tables at `location`.
@@ -30,7 +33,8 @@ class StreamJob(ABC):
 
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files below `inbox` at every `interval`, or without one just once."""
-        rows = self.spark.readStream.schema(self.schema).parquet(inbox, recursiveFileLookup=True)
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _INSTALMENT_BYTES}
+        rows = self.spark.readStream.schema(self.schema).options(**options).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
             rows.writeStream.foreachBatch(lambda instalment, _: self.absorb(instalment))

@@ -1,4 +1,7 @@
-"""Series that stay current as the lines of new releases arrive."""
+"""Series that stay current as the lines of new releases arrive.
+
+The tables keep a slot per year of the study, so a job must keep its study across restarts.
+"""
 
 from collections.abc import Sequence
 
@@ -18,11 +21,12 @@ _STATEMENTS = (
 _FILLED = "years array<int>, values array<double>, flags array<string>, filled array<double>"
 
 
-def _revise(table: KeyedTable, lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
+def _merged(stored: DataFrame, lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
     """The winning statements of the series that these lines touch, stored statements included."""
-    stated = series.line_statements(lines, keys, years)
-    stored = table.history(lines).select(*stated.columns)
-    return series.newest_statements(stated.union(stored), keys, years)
+    earlier = stored.selectExpr(*keys, "statements AS earlier")
+    touched = series.newest_statements(lines, keys, years).join(earlier, list(keys), "left")
+    winners = "zip_with(statements, earlier, (new, old) -> greatest(new, old))"
+    return touched.selectExpr(*keys, f"coalesce({winners}, statements) AS statements")
 
 
 class NewestValues(StreamJob):
@@ -36,15 +40,17 @@ class NewestValues(StreamJob):
 
     def absorb(self, instalment: DataFrame) -> None:
         lines = named_lines(Archive(self.files, instalment), self.years)
-        self.table.upsert(_revise(self.table, lines, series.BREAKDOWN_KEYS, self.years))
+        self.table.revise(lines, lambda stored: _merged(stored, lines, self.table.keys, self.years))
 
     def read(self) -> DataFrame:
         return series.yearly_statements(self.table.read(), series.BREAKDOWN_KEYS)
 
 
 class FilledSeries(StreamJob):
-    """Keeps the members' gap-filled series. A series that an instalment touches is filled afresh
-    from its published values, so no outdated fill survives and no fill is taken for a known value.
+    """Keeps the members' gap-filled series.
+
+    A series that an instalment touches is filled afresh from its published values, so no outdated
+    fill survives and no fill is ever taken for a known value.
     """
 
     def __init__(
@@ -57,8 +63,12 @@ class FilledSeries(StreamJob):
 
     def absorb(self, instalment: DataFrame) -> None:
         lines = study_lines(Archive(self.files, instalment), self.study)
-        touched = _revise(self.table, lines, series.COUNTRY_KEYS, self.study.years)
-        self.table.upsert(series.as_series(keep_members(touched, "code", self.members)))
+
+        def refill(stored: DataFrame) -> DataFrame:
+            touched = _merged(stored, lines, self.table.keys, self.study.years)
+            return series.as_series(keep_members(touched, "code", self.members))
+
+        self.table.revise(lines, refill)
 
     def read(self) -> DataFrame:
         return series.yearly_rows(self.table.read(), series.COUNTRY_KEYS)
