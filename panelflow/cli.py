@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.plans.analysis import run_analysis
-from panelflow.plans.etl import run_etl
+from panelflow.plans.etl import AlreadyLoaded, run_etl
 from panelflow.plans.forecast import run_forecast
 from panelflow.plans.refresh import run_full_refresh
 from panelflow.queries import analysis, forecasts, ingest, jobs, warehouse
@@ -16,6 +16,7 @@ from panelflow.runtime import build_session
 from panelflow.sources.jdbc import Database
 from panelflow.sources.tsv import read_published_files
 from panelflow.study import DEFAULT_STUDY, Study
+from panelflow.warehouse.constraints import ConstraintViolation
 from panelflow.warehouse.inspection import fingerprints, row_counts
 from panelflow.warehouse.loading import merge_release
 from panelflow.warehouse.schema import TABLES
@@ -77,7 +78,7 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the newest published flows into a loaded warehouse."""
     study = _study(args)
-    archive = read_published_files(spark, args.input, study.datasets)
+    archive = read_published_files(spark, args.input, study.datasets, need_all=False)
     return merge_release(Warehouse(spark, args.warehouse), archive, study).groupBy("action").count()
 
 
@@ -90,7 +91,7 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run SQL against the warehouse."""
-    return Warehouse(spark, args.warehouse).create().sql(args.statement)
+    return Warehouse(spark, args.warehouse).open().sql(args.statement)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -133,7 +134,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("panelflow").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session("panelflow")
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (AlreadyLoaded, ConstraintViolation, FileNotFoundError) as refusal:
+        raise SystemExit(f"panelflow: {refusal}") from refusal
     if args.save:
         result.write.parquet(args.save)
         result = spark.read.parquet(args.save)

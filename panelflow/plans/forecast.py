@@ -29,7 +29,7 @@ def run_forecast(
     spark: SparkSession, input_folder: str, location: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Forecast from the files below `input_folder` into a loaded warehouse; see `refresh`."""
-    archive = read_published_files(spark, input_folder, study.datasets)
+    archive = read_published_files(spark, input_folder, study.only(*FLOWS, *COVARIATES).datasets)
     return refresh(Warehouse(spark, location), archive, study)
 
 

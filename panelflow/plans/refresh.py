@@ -64,4 +64,5 @@ def run_full_refresh(
             F.zeroifnull("panel_rows").alias("panel_rows"),
             F.zeroifnull("count").alias("forecast_rows"),
         )
+        .orderBy("year")
     )

@@ -48,7 +48,7 @@ def read_warehouse(
     spark: SparkSession, data_dir: str, statement: str = _BALANCE_BY_NAME
 ) -> DataFrame:
     """Run SQL against a warehouse of the stored tables; by default, the balance view by name."""
-    return working_copy(spark, data_dir, TABLES).create().sql(statement)
+    return working_copy(spark, data_dir, TABLES).open().sql(statement)
 
 
 def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:

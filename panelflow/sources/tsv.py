@@ -68,9 +68,14 @@ def write_published_files(
     archive.files.drop("header").write.parquet(f"{folder}/{_MANIFEST}")
 
 
-def read_published_files(spark: SparkSession, folder: str, datasets: Sequence[str] = ()) -> Archive:
+def read_published_files(
+    spark: SparkSession, folder: str, datasets: Sequence[str] = (), need_all: bool = True
+) -> Archive:
     """Read every ``*.gz`` below a folder as text. `datasets` are the codes to look for in names.
 
+    With `need_all`, a folder of downloads that lacks one of them is an error, since a forgotten or
+    misnamed file would otherwise pass for a dataset without data.
+
     The lines land in Parquet in the shared folder first. Each file is so unzipped exactly once,
     and all later work is spread over the cluster even if one file holds most of the lines.
     """
@@ -90,16 +95,19 @@ def read_published_files(spark: SparkSession, folder: str, datasets: Sequence[st
     )
     located = landed.join(broadcast_if_small(starts), "path")
     is_header = F.col("line_no") == F.col("header_no")
-    manifest = _read_manifest(Folder(spark, folder))
-    files = _describe_files(located.where(is_header), manifest, datasets)
-    return Archive(durable(files), located.where(~is_header).select("file_id", "line_no", "line"))
+    manifest = Folder(spark, folder) / _MANIFEST
+    files = durable(_describe_files(located.where(is_header), _read_manifest(manifest), datasets))
+    if need_all and not manifest.exists():
+        found = files.select("dataset").where(F.col("dataset").isin(*datasets)).distinct().collect()
+        if absent := sorted(set(datasets) - {row.dataset for row in found}):
+            raise FileNotFoundError(f"{folder} has no file of {', '.join(absent)}")
+    return Archive(files, located.where(~is_header).select("file_id", "line_no", "line"))
 
 
-def _read_manifest(folder: Folder) -> DataFrame:
-    manifest = folder / _MANIFEST
+def _read_manifest(manifest: Folder) -> DataFrame:
     if not manifest.exists():
-        return literal_table(folder.spark, [], _MANIFEST_SCHEMA)
-    return folder.spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest.path)
+        return literal_table(manifest.spark, [], _MANIFEST_SCHEMA)
+    return manifest.spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest.path)
 
 
 def _describe_files(pieces: DataFrame, manifest: DataFrame, datasets: Sequence[str]) -> DataFrame:

@@ -63,6 +63,10 @@ class Study:
     place_dimension: str = "geo"
     citizen_dimension: str = "citizen"
 
+    def __post_init__(self) -> None:
+        if self.last_year < self.first_year or min(self.horizon, self.recent_span) < 1:
+            raise ValueError("A study needs at least one year of history and one to forecast")
+
     @property
     def years(self) -> range:
         return range(self.first_year, self.last_year + 1)
@@ -79,10 +83,6 @@ class Study:
     def datasets(self) -> list[str]:
         return [source.dataset for source in self.sources]
 
-    def time_id(self, year):
-        """The time dimension's id of a year, given as a number or a column. The first year is 1."""
-        return year - (self.first_year - 1)
-
     def only(self, *measures: str) -> Self:
         """The same study, reading just the sources of these measures."""
         return replace(self, sources=tuple(s for s in self.sources if s.measure in measures))

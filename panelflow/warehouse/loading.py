@@ -60,12 +60,12 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
 def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFrame:
     """The whole fact after a merge on its natural key, with the `action` taken on each row.
 
-    `incoming` has one row per natural key. Stored rows keep their ids and new rows continue from
-    the highest, so both keys stay unique. The actions are ``inserted``, ``updated``, ``unchanged``
-    (matched by an equal row) and ``untouched`` (not matched).
+    `incoming` has one row per natural key, and is read twice. Stored rows keep their ids and new
+    rows continue from the highest, so both keys stay unique. The actions are ``inserted``,
+    ``updated``, ``unchanged`` (matched by an equal row) and ``untouched`` (not matched).
     """
     key, old, new = list(fact.natural_key), F.struct(*fact.attributes), F.col("new")
-    incoming = durable(incoming.select(*key, *fact.attributes))
+    incoming = incoming.select(*key, *fact.attributes)
     action = (
         F.when(new.isNull(), "untouched")
         .when(new.eqNullSafe(old), "unchanged")
@@ -117,8 +117,14 @@ def merge_release(
     series = country_series(archive, countries, study.only(*FLOWS))
     rows = star.fact_rows(series, star.country_ids(countries), fact, study)
     marked = durable(mark_faults(rows, fact))
-    set_aside(warehouse, f"{fact.name}_releases", faulty_rows(marked))
-    merged = merge_facts(warehouse.read(fact), sound_rows(marked), fact)
+    merged, *_ = run_together(
+        warehouse.spark,
+        [
+            lambda: merge_facts(warehouse.read(fact), sound_rows(marked), fact),
+            lambda: set_aside(warehouse, f"{fact.name}_releases", faulty_rows(marked)),
+            lambda: insert_missing_years(warehouse, star.year_table(warehouse.spark, study.years)),
+        ],
+    )
     return warehouse.replace(fact, merged, ["action"])
 
 
@@ -129,11 +135,10 @@ def set_aside(warehouse: Warehouse, name: str, rows: DataFrame) -> None:
     quarantine.append(once.subtract(quarantine.read()) if quarantine.segments() else once)
 
 
-def insert_missing_years(
-    warehouse: Warehouse, years: DataFrame, study: Study = DEFAULT_STUDY
-) -> None:
+def insert_missing_years(warehouse: Warehouse, years: DataFrame) -> None:
     """Add the years whose id the time dimension lacks. Stored rows never change."""
-    offered = star.time_dimension(years.select("year").dropna().distinct(), study)
+    warehouse.storage(DIM_TIME).create()
+    offered = star.time_dimension(years.select("year").dropna().distinct())
     absent = durable(offered.join(warehouse.read(DIM_TIME), "time_id", "left_anti"))
     if not absent.isEmpty():
         warehouse.append(DIM_TIME, absent)
@@ -153,9 +158,9 @@ def publish_forecasts(
     order = ["code", "flow_type_id", "year", "method", "country_id"]
     rows = number_rows(forecasts, order, FACT_FORECAST.primary_key)
     horizon = star.year_table(warehouse.spark, study.forecast_years)
-    insert_missing_years(warehouse, horizon.unionByName(rows.select("year")), study)
+    insert_missing_years(warehouse, horizon.unionByName(rows.select("year")))
 
-    rows = rows.withColumn("time_id", study.time_id(F.col("year")))
+    rows = rows.withColumn("time_id", star.time_id("year"))
     if created_at is not None:
         rows = rows.withColumn("created_at", F.lit(created_at.isoformat()))
     rows = conform(rows, FACT_FORECAST)

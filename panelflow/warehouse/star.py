@@ -1,6 +1,6 @@
 """Building the star schema's dimensions and facts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.functions.lookups import lookup
@@ -38,6 +38,7 @@ INDICATOR_TYPES = (
 FLOW_TYPE_IDS = {name: type_id for type_id, name, *_ in FLOW_TYPES}
 INDICATOR_IDS = {name: type_id for type_id, name, *_ in INDICATOR_TYPES}
 _KIND_IDS = {FACT_MIGRATION: FLOW_TYPE_IDS, FACT_INDICATOR: INDICATOR_IDS}
+_YEAR_OF_ID_ZERO = 2007
 _ROUNDING = {FACT_MIGRATION: to_count, FACT_INDICATOR: to_amount}
 
 # The member states of the European Union: statistical code, name, region and accession date.
@@ -98,9 +99,14 @@ def year_table(spark: SparkSession, years: range) -> DataFrame:
     return literal_table(spark, [(year,) for year in years], "year int")
 
 
-def time_dimension(years: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
+def time_id(year: str) -> Column:
+    """The id of a year. It is the same in every study, so runs over different years agree."""
+    return F.col(year) - _YEAR_OF_ID_ZERO
+
+
+def time_dimension(years: DataFrame) -> DataFrame:
     """Rows for whole years, which have no quarter and no month."""
-    return conform(years.select("year", study.time_id(F.col("year")).alias("time_id")), DIM_TIME)
+    return conform(years.select("year", time_id("year").alias("time_id")), DIM_TIME)
 
 
 def fixed_dimensions(spark: SparkSession, study: Study = DEFAULT_STUDY) -> dict[Table, DataFrame]:
@@ -116,7 +122,7 @@ def fixed_dimensions(spark: SparkSession, study: Study = DEFAULT_STUDY) -> dict[
         for source in study.sources
     ]
     return {
-        DIM_TIME: time_dimension(year_table(spark, study.years), study),
+        DIM_TIME: time_dimension(year_table(spark, study.years)),
         DIM_FLOW_TYPE: literal_table(spark, FLOW_TYPES, DIM_FLOW_TYPE.ddl),
         DIM_SOURCE: literal_table(spark, sources, DIM_SOURCE.ddl),
         DIM_INDICATOR: literal_table(spark, INDICATOR_TYPES, DIM_INDICATOR.ddl),
@@ -137,7 +143,7 @@ def _with_keys(series: DataFrame, countries: DataFrame, fact: Table, study: Stud
 def _yearly_facts(keyed: DataFrame, fact: Table, study: Study) -> DataFrame:
     rows = yearly_rows(keyed, ["country_id", fact.kind.primary_key, "source_id"]).withColumns(
         {
-            "time_id": study.time_id(F.col("year")),
+            "time_id": time_id("year"),
             fact.measure: _ROUNDING[fact](F.col("filled")),
             "quality_flag": F.col("flag"),
         }

@@ -24,7 +24,7 @@ from panelflow.warehouse.schema import (
 class Warehouse:
     """The files at `location` are the truth; the catalog's `database` only points at them.
 
-    So a warehouse works without a metastore, and any session can pick it up with `create`.
+    So a warehouse works without a metastore, and any session can pick it up with `open`.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
@@ -60,6 +60,12 @@ class Warehouse:
         )
         return self
 
+    def open(self) -> Self:
+        """Make an existing warehouse known to this session's catalog."""
+        if not any(self.storage(table).current() for table in TABLES):
+            raise FileNotFoundError(f"There is no warehouse at {self.folder.path}")
+        return self.create()
+
     def storage(self, table: Table) -> VersionedTable:
         return VersionedTable(self.folder / table.name, table.ddl)
 

@@ -143,3 +143,12 @@ def test_the_forecast_job_stores_both_families_in_order(spark, small_tables):
 def test_a_query_runs_from_the_command_line(spark, small_tables, tmp_path):
     cli.main(["query", "preview_facts", "--tables", small_tables, "--save", str(tmp_path / "out")])
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_wrong_folders_are_refused_before_anything_is_written(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    with pytest.raises(SystemExit, match="has no file of lfsa_urgan, migr_emi1ctz"):
+        cli.main(["forecast", "--input", str(tmp_path), "--warehouse", location])
+    with pytest.raises(SystemExit, match="There is no warehouse"):
+        cli.main(["sql", "--warehouse", location, "SELECT 1"])
+    assert not Path(location).exists()

@@ -8,6 +8,7 @@ import pytest
 
 from panelflow.operators.panel import pair_flows
 from panelflow.sources.tables import TableFolder, literal_table
+from panelflow.study import Study
 from panelflow.warehouse import loading, star
 from panelflow.warehouse.constraints import (
     ConstraintViolation,
@@ -178,6 +179,13 @@ def test_a_stopped_merge_leaves_the_fact_alone_and_can_be_repeated(spark, wareho
     assert warehouse.quarantine("fact_migration_releases").read().count() == 1
 
 
+def test_a_merge_over_other_years_keeps_the_time_ids_and_adds_new_ones(spark, warehouse):
+    release = make_archive(spark, ("migr_emi1ctz", "geo\t2023\t2024\t2025", ["AT\t3\t4\t5"]))
+    loading.merge_release(warehouse, release, Study(first_year=2024, last_year=2025))
+    dated = warehouse.sql("SELECT year, migrants FROM fact_migration JOIN dim_time USING (time_id)")
+    assert rows_of(dated) == [(2024, 4), (2025, 5)]
+
+
 def test_forecasts_are_replaced_whole_and_only_by_a_valid_set(spark, warehouse):
     def publish(*rows):
         schema = "code string, country_id long, flow_type_id long, year int, method string"
