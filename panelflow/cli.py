@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelflow.operators.reshape import stack
 from panelflow.plans.analysis import run_analysis
 from panelflow.plans.etl import AlreadyLoaded, run_etl
 from panelflow.plans.forecast import run_forecast
@@ -19,7 +20,7 @@ from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse.constraints import ConstraintViolation
 from panelflow.warehouse.inspection import fingerprints, row_counts
 from panelflow.warehouse.loading import merge_release
-from panelflow.warehouse.schema import TABLES
+from panelflow.warehouse.schema import OBSERVED, TABLES
 from panelflow.warehouse.store import Warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -76,10 +77,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Merge the newest published flows into a loaded warehouse."""
-    study = _study(args)
+    """Merge the newest published series into both facts of a loaded warehouse."""
+    study, target = _study(args), Warehouse(spark, args.warehouse)
     archive = read_published_files(spark, args.input, study.datasets, need_all=False)
-    return merge_release(Warehouse(spark, args.warehouse), archive, study).groupBy("action").count()
+    merged = {f.name: merge_release(target, f, archive, study).select("action") for f in OBSERVED}
+    return stack(merged, "table_name").groupBy("table_name", "action").count()
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

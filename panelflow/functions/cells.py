@@ -49,12 +49,13 @@ def flag(cell: str, number_text: str) -> str:
         THEN regexp_extract({cell}, r'{_FLAG}', 1) END"""
 
 
-def has_unreadable_cell(line: str) -> str:
-    """True if some cell starts with a token that is neither a number nor the missing marker.
+def has_unusual_cell(line: str) -> str:
+    """A quick test that is false for most lines, and true wherever `has_unreadable_cell` is."""
+    return f"{line} RLIKE r'{_UNUSUAL_CELL}'"
 
-    One scan clears the lines that hold only ordinary cells; the others are read cell by cell.
-    """
+
+def has_unreadable_cell(line: str) -> str:
+    """True if some cell starts with a token that is neither a number nor the missing marker."""
     pairs = f"zip_with(split({line}, {TAB}), {number_texts(line)}, (raw, cut) -> struct(raw, cut))"
     unreadable = f"{value('cell.cut')} IS NULL AND cell.raw RLIKE r'{_STATES_SOMETHING}'"
-    return f"""({line} RLIKE r'{_UNUSUAL_CELL}'
-        AND exists(slice({pairs}, 2, octet_length({line})), cell -> {unreadable}))"""
+    return f"exists(slice({pairs}, 2, octet_length({line})), cell -> {unreadable})"

@@ -19,21 +19,25 @@ def faulty_lines(archive: Archive) -> DataFrame:
 
     Short lines and lines with an unreadable cell are `usable`: the rest of them still loads.
     """
-    reason = F.coalesce(
-        F.when(F.isnull("header"), "unknown_file"),
+    shape_fault = F.coalesce(
+        F.when(F.isnull("periods"), "unknown_file"),
         parsing.structure_fault(),
         F.when(F.size("fields") - 1 < F.size("periods"), "short"),
-        F.when(F.expr(cells.has_unreadable_cell("line")), "bad_cell"),
     )
     lines = parsing.with_headers(archive.lines, parsing.parse_headers(archive.files), "left")
-    return (
+    suspects = (
         parsing.split_lines(lines)
-        .withColumn("reason", reason)
-        .where(F.isnotnull("reason"))
-        .groupBy("file_id", "line_no", "reason", "line")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("usable", F.col("reason").isin("short", "bad_cell"))
-        .select("file_id", "line_no", "reason", "usable", "copies", "line")
+        .where(F.isnotnull(shape_fault) | F.expr(cells.has_unusual_cell("line")))
+        .groupBy("file_id", "line_no", "line")
+        .agg(F.min(shape_fault).alias("fault"), F.count("*").alias("copies"))
+    )
+    return suspects.where(f"fault IS NOT NULL OR {cells.has_unreadable_cell('line')}").selectExpr(
+        "file_id",
+        "line_no",
+        "coalesce(fault, 'bad_cell') AS reason",
+        "fault IS NULL OR fault = 'short' AS usable",
+        "copies",
+        "line",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import cells
+from panelflow.functions.numbers import finite_or_null
 from panelflow.functions.series import fill_linearly
 from panelflow.operators.lines import keep_members, named_lines, study_lines, with_numbers
 from panelflow.sources.tables import Archive
@@ -60,6 +61,20 @@ def collect_series(
     return as_series(newest_statements(lines, keys, years, flags)).drop("statements")
 
 
+def series_of_rows(rows: DataFrame, keys: Sequence[str], value: str, years: range) -> DataFrame:
+    """Series as in `as_series`, from any long table with a `year` column.
+
+    Of several rows for one year the greatest value counts. NaN and infinities count as missing.
+    """
+    known = rows.select(*keys, "year", finite_or_null(F.col(value).cast("double")).alias("value"))
+    slots = ", ".join(
+        f"max(if(year = {year}, struct(value, string(NULL) AS flag, {year} AS year), NULL))"
+        for year in years
+    )
+    stated = known.where(F.col("year").between(years[0], years[-1])).groupBy(*keys)
+    return as_series(stated.agg(F.expr(f"array({slots}) AS statements"))).drop("statements")
+
+
 def country_series(
     archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

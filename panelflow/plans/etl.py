@@ -15,20 +15,13 @@ from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse import star
 from panelflow.warehouse.constraints import faulty_rows, mark_faults, require_valid, sound_rows
 from panelflow.warehouse.inspection import measure_total
-from panelflow.warehouse.schema import (
-    DIM_COUNTRY,
-    DIMENSIONS,
-    FACT_INDICATOR,
-    FACT_MIGRATION,
-    Table,
-)
+from panelflow.warehouse.schema import DIM_COUNTRY, DIMENSIONS, OBSERVED, Table
 from panelflow.warehouse.store import Warehouse
 
 LOAD_STARTED = "load-started"
 LOAD_FINISHED = "load-finished"
 
-_LOADED_FACTS = (FACT_MIGRATION, FACT_INDICATOR)
-_LOADED_TABLES = DIMENSIONS + _LOADED_FACTS
+_LOADED_TABLES = DIMENSIONS + OBSERVED
 
 
 class AlreadyLoaded(RuntimeError):
@@ -74,9 +67,9 @@ def load(
         ],
     )
     built = run_together(
-        spark, [partial(star.build_fact, series, countries, fact, study) for fact in _LOADED_FACTS]
+        spark, [partial(star.build_fact, series, countries, fact, study) for fact in OBSERVED]
     )
-    marked = {f: mark_faults(rows, f) for f, rows in zip(_LOADED_FACTS, built, strict=True)}
+    marked = {f: mark_faults(rows, f) for f, rows in zip(OBSERVED, built, strict=True)}
     tables = {
         DIM_COUNTRY: countries,
         **star.fixed_dimensions(spark, study),
@@ -107,7 +100,7 @@ def load_report(warehouse: Warehouse) -> DataFrame:
 
     def measured(table: Table) -> DataFrame:
         rejected = interpolated = F.lit(0).cast("bigint")
-        if table in _LOADED_FACTS:
+        if table in OBSERVED:
             rejected = warehouse.quarantine(table.name).read().agg(F.count("*")).scalar()
             interpolated = F.count_if("is_interpolated")
         sums = warehouse.read(table).agg(

@@ -24,6 +24,7 @@ from panelflow.warehouse.schema import (
     FACT_INDICATOR,
     FACT_MIGRATION,
     FACTS,
+    OBSERVED,
     STAGED,
     STAGED_INDICATOR,
     TABLES,
@@ -111,7 +112,7 @@ def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the sound batches to copies of both facts, and report on every batch."""
     read = TableFolder(spark, data_dir).read
-    warehouse = working_copy(spark, data_dir, [*DIMENSIONS, *STAGED])
+    warehouse = working_copy(spark, data_dir, DIMENSIONS + OBSERVED)
     loads = [partial(loading.append_batches, warehouse, f, read(STAGED[f])) for f in STAGED]
     reports = zip(STAGED, run_together(spark, loads), strict=True)
     return stack({fact.name: report for fact, report in reports}, "table_name")
@@ -130,7 +131,13 @@ def upsert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the migration fact with the newest published flows merged in."""
     warehouse = working_copy(spark, data_dir, [DIM_COUNTRY, FACT_MIGRATION])
-    return loading.merge_release(warehouse, archive_to_parse(spark, data_dir))
+    return loading.merge_release(warehouse, FACT_MIGRATION, archive_to_parse(spark, data_dir))
+
+
+def merge_indicator_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A copy of the indicator fact with the newest published indicators merged in."""
+    warehouse = working_copy(spark, data_dir, [DIM_COUNTRY, FACT_INDICATOR])
+    return loading.merge_release(warehouse, FACT_INDICATOR, archive_to_parse(spark, data_dir))
 
 
 def layout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -190,7 +197,7 @@ def preview_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def interpolated_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each measure and year rests on filled gaps or on flagged values."""
     tables = TableFolder(spark, data_dir)
-    shares = {f.name: inspection.estimate_shares(labelled_facts(tables, f), f) for f in STAGED}
+    shares = {f.name: inspection.estimate_shares(labelled_facts(tables, f), f) for f in OBSERVED}
     return stack(shares, "table_name")
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from panelflow.queries.ingest_sql import INTERPOLATE_GAPS
-from panelflow.warehouse.schema import FACT_INDICATOR, FACTS, STAGED, TABLES, Table
+from panelflow.warehouse.schema import FACT_INDICATOR, FACT_MIGRATION, FACTS, STAGED, TABLES, Table
 
 
 def _union(selects: Iterable[str]) -> str:
@@ -84,17 +84,25 @@ def _migration_rows(countries: str) -> str:
     """
 
 
+def _indicator_rows(countries: str) -> str:
+    return f"""
+    SELECT country_id, (year - 2007)::BIGINT AS time_id, id::BIGINT AS indicator_id,
+           (id + 2)::BIGINT AS source_id, {_amount("filled")} AS value, is_interpolated,
+           flag AS quality_flag
+    FROM ({INTERPOLATE_GAPS}) JOIN ({countries}) USING (code)
+    JOIN (VALUES ('population', 1), ('gdp', 2), ('unemployment', 3)) kinds(measure, id)
+    USING (measure)
+    """
+
+
 BUILD_FACT_MIGRATION = f"""
 SELECT row_number() OVER (ORDER BY flow_type_id, country_id, time_id) AS migration_id, *
 FROM ({_migration_rows(BUILD_DIM_COUNTRY)})
 """
 
 BUILD_FACT_INDICATOR = f"""
-SELECT row_number() OVER (ORDER BY id, country_id, year) AS indicator_fact_id, country_id,
-       (year - 2007)::BIGINT AS time_id, id::BIGINT AS indicator_id, (id + 2)::BIGINT AS source_id,
-       {_amount("filled")} AS value, is_interpolated, flag AS quality_flag
-FROM ({INTERPOLATE_GAPS}) JOIN ({BUILD_DIM_COUNTRY}) USING (code)
-JOIN (VALUES ('population', 1), ('gdp', 2), ('unemployment', 3)) kinds(measure, id) USING (measure)
+SELECT row_number() OVER (ORDER BY indicator_id, country_id, time_id) AS indicator_fact_id, *
+FROM ({_indicator_rows(BUILD_DIM_COUNTRY)})
 """
 
 INSERT_MISSING_PERIODS = """
@@ -170,26 +178,28 @@ FROM fact_indicator ANTI JOIN winners USING (country_id, time_id, indicator_id,
 
 _STORED_IDS = "SELECT code, min(country_id) AS country_id FROM dim_country GROUP BY code"
 
-MERGE_RELEASE = f"""
-WITH fresh AS (
-    SELECT * FROM ({_migration_rows(_STORED_IDS)})
-    WHERE coalesce(length(quality_flag), 0) <= 20
-)
-SELECT coalesce(migration_id,
-                (SELECT coalesce(max(migration_id), 0) FROM fact_migration) + row_number() OVER (
-                    PARTITION BY migration_id
-                    ORDER BY country_id, time_id, flow_type_id, source_id)) AS migration_id,
-       fresh.*,
-       CASE WHEN kept.migration_id IS NULL THEN 'inserted'
-            WHEN fresh.migrants IS DISTINCT FROM kept.migrants
-              OR fresh.is_interpolated <> kept.is_interpolated
-              OR fresh.quality_flag IS DISTINCT FROM kept.quality_flag THEN 'updated'
-            ELSE 'unchanged' END AS action
-FROM fresh LEFT JOIN fact_migration kept USING (country_id, time_id, flow_type_id, source_id)
-UNION ALL BY NAME
-SELECT *, 'untouched' AS action
-FROM fact_migration ANTI JOIN fresh USING (country_id, time_id, flow_type_id, source_id)
-"""
+
+def _merged(fact: Table, rows: str, condition: str = "true") -> str:
+    row_id, key = fact.primary_key, ", ".join(fact.natural_key)
+    differs = " OR ".join(f"fresh.{name} IS DISTINCT FROM kept.{name}" for name in fact.attributes)
+    return f"""
+    WITH fresh AS (
+        SELECT * FROM ({rows}) WHERE coalesce(length(quality_flag), 0) <= 20 AND {condition}
+    )
+    SELECT coalesce({row_id}, (SELECT coalesce(max({row_id}), 0) FROM {fact.name})
+                    + row_number() OVER (PARTITION BY {row_id} ORDER BY {key})) AS {row_id},
+           fresh.*,
+           CASE WHEN kept.{row_id} IS NULL THEN 'inserted'
+                WHEN {differs} THEN 'updated' ELSE 'unchanged' END AS action
+    FROM fresh LEFT JOIN {fact.name} kept USING ({key})
+    UNION ALL BY NAME
+    SELECT *, 'untouched' AS action FROM {fact.name} ANTI JOIN fresh USING ({key})
+    """
+
+
+MERGE_RELEASE = _merged(FACT_MIGRATION, _migration_rows(_STORED_IDS))
+
+MERGE_INDICATOR_RELEASE = _merged(FACT_INDICATOR, _indicator_rows(_STORED_IDS), "value IS NOT NULL")
 
 
 def _total(table: Table) -> str:

@@ -12,7 +12,7 @@ from panelflow.sources.folders import Folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _CONCURRENT_JOBS = 8
-_BROADCAST_BYTES = 16 * 2**20
+_BROADCAST_BYTES = 10 * 2**20
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 

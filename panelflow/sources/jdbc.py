@@ -128,10 +128,10 @@ def configured_database(spark: SparkSession, url: str | None = None) -> Database
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    if spark.sparkContext.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     home = Folder(spark, scratch_folder(spark, "database"))
+    scheme, _, path = home.absolute().partition(":")
+    if spark.sparkContext.master.partition("[")[0] != "local" or scheme != "file":
+        raise RuntimeError(f"Set {URL_SETTING} to a database that all executors can reach")
     home.create()
-    path = home.path.removeprefix("file:")
     spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{path}/derby.log")
     return Database(spark, f"jdbc:derby:{path}/warehouse;create=true")

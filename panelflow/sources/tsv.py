@@ -49,6 +49,7 @@ def write_published_files(
         F.lit(False).alias("is_body"),
         F.col("header").alias("text"),
     )
+    # The input split takes part in the choice of piece, so that copies of one line spread too.
     piece_counts = broadcast_if_small(files.select("file_id", "pieces"))
     bodies = archive.lines.join(piece_counts, "file_id").select(
         "file_id",

@@ -11,7 +11,7 @@ from panelflow.operators.ordering import number_rows
 from panelflow.operators.series import country_series
 from panelflow.runtime import broadcast_if_small, durable, run_together
 from panelflow.sources.tables import Archive
-from panelflow.study import DEFAULT_STUDY, FLOWS, Study
+from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse import star
 from panelflow.warehouse.constraints import (
     conform,
@@ -21,7 +21,7 @@ from panelflow.warehouse.constraints import (
     require_valid,
     sound_rows,
 )
-from panelflow.warehouse.schema import DIM_COUNTRY, DIM_TIME, FACT_FORECAST, FACT_MIGRATION, Table
+from panelflow.warehouse.schema import DIM_COUNTRY, DIM_TIME, FACT_FORECAST, Table
 from panelflow.warehouse.store import Warehouse
 
 
@@ -110,11 +110,15 @@ def upsert_revisions(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Da
 
 
 def merge_release(
-    warehouse: Warehouse, archive: Archive, study: Study = DEFAULT_STUDY
+    warehouse: Warehouse, fact: Table, archive: Archive, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
-    """Merge the newest published flows into the migration fact; returns it as in `merge_facts`."""
-    fact, countries = FACT_MIGRATION, warehouse.read(DIM_COUNTRY)
-    series = country_series(archive, countries, study.only(*FLOWS))
+    """Merge the newest published series into a fact, and return the table as in `merge_facts`.
+
+    Gaps are filled from `archive` alone, so it should hold the older releases too. Rows that break
+    a column rule go to a quarantine table.
+    """
+    countries = warehouse.read(DIM_COUNTRY)
+    series = country_series(archive, countries, study.only(*star.KIND_IDS[fact]))
     rows = star.fact_rows(series, star.country_ids(countries), fact, study)
     marked = durable(mark_faults(rows, fact))
     merged, *_ = run_together(

@@ -171,7 +171,8 @@ FACT_FORECAST = Table(
 )
 
 DIMENSIONS = (DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_SOURCE, DIM_INDICATOR)
-FACTS = (FACT_MIGRATION, FACT_INDICATOR, FACT_FORECAST)
+OBSERVED = (FACT_MIGRATION, FACT_INDICATOR)
+FACTS = (*OBSERVED, FACT_FORECAST)
 TABLES = DIMENSIONS + FACTS
 
 

@@ -37,7 +37,7 @@ INDICATOR_TYPES = (
 )
 FLOW_TYPE_IDS = {name: type_id for type_id, name, *_ in FLOW_TYPES}
 INDICATOR_IDS = {name: type_id for type_id, name, *_ in INDICATOR_TYPES}
-_KIND_IDS = {FACT_MIGRATION: FLOW_TYPE_IDS, FACT_INDICATOR: INDICATOR_IDS}
+KIND_IDS = {FACT_MIGRATION: FLOW_TYPE_IDS, FACT_INDICATOR: INDICATOR_IDS}
 _YEAR_OF_ID_ZERO = 2007
 _ROUNDING = {FACT_MIGRATION: to_count, FACT_INDICATOR: to_amount}
 
@@ -131,7 +131,7 @@ def fixed_dimensions(spark: SparkSession, study: Study = DEFAULT_STUDY) -> dict[
 
 def _with_keys(series: DataFrame, countries: DataFrame, fact: Table, study: Study) -> DataFrame:
     """The series that belong in a fact, with the ids of their country, measure and source."""
-    kinds, measure = _KIND_IDS[fact], F.col("measure")
+    kinds, measure = KIND_IDS[fact], F.col("measure")
     ids = {
         fact.kind.primary_key: lookup(measure, kinds),
         "source_id": lookup(measure, {s.measure: s.source_id for s in study.sources}),

@@ -45,6 +45,17 @@ def test_the_newest_release_wins_even_with_a_missing_cell(spark):
     ]
 
 
+def test_any_long_table_can_be_filled(spark):
+    stated = [(2003, 9.0), (2000, 1.0), (2000, 3.0), (2001, float("nan")), (1999, 50.0)]
+    rows = literal_table(spark, [("a", *row) for row in stated], "k string, year int, v double")
+    found = series.series_of_rows(rows, ["k"], "v", range(2000, 2005))
+    assert rows_of(series.yearly_rows(found, ["k"]), "year", "filled", "is_interpolated") == [
+        (2000, 3.0, False),
+        (2001, 6.0, True),
+        (2003, 9.0, False),
+    ]
+
+
 VALUES = st.lists(st.none() | st.floats(-1e12, 1e12), min_size=1, max_size=20)
 
 

@@ -168,11 +168,11 @@ def test_a_stopped_merge_leaves_the_fact_alone_and_can_be_repeated(spark, wareho
         spark, ("migr_imm1ctz", "geo\t2008\t2009\t2010", [f"AT\t2 p\t:\t3 {'x' * 21}"])
     )
     with stopping_at(Warehouse, "replace"), pytest.raises(Stopped):
-        loading.merge_release(warehouse, release)
+        loading.merge_release(warehouse, FACT_MIGRATION, release)
     assert rows_of(warehouse.read(FACT_MIGRATION)) == [SOUND]
 
     for actions in (("updated", "inserted"), ("unchanged", "unchanged")):
-        assert rows_of(loading.merge_release(warehouse, release)) == [
+        assert rows_of(loading.merge_release(warehouse, FACT_MIGRATION, release)) == [
             (1, 1, 1, 1, 1, 2, False, "p", actions[0]),
             (2, 1, 2, 1, 1, 2, True, None, actions[1]),
         ]
@@ -181,7 +181,8 @@ def test_a_stopped_merge_leaves_the_fact_alone_and_can_be_repeated(spark, wareho
 
 def test_a_merge_over_other_years_keeps_the_time_ids_and_adds_new_ones(spark, warehouse):
     release = make_archive(spark, ("migr_emi1ctz", "geo\t2023\t2024\t2025", ["AT\t3\t4\t5"]))
-    loading.merge_release(warehouse, release, Study(first_year=2024, last_year=2025))
+    study = Study(first_year=2024, last_year=2025)
+    loading.merge_release(warehouse, FACT_MIGRATION, release, study)
     dated = warehouse.sql("SELECT year, migrants FROM fact_migration JOIN dim_time USING (time_id)")
     assert rows_of(dated) == [(2024, 4), (2025, 5)]
 
