@@ -8,7 +8,9 @@ TAB = "'\t'"
 # (?U) makes \s match all Unicode white space. Possessive quantifiers keep long notes linear.
 _NUMBER = r"[+-]?+(?>[0-9]+\.?[0-9]*|\.[0-9]+)(?>[eE][+-]?[0-9]+)?+"
 _SPACES = r"[^\S\t]*+"
+# A cell other than bare digits, capturing the number that it may start with.
 _CELL_TO_CLEAN = rf"(?U)\t(?![0-9]++\.?+[0-9]*+ ?+(?![^\t])){_SPACES}({_NUMBER}(?!\S))?+[^\t]*+"
+# The start of a cell whose first token is neither the missing marker nor a short plain number.
 _UNUSUAL_CELL = rf"(?U)\t{_SPACES}(?!(?>:|[0-9]{{1,18}}(?:\.[0-9]*)?)?+(?!\S))"
 _STATES_SOMETHING = r"(?U)^\s*+(?!:(?!\S))\S"
 _FLAG = r"(?U)^\s*+\S++\s++(?!:(?!\S))(\S+)"

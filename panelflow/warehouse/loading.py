@@ -60,8 +60,8 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
 def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFrame:
     """The whole fact after a merge on its natural key, with the `action` taken on each row.
 
-    `incoming` has one row per natural key, and is read twice. Stored rows keep their ids and new
-    rows continue from the highest, so both keys stay unique. The actions are ``inserted``,
+    `incoming` has one row per natural key, and should be cheap to read. Stored rows keep their ids
+    and new rows continue from the highest, so both keys stay unique. The actions are ``inserted``,
     ``updated``, ``unchanged`` (matched by an equal row) and ``untouched`` (not matched).
     """
     key, old, new = list(fact.natural_key), F.struct(*fact.attributes), F.col("new")
@@ -77,7 +77,10 @@ def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFram
         .select(fact.primary_key, *key, "now.*", "action")
     )
     highest = stored.agg(F.max(fact.primary_key)).first()[0] or 0
-    added = number_rows(incoming.join(stored, key, "left_anti"), key, fact.primary_key, highest + 1)
+    # An anti join cannot broadcast its left side; after the semi join, its right side is as small.
+    matched = stored.join(incoming, key, "left_semi")
+    unmatched = incoming.join(matched, key, "left_anti")
+    added = number_rows(unmatched, key, fact.primary_key, highest + 1)
     return revised.unionByName(added.withColumn("action", F.lit("inserted")))
 
 

@@ -1,10 +1,14 @@
 import os
 
 import pytest
+from hypothesis import settings
 
 from panelflow.runtime import build_session
 from tests import awkward
 
+settings.register_profile("repeatable", deadline=None, database=None, derandomize=True)
+settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,6 +1,11 @@
 """Reading lines and cells. The broken lines and cells here are made up for the tests."""
 
+import math
+import re
+
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from panelflow.operators import audit, lines
 from panelflow.queries import ingest, ingest_sql
@@ -41,6 +46,28 @@ def test_cells_split_into_value_and_flag(spark):
     ]
 
 
+def read_cell(cell):
+    """A cell's value, its flag and whether it is readable, token by token."""
+    first, second, *_ = *cell.split(), ":", ":"
+    is_number = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", first, re.ASCII)
+    value = float(first) if is_number and math.isfinite(float(first)) else None
+    return value, None if second == ":" else second, value is not None or first == ":"
+
+
+PIECES = st.sampled_from([*"019.eE+-:d$\\'  \u00a0\u3000", "999", "\U00010400"])
+
+
+@settings(max_examples=8)
+@given(st.lists(st.lists(PIECES, max_size=7).map("".join), min_size=150, max_size=150))
+def test_any_cell_is_read_as_its_tokens_say(spark, cells):
+    archive = make_archive(spark, ("d", "geo\t2008\t2007", [f"X\t{cell}\t1" for cell in cells]))
+    years = range(2008, 2009)
+    parsed = lines.observations(lines.named_lines(archive, years), ["line_no"], years)
+    expected = [(number, *read_cell(cell)) for number, cell in enumerate(cells, 1)]
+    assert rows_of(parsed.drop("year")) == [row[:3] for row in expected]
+    assert rows_of(audit.faulty_lines(archive), "line_no") == [r[:1] for r in expected if not r[3]]
+
+
 def test_a_series_has_one_name_in_every_layout(spark):
     archive = make_archive(
         spark,

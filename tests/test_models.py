@@ -22,7 +22,7 @@ def fit_one(model, values, steps=5):
     return model.fit(np.array(values, dtype=float)[:, None], steps)[:, 0]
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=60)
 @given(histories())
 def test_arima_maximises_the_exact_likelihood(values):
     assume(np.ptp(values))
@@ -33,7 +33,7 @@ def test_arima_maximises_the_exact_likelihood(values):
     assert path == pytest.approx(brute_force.arima_path(values, phi, theta, 5), abs=1e-6)
 
 
-@settings(max_examples=60, deadline=None, database=None)
+@settings(max_examples=60)
 @given(histories())
 def test_holt_minimises_the_squared_error(values):
     alpha, beta, level0, trend0, sse, *path = fit_one(holt, values)

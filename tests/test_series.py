@@ -59,7 +59,7 @@ def test_any_long_table_can_be_filled(spark):
 VALUES = st.lists(st.none() | st.floats(-1e12, 1e12), min_size=1, max_size=20)
 
 
-@settings(max_examples=15, deadline=None, database=None)
+@settings(max_examples=15)
 @given(st.lists(VALUES, min_size=10, max_size=30))
 def test_filling_equals_plain_interpolation(spark, arrays):
     for values, filled in zip(arrays, evaluate(spark, fill_linearly, arrays), strict=True):
