@@ -108,7 +108,7 @@ def repeated_observations(
     """
     key, release = ["measure", "code", "year"], ["released_at", "file_id"]
     columns = ["measure", "code", *release]
-    lines = parsing.study_lines(archive, study)
+    lines = parsing.study_lines(archive.only(study.datasets), study)
     once = lines.select(*columns, "line_no", "line", "year_fields").distinct()
     stated = parsing.observations(parsing.split_lines(once), columns, study.years)
     per_file = stated.groupBy(*key, *release).agg(

@@ -30,7 +30,8 @@ def balance_by_citizenship(
 
     Gaps are not filled. `net` counts a missing side as 0, unless both are missing.
     """
-    lines = study_lines(archive, _for_any_citizenship(study))
+    flows = _for_any_citizenship(study)
+    lines = study_lines(archive.only(flows.datasets), flows)
     lines = lines.withColumn("citizen", member(study.citizen_dimension))
 
     def side(measure: str) -> Column:

@@ -79,16 +79,12 @@ def country_series(
     archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """The yearly totals of the member countries: one row per `measure` and `code`."""
-    places = collect_series(study_lines(archive, study), COUNTRY_KEYS, study.years)
-    return keep_members(places, "code", members)
+    lines = study_lines(archive.only(study.datasets), study)
+    return keep_members(collect_series(lines, COUNTRY_KEYS, study.years), "code", members)
 
 
-def breakdown_series(
-    archive: Archive, study: Study = DEFAULT_STUDY, datasets: Sequence[str] | None = None
-) -> DataFrame:
+def breakdown_series(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every published series, of all cuts and places, without flags, by `dataset` and `series`."""
-    if datasets is not None:
-        archive = Archive(archive.files.where(F.col("dataset").isin(*datasets)), archive.lines)
     lines = named_lines(archive, study.years)
     return collect_series(lines, BREAKDOWN_KEYS, study.years, flags=False)
 

@@ -59,6 +59,22 @@ def load(
     _refuse_if_loaded(warehouse)
     spark = warehouse.spark
     members = star.eu_members(spark) if members is None else members
+    (tables, rejected), _ = run_together(
+        spark,
+        [
+            lambda: _checked_tables(archive, members, study),
+            lambda: warehouse.quarantine("lines").replace(faulty_lines(archive)),
+        ],
+    )
+    warehouse.record(LOAD_STARTED)
+    set_aside = [partial(warehouse.quarantine(f.name).replace, rejected[f]) for f in OBSERVED]
+    run_together(spark, [partial(warehouse.load, tables), *set_aside])
+    warehouse.record(LOAD_FINISHED)
+
+
+def _checked_tables(archive: Archive, members: DataFrame, study: Study) -> tuple[dict, dict]:
+    """The tables to load, known to keep every constraint, and the rows rejected from each fact."""
+    spark = members.sparkSession
     countries, series = run_together(
         spark,
         [
@@ -69,20 +85,14 @@ def load(
     built = run_together(
         spark, [partial(star.build_fact, series, countries, fact, study) for fact in OBSERVED]
     )
-    marked = {f: mark_faults(rows, f) for f, rows in zip(OBSERVED, built, strict=True)}
+    marked = {fact: mark_faults(rows, fact) for fact, rows in zip(OBSERVED, built, strict=True)}
     tables = {
         DIM_COUNTRY: countries,
         **star.fixed_dimensions(spark, study),
         **{fact: sound_rows(rows) for fact, rows in marked.items()},
     }
     require_valid(tables, tables.get)
-
-    warehouse.record(LOAD_STARTED)
-    set_aside = {fact.name: faulty_rows(rows) for fact, rows in marked.items()}
-    set_aside["lines"] = faulty_lines(archive)
-    writes = [partial(warehouse.quarantine(name).replace, rows) for name, rows in set_aside.items()]
-    run_together(spark, [partial(warehouse.load, tables), *writes])
-    warehouse.record(LOAD_FINISHED)
+    return tables, {fact: faulty_rows(rows) for fact, rows in marked.items()}
 
 
 def _refuse_if_loaded(warehouse: Warehouse) -> None:

@@ -113,7 +113,7 @@ def forecast_breakdowns(
     archive: Archive, output_folder: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Forecast every published flow series, with all its cuts, replacing earlier such forecasts."""
-    series = breakdown_series(archive, study, study.only(*FLOWS).datasets)
+    series = breakdown_series(archive.only(study.only(*FLOWS).datasets), study)
     forecasts = forecast_series(series, BREAKDOWN_KEYS, output_folder, study)
     folder = Folder(series.sparkSession, output_folder)
     return VersionedTable(folder / "breakdown_forecasts").replace(forecasts)

@@ -12,7 +12,7 @@ from panelflow.operators.reshape import stack
 from panelflow.queries.inputs import archive_to_parse, member_series, working_copy
 from panelflow.runtime import run_together, scratch_folder
 from panelflow.sources.jdbc import configured_database
-from panelflow.sources.tables import TableFolder
+from panelflow.sources.tables import Snapshot, TableFolder
 from panelflow.study import DEFAULT_STUDY, FLOWS, INDICATORS
 from panelflow.warehouse import constraints, inspection, loading, star
 from panelflow.warehouse.layout import write_for_lookups
@@ -163,8 +163,9 @@ def read_from_database(spark: SparkSession, data_dir: str, url: str | None = Non
     facts = {"migration": FACT_MIGRATION, "indicator": FACT_INDICATOR}
     database = configured_database(spark, url)
     database.load(TableFolder(spark, data_dir), PANEL_TABLES)
+    stored = Snapshot(database, PANEL_TABLES)
     extracts = {
-        name: labelled_facts(database, fact).select(
+        name: labelled_facts(stored, fact).select(
             F.col(fact.primary_key).alias("fact_id"),
             "code",
             "year",

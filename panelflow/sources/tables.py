@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +17,8 @@ FILES_SCHEMA = (
 )
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 
+_MOST_LISTED_FILES = 1000
+
 
 class Archive(NamedTuple):
     """Published files as two tables: one row per file with its header, and one per other line."""
@@ -24,6 +26,18 @@ class Archive(NamedTuple):
     files: DataFrame
     lines: DataFrame
 
+    def only(self, datasets: Sequence[str]) -> Self:
+        """The files of these datasets.
+
+        While they are few, their ids also become a filter on the lines. Unlike a join, that
+        reaches the scan and lets it skip the row groups of all other files.
+        """
+        files = self.files.where(self.files.dataset.isin(*datasets))
+        ids = [str(row.file_id) for row in files.select("file_id").take(_MOST_LISTED_FILES + 1)]
+        if 0 < len(ids) <= _MOST_LISTED_FILES:
+            return Archive(files, self.lines.where(f"file_id IN ({', '.join(ids)})"))
+        return Archive(files, self.lines)
+
 
 @dataclass(frozen=True)
 class TableFolder:
@@ -44,7 +58,7 @@ class TableFolder:
 
 
 class Snapshot:
-    """Some tables of a store as they are now, so that several results agree with each other."""
+    """Some tables of a store, each opened once. Stored files are fixed as they are now."""
 
     def __init__(self, store: TableStore, tables: Sequence[Table]):
         self._tables = {table: store.read(table) for table in tables}

@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from panelflow.queries import analysis, forecasts, ingest, warehouse
+from panelflow.queries import analysis, forecasts, forecasts_sql, ingest, warehouse
 from panelflow.runtime import CHECKPOINT_DIR, durable
-from tests.helpers import plan_of, session_settings
+from tests.helpers import assert_matches_sql, plan_of, session_settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -43,6 +43,16 @@ def test_large_tables_are_not_broadcast_and_no_python_runs(spark, small_tables,
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+@pytest.mark.parametrize("listed_files", [1000, 3])
+def test_the_lines_of_other_datasets_are_skipped_in_the_scan_or_else_in_the_join(
+    spark, small_tables, listed_files, monkeypatch
+):
+    monkeypatch.setattr("panelflow.sources.tables._MOST_LISTED_FILES", listed_files)
+    projected = forecasts.extrapolate_covariates(spark, small_tables)
+    assert ("In(file_id" in plan_of(projected)) == (listed_files == 1000)
+    assert_matches_sql(projected, forecasts_sql.EXTRAPOLATE_COVARIATES, small_tables)
+
+
 def test_series_are_chosen_and_filled_in_one_combining_shuffle(spark, small_tables):
     plan = plan_of(ingest.interpolate_gaps(spark, small_tables))
     assert plan.count("Exchange hashpartitioning") == 1
