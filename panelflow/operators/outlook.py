@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.numbers import exact_total, rate
 from panelflow.operators.ordering import number_rows
 from panelflow.operators.reshape import join_dimension
+from panelflow.sources.tables import CountrySlice
 from panelflow.study import EMIGRATION, FLOWS, IMMIGRATION, RANDOM_FOREST
 from panelflow.warehouse.schema import (
     DIM_COUNTRY,
@@ -29,10 +30,11 @@ def list_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def country_forecasts(store: TableStore, code: str, flow_type_id: int) -> DataFrame:
     """One country's forecasts of one flow type, with their `position` by year and method."""
+    country = CountrySlice(store, [code])
     found = (
-        _dated_forecasts(store)
+        _dated_forecasts(country)
         .where(F.col("flow_type_id") == flow_type_id)
-        .join(store.read(DIM_COUNTRY).where(F.col("code") == code), "country_id")
+        .join(country.read(DIM_COUNTRY), "country_id")
         .select("code", "year", "value", "method", "forecast_id")
     )
     return number_rows(found, ["year", "method", "forecast_id"], "position").drop("forecast_id")

@@ -91,7 +91,7 @@ def _write_trends(panel: DataFrame, summary: DataFrame, write: Callable, study:
     totals = write("yearly_totals", trends.yearly_totals(summary))
     write("endpoint_change", trends.endpoint_change(totals, study.first_year, study.last_year))
     recent = write("recent_mean_balance", trends.recent_mean_balance(summary, study.recent_years))
-    write("top_country_history", trends.top_country_history(panel, recent))
+    write("top_country_history", trends.top_country_history(panel, trends.top_countries(recent)))
 
 
 def _write_correlations(profile: DataFrame, write: Callable) -> None:

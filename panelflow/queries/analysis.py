@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators import clustering, panel, statistics, trends
 from panelflow.plans import analysis
-from panelflow.sources.tables import TableFolder
+from panelflow.sources.tables import CountrySlice, TableFolder
 from panelflow.study import DEFAULT_STUDY
 from panelflow.warehouse.schema import DIM_COUNTRY
 
@@ -52,8 +52,9 @@ def recent_mean_balance(
 
 def top_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole balance history of the five countries with the largest recent net inflow."""
-    recent = recent_mean_balance(spark, data_dir)
-    return trends.top_country_history(analytic_panel(spark, data_dir), recent)
+    leaders = trends.top_countries(recent_mean_balance(spark, data_dir))
+    their_tables = CountrySlice(TableFolder(spark, data_dir), [row.code for row in leaders])
+    return trends.top_country_history(panel.analytic_panel(their_tables), leaders)
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from typing import NamedTuple, Self
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelflow.warehouse.schema import Table, TableStore
+from panelflow.warehouse.schema import DIM_COUNTRY, Table, TableStore
 
 FILES_SCHEMA = (
     "file_id bigint, file_name string, dataset string, header string, "
@@ -17,7 +18,19 @@ FILES_SCHEMA = (
 )
 LINES_SCHEMA = "file_id bigint, line_no bigint, line string"
 
-_MOST_LISTED_FILES = 1000
+_MOST_LISTED_IDS = 1000
+
+
+def scan_filter(wanted: DataFrame, key: str) -> str:
+    """A condition to put ahead of a join with `wanted` on an id. It never changes the result.
+
+    While the ids are few, it lists them. Unlike the join, that reaches the scan of the other side
+    and lets it skip files and row groups. With more ids it is simply true.
+    """
+    ids = [str(row[0]) for row in wanted.select(key).take(_MOST_LISTED_IDS + 1)]
+    if len(ids) > _MOST_LISTED_IDS:
+        return "true"
+    return f"{key} IN ({', '.join(ids)})" if ids else "false"
 
 
 class Archive(NamedTuple):
@@ -27,16 +40,9 @@ class Archive(NamedTuple):
     lines: DataFrame
 
     def only(self, datasets: Sequence[str]) -> Self:
-        """The files of these datasets.
-
-        While they are few, their ids also become a filter on the lines. Unlike a join, that
-        reaches the scan and lets it skip the row groups of all other files.
-        """
-        files = self.files.where(self.files.dataset.isin(*datasets))
-        ids = [str(row.file_id) for row in files.select("file_id").take(_MOST_LISTED_FILES + 1)]
-        if 0 < len(ids) <= _MOST_LISTED_FILES:
-            return Archive(files, self.lines.where(f"file_id IN ({', '.join(ids)})"))
-        return Archive(files, self.lines)
+        """The files of these datasets. Lines meet their files in a join, which drops the rest."""
+        files = self.files.where(F.col("dataset").isin(*datasets))
+        return Archive(files, self.lines.where(scan_filter(files, "file_id")))
 
 
 @dataclass(frozen=True)
@@ -67,6 +73,21 @@ class Snapshot:
         return self._tables[table]
 
 
+class CountrySlice:
+    """A store whose country dimension holds only these codes, and whose facts skip the others."""
+
+    def __init__(self, store: TableStore, codes: Sequence[str]):
+        self._store = store
+        self._countries = store.read(DIM_COUNTRY).where(F.col("code").isin(*codes))
+        self._condition = scan_filter(self._countries, "country_id")
+
+    def read(self, table: Table) -> DataFrame:
+        if table == DIM_COUNTRY:
+            return self._countries
+        rows = self._store.read(table)
+        return rows.where(self._condition) if DIM_COUNTRY in table.dimensions else rows
+
+
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows as part of the plan, so that their size is known and no Python worker starts."""
     struct = StructType.fromDDL(schema)

@@ -15,7 +15,7 @@ def empty_tables(small_tables, tmp_path_factory):
 
 @pytest.mark.parametrize(
     "query",
-    [jobs.run_analysis, jobs.run_forecast, jobs.stream_filled_series],
+    [analysis.top_country_history, jobs.run_analysis, jobs.run_forecast, jobs.stream_filled_series],
     ids=lambda query: query.__name__,
 )
 def test_a_job_over_nothing_returns_nothing(spark, empty_tables, query):

@@ -47,12 +47,18 @@ def test_large_tables_are_not_broadcast_and_no_python_runs(spark, small_tables,
 def test_the_lines_of_other_datasets_are_skipped_in_the_scan_or_else_in_the_join(
     spark, small_tables, listed_files, monkeypatch
 ):
-    monkeypatch.setattr("panelflow.sources.tables._MOST_LISTED_FILES", listed_files)
+    monkeypatch.setattr("panelflow.sources.tables._MOST_LISTED_IDS", listed_files)
     projected = forecasts.extrapolate_covariates(spark, small_tables)
     assert ("In(file_id" in plan_of(projected)) == (listed_files == 1000)
     assert_matches_sql(projected, forecasts_sql.EXTRAPOLATE_COVARIATES, small_tables)
 
 
+def test_the_history_of_the_leaders_reads_only_their_facts(spark, small_tables):
+    scans = plan_of(analysis.top_country_history(spark, small_tables)).splitlines()
+    of_facts = [scan for scan in scans if "/fact_" in scan]
+    assert len(of_facts) == 5 and all("In(country_id" in scan for scan in of_facts)
+
+
 def test_series_are_chosen_and_filled_in_one_combining_shuffle(spark, small_tables):
     plan = plan_of(ingest.interpolate_gaps(spark, small_tables))
     assert plan.count("Exchange hashpartitioning") == 1
