@@ -14,13 +14,13 @@ from panelflow.plans.forecast import run_forecast
 from panelflow.plans.refresh import run_full_refresh
 from panelflow.queries import analysis, forecasts, ingest, jobs, warehouse
 from panelflow.runtime import build_session
+from panelflow.schema import OBSERVED, TABLES
 from panelflow.sources.jdbc import Database
 from panelflow.sources.tsv import read_published_files
 from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse.constraints import ConstraintViolation
 from panelflow.warehouse.inspection import fingerprints, row_counts
 from panelflow.warehouse.loading import merge_release
-from panelflow.warehouse.schema import OBSERVED, TABLES
 from panelflow.warehouse.store import Warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

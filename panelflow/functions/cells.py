@@ -41,7 +41,7 @@ def value(number_text: str) -> str:
     The remainder leaves a finite number as it is and turns an infinite one into NaN, which saves
     reading the text a second time for the test.
     """
-    finite = f"nanvl(double({number_text}) % double('Infinity'), NULL)"
+    finite = f"nanvl(try_cast({number_text} AS double) % double('Infinity'), NULL)"
     return f"CASE WHEN {number_text} <> '' THEN {finite} END"
 
 

@@ -43,7 +43,7 @@ def faulty_lines(archive: Archive) -> DataFrame:
 
 def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per file, how many lines were repeated, malformed, filtered out, of other places or kept."""
-    stage, lines = F.col("stage"), F.col("lines")
+    stage, distinct_lines = F.col("stage"), F.col("lines")
     dropped_at = F.when(parsing.structure_fault().isNotNull(), "malformed").when(
         ~parsing.passes_a_filter(), "filtered"
     )
@@ -66,8 +66,8 @@ def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STU
         .groupBy("file_id")
         .agg(
             F.sum("copies").alias("line_count"),
-            F.sum(F.col("copies") - lines).alias("repeated"),
-            *(F.sum(F.when(outcome == name, lines)).alias(name) for name in outcomes),
+            F.sum(F.col("copies") - distinct_lines).alias("repeated"),
+            *(F.sum(F.when(outcome == name, distinct_lines)).alias(name) for name in outcomes),
         )
     )
     counts = ["line_count", "repeated", *outcomes]

@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from panelflow.functions.numbers import exact_total, rate
 from panelflow.operators.ordering import number_rows
 from panelflow.operators.reshape import join_dimension
+from panelflow.schema import DIM_COUNTRY, DIM_FLOW_TYPE, DIM_TIME, FACT_FORECAST, TableStore
 from panelflow.sources.tables import CountrySlice
 from panelflow.study import EMIGRATION, FLOWS, IMMIGRATION, RANDOM_FOREST
-from panelflow.warehouse.schema import (
-    DIM_COUNTRY,
-    DIM_FLOW_TYPE,
-    DIM_TIME,
-    FACT_FORECAST,
-    TableStore,
-)
 
 _TARGET = ["country_id", "time_id", "flow_type_id"]
 

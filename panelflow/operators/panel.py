@@ -8,16 +8,7 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import rate, weighted_mean
 from panelflow.operators.reshape import join_dimension
-from panelflow.study import (
-    COVARIATES,
-    EMIGRATION,
-    FLOWS,
-    GDP,
-    IMMIGRATION,
-    POPULATION,
-    UNEMPLOYMENT,
-)
-from panelflow.warehouse.schema import (
+from panelflow.schema import (
     DIM_COUNTRY,
     DIM_FLOW_TYPE,
     DIM_INDICATOR,
@@ -27,6 +18,15 @@ from panelflow.warehouse.schema import (
     Table,
     TableStore,
 )
+from panelflow.study import (
+    COVARIATES,
+    EMIGRATION,
+    FLOWS,
+    GDP,
+    IMMIGRATION,
+    POPULATION,
+    UNEMPLOYMENT,
+)
 
 PANEL_TABLES = (FACT_MIGRATION, FACT_INDICATOR, DIM_COUNTRY, DIM_TIME, DIM_FLOW_TYPE, DIM_INDICATOR)
 PANEL_KEY = ["code", "year"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.runtime import broadcast_if_small
-from panelflow.warehouse.schema import Table
+from panelflow.schema import Table
 
 
 def stack(parts: Mapping[str, DataFrame], label: str) -> DataFrame:

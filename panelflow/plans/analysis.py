@@ -15,11 +15,11 @@ from panelflow.operators.panel import (
     panel_summary,
 )
 from panelflow.runtime import durable, run_together
+from panelflow.schema import TableStore
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Snapshot
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY, Study
-from panelflow.warehouse.schema import TableStore
 
 # Countries are compared by rates, because absolute flows would only tell large ones from small.
 TESTED_PAIRS = (("net_per_1000", "gdp"), ("net_per_1000", "unemployment"))

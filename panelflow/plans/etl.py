@@ -9,13 +9,13 @@ from panelflow.operators.audit import faulty_lines
 from panelflow.operators.reshape import stack
 from panelflow.operators.series import country_series
 from panelflow.runtime import durable, run_together
+from panelflow.schema import DIM_COUNTRY, DIMENSIONS, OBSERVED, Table
 from panelflow.sources.tables import Archive
 from panelflow.sources.tsv import read_published_files
 from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse import star
 from panelflow.warehouse.constraints import faulty_rows, mark_faults, require_valid, sound_rows
 from panelflow.warehouse.inspection import measure_total
-from panelflow.warehouse.schema import DIM_COUNTRY, DIMENSIONS, OBSERVED, Table
 from panelflow.warehouse.store import Warehouse
 
 LOAD_STARTED = "load-started"

@@ -12,6 +12,7 @@ from panelflow.operators import forecasting
 from panelflow.operators.covariates import FLOW_KEYS, forest_fits
 from panelflow.operators.series import BREAKDOWN_KEYS, breakdown_series, country_series
 from panelflow.runtime import durable, run_together
+from panelflow.schema import DIM_COUNTRY
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive
 from panelflow.sources.tsv import read_published_files
@@ -19,7 +20,6 @@ from panelflow.sources.versioned import VersionedTable
 from panelflow.study import COVARIATES, DEFAULT_STUDY, FLOWS, Study
 from panelflow.warehouse import star
 from panelflow.warehouse.loading import publish_forecasts
-from panelflow.warehouse.schema import DIM_COUNTRY
 from panelflow.warehouse.store import Warehouse
 
 _log = logging.getLogger(__name__)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from panelflow.plans import etl, forecast
 from panelflow.plans.analysis import run_analysis
+from panelflow.schema import DIM_TIME, FACT_FORECAST
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive
 from panelflow.sources.tsv import read_published_files
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY, Study
-from panelflow.warehouse.schema import DIM_TIME, FACT_FORECAST
 from panelflow.warehouse.store import Warehouse
 
 _log = logging.getLogger(__name__)

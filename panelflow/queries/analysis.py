@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators import clustering, panel, statistics, trends
 from panelflow.plans import analysis
+from panelflow.schema import DIM_COUNTRY
 from panelflow.sources.tables import CountrySlice, TableFolder
 from panelflow.study import DEFAULT_STUDY
-from panelflow.warehouse.schema import DIM_COUNTRY
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,10 @@ from panelflow.operators.covariates import FLOW_KEYS
 from panelflow.plans import forecast
 from panelflow.queries.inputs import archive_to_parse, member_series
 from panelflow.runtime import scratch_folder
+from panelflow.schema import FACT_FORECAST, FACT_MIGRATION
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import TableFolder
 from panelflow.study import COVARIATES, DEFAULT_STUDY, FLOWS
-from panelflow.warehouse.schema import FACT_FORECAST, FACT_MIGRATION
 
 _YEARS = DEFAULT_STUDY.forecast_years
 

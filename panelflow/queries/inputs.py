@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators.series import country_series
 from panelflow.runtime import scratch_folder, widen
+from panelflow.schema import DIM_COUNTRY, Table
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive, TableFolder
 from panelflow.sources.tsv import write_published_files
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY
-from panelflow.warehouse.schema import DIM_COUNTRY, Table
 from panelflow.warehouse.store import Warehouse
 
 

@@ -9,7 +9,7 @@ from panelflow.queries.warehouse_sql import (
     net_balance_of,
     outcome_of,
 )
-from panelflow.warehouse.schema import FACT_INDICATOR, FACT_MIGRATION
+from panelflow.schema import FACT_INDICATOR, FACT_MIGRATION
 
 _BUILT_FACTS = f"""
 SELECT 'fact_migration' AS table_name, country_id, time_id, source_id, is_interpolated,

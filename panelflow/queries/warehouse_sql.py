@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from panelflow.queries.ingest_sql import INTERPOLATE_GAPS
-from panelflow.warehouse.schema import FACT_INDICATOR, FACT_MIGRATION, FACTS, STAGED, TABLES, Table
+from panelflow.schema import FACT_INDICATOR, FACT_MIGRATION, FACTS, STAGED, TABLES, Table
 
 
 def _union(selects: Iterable[str]) -> str:

@@ -10,9 +10,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.runtime import run_together, scratch_folder
+from panelflow.schema import Table, TableStore, load_order
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import literal_table
-from panelflow.warehouse.schema import Table, TableStore, load_order
 
 URL_SETTING = "spark.panelflow.jdbc.url"
 BATCH_SIZE = 500

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelflow.warehouse.schema import DIM_COUNTRY, Table, TableStore
+from panelflow.schema import DIM_COUNTRY, Table, TableStore
 
 FILES_SCHEMA = (
     "file_id bigint, file_name string, dataset string, header string, "

@@ -5,11 +5,7 @@ from pyspark.sql import functions as F
 
 from panelflow.operators.balance import net_balance
 from panelflow.operators.reshape import join_dimension
-from panelflow.sources.versioned import KeyedTable, VersionedTable
-from panelflow.streaming.job import StreamJob
-from panelflow.warehouse.constraints import faulty_rows, mark_faults, sound_rows
-from panelflow.warehouse.loading import latest_revisions
-from panelflow.warehouse.schema import (
+from panelflow.schema import (
     DIM_FLOW_TYPE,
     FACT_MIGRATION,
     STAGED,
@@ -17,6 +13,10 @@ from panelflow.warehouse.schema import (
     Table,
     TableStore,
 )
+from panelflow.sources.versioned import KeyedTable, VersionedTable
+from panelflow.streaming.job import StreamJob
+from panelflow.warehouse.constraints import faulty_rows, mark_faults, sound_rows
+from panelflow.warehouse.loading import latest_revisions
 
 _ON_TIME = "INTERVAL 24 HOURS"
 

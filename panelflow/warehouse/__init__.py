@@ -1 +1 @@
-"""The star schema: its declarations, its storage and the loads that respect its constraints."""
+"""The warehouse: its storage, its constraint checks and the loads that respect them."""

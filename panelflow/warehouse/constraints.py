@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.numbers import AMOUNT, fits_amount, to_amount
 from panelflow.operators.reshape import stack
 from panelflow.runtime import broadcast_if_small, durable, run_together, will_be_broadcast
-from panelflow.warehouse.schema import Table
+from panelflow.schema import Table
 
 TableReader = Callable[[Table], DataFrame]
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from panelflow.warehouse.schema import DIM_SOURCE, Table
+from panelflow.schema import DIM_SOURCE, Table
 
 
 def write_for_lookups(rows: DataFrame, fact: Table, path: str) -> DataFrame:

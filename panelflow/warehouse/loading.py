@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelflow.operators.ordering import number_rows
 from panelflow.operators.series import country_series
 from panelflow.runtime import broadcast_if_small, durable, run_together
+from panelflow.schema import DIM_COUNTRY, DIM_TIME, FACT_FORECAST, Table
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, Study
 from panelflow.warehouse import star
@@ -21,7 +22,6 @@ from panelflow.warehouse.constraints import (
     require_valid,
     sound_rows,
 )
-from panelflow.warehouse.schema import DIM_COUNTRY, DIM_TIME, FACT_FORECAST, Table
 from panelflow.warehouse.store import Warehouse
 
 

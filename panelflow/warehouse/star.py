@@ -7,6 +7,16 @@ from panelflow.functions.lookups import lookup
 from panelflow.functions.numbers import to_amount, to_count
 from panelflow.operators.ordering import number_rows, number_sorted
 from panelflow.operators.series import yearly_rows
+from panelflow.schema import (
+    DIM_COUNTRY,
+    DIM_FLOW_TYPE,
+    DIM_INDICATOR,
+    DIM_SOURCE,
+    DIM_TIME,
+    FACT_INDICATOR,
+    FACT_MIGRATION,
+    Table,
+)
 from panelflow.sources.tables import literal_table
 from panelflow.study import (
     DEFAULT_STUDY,
@@ -18,16 +28,6 @@ from panelflow.study import (
     Study,
 )
 from panelflow.warehouse.constraints import conform
-from panelflow.warehouse.schema import (
-    DIM_COUNTRY,
-    DIM_FLOW_TYPE,
-    DIM_INDICATOR,
-    DIM_SOURCE,
-    DIM_TIME,
-    FACT_INDICATOR,
-    FACT_MIGRATION,
-    Table,
-)
 
 FLOW_TYPES = ((1, IMMIGRATION, "migration flows"), (2, EMIGRATION, "migration flows"))
 INDICATOR_TYPES = (

@@ -9,16 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators import balance
 from panelflow.runtime import run_together
+from panelflow.schema import DIM_FLOW_TYPE, FACT_MIGRATION, TABLES, Table, TableStore, load_order
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import VersionedTable
-from panelflow.warehouse.schema import (
-    DIM_FLOW_TYPE,
-    FACT_MIGRATION,
-    TABLES,
-    Table,
-    TableStore,
-    load_order,
-)
 
 
 class Warehouse:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from panelflow.warehouse.schema import STAGED, TABLES
+from panelflow.schema import STAGED, TABLES
 
 TABLE_NAMES = ("stat_files", "stat_lines", *(t.name for t in (*TABLES, *STAGED.values())))
 

@@ -6,10 +6,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from panelflow.schema import DIM_TIME, TABLES
 from panelflow.sources.jdbc import URL_SETTING, Database, configured_database
 from panelflow.sources.tables import TableFolder
 from panelflow.warehouse.constraints import conform
-from panelflow.warehouse.schema import DIM_TIME, TABLES
 from panelflow.warehouse.store import Warehouse
 from tests.helpers import assert_same_rows, rows_of, session_settings
 

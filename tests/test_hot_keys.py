@@ -8,11 +8,11 @@ from types import SimpleNamespace
 import pytest
 
 from panelflow.operators import outlook, panel, series, trends
+from panelflow.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR, FACT_MIGRATION
 from panelflow.sources.tables import Archive
 from panelflow.sources.tsv import write_published_files
 from panelflow.warehouse import star
 from panelflow.warehouse.constraints import conform
-from panelflow.warehouse.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR, FACT_MIGRATION
 from tests.helpers import make_archive, make_members, rows_of
 
 TASKS = 8

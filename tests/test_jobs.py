@@ -10,10 +10,10 @@ import pytest
 from panelflow import cli
 from panelflow.plans import etl, forecast, refresh
 from panelflow.queries import analysis_sql, forecasts, jobs
+from panelflow.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY
-from panelflow.warehouse.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR
 from panelflow.warehouse.star import EU_MEMBERS, FLOW_TYPE_IDS, country_dimension, eu_members
 from panelflow.warehouse.store import Warehouse
 from tests.helpers import Stopped, assert_same_rows, rows_of, run_sql, stopping_at

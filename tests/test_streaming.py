@@ -3,11 +3,11 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelflow.schema import FACT_INDICATOR
 from panelflow.sources.tables import LINES_SCHEMA, TableFolder, literal_table
 from panelflow.sources.versioned import KeyedTable, VersionedTable
 from panelflow.streaming.deliveries import CheckedLoad, LiveBalance
 from panelflow.streaming.releases import FilledSeries, NewestValues
-from panelflow.warehouse.schema import FACT_INDICATOR
 from tests.helpers import day, make_archive, make_members, rows_of, stopping_at
 
 

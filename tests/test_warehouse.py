@@ -7,17 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from panelflow.operators.panel import pair_flows
-from panelflow.sources.tables import TableFolder, literal_table
-from panelflow.study import Study
-from panelflow.warehouse import loading, star
-from panelflow.warehouse.constraints import (
-    ConstraintViolation,
-    conform,
-    mark_faults,
-    require_valid,
-)
-from panelflow.warehouse.layout import write_for_lookups
-from panelflow.warehouse.schema import (
+from panelflow.schema import (
     DIM_COUNTRY,
     DIM_TIME,
     FACT_FORECAST,
@@ -27,6 +17,11 @@ from panelflow.warehouse.schema import (
     STAGED_MIGRATION,
     TABLES,
 )
+from panelflow.sources.tables import TableFolder, literal_table
+from panelflow.study import Study
+from panelflow.warehouse import loading, star
+from panelflow.warehouse.constraints import ConstraintViolation, conform, mark_faults, require_valid
+from panelflow.warehouse.layout import write_for_lookups
 from panelflow.warehouse.store import Warehouse
 from tests.helpers import (
     Stopped,
