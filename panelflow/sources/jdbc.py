@@ -1,6 +1,7 @@
 """Warehouse tables in a relational database, over JDBC."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import pairwise
@@ -80,10 +81,15 @@ class Database:
             if "already exists" not in str(error):
                 raise
             return
-        # Spark cannot declare keys, but it runs this statement when it connects to read.
-        add_key = f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")'
-        options = {**self.properties, "sessionInitStatement": add_key}
-        self.spark.read.jdbc(self.url, table.name, properties=options).isEmpty()
+        self._execute(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")')
+
+    def _execute(self, statement: str) -> None:
+        """Run a statement that Spark has no call for, outside any task so that it runs once."""
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        properties.update(self.properties)
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.createStatement().executeUpdate(statement)
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.select(*table.columns).write

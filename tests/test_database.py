@@ -25,7 +25,9 @@ def test_every_value_comes_back_once_even_after_a_second_load(spark, awkward_tab
 def test_reads_are_spread_evenly_over_ids_with_large_gaps(spark, tmp_path):
     ids = "CASE WHEN id < 900 THEN id - 5 WHEN id < 990 THEN id + 5000000000 ELSE id * 1e15 END"
     rows = conform(spark.range(1000).selectExpr(f"{ids} AS time_id", "id AS year"), DIM_TIME)
-    database = replace(configured_database(spark), connections=8, min_rows_per_read=10)
+    # The user name is made up for the test; the embedded database accepts any.
+    settings = {"properties": {"user": "analyst"}, "connections": 8, "min_rows_per_read": 10}
+    database = replace(configured_database(spark), **settings)
     database.load(Warehouse(spark, str(tmp_path)).load({DIM_TIME: rows}), [DIM_TIME])
 
     read = database.read(DIM_TIME)
