@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from panelflow.models.search import magnitude
 
+_POOL_PER_TREE = 25
+
 
 def forest_predictions(
     features: Column,
@@ -44,11 +46,16 @@ def forest_predictions(
 def draw(features: int, rows: int, trees: int, depth: int, seed: int) -> tuple:
     """How often each tree draws each row, and factors just above 1 that break ties at random.
 
+    Forecasts hinge on the latest rows, so the resamples are picked evenly from a larger pool that
+    is ordered by how often it drew those. That brings few trees closer to unlimited ones.
+
     In a small node several features often give the same split. They send new points different
     ways, so always taking the first would bias the forest towards it.
     """
     random = np.random.default_rng([seed, rows])
-    weights = random.multinomial(rows, np.full(rows, 1 / rows), trees).T.astype(float, order="C")
+    pool = random.multinomial(rows, np.full(rows, 1 / rows), trees * _POOL_PER_TREE).T
+    picked = np.lexsort(pool)[random.integers(_POOL_PER_TREE) :: _POOL_PER_TREE]
+    weights = pool[:, picked].astype(float, order="C")
     by_feature = 1e-7 * random.random((depth, trees, features, 1))
     by_position = 1e-9 * random.random((depth, trees, features, rows))
     return weights, (1 + by_feature + by_position).reshape(depth, trees, -1)
