@@ -83,10 +83,8 @@ def jaccard_classes(
 
     nodes = stored(_nodes(rows))
     members = _per_tile(_tiles(nodes, block_rows), _with_candidates, _MEMBERS)
-    first = nodes.select("node", "copies", "buckets", "first.doc_id", "first.text_hash")
-    members = stored(members.join(first, "node"))
-    worded = documents.attach(texts, members, "member", "inner").select("member.*", "text")
-    links = stored(_per_tile(worded, _Verifier(n, threshold).links, _LINKS))
+    members = _with_texts(members, nodes, texts)
+    links = stored(_per_tile(members, _Verifier(n, threshold).links, _LINKS))
 
     classed = rows.join(_classes(nodes, links), "digest", "left")
     return classed.select(
@@ -140,7 +138,7 @@ def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
 def _per_tile(
     members: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
 ) -> DataFrame:
-    """Apply a function to the distinct nodes of each tile, in order of block."""
+    """Apply a function to the members of each tile, in order of block."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return gathered(map(compute, _whole_tiles(batches)), 2**16)
@@ -182,6 +180,15 @@ def _with_candidates(tile: pa.RecordBatch) -> pa.RecordBatch:
     return tile.drop_columns("buckets").filter(needed)
 
 
+def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Give members their node's `text`, `buckets` and `copies`, once even if its row repeats."""
+    tiles = members.groupBy("node").agg(F.collect_list(F.struct(*_TILE, "block")).alias("tiles"))
+    wanted = stored(tiles.join(nodes.select("node", "copies", "buckets", "first.*"), "node"))
+    found = documents.attach(texts, wanted, "wanted", "inner").select("wanted.*", "text")
+    once = found.dropDuplicates(["node"])
+    return once.select(F.inline("tiles"), "node", "copies", "buckets", "text")
+
+
 def _grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all n-grams, repeats included, and each text's offset."""
     words = Words.of(texts)
@@ -259,11 +266,7 @@ def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(links.select("node", "partner"))
     rooted = nodes.join(totals, "node", "left").join(roots, "node", "left")
-    rooted = rooted.select(
-        "digest",
-        "first",
-        F.coalesce("root", "node").alias("root"),
-        (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-    )
+    root, count = F.coalesce("root", "node"), F.zeroifnull("links") + F.col("copies") - 1
+    rooted = rooted.select("digest", "first", root.alias("root"), count.alias("n_links"))
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
     return rooted.join(leaders, "root").select("digest", "n_links", "leader")
