@@ -18,6 +18,7 @@ UNDETERMINED = "und"
 
 _MOST_LANGUAGES = 1000
 _LONGEST_ENTRY = 64
+_FRAME_BYTES = 8192
 # A language is taken to be e times less likely for each this many bytes that it needs more.
 _BYTES_PER_LOG_ODDS = 2.0
 _VERDICT = "best_language string, confidence double, margin double, language string"
@@ -80,7 +81,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_margin: float =
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        5, source_size=4096, dict_size=len(content), min_match=4
+        5, source_size=_FRAME_BYTES, dict_size=len(content), min_match=4
     )
     dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
@@ -114,4 +115,10 @@ class _Classifier:
         self.compressors = self.compressors or list(map(_compressor, self.dictionaries.values()))
         lowered = pc.utf8_lower(texts).cast(pa.binary()).to_pylist()
         plain = [b" %b " % b" ".join(text.translate(FOLDED_BYTES).split()) for text in lowered]
-        return np.array([[len(each.compress(text)) for text in plain] for each in self.compressors])
+        return np.array([[_size(each, text) for text in plain] for each in self.compressors])
+
+
+def _size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
+    """Compressed in frames, as the dictionary would be out of reach for the rest of a long text."""
+    starts = range(0, len(text), _FRAME_BYTES)
+    return sum(len(compressor.compress(text[start : start + _FRAME_BYTES])) for start in starts)
