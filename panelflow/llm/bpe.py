@@ -12,7 +12,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import count
 from pathlib import Path
 from typing import Self
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm import arrays, documents
-from panelflow.llm.batches import gathered
+from panelflow.llm.batches import SLICE_BYTES
 from panelflow.llm.packets import PACKETS, Buckets, deliver, unpack
 
 # Contractions, then runs of letters, digits or other marks with a leading space, then white space.
@@ -93,8 +93,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 40 * 2**2
     buckets = Buckets(documents.task_count(spark, 2 * documents.corpus_bytes(docs), block_bytes))
 
     def explode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in enumerate(gathered(batches, block_bytes)):
-            yield from _explode(block, pattern, buckets, buckets.home(number))
+        for number, block in enumerate(_blocks(batches, pattern, block_bytes)):
+            yield from block.packets(buckets, buckets.home(number))
 
     # In a fixed order, a task that is run again forms the same blocks.
     texts = docs.select(F.col("doc_id").cast("bigint"), documents.valid_text().alias("text"))
@@ -133,41 +133,64 @@ def _packets_of(delivered: DataFrame, kind: str) -> DataFrame:
     return delivered.groupBy("route").agg(F.collect_list(wanted).alias(kind))
 
 
-def _explode(
-    block: pa.RecordBatch, pattern: str, buckets: Buckets, home: int
-) -> Iterator[pa.RecordBatch]:
-    words, slots, offsets = _split(block["text"], pattern)
-    data, starts = arrays.flat_bytes(words)
-    name = xxhash.xxh3_64_intdigest(starts, seed=xxhash.xxh3_64_intdigest(data)) >> 1
-
-    # Common words have low slots, so a column for each byte of a slot compresses well.
-    planes = slots.astype("<u4", copy=False).view(np.uint8).reshape(-1, len(_SLOT_BYTES)).T
-    places = arrays.lists(pa.StructArray.from_arrays(list(planes), _SLOT_BYTES), offsets)
-    layout = {"block": np.full(len(block), name), "doc_id": block["doc_id"], "slots": places}
-    yield buckets.send(pa.record_batch(layout), np.full(len(block), home), home, "layouts")
-
-    entries = {
-        "home": np.full(len(words), home, np.int32),
-        "block": np.full(len(words), name),
-        "slot": np.arange(len(words), dtype=np.int32),
-        "word": words,
-    }
-    hashes = arrays.hash_substrings(data, starts[:-1], np.diff(starts))
-    yield buckets.send(pa.record_batch(entries), buckets.of(hashes), home, "words")
-
-
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, commonest first; each position's slot among them; each text's offset."""
-    splitter, numbers, per_text = regex.compile(pattern), defaultdict(count().__next__), []
-    for text in texts:
-        found = filter(None, splitter.findall(text.as_py()))
-        per_text.append(np.fromiter(map(numbers.__getitem__, found), np.uint32))
-    words, offsets = pa.array(list(numbers), pa.binary()), arrays.offsets_of(list(map(len, per_text)))
-    sequence, uses = np.concatenate(per_text), np.zeros(len(words), np.int64)
-    del numbers, per_text
-    np.add.at(uses, sequence, 1)
-    order = np.argsort(-uses, kind="stable")
-    return words.take(order), np.argsort(order).astype(np.uint32)[sequence], offsets
+class _Block:
+    """Documents as the numbers of their words, and the distinct words that these stand for."""
+
+    def __init__(self, pattern: str):
+        self.splitter, self.numbers = regex.compile(pattern), defaultdict(count().__next__)
+        self.batches, self.size = [], 0
+
+    def add(self, docs: pa.RecordBatch) -> None:
+        words = (filter(None, self.splitter.findall(text.as_py())) for text in docs["text"])
+        per_text = [np.fromiter(map(self.numbers.__getitem__, each), np.uint32) for each in words]
+        offsets = arrays.offsets_of(list(map(len, per_text)))
+        # The ids are copied, as they would otherwise keep the batch's texts in memory.
+        self.batches.append((docs["doc_id"].to_pylist(), np.concatenate(per_text), offsets))
+        self.size += docs.nbytes
+
+    def packets(self, buckets: Buckets, home: int) -> Iterator[pa.RecordBatch]:
+        """Empty the block into layouts for its `home` bucket, and words for their own buckets."""
+        words = pa.array(list(self.numbers), pa.binary())
+        self.numbers.clear()
+        # Common words get low slots, so a column for each byte of a slot compresses well.
+        uses = sum(np.bincount(numbers, minlength=len(words)) for _, numbers, _ in self.batches)
+        order = np.argsort(-uses, kind="stable")
+        words, slots = words.take(order), np.argsort(order).astype("<u4")
+        data, starts = arrays.flat_bytes(words)
+        name = xxhash.xxh3_64_intdigest(starts, seed=xxhash.xxh3_64_intdigest(data)) >> 1
+
+        while self.batches:
+            doc_ids, numbers, offsets = self.batches.pop()
+            planes = list(slots[numbers].view(np.uint8).reshape(-1, len(_SLOT_BYTES)).T)
+            layout = {
+                "block": np.full(len(doc_ids), name),
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "slots": arrays.lists(pa.StructArray.from_arrays(planes, _SLOT_BYTES), offsets),
+            }
+            yield buckets.send(pa.record_batch(layout), np.full(len(doc_ids), home), home, "layouts")
+
+        entries = {
+            "home": np.full(len(words), home, np.int32),
+            "block": np.full(len(words), name),
+            "slot": np.arange(len(words), dtype=np.int32),
+            "word": words,
+        }
+        hashes = np.zeros(len(words), np.uint64)
+        for part in arrays.slices(np.diff(starts), SLICE_BYTES):
+            data, own = arrays.flat_bytes(words[part])
+            hashes[part] = arrays.hash_substrings(data, own[:-1], np.diff(own))
+        yield buckets.send(pa.record_batch(entries), buckets.of(hashes), home, "words")
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[_Block]:
+    block = _Block(pattern)
+    for batch in batches:
+        block.add(batch)
+        if block.size >= block_bytes:
+            yield block
+            block = _Block(pattern)
+    if block.batches:
+        yield block
 
 
 def _answer(
@@ -190,9 +213,8 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ids = _ids_by_slot(unpack(answers.values)) if answers.is_valid else {}
             for packet in layouts:
                 layout = unpack([packet])
-                for start, stop in pairwise(arrays.run_offsets(layout["block"].to_numpy())):
-                    own = ids.get(layout["block"][start].as_py(), pa.array([], pa.list_(pa.int32())))
-                    yield from _fill_in(layout[start:stop], own)
+                own = ids.get(layout["block"][0].as_py(), pa.array([], pa.list_(pa.int32())))
+                yield from _fill_in(layout, own)
 
 
 def _ids_by_slot(answers: pa.RecordBatch) -> dict[int, pa.ListArray]:

@@ -80,7 +80,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_words",
         _count("hit_words").alias("n_hit"),
         _count("item_ids").alias("n_items"),
-        _digest_of_list("item_ids").alias("items_sha256"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
     )
 
@@ -116,7 +116,7 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return bpe.decode(bpe.encode(read_documents(spark, data_dir), vocabulary), vocabulary).select(
         "doc_id",
         _count("ids").alias("n_tokens"),
-        _digest_of_list("ids").alias("ids_sha256"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -141,7 +141,3 @@ def _predictions(scored: DataFrame, score: str, held_out: Column, threshold: flo
 
 def _count(name: str) -> Column:
     return F.size(name).cast("bigint")
-
-
-def _digest_of_list(name: str) -> Column:
-    return F.sha2(F.concat_ws(",", F.col(name).cast("array<string>")), 256)
