@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -47,19 +48,29 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def durable(df: DataFrame) -> DataFrame:
+def durable(df: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute once into the shared folder, for a result that is read again.
 
     Unlike a cache, the copy outlives the loss of an executor. Unlike a checkpoint, it can be read
     by column and tells the planner its true size, so a later broadcast rests on a measurement.
-    The copy is removed when the application ends.
+    The copy is read in the result's own session, or in `reader`, and removed when the application
+    ends.
     """
-    spark = df.sparkSession
+    spark = reader or df.sparkSession
     copy = Folder(spark, shared_folder(spark)).temporary_child()
     df.write.parquet(copy.path, mode="append")
     return spark.read.schema(df.schema).parquet(copy.path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a result on the executors for the length of a block. What is lost is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
+
+
 def _size(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

@@ -1,6 +1,7 @@
 """K-means against planted groups and an exhaustive restart."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelflow.models import kmeans
@@ -43,21 +44,49 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
     assert rows_of(assigned, "code", "cluster") == [("a", 0), ("b", 0), ("c", 1), ("d", 0)]
 
 
-def test_an_empty_cluster_restarts_far_from_the_others():
-    points = np.array([[0.0], [1.0], [9.0]])
-    sums = kmeans.cluster_sums(points, np.array([[2.0], [100.0]]))
-    assert kmeans.move_centres(sums, points).tolist() == [[10 / 3], [9.0]]
+def test_a_centre_is_drawn_in_proportion_to_weight_and_squared_distance():
+    points = pa.record_batch({"ticket": [11, 22, 33], "weight": [5, 4, 1], "x": [0.0, 1.0, 4.0]})
+    salts = np.random.default_rng(0).integers(2**64, size=5000, dtype=np.uint64)
+    (drawn,) = kmeans.partial_draws([np.zeros((1, 1))], [salts], [points[:2], points[2:]])
+    places, counts = np.unique(drawn["point"].flatten(), return_counts=True)
+    assert places.tolist() == [1, 4] and counts / 5000 == pytest.approx([0.2, 0.8], abs=0.02)
 
 
-def test_more_points_than_candidates_cluster_well_under_any_partitioning(spark):
+def test_an_empty_cluster_gets_a_new_centre(spark):
+    points = literal_table(spark, [(1, 1, 0), (2, 1, 1), (3, 1, 9)], "t long, w long, x double")
+    run = clustering._Run(2, np.random.default_rng(0), np.array([[2.0], [100.0]]))
+    clustering._converge(points, [run])
+    assert sorted(run.result.means.ravel()) == [0.5, 9]
+
+
+def test_a_large_k_is_not_lowered(spark):
+    table = on_a_line(spark, {str(number): number**1.5 / 1000 for number in range(1000)})
+    (fit,) = clustering.fit_kmeans(table, "code", ["x"], [600], starts=1).values()
+    assert len(np.unique(fit.means)) == 600 and fit.size == 1000
+
+
+def test_every_start_runs_on_all_points_and_one_cut_short_is_logged(spark, monkeypatch, caplog):
+    advance, seen = clustering._Run.advance, []
+
+    def recording(run, sums):
+        seen.append((run.centres.tobytes(), sums[:, 0].sum()))
+        advance(run, sums)
+
+    monkeypatch.setattr(clustering._Run, "advance", recording)
+    monkeypatch.setattr(clustering, "_MAX_PASSES", 1)
+    clustering.fit_kmeans(on_a_line(spark, {str(n): n for n in range(2000)}), "code", ["x"], [2])
+    assert len(set(seen)) == 10 and {size for _, size in seen} == {2000}
+    assert "still moving" in caplog.text
+
+
+def test_skewed_points_cluster_well_under_any_partitioning(spark, monkeypatch):
     points = np.random.default_rng(3).lognormal(size=(3000, 2))
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     rows = [(str(index), *point) for index, point in enumerate(points.tolist())]
     table = literal_table(spark, rows, "code string, x double, y double")
-    one, other = (
-        clustering.fit_kmeans(table.repartition(tasks), "code", ["x", "y"], [5])[5]
-        for tasks in (2, 7)
-    )
+    one = clustering.fit_kmeans(table, "code", ["x", "y"], [5])[5]
+    monkeypatch.setattr(clustering, "_POINTS_PER_TASK", 1000)
+    other = clustering.fit_kmeans(table.repartition(7), "code", ["x", "y"], [5])[5]
     assert one.means == pytest.approx(other.means)
     assert one.size == len(points)
     assert one.inertia <= 1.02 * brute_force.least_inertia(points, 5, starts=40)
