@@ -41,6 +41,12 @@ def faulty_lines(archive: Archive) -> DataFrame:
     )
 
 
+def traced_faulty_lines(archive: Archive) -> DataFrame:
+    """The `faulty_lines` with their `file_name`, so that each can be looked up in its file."""
+    names = archive.files.select("file_id", "file_name")
+    return parsing.with_headers(faulty_lines(archive), names, "left")
+
+
 def line_funnel(archive: Archive, members: DataFrame, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Per file, how many lines were repeated, malformed, filtered out, of other places or kept."""
     stage, distinct_lines = F.col("stage"), F.col("lines")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelflow.operators.audit import faulty_lines
+from panelflow.operators.audit import traced_faulty_lines
 from panelflow.operators.reshape import stack
 from panelflow.operators.series import country_series
 from panelflow.runtime import durable, run_together
@@ -63,7 +63,7 @@ def load(
         spark,
         [
             lambda: _checked_tables(archive, members, study),
-            lambda: warehouse.quarantine("lines").replace(faulty_lines(archive)),
+            lambda: warehouse.quarantine("lines").replace(traced_faulty_lines(archive)),
         ],
     )
     warehouse.record(LOAD_STARTED)

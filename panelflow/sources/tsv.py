@@ -2,32 +2,43 @@
 
 An input folder may hold, at any depth:
 
-* files as downloaded. A file's name starts with its dataset's code, and the time of its last
-  change counts as its release time;
+* files as downloaded. A file's name starts with its dataset's code. If a dataset has several files,
+  each name also gives the day of the release, and maybe its hour and minute, as in
+  ``demo_gind_2025-03-14.tsv.gz`` or ``demo_gind_20250314T1100.tsv.gz``;
 * files in pieces, ``file_id=<id>/piece=<n>/*.gz``, each piece starting with the header. The table
   ``_manifest`` gives their datasets and release times. `write_published_files` makes this layout.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from panelflow.runtime import broadcast_if_small, durable, parallelism
 from panelflow.sources.folders import Folder
-from panelflow.sources.tables import Archive, literal_table
+from panelflow.sources.tables import FILES_SCHEMA, Archive, literal_table
 
 _MANIFEST = "_manifest/files"
 _MANIFEST_SCHEMA = (
     "file_id bigint, file_name string, dataset string, "
     "released_at timestamp_ntz, received_at timestamp_ntz"
 )
-_PIECE_PATH = r"/file_id=(-?[0-9]+)/piece=[0-9]+/[^/]+$"
+_PIECE_PATH = r"/file_id=(-?[0-9]+)/piece=([0-9]+)/[^/]+$"
+_RELEASE_TIME = r"(?<![0-9])[12][0-9]{3}-?[01][0-9]-?[0-3][0-9](T[0-9]{4})?(?![0-9])"
+_LINE_NUMBERS_PER_PIECE = 10**10
+# The ids of ``monotonically_increasing_id`` start at a multiple of this in every task.
+_IDS_PER_TASK = 2**33
 _FEWEST_LINES_PER_PIECE = 20_000
 _MOST_LINES_PER_PIECE = 2_000_000
 
 
+class UnorderedReleases(ValueError):
+    """Several files state one dataset, and nothing says which of them was released last."""
+
+
 def write_published_files(
     archive: Archive, folder: str, lines_per_piece: int | None = None
 ) -> None:
@@ -72,60 +83,89 @@ def write_published_files(
 def read_published_files(
     spark: SparkSession, folder: str, datasets: Sequence[str] = (), need_all: bool = True
 ) -> Archive:
-    """Read every ``*.gz`` below a folder as text. `datasets` are the codes to look for in names.
+    """Read the ``*.gz`` below a folder as text. Given `datasets`, no other's files are opened.
 
     With `need_all`, a folder of downloads that lacks one of them is an error, since a forgotten or
     misnamed file would otherwise pass for a dataset without data.
 
-    The lines land in Parquet in the shared folder first. Each file is so unzipped exactly once,
-    and all later work is spread over the cluster even if one file holds most of the lines.
+    `line_no` counts from 1 for the header; in piece n, it counts from n * 10**10 + 1. The lines land
+    in Parquet in the shared folder first. Each file is so unzipped exactly once, and all later work
+    is spread over the cluster even if one file holds most of the lines.
     """
-    text = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.gz").text(folder)
-    numbered = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("changed_at"),
-        F.monotonically_increasing_id().alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    landed = durable(numbered)
-    stored_id = F.regexp_extract("path", _PIECE_PATH, 1).try_cast("bigint")
-    starts = durable(
-        landed.groupBy("path")
-        .agg(F.min("line_no").alias("header_no"))
-        .withColumn("file_id", F.coalesce(stored_id, F.xxhash64("path")))
-    )
-    located = landed.join(broadcast_if_small(starts), "path")
-    is_header = F.col("line_no") == F.col("header_no")
-    manifest = Folder(spark, folder) / _MANIFEST
-    files = durable(_describe_files(located.where(is_header), _read_manifest(manifest), datasets))
-    if need_all and not manifest.exists():
-        found = files.select("dataset").where(F.col("dataset").isin(*datasets)).distinct().collect()
-        if absent := sorted(set(datasets) - {row.dataset for row in found}):
-            raise FileNotFoundError(f"{folder} has no file of {', '.join(absent)}")
-    return Archive(files, located.where(~is_header).select("file_id", "line_no", "line"))
-
-
-def _read_manifest(manifest: Folder) -> DataFrame:
-    if not manifest.exists():
-        return literal_table(manifest.spark, [], _MANIFEST_SCHEMA)
-    return manifest.spark.read.schema(_MANIFEST_SCHEMA).parquet(manifest.path)
-
-
-def _describe_files(pieces: DataFrame, manifest: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    """One row per file: its header, and what the manifest or else the file system says of it."""
-    mismatch = F.raise_error(F.concat(F.lit("Pieces differ in their header: "), F.min("path")))
-    files = pieces.groupBy("file_id").agg(
-        F.when(F.min("line") == F.max("line"), F.min("line")).otherwise(mismatch).alias("header"),
-        F.substring_index(F.min("path"), "/", -1).alias("name"),
-        F.max("changed_at").alias("changed_at"),
-    )
+    root = Folder(spark, folder)
+    if (root / _MANIFEST).exists():
+        listed = spark.read.schema(_MANIFEST_SCHEMA).parquet((root / _MANIFEST).path)
+    else:
+        listed = _list_downloads(root, datasets)
+    # One row per file, of which Spark's own listing of the folder holds more.
+    wanted = (listed.where(F.col("dataset").isin(*datasets)) if datasets else listed).collect()
+    _require_release_order(wanted)
+    absent = sorted(set(datasets) - {file.dataset for file in wanted})
+    if absent and need_all and not (root / _MANIFEST).exists():
+        raise FileNotFoundError(f"{folder} has no file of {', '.join(absent)}")
+
+    landed = _land(root, [file.file_id for file in wanted])
+    mismatch = F.raise_error(F.concat(F.lit("Pieces differ in their header: file "), "file_id"))
+    header = F.when(F.min("line") == F.max("line"), F.min("line")).otherwise(mismatch)
+    headers = landed.where("is_header").groupBy("file_id").agg(header.alias("header"))
+    files = literal_table(spark, wanted, _MANIFEST_SCHEMA).join(headers, "file_id")
+    files = durable(files.select(*StructType.fromDDL(FILES_SCHEMA).names))
+    return Archive(files, landed.where("NOT is_header").drop("is_header"))
+
+
+def _gzipped(spark: SparkSession, root: Folder, source: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.gz")
+    return reader.load(root.path, source)
+
+
+def _file_id() -> Column:
+    """The id that a piece's path states, or else a hash of the file's name."""
+    stated = F.regexp_extract("_metadata.file_path", _PIECE_PATH, 1).try_cast("bigint")
+    return F.coalesce(stated, F.xxhash64("_metadata.file_name"))
+
+
+def _list_downloads(root: Folder, datasets: Sequence[str]) -> DataFrame:
+    """A manifest made from the names alone. Times are null if a name gives none."""
+    name = F.col("_metadata.file_name")
     codes = [re.escape(code) + "(?![A-Za-z0-9])" for code in sorted(datasets, reverse=True)]
-    named_dataset = F.regexp_extract("name", "^(" + "|".join([*codes, "[^.]*"]) + ")", 1)
-    return files.join(manifest, "file_id", "left").select(
-        "file_id",
-        F.coalesce("file_name", "name").alias("file_name"),
-        F.coalesce("dataset", named_dataset).alias("dataset"),
-        "header",
-        F.coalesce("released_at", "changed_at").alias("released_at"),
-        F.coalesce("received_at", "changed_at").alias("received_at"),
+    dataset = F.regexp_extract(name, "^(" + "|".join([*codes, "[^.]*"]) + ")", 1)
+    digits = F.translate(F.regexp_extract(name, _RELEASE_TIME, 0), "-T", "")
+    moment = F.regexp_replace(F.rpad(digits, 12, "0"), "(....)(..)(..)(..)(..)", "$1-$2-$3 $4:$5")
+    released = moment.try_cast("timestamp_ntz")
+    files = _gzipped(root.spark, root, "binaryFile")
+    described = files.select(_file_id(), name, dataset, released, released)
+    return described.toDF(*StructType.fromDDL(_MANIFEST_SCHEMA).names)
+
+
+def _require_release_order(files: Sequence[Row]) -> None:
+    counts = Counter(file.dataset for file in files)
+    ids = Counter(file.file_id for file in files)
+    unclear = {
+        file.file_name
+        for file in files
+        if ids[file.file_id] > 1 or (counts[file.dataset] > 1 and file.released_at is None)
+    }
+    if unclear:
+        raise UnorderedReleases(
+            f"Cannot tell which release is newest: {', '.join(sorted(unclear))}. "
+            "Give each file of a dataset its own name, with the day of its release"
+        )
+
+
+def _land(root: Folder, file_ids: Sequence[int]) -> DataFrame:
+    """The numbered lines of these files, headers included, in the shared folder."""
+    # With one file to a task, a line's place in its task is its place in its file.
+    spark = root.spark
+    reading = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    reading.conf.set("spark.sql.files.maxPartitionBytes", 1)
+    reading.conf.unset("spark.sql.files.maxPartitionNum")
+    place = F.monotonically_increasing_id() % _IDS_PER_TASK
+    piece = F.regexp_extract("_metadata.file_path", _PIECE_PATH, 2).try_cast("bigint")
+    lines = _gzipped(reading, root, "text").where(_file_id().isin(*file_ids))
+    lines = lines.select(
+        _file_id().alias("file_id"),
+        (F.zeroifnull(piece) * _LINE_NUMBERS_PER_PIECE + place + 1).alias("line_no"),
+        F.col("value").alias("line"),
     )
+    is_header = F.col("line_no") % _LINE_NUMBERS_PER_PIECE == 1
+    return durable(lines.withColumn("is_header", is_header), spark)

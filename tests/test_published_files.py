@@ -3,12 +3,15 @@
 import gzip
 import os
 from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from panelflow.sources.tsv import read_published_files, write_published_files
-from tests.helpers import make_archive, rows_of
+from panelflow.operators.audit import traced_faulty_lines
+from panelflow.operators.series import country_series
+from panelflow.sources.tsv import UnorderedReleases, read_published_files, write_published_files
+from tests.helpers import make_archive, make_members, plan_of, rows_of, session_settings
 
 
 def write_gzip(path, text, changed_at=0):
@@ -34,23 +37,55 @@ def test_an_archive_survives_being_stored_in_pieces(spark, tmp_path):
     assert restored.lines.select("line_no").distinct().count() == len(body)
 
 
-def test_downloaded_files_are_known_by_name_and_time(spark, tmp_path):
-    write_gzip(tmp_path / "demo_gind_tabular_tsv.gz", "\ufeffgeo\t2008\r\nAT\t1\r\n", 200)
-    write_gzip(tmp_path / "older" / "demo_gind.tsv.gz", "geo\t2007\nAT\t2", 100)
-    write_gzip(tmp_path / "demo_gind2.tsv.gz", "area\t2008\n", 300)
+def test_downloads_are_known_by_name_whenever_they_were_touched(spark, tmp_path):
+    write_gzip(tmp_path / "demo_gind_20250314T1105_tsv.gz", "\ufeffgeo\t2008\r\nAT\t2\r\n", 100)
+    write_gzip(tmp_path / "older" / "demo_gind.2025-03-14.tsv.gz", "geo\t2008 \nAT\t1", 900)
     (tmp_path / "notes.txt").write_text("not a published file")
 
-    files, lines = read_published_files(spark, str(tmp_path), ["demo_gind"])
-    described = files.join(lines, "file_id", "left").orderBy("released_at")
-    assert described.select("dataset", "header", "line").collect() == [
-        ("demo_gind", "geo\t2007", "AT\t2"),
-        ("demo_gind", "geo\t2008", "AT\t1"),
-        ("demo_gind2", "area\t2008", None),
+    archive = read_published_files(spark, str(tmp_path), ["demo_gind"])
+    assert rows_of(archive.files, "released_at", "dataset", "header") == [
+        (datetime(2025, 3, 14), "demo_gind", "geo\t2008 "),
+        (datetime(2025, 3, 14, 11, 5), "demo_gind", "geo\t2008"),
     ]
+    assert rows_of(country_series(archive, make_members(spark, "AT")), "filled") == [([2],)]
+
+
+@pytest.mark.parametrize("other", ["demo_gind.tsv.gz", "copy/demo_gind_2025-03-14.tsv.gz"])
+def test_releases_in_no_known_order_are_refused(spark, tmp_path, other):
+    for name in ("demo_gind_2025-03-14.tsv.gz", other):
+        write_gzip(tmp_path / name, "geo\t2008\n")
+    with pytest.raises(UnorderedReleases, match="which release is newest"):
+        read_published_files(spark, str(tmp_path), ["demo_gind"])
+
+
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_files_of_other_datasets_are_never_opened(spark, tmp_path, in_pieces):
+    folder = tmp_path / "files"
+    if in_pieces:
+        files = ("demo_gind", "geo\t2008", ["AT\t1"]), ("demo_gind2", "geo", [])
+        write_published_files(make_archive(spark, *files), str(folder))
+        (other,) = folder.glob("file_id=2/*/*.gz")
+    else:
+        write_gzip(folder / "demo_gind.tsv.gz", "geo\t2008\nAT\t1")
+        other = folder / "demo_gind2.tsv.gz"
+    # The damage is made up for the test: opening the file would fail.
+    other.write_bytes(b"no gzip")
+    archive = read_published_files(spark, str(folder), ["demo_gind"])
+    assert rows_of(archive.lines, "line") == [("AT\t1",)]
+
+
+def test_a_faulty_line_names_its_file_and_line_without_a_shuffle(spark, tmp_path):
+    for size in range(1, 21):
+        write_gzip(tmp_path / f"set{size}.gz", "geo\t2008\n" + "AT\t1\n" * size + "a,b\t1\nPL\t1")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        archive = read_published_files(spark, str(tmp_path))
+        assert "Exchange" not in plan_of(archive.lines)
+    expected = [(size + 2, f"set{size}.gz", "bad_key") for size in range(1, 21)]
+    assert rows_of(traced_faulty_lines(archive), "line_no", "file_name", "reason") == expected
 
 
 def test_pieces_with_different_headers_are_refused(spark, tmp_path):
-    write_gzip(tmp_path / "file_id=1" / "piece=0" / "a.gz", "geo\t2008\n")
-    write_gzip(tmp_path / "file_id=1" / "piece=1" / "a.gz", "geo\t2009\n")
+    write_published_files(make_archive(spark, ("any", "geo\t2008", [])), str(tmp_path / "files"))
+    write_gzip(tmp_path / "files/file_id=1/piece=1/a.gz", "geo\t2009\n")
     with pytest.raises(SparkRuntimeException, match="differ in their header"):
-        read_published_files(spark, str(tmp_path))
+        read_published_files(spark, str(tmp_path / "files"))
