@@ -8,19 +8,21 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.operators.reshape import stack
-from panelflow.plans.analysis import run_analysis
+from panelflow.plans.analysis import analyse_database, run_analysis
 from panelflow.plans.etl import AlreadyLoaded, run_etl
 from panelflow.plans.forecast import run_forecast
-from panelflow.plans.refresh import run_full_refresh
+from panelflow.plans.refresh import run_full_refresh, run_incremental_refresh
 from panelflow.queries import analysis, forecasts, ingest, jobs, warehouse
 from panelflow.runtime import build_session
-from panelflow.schema import OBSERVED, TABLES
+from panelflow.schema import OBSERVED
 from panelflow.sources.jdbc import Database
-from panelflow.sources.tsv import read_published_files
+from panelflow.sources.tsv import UnorderedReleases, read_published_files
 from panelflow.study import DEFAULT_STUDY, Study
+from panelflow.warehouse.catalog import NotAQuery
 from panelflow.warehouse.constraints import ConstraintViolation
-from panelflow.warehouse.inspection import fingerprints, row_counts
+from panelflow.warehouse.inspection import row_counts
 from panelflow.warehouse.loading import merge_release
+from panelflow.warehouse.provisioning import provision
 from panelflow.warehouse.store import Warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -30,6 +32,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+_REFUSALS = (AlreadyLoaded, ConstraintViolation, FileNotFoundError, NotAQuery, UnorderedReleases)
 _ARGUMENTS = {
     "--input": {"required": True, "help": "folder of published .gz files"},
     "--warehouse": {"required": True, "help": "location of the warehouse"},
@@ -61,7 +64,9 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _analyse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the trend, correlation and cluster tables."""
+    """Write the trend, correlation and cluster tables, from a warehouse or a database."""
+    if args.url:
+        return analyse_database(Database(spark, args.url), args.output, _study(args))
     return run_analysis(spark, Warehouse(spark, args.warehouse), args.output, _study(args))
 
 
@@ -84,15 +89,19 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stack(merged, "table_name").groupBy("table_name", "action").count()
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge the published files into a loaded warehouse, and renew its forecasts."""
+    return run_incremental_refresh(spark, args.input, args.warehouse, _study(args))
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Append the warehouse's tables to a relational database."""
-    database = Database(spark, args.url)
-    database.load(Warehouse(spark, args.warehouse), TABLES)
-    return fingerprints(database, TABLES)
+    """Copy the warehouse to a relational database, with all its keys, lengths and indexes."""
+    source = Warehouse(spark, args.warehouse).open()
+    return provision(Database(spark, args.url), source, source.folder / "quarantine/export")
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Run SQL against the warehouse."""
+    """Run a query against the warehouse. Statements that write are refused."""
     return Warehouse(spark, args.warehouse).open().sql(args.statement)
 
 
@@ -104,10 +113,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 _COMMANDS = {
     "create": (_create, ["--warehouse"]),
     "load": (_load, ["--input", "--warehouse", "--members"]),
-    "analyse": (_analyse, ["--warehouse", "--output"]),
+    "analyse": (_analyse, [("--warehouse", "--url"), "--output"]),
     "forecast": (_forecast, ["--input", "--warehouse"]),
     "refresh": (_refresh, ["--input", "--warehouse", "--output", "--members"]),
     "merge": (_merge, ["--input", "--warehouse"]),
+    "update": (_update, ["--input", "--warehouse"]),
     "export": (_export, ["--warehouse", "--url"]),
     "sql": (_sql, ["--warehouse", "statement"]),
     "query": (_query, ["--tables", "name"]),
@@ -121,7 +131,12 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+            if isinstance(argument, str):
+                command.add_argument(argument, **_ARGUMENTS[argument])
+            else:
+                either = command.add_mutually_exclusive_group(required=True)
+                for option in argument:
+                    either.add_argument(option, help=_ARGUMENTS[option]["help"])
         if {"--input", "--output"} & set(arguments):
             command.add_argument("--first-year", type=int, default=DEFAULT_STUDY.first_year)
             command.add_argument("--last-year", type=int, default=DEFAULT_STUDY.last_year)
@@ -138,7 +153,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session("panelflow")
     try:
         result = args.run(spark, args)
-    except (AlreadyLoaded, ConstraintViolation, FileNotFoundError) as refusal:
+    except _REFUSALS as refusal:
         raise SystemExit(f"panelflow: {refusal}") from refusal
     if args.save:
         result.write.parquet(args.save)

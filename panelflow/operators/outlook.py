@@ -7,7 +7,7 @@ from panelflow.functions.numbers import exact_total, rate
 from panelflow.operators.ordering import number_rows
 from panelflow.operators.reshape import join_dimension
 from panelflow.schema import DIM_COUNTRY, DIM_FLOW_TYPE, DIM_TIME, FACT_FORECAST, TableStore
-from panelflow.sources.tables import CountrySlice
+from panelflow.sources.tables import Slice
 from panelflow.study import EMIGRATION, FLOWS, IMMIGRATION, RANDOM_FOREST
 
 _TARGET = ["country_id", "time_id", "flow_type_id"]
@@ -24,7 +24,7 @@ def list_forecasts(forecasts: DataFrame) -> DataFrame:
 
 def country_forecasts(store: TableStore, code: str, flow_type_id: int) -> DataFrame:
     """One country's forecasts of one flow type, with their `position` by year and method."""
-    country = CountrySlice(store, [code])
+    country = Slice(store, DIM_COUNTRY, F.col("code") == code)
     found = (
         _dated_forecasts(country)
         .where(F.col("flow_type_id") == flow_type_id)

@@ -1,13 +1,17 @@
-"""The analysis panel: flows and indicators side by side, per country and year."""
+"""The analysis panel: flows and indicators side by side, per country and year.
 
-from collections.abc import Mapping
-from functools import reduce
+The `facts` that its operators take are the `panel_facts` of a warehouse.
+"""
+
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions.numbers import rate, weighted_mean
 from panelflow.operators.reshape import join_dimension
+from panelflow.runtime import run_together
 from panelflow.schema import (
     DIM_COUNTRY,
     DIM_FLOW_TYPE,
@@ -15,9 +19,11 @@ from panelflow.schema import (
     DIM_TIME,
     FACT_INDICATOR,
     FACT_MIGRATION,
+    OBSERVED,
     Table,
     TableStore,
 )
+from panelflow.sources.tables import Slice
 from panelflow.study import (
     COVARIATES,
     EMIGRATION,
@@ -67,24 +73,43 @@ def labelled_facts(store: TableStore, fact: Table) -> DataFrame:
     return _with_country_and_year(_with_measure(store, fact), store)
 
 
-def _side_by_side(store: TableStore, inputs: Mapping[Table, Mapping[str, str]]) -> DataFrame:
-    """Inner-join one slice of facts per measure, and add `net`."""
-    slices = []
-    for fact, columns in inputs.items():
-        labelled = labelled_facts(store, fact)
-        for measure, column in columns.items():
-            of_measure = labelled.where(F.col("measure") == measure)
-            slices.append(of_measure.select(*PANEL_KEY, F.col(fact.measure).alias(column)))
-    joined = reduce(lambda left, right: left.join(right, PANEL_KEY), slices)
-    return joined.withColumn("net", F.col("inflow") - F.col("outflow"))
+def panel_facts(store: TableStore, facts: Sequence[Table] = OBSERVED) -> DataFrame:
+    """The panel's inputs in one long table: `code`, `year`, `measure`, and `migrants` or `value`.
+
+    Each fact is scanned once, for the ids of the wanted measures only.
+    """
+
+    def inputs(fact: Table) -> DataFrame:
+        wanted = Slice(store, fact.kind, F.col("name").isin(*_INPUTS[fact]))
+        return _with_measure(wanted, fact).select("country_id", "time_id", "measure", fact.measure)
 
+    spark = store.read(DIM_TIME).sparkSession
+    parts = run_together(spark, [partial(inputs, fact) for fact in facts])
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    measures = [fact.measure for fact in facts]
+    return _with_country_and_year(stacked, store).select(*PANEL_KEY, "measure", *measures)
 
-def pair_flows(store: TableStore) -> DataFrame:
+
+def _side_by_side(facts: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """Gather each measure's values per country and year, form their combinations, and add `net`."""
+    # Inside a struct, a missing count is gathered like any other.
+    gathered = {
+        column: F.collect_list(F.when(F.col("measure") == measure, F.struct(table.measure)))
+        for table in tables
+        for measure, column in _INPUTS[table].items()
+    }
+    rows = facts.groupBy(*PANEL_KEY).agg(*(each.alias(f"all_{n}") for n, each in gathered.items()))
+    for column in gathered:
+        rows = rows.select("*", F.inline(f"all_{column}").alias(column))
+    return rows.select(*PANEL_KEY, *gathered, (F.col("inflow") - F.col("outflow")).alias("net"))
+
+
+def pair_flows(facts: DataFrame) -> DataFrame:
     """Each country-year's immigration beside its emigration. A missing count stays missing."""
-    return _side_by_side(store, {FACT_MIGRATION: _INPUTS[FACT_MIGRATION]})
+    return _side_by_side(facts, [FACT_MIGRATION])
 
 
-def analytic_panel(store: TableStore) -> DataFrame:
+def analytic_panel(facts: DataFrame) -> DataFrame:
     """Flows, GDP, unemployment, population and rates per 1,000 inhabitants.
 
     A country-year needs a fact of all five kinds, and a second source multiplies its rows instead
@@ -95,18 +120,11 @@ def analytic_panel(store: TableStore) -> DataFrame:
         for flow, name in zip(FLOW_COLUMNS, RATE_COLUMNS, strict=True)
     )
     indicators = _INPUTS[FACT_INDICATOR].values()
-    return _side_by_side(store, _INPUTS).select(*PANEL_KEY, *FLOW_COLUMNS, *indicators, *rates)
+    return _side_by_side(facts, OBSERVED).select(*PANEL_KEY, *FLOW_COLUMNS, *indicators, *rates)
 
 
-def _inputs_per_country_year(store: TableStore) -> DataFrame:
+def _inputs_per_country_year(facts: DataFrame) -> DataFrame:
     """Counts and sums of each of the five inputs, and the `panel_rows` that they would make."""
-    flows, indicators = (
-        _with_measure(store, fact)
-        .where(F.col("measure").isin(*columns))
-        .select("country_id", "time_id", "measure", fact.measure)
-        for fact, columns in _INPUTS.items()
-    )
-    facts = _with_country_and_year(flows.unionByName(indicators, allowMissingColumns=True), store)
     totals, counts = [], []
     for columns in _INPUTS.values():
         for measure, column in columns.items():
@@ -117,14 +135,14 @@ def _inputs_per_country_year(store: TableStore) -> DataFrame:
     return grouped.selectExpr("*", f"{' * '.join(counts)} AS panel_rows")
 
 
-def panel_dropouts(store: TableStore) -> DataFrame:
+def panel_dropouts(facts: DataFrame) -> DataFrame:
     """The country-years that do not have exactly one panel row, with their facts of each kind."""
-    inputs = _inputs_per_country_year(store).where("panel_rows <> 1")
+    inputs = _inputs_per_country_year(facts).where("panel_rows <> 1")
     counts = [column for column in inputs.columns if column.endswith("_facts")]
     return inputs.select(*PANEL_KEY, *counts, "panel_rows")
 
 
-def panel_summary(store: TableStore) -> DataFrame:
+def panel_summary(facts: DataFrame) -> DataFrame:
     """The `analytic_panel` added up per country and year, without forming its rows.
 
     A country-year's rows are all combinations of its facts, so what they add up to follows from
@@ -154,7 +172,7 @@ def panel_summary(store: TableStore) -> DataFrame:
         ]
     for indicator in ("gdp", "unemployment"):
         columns += [f"{indicator}_mean", f"panel_rows AS {indicator}_rows"]
-    inputs = _inputs_per_country_year(store).where("panel_rows > 0")
+    inputs = _inputs_per_country_year(facts).where("panel_rows > 0")
     return inputs.selectExpr(*PANEL_KEY, "panel_rows", *columns)
 
 

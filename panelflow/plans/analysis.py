@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 
 from panelflow.operators import clustering, statistics, trends
 from panelflow.operators.panel import (
-    PANEL_TABLES,
+    PANEL_KEY,
     RATE_COLUMNS,
     analytic_panel,
     country_profile,
+    panel_facts,
     panel_summary,
 )
+from panelflow.operators.reshape import stack
 from panelflow.runtime import durable, run_together
-from panelflow.schema import TableStore
+from panelflow.schema import OBSERVED, Table, TableStore
 from panelflow.sources.folders import Folder
-from panelflow.sources.tables import Snapshot
+from panelflow.sources.jdbc import Database
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY, Study
 
@@ -58,20 +60,43 @@ def run_analysis(
 ) -> DataFrame:
     """Write every analysis table below `output_folder`, and return a report per country.
 
-    All tables rest on the same panel, even if a load runs meanwhile. A rerun replaces them.
+    All tables rest on the same files, even if a load runs meanwhile. A rerun replaces them.
     """
+    return _country_report(_write_tables(spark, panel_facts(store), output_folder, study))
+
+
+def analyse_database(
+    database: Database, output_folder: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Write the same tables from a warehouse in a database, and return the headline findings.
+
+    The database joins the facts to their dimensions, and is read once.
+    """
+    spark, columns = database.spark, [*PANEL_KEY, "measure"]
+
+    def extract(fact: Table) -> DataFrame:
+        return durable(database.read_labelled(fact).select(*columns, fact.measure))
+
+    flows, indicators = run_together(spark, [partial(extract, fact) for fact in OBSERVED])
+    facts = flows.unionByName(indicators, allowMissingColumns=True)
+    extracts = {"star_join_migration": flows, "star_join_indicators": indicators}
+    return _findings(extracts | _write_tables(spark, facts, output_folder, study))
+
+
+def _write_tables(
+    spark: SparkSession, facts: DataFrame, output_folder: str, study: Study
+) -> dict[str, DataFrame]:
     written = {}
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         written[name] = VersionedTable(Folder(spark, output_folder) / name).replace(rows)
         return written[name]
 
-    snapshot = Snapshot(store, PANEL_TABLES)
     panel, summary = run_together(
         spark,
         [
-            lambda: write("analytic_panel", analytic_panel(snapshot)),
-            lambda: durable(panel_summary(snapshot)),
+            lambda: write("analytic_panel", analytic_panel(facts)),
+            lambda: durable(panel_summary(facts)),
         ],
     )
     profile = write("country_profile", country_profile(summary))
@@ -84,7 +109,7 @@ def run_analysis(
             partial(_write_regression, profile, write),
         ],
     )
-    return _country_report(written)
+    return written
 
 
 def _write_trends(panel: DataFrame, summary: DataFrame, write: Callable, study: Study) -> None:
@@ -121,3 +146,24 @@ def _country_report(tables: dict[str, DataFrame]) -> DataFrame:
     ):
         report = report.join(finding, "code", "left")
     return report
+
+
+def _findings(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per finding and subject. What rests on k-means is an `estimate`, the rest a `value`."""
+
+    def finding(rows: DataFrame, subject: str, value="NULL", estimate="NULL") -> DataFrame:
+        figures = f"double({value}) AS value", f"double({estimate}) AS estimate"
+        return rows.selectExpr(f"string({subject}) AS subject", *figures)
+
+    counted = ("star_join_migration", "star_join_indicators", "analytic_panel")
+    sizes = stack({name: tables[name].groupBy().count() for name in counted}, "name")
+    findings = {
+        "rows": finding(sizes, "name", "count"),
+        "change_pct": finding(tables["endpoint_change"], "measure", "change_pct"),
+        "mean_net": finding(tables["top_country_history"], "code", "mean_net").distinct(),
+        "r": finding(tables["pearson_test"], "y", "r"),
+        "p": finding(tables["pearson_test"], "y", "p"),
+        "inertia": finding(tables["kmeans_elbow"], "k", estimate="inertia"),
+        "countries": finding(tables["cluster_profile"], "cluster", estimate="countries"),
+    }
+    return stack(findings, "finding")

@@ -1,19 +1,24 @@
-"""The whole sequence: create, load, analyse, forecast."""
+"""Whole sequences: building a warehouse up to its forecasts, and bringing a live one up to date."""
 
 import logging
-from functools import cache
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelflow.functions.numbers import exact_total, sum_or_zero
+from panelflow.operators.audit import traced_faulty_lines
+from panelflow.operators.balance import net_balance
 from panelflow.plans import etl, forecast
 from panelflow.plans.analysis import run_analysis
-from panelflow.schema import DIM_TIME, FACT_FORECAST
+from panelflow.runtime import run_together
+from panelflow.schema import DIM_COUNTRY, DIM_FLOW_TYPE, DIM_TIME, FACT_FORECAST, OBSERVED
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import Archive
 from panelflow.sources.tsv import read_published_files
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY, Study
+from panelflow.warehouse import loading, star
 from panelflow.warehouse.store import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -66,3 +71,45 @@ def run_full_refresh(
         )
         .orderBy("year")
     )
+
+
+def run_incremental_refresh(
+    spark: SparkSession, input_folder: str, location: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Merge the published files into both facts of a loaded warehouse, and renew its forecasts.
+
+    No step changes a row when it is repeated, so a stopped refresh is simply started again. Returns
+    each country's numbers of rows, inserted and updated facts, net balance and indicator total.
+    """
+    warehouse = Warehouse(spark, location).open()
+    archive = read_published_files(spark, input_folder, study.datasets)
+    # Done ahead of the two merges, which would otherwise both write to the time dimension.
+    loading.insert_missing_years(warehouse, star.year_table(spark, study.years))
+    merge = partial(loading.merge_release, warehouse, archive=archive, study=study, check_keys=True)
+    flows, indicators, _ = run_together(
+        spark,
+        [
+            *(partial(merge, fact) for fact in OBSERVED),
+            lambda: loading.set_aside(warehouse, "lines", traced_faulty_lines(archive)),
+        ],
+    )
+    forecasts = forecast.refresh(warehouse, archive, study)
+
+    parts = [
+        warehouse.read(DIM_COUNTRY).select("country_id", "code"),
+        flows.select("country_id", "migration_id", "action"),
+        indicators.select("country_id", "indicator_fact_id", "action", "value"),
+        forecasts.select("country_id", "forecast_id"),
+        net_balance(flows, warehouse.read(DIM_FLOW_TYPE)).select("country_id", "net"),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    totals = rows.groupBy("country_id").agg(
+        F.count("code").alias("listed"),
+        F.count("migration_id").alias("migration_rows"),
+        F.count("indicator_fact_id").alias("indicator_rows"),
+        F.count("forecast_id").alias("forecast_rows"),
+        *(F.count_if(F.col("action") == name).alias(name) for name in ("inserted", "updated")),
+        sum_or_zero("net").alias("net"),
+        exact_total(F.col("value")).alias("indicator_total"),
+    )
+    return totals.where("listed > 0").drop("listed")

@@ -1,31 +1,43 @@
 """Trends, correlations and clusters over the stored warehouse."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelflow.operators import clustering, panel, statistics, trends
 from panelflow.plans import analysis
-from panelflow.schema import DIM_COUNTRY
-from panelflow.sources.tables import CountrySlice, TableFolder
+from panelflow.schema import DIM_COUNTRY, DIM_TIME, FACT_MIGRATION
+from panelflow.sources.tables import Slice, TableFolder
 from panelflow.study import DEFAULT_STUDY
 
 
+def _facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return panel.panel_facts(TableFolder(spark, data_dir))
+
+
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.panel_summary(TableFolder(spark, data_dir))
+    return panel.panel_summary(_facts(spark, data_dir))
+
+
+def _summary_of_years(spark: SparkSession, data_dir: str, years: Sequence[int]) -> DataFrame:
+    tables = Slice(TableFolder(spark, data_dir), DIM_TIME, F.col("year").isin(*years))
+    return panel.panel_summary(panel.panel_facts(tables))
 
 
 def pair_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country-year's immigration, emigration and their difference."""
-    return panel.pair_flows(TableFolder(spark, data_dir))
+    return panel.pair_flows(panel.panel_facts(TableFolder(spark, data_dir), [FACT_MIGRATION]))
 
 
 def analytic_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-year table that all the analysis rests on."""
-    return panel.analytic_panel(TableFolder(spark, data_dir))
+    return panel.analytic_panel(_facts(spark, data_dir))
 
 
 def panel_dropouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country-years that the panel drops or multiplies, and why."""
-    return panel.panel_dropouts(TableFolder(spark, data_dir))
+    return panel.panel_dropouts(_facts(spark, data_dir))
 
 
 def yearly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,21 +52,23 @@ def endpoint_change(
     end_year: int = DEFAULT_STUDY.last_year,
 ) -> DataFrame:
     """By what percentage total immigration and emigration changed between two years."""
-    return trends.endpoint_change(yearly_totals(spark, data_dir), start_year, end_year)
+    summary = _summary_of_years(spark, data_dir, [start_year, end_year])
+    return trends.endpoint_change(trends.yearly_totals(summary), start_year, end_year)
 
 
 def recent_mean_balance(
     spark: SparkSession, data_dir: str, years: range = DEFAULT_STUDY.recent_years
 ) -> DataFrame:
     """Each country's mean net balance over the last years."""
-    return trends.recent_mean_balance(_summary(spark, data_dir), years)
+    return trends.recent_mean_balance(_summary_of_years(spark, data_dir, years), years)
 
 
 def top_country_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole balance history of the five countries with the largest recent net inflow."""
     leaders = trends.top_countries(recent_mean_balance(spark, data_dir))
-    their_tables = CountrySlice(TableFolder(spark, data_dir), [row.code for row in leaders])
-    return trends.top_country_history(panel.analytic_panel(their_tables), leaders)
+    is_leader = F.col("code").isin(*(row.code for row in leaders))
+    their_facts = panel.panel_facts(Slice(TableFolder(spark, data_dir), DIM_COUNTRY, is_leader))
+    return trends.top_country_history(panel.analytic_panel(their_facts), leaders)
 
 
 def regional_trends(spark: SparkSession, data_dir: str) -> DataFrame:

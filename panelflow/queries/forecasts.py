@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelflow.models import arima, holt
 from panelflow.operators import covariates, forecasting, outlook
 from panelflow.operators.covariates import FLOW_KEYS
-from panelflow.plans import forecast
+from panelflow.plans import forecast, replay
 from panelflow.queries.inputs import archive_to_parse, member_series
 from panelflow.runtime import scratch_folder
 from panelflow.schema import FACT_FORECAST, FACT_MIGRATION
@@ -92,6 +92,14 @@ def compare_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     return covariates.compare_methods(member_series(spark, data_dir, FLOWS + COVARIATES))
 
 
+def replay_forecasts(
+    spark: SparkSession, data_dir: str, origins: range = DEFAULT_STUDY.years[-6:-1]
+) -> DataFrame:
+    """What each flow series' forecast would have been in past years, beside what then happened."""
+    series, reports = member_series(spark, data_dir, FLOWS), scratch_folder(spark, "reports")
+    return replay.replay_forecasts(series, origins, DEFAULT_STUDY.horizon, reports)
+
+
 def list_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stored forecasts, numbered in order of country and time."""
     return outlook.list_forecasts(TableFolder(spark, data_dir).read(FACT_FORECAST))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelflow.operators import audit, citizenship, lines, series
+from panelflow.operators import audit, citizenship, lines, revisions, series
 from panelflow.queries.inputs import (
     archive_and_members,
     archive_to_parse,
@@ -88,3 +88,13 @@ def balance_by_citizenship(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_citizenships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five citizenships that each member has lately gained most of."""
     return citizenship.top_citizenships(*archive_and_members(spark, data_dir))
+
+
+def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every published value with the time in which it was current, as stored."""
+    return stored(revisions.revision_history(archive_to_parse(spark, data_dir)), "revisions")
+
+
+def reconcile_breakdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each published flow total equals the sum of its cuts by sex, age and citizenship."""
+    return revisions.reconcile_breakdowns(archive_to_parse(spark, data_dir))

@@ -217,3 +217,41 @@ FROM (SELECT code, citizen, avg(net) AS mean_net FROM ({BALANCE_BY_CITIZENSHIP})
       WHERE year BETWEEN 2022 AND 2024 AND net IS NOT NULL GROUP BY code, citizen)
 QUALIFY top_rank <= 5
 """
+
+REVISION_HISTORY = f"""
+WITH moments AS (
+    SELECT * FROM ({_OBSERVATIONS})
+    QUALIFY row_number() OVER (PARTITION BY dataset, series, year, released_at
+        ORDER BY file_id DESC, value DESC NULLS LAST, flag DESC NULLS LAST) = 1
+), changes AS (
+    SELECT * FROM moments WINDOW w AS (PARTITION BY dataset, series, year ORDER BY released_at)
+    QUALIFY row_number() OVER w = 1 OR value IS DISTINCT FROM lag(value) OVER w
+        OR flag IS DISTINCT FROM lag(flag) OVER w
+)
+SELECT dataset, series, year, (row_number() OVER v)::INT AS version, value, flag, file_id,
+       released_at AS valid_from, lead(released_at) OVER v AS valid_to,
+       value - lag(value) OVER v AS change
+FROM changes WINDOW v AS (PARTITION BY dataset, series, year ORDER BY released_at)
+"""
+
+RECONCILE_BREAKDOWNS = f"""
+WITH known AS (
+    SELECT *, ',' || series || ',' AS name FROM ({NEWEST_VALUES})
+    WHERE value IS NOT NULL AND {_FLOW} IS NOT NULL
+), splits AS (
+    SELECT dimension, ',' || dimension || '=' || total || ',' AS total_pair, len(parts) AS expected,
+           ',' || dimension || '=' || unnest(parts) || ',' AS part_pair
+    FROM (VALUES ('sex', 'T', ['M', 'F']), ('age', 'TOTAL', ['Y0-17', 'Y18-66', 'Y67-MAX']),
+                 ('citizen', 'TOTAL', ['FOREIGN', 'NATIVE'])) listed(dimension, total, parts)
+), wanted AS MATERIALIZED (
+    SELECT dataset, series, year, dimension, value AS total, expected,
+           replace(name, total_pair, part_pair) AS name
+    FROM known JOIN splits ON contains(name, total_pair)
+)
+SELECT dataset, wanted.series, year, dimension, total, count(*)::INT AS parts,
+       sum(value) AS parts_sum, round(total - parts_sum, 6) AS gap,
+       CASE WHEN parts < expected THEN 'incomplete' WHEN gap = 0 THEN 'balanced'
+            ELSE 'unbalanced' END AS status
+FROM wanted JOIN known USING (dataset, year, name)
+GROUP BY dataset, wanted.series, year, dimension, total, expected
+"""

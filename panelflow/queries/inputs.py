@@ -38,6 +38,13 @@ def restored_files(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def header_folder(archive: Archive) -> str:
+    """A fresh folder with the archive's table of files, for a stream to follow."""
+    folder = scratch_folder(archive.files.sparkSession, "headers")
+    archive.files.write.parquet(folder)
+    return folder
+
+
 def working_copy(spark: SparkSession, data_dir: str, tables: Sequence[Table]) -> Warehouse:
     """A fresh warehouse with copies of these tables, for a query that changes them."""
     warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))

@@ -5,6 +5,8 @@ from panelflow.queries.forecasts_sql import ALIGN_COVARIATES, HOLDOUT_SPLIT
 from panelflow.queries.warehouse_sql import (
     BUILD_FACT_INDICATOR,
     BUILD_FACT_MIGRATION,
+    MERGE_INDICATOR_RELEASE,
+    MERGE_RELEASE,
     ids_are_known,
     net_balance_of,
     outcome_of,
@@ -46,6 +48,25 @@ SELECT year::INT AS year, inflow, outflow, net, coalesce(panel_rows, 0) AS panel
 FROM range(2008, 2030) years(year) LEFT JOIN ({yearly_totals_of(_LOADED_PANEL)}) USING (year)
 """
 
+REFRESHED_COUNTRIES = f"""
+WITH flows AS ({MERGE_RELEASE}), indicators AS ({MERGE_INDICATOR_RELEASE}), forecast_series AS (
+    SELECT code FROM ({HOLDOUT_SPLIT}) WHERE position = 1 AND filled IS NOT NULL
+    UNION ALL SELECT code FROM ({ALIGN_COVARIATES}) WHERE year = 2025
+), facts AS (
+    SELECT country_id, migration_id, action FROM flows
+    UNION ALL BY NAME SELECT country_id, indicator_fact_id, action, value FROM indicators
+    UNION ALL BY NAME SELECT country_id, net FROM ({net_balance_of("flows")})
+    UNION ALL BY NAME SELECT country_id, 5 AS forecasts FROM forecast_series
+    JOIN (SELECT code, min(country_id) AS country_id FROM dim_country GROUP BY code) USING (code)
+)
+SELECT country_id, count(migration_id) AS migration_rows, count(indicator_fact_id) AS indicator_rows,
+       coalesce(sum(forecasts), 0)::BIGINT AS forecast_rows,
+       count(*) FILTER (action = 'inserted') AS inserted,
+       count(*) FILTER (action = 'updated') AS updated, coalesce(sum(net), 0)::BIGINT AS net,
+       coalesce(sum(value), 0)::DECIMAL(38, 2) AS indicator_total
+FROM dim_country LEFT JOIN facts USING (country_id) GROUP BY country_id
+"""
+
 DAILY_OUTCOMES = f"""
 SELECT day, outcome, count(*) AS row_count,
        count(*) FILTER (received_at > revised_at + INTERVAL 24 HOURS) AS late_rows

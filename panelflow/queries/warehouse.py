@@ -25,11 +25,12 @@ from panelflow.schema import (
     TABLES,
     Table,
 )
+from panelflow.sources.folders import Folder
 from panelflow.sources.jdbc import configured_database
-from panelflow.sources.tables import Snapshot, TableFolder
+from panelflow.sources.tables import TableFolder
 from panelflow.study import DEFAULT_STUDY, FLOWS, INDICATORS
-from panelflow.warehouse import constraints, inspection, loading, star
-from panelflow.warehouse.layout import write_for_lookups
+from panelflow.warehouse import constraints, inspection, loading, provisioning, star
+from panelflow.warehouse.catalog import Catalog
 from panelflow.warehouse.store import Warehouse
 
 _BALANCE_BY_NAME = f"""
@@ -48,8 +49,11 @@ def create_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_warehouse(
     spark: SparkSession, data_dir: str, statement: str = _BALANCE_BY_NAME
 ) -> DataFrame:
-    """Run SQL against a warehouse of the stored tables; by default, the balance view by name."""
-    return working_copy(spark, data_dir, TABLES).open().sql(statement)
+    """Query the stored tables where they lie; by default, for the balance view by name."""
+    tables = TableFolder(spark, data_dir)
+    catalog = Catalog(Folder(spark, scratch_folder(spark, "catalog")))
+    catalog.register({table: tables.location(table) for table in TABLES})
+    return catalog.sql(statement)
 
 
 def build_dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +146,16 @@ def merge_indicator_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layout_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts for selective reads, and return control totals of what was written."""
-    read, folder = TableFolder(spark, data_dir).read, scratch_folder(spark, "layout")
+    warehouse = working_copy(spark, data_dir, FACTS)
+    totals = {fact.name: inspection.control_totals(warehouse.read(fact), fact) for fact in FACTS}
+    return stack(totals, "table_name")
 
-    def lay_out(fact: Table) -> tuple[str, DataFrame]:
-        written = write_for_lookups(read(fact), fact, f"{folder}/{fact.name}")
-        return fact.name, inspection.control_totals(written, fact)
 
-    return stack(dict(run_together(spark, [partial(lay_out, f) for f in FACTS])), "table_name")
+def provision_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+    """Set the warehouse up in a database that enforces its schema, and list the rules in force."""
+    quarantine = Folder(spark, scratch_folder(spark, "quarantine"))
+    tables = TableFolder(spark, data_dir)
+    return provisioning.provision(configured_database(spark, url), tables, quarantine)
 
 
 def export_to_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -163,9 +170,8 @@ def read_from_database(spark: SparkSession, data_dir: str, url: str | None = Non
     facts = {"migration": FACT_MIGRATION, "indicator": FACT_INDICATOR}
     database = configured_database(spark, url)
     database.load(TableFolder(spark, data_dir), PANEL_TABLES)
-    stored = Snapshot(database, PANEL_TABLES)
     extracts = {
-        name: labelled_facts(stored, fact).select(
+        name: database.read_labelled(fact).select(
             F.col(fact.primary_key).alias("fact_id"),
             "code",
             "year",

@@ -1,23 +1,24 @@
 """Warehouse tables in a relational database, over JDBC."""
 
-from collections.abc import Mapping, Sequence
-from contextlib import closing
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.runtime import run_together, scratch_folder
-from panelflow.schema import Table, TableStore, load_order
+from panelflow.schema import DIM_COUNTRY, DIM_TIME, Table, TableStore, load_order
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import literal_table
 
 URL_SETTING = "spark.panelflow.jdbc.url"
 BATCH_SIZE = 500
 
+_BROADCAST_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class Database:
@@ -32,13 +33,19 @@ class Database:
     connections: int = 8
     min_rows_per_read: int = 50_000
 
+    @property
+    def is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
     def load(self, store: TableStore, tables: Sequence[Table]) -> None:
         """Append the store's tables, dimensions before facts.
 
         Absent tables are created first, so an unreachable database fails before any row is sent.
+        They declare only their primary key and required columns, so that every row fits.
         """
         for table in tables:
-            self._create(table)
+            if not self.has(table.name):
+                self._create(table)
         for group in load_order(tables):
             run_together(self.spark, [partial(self.append, t, store.read(t)) for t in group])
 
@@ -48,54 +55,108 @@ class Database:
         Each task is one transaction. If its executor is lost just after the commit, Spark runs it
         again and the primary key refuses its rows; the load then goes on with what is missing.
         """
-        present = self._key_extent(table)[0]
+        present = self.count(table)
         missing = rows.join(self.read(table), table.primary_key, "left_anti") if present else rows
         try:
-            self._write(table, missing, "append")
+            for part in self._writable_parts(table, missing.select(*table.columns)):
+                self._write(table, part, "append")
         except Py4JJavaError:
-            if self._key_extent(table)[0] == present:
+            if self.count(table) == present:
                 raise
             self.append(table, rows)
 
     def read(self, table: Table) -> DataFrame:
-        """The table with its declared types, read in parallel by ranges of its primary key."""
-        key, cuts = f'"{table.primary_key}"', self._key_cuts(table)
-        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
-        ranges += [f"{key} < {cuts[0]}", f"{key} >= {cuts[-1]}"] if cuts else ["1 = 1"]
-        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
-        rows = self.spark.read.jdbc(self.url, table.name, predicates=ranges, properties=options)
+        """The table with its declared types, read in parallel by ranges of its primary key.
+
+        Spark cannot size a database's table, so a dimension with few rows is marked for broadcast.
+        """
+        extent = self._key_extent(table)
         typed = (f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields)
-        return rows.selectExpr(*typed).coalesce(self.connections)
+        rows = self._read_ranges(table.name, table, extent).selectExpr(*typed)
+        is_small = not table.dimensions and (extent[0] or 0) <= _BROADCAST_ROWS
+        return rows.hint("broadcast") if is_small else rows
+
+    def read_labelled(self, fact: Table) -> DataFrame:
+        """A fact's id and amount with its `code`, `year` and `measure`, joined by the database."""
+        sides = {"c": DIM_COUNTRY, "t": DIM_TIME, "k": fact.kind}
+        joins = " ".join(
+            f'JOIN {d.name} {alias} ON f."{d.primary_key}" = {alias}."{d.primary_key}"'
+            for alias, d in sides.items()
+        )
+        labels = 'c."code", t."year", k."name" AS "measure"'
+        columns = f'f."{fact.primary_key}", {labels}, f."{fact.measure}"'
+        source = f"(SELECT {columns} FROM {fact.name} f {joins}) labelled"
+        rows = self._read_ranges(source, fact, self._key_extent(fact))
+        types = {f.name: f.type for f in (*fact.fields, *DIM_TIME.fields) if f.name in rows.columns}
+        return rows.withColumns({name: rows[name].cast(kind) for name, kind in types.items()})
+
+    def count(self, table: Table) -> int:
+        return int(self._key_extent(table)[0] or 0)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a statement that the database itself runs, over one connection."""
         options = {**self.properties, "url": self.url, "query": sql}
         return self.spark.read.format("jdbc").options(**options).load()
 
-    def _create(self, table: Table) -> None:
-        """Create the table with its primary key, unless the database has it."""
-        columns = (f"{f.name} {f.type} {'' if f.nullable else 'NOT NULL'}" for f in table.fields)
-        try:
-            self._write(table, literal_table(self.spark, [], ", ".join(columns)), "errorifexists")
-        except AnalysisException as error:
-            if "already exists" not in str(error):
-                raise
-            return
-        self._execute(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")')
-
-    def _execute(self, statement: str) -> None:
-        """Run a statement that Spark has no call for, outside any task so that it runs once."""
+    @contextmanager
+    def connection(self):
+        """A JDBC connection from this process, for what Spark has no call for."""
         java = self.spark._jvm.java
         properties = java.util.Properties()
         properties.update(self.properties)
         with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
-            connection.createStatement().executeUpdate(statement)
+            yield connection
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction, outside any task so that they run once."""
+        with self.connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def stored_name(self, name: str) -> str:
+        """An unquoted name as the database's catalog spells it."""
+        with self.connection() as connection:
+            return name.upper() if connection.getMetaData().storesUpperCaseIdentifiers() else name
+
+    def has(self, name: str) -> bool:
+        """True if the database has a table or view of this name."""
+        with self.connection() as connection:
+            found = connection.getMetaData().getTables(None, None, self.stored_name(name), None)
+            with closing(found):
+                return found.next()
+
+    def _create(self, table: Table) -> None:
+        columns = (f"{f.name} {f.type} {'' if f.nullable else 'NOT NULL'}" for f in table.fields)
+        self._write(table, literal_table(self.spark, [], ", ".join(columns)), "errorifexists")
+        self.execute(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")')
+
+    def _writable_parts(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
+        """Spark sends Derby a null text as a CLOB, which a VARCHAR refuses; so those are left out."""
+        optional = [f.name for f in table.fields if f.nullable and f.max_length and self.is_derby]
+        for nulls in product((True, False), repeat=len(optional)):
+            pattern = dict(zip(optional, nulls, strict=True))
+            conditions = (f"isnull({name}) = {null}" for name, null in pattern.items())
+            yield rows.where(" AND ".join(["true", *conditions])).drop(*filter(pattern.get, pattern))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
-        writer = rows.select(*table.columns).write
-        writer = writer.options(batchsize=BATCH_SIZE, numPartitions=self.connections)
+        writer = rows.write.options(batchsize=BATCH_SIZE, numPartitions=self.connections)
         writer.jdbc(self.url, table.name, mode, dict(self.properties))
 
+    def _read_ranges(self, source: str, table: Table, extent: tuple) -> DataFrame:
+        key, cuts = f'"{table.primary_key}"', self._key_cuts(table, *extent)
+        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        ranges += [f"{key} < {cuts[0]}", f"{key} >= {cuts[-1]}"] if cuts else ["1 = 1"]
+        options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.properties}
+        # Derby cannot compare the CLOBs in which Spark stores text.
+        options |= {"pushDownPredicate": "false"} if self.is_derby else {}
+        rows = self.spark.read.jdbc(self.url, source, predicates=ranges, properties=options)
+        return rows.coalesce(self.connections)
+
     def _key_extent(self, table: Table, within: tuple[int, int] | None = None) -> tuple:
         """The number of rows and their least and greatest primary key."""
         key = f'"{table.primary_key}"'
@@ -103,13 +164,12 @@ class Database:
         extent = f"SUM(CAST(1 AS BIGINT)) AS n, MIN({key}) AS lo, MAX({key}) AS hi"
         return tuple(self.query(f"SELECT {extent} FROM {table.name} WHERE {condition}").first())
 
-    def _key_cuts(self, table: Table) -> list[int]:
+    def _key_cuts(self, table: Table, total: int | None, first: int, last: int) -> list[int]:
         """Keys that cut the table into ranges of similar size.
 
         Ids have gaps, and equal strides could leave nearly all rows in one range. Sparse spans
         are therefore halved until they are small or dense.
         """
-        total, first, last = self._key_extent(table)
         if not total:
             return []
         size = max(self.min_rows_per_read, -(-total // self.connections))

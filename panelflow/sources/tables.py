@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelflow.schema import DIM_COUNTRY, Table, TableStore
+from panelflow.schema import Table, TableStore
+from panelflow.sources.folders import Folder
 
 FILES_SCHEMA = (
     "file_id bigint, file_name string, dataset string, header string, "
@@ -55,6 +56,9 @@ class TableFolder:
     def read(self, table: Table) -> DataFrame:
         return self._scan(table.name, table.ddl)
 
+    def location(self, table: Table) -> str:
+        return Folder(self.spark, f"{self.path}/{table.name}.parquet").absolute()
+
     def archive(self) -> Archive:
         files = self._scan("stat_files", FILES_SCHEMA)
         return Archive(files, self._scan("stat_lines", LINES_SCHEMA))
@@ -63,29 +67,19 @@ class TableFolder:
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
 
 
-class Snapshot:
-    """Some tables of a store, each opened once. Stored files are fixed as they are now."""
-
-    def __init__(self, store: TableStore, tables: Sequence[Table]):
-        self._tables = {table: store.read(table) for table in tables}
-
-    def read(self, table: Table) -> DataFrame:
-        return self._tables[table]
-
-
-class CountrySlice:
-    """A store whose country dimension holds only these codes, and whose facts skip the others."""
+class Slice:
+    """A store in which a dimension holds only some rows, and whose facts skip the others."""
 
-    def __init__(self, store: TableStore, codes: Sequence[str]):
-        self._store = store
-        self._countries = store.read(DIM_COUNTRY).where(F.col("code").isin(*codes))
-        self._condition = scan_filter(self._countries, "country_id")
+    def __init__(self, store: TableStore, dimension: Table, condition: Column):
+        self._store, self._dimension = store, dimension
+        self._members = store.read(dimension).where(condition)
+        self._condition = scan_filter(self._members, dimension.primary_key)
 
     def read(self, table: Table) -> DataFrame:
-        if table == DIM_COUNTRY:
-            return self._countries
+        if table == self._dimension:
+            return self._members
         rows = self._store.read(table)
-        return rows.where(self._condition) if DIM_COUNTRY in table.dimensions else rows
+        return rows.where(self._condition) if self._dimension in table.dimensions else rows
 
 
 def literal_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

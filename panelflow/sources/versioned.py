@@ -1,12 +1,13 @@
-"""Parquet tables that change whole or not at all.
+"""Parquet tables whose changes appear whole or not at all.
 
 Overwriting a folder deletes its rows before the new ones are safe, so a job that stops halfway
 loses the table. Here a replacement goes into a new version folder, which counts only once it is
-marked as committed::
+marked as committed. Rows with a column `PART` are filed under its value instead of storing it::
 
     fact_migration/v000002/_COMMITTED
-    fact_migration/v000002/s000000/part-...   the rows of the replacement
-    fact_migration/v000002/s000001/part-...   rows appended since
+    fact_migration/v000002/s000000/in_part=1-1/...            the rows of the replacement
+    fact_migration/v000002/s000001/in_part=1-6/...            rows appended since
+    fact_migration/v000002/s000002-revision/in_part=1-1/...   all the rows of this part from now on
 
 Nothing is deleted, so running readers stay valid. Each table must have one writer at a time.
 """
@@ -15,13 +16,14 @@ import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelflow.sources.folders import Folder
 
+PART = "in_part"
+
 _COMMITTED = "_COMMITTED"
-_BROADCAST_HASHES = 2_000_000
+_REVISION = "-revision"
 
 
 class VersionedTable:
@@ -45,40 +47,73 @@ class VersionedTable:
         return version
 
     def segments(self) -> list[Folder]:
-        """The folders that hold the current rows, oldest first."""
+        """The folders of the current version's writes, oldest first."""
         version = self.current()
         names = version.names() if version else []
         return [version / name for name in names if name.startswith("s")]
 
     def superseded(self) -> list[Folder]:
-        """The versions before the current one, which a retention policy may remove."""
+        """The earlier versions and the revised parts, which a retention policy may remove."""
         current = self.current()
         versions = [self.folder / name for name in self._version_names()]
-        return versions[: versions.index(current)] if current else []
+        return versions[: versions.index(current)] + self._parts()[1] if current else []
 
-    def read(self) -> DataFrame:
+    def location(self) -> str:
+        """A folder, or a pattern of folders, below which lie just the current files."""
         version = self.current()
         if version is None:
             raise FileNotFoundError(f"There is no table at {self.folder.path}")
-        return self.scan([version], self.schema)
+        revised = any(name.endswith(_REVISION) for name in version.names())
+        live, outdated = self._parts() if revised else ([], [])
+        names = ",".join(folder.path.removeprefix(f"{version.path}/") for _, folder in live)
+        return version.absolute() + (f"/{{{names}}}" if outdated else "")
 
-    def scan(self, folders: Sequence[Folder], schema: StructType | str | None) -> DataFrame:
-        reader = self.folder.spark.read.option("recursiveFileLookup", True)
-        return reader.load([folder.path for folder in folders], "parquet", schema)
+    def read(self) -> DataFrame:
+        return self._scan([self.location()], self.schema)
+
+    def read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
+        """The rows of the parts with a wanted name. The files of the others are not even listed."""
+        paths = [folder.path for name, folder in self._parts()[0] if wanted(name)]
+        return self._scan(paths, self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its content. Returns them as read back."""
         version = self._next_version()
-        rows.write.parquet((version / _segment_name(0)).path)
+        _write(rows, version / _segment_name(0))
         version.mark(_COMMITTED)
-        return self.scan([version], rows.schema)
+        return self._scan([version.path], rows.drop(PART).schema)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows. They are written under a name that readers skip, and appear in one rename."""
+        self._add_segment(rows, "")
+
+    def revise(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the content of the parts that they name. Returns them as read back."""
+        return self._scan([self._add_segment(rows, _REVISION).path], rows.drop(PART).schema)
+
+    def _add_segment(self, rows: DataFrame, suffix: str) -> Folder:
+        """The rows are written under a name that readers skip, and appear in one rename."""
         version = self.create()
         pending = version / f"_pending-{uuid.uuid4().hex}"
-        rows.write.parquet(pending.path)
-        pending.rename(version / _segment_name(len(self.segments())))
+        _write(rows, pending)
+        segment = version / (_segment_name(len(self.segments())) + suffix)
+        pending.rename(segment)
+        return segment
+
+    def _parts(self) -> tuple[list[tuple[str, Folder]], list[Folder]]:
+        """The folders that count, each with its part's name, and those that a revision replaced."""
+        live, outdated, revised = [], [], set()
+        for segment in reversed(self.segments()):
+            for name in segment.names():
+                if name in revised:
+                    outdated.append(segment / name)
+                elif name.startswith(f"{PART}="):
+                    live.append((name.removeprefix(f"{PART}="), segment / name))
+                    revised |= {name} if segment.path.endswith(_REVISION) else set()
+        return live, outdated
+
+    def _scan(self, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        return reader.load(list(paths), "parquet", schema)
 
     def _version_names(self) -> list[str]:
         return [name for name in self.folder.names() if name[0] == "v" and name[1:].isdigit()]
@@ -93,53 +128,5 @@ def _segment_name(index: int) -> str:
     return f"s{index:06d}"
 
 
-class KeyedTable:
-    """A table with one row per key, for frequent small updates.
-
-    An upsert writes only its own rows, which hide older rows of the same keys. The whole table is
-    rewritten just once in `max_segments` upserts, to drop the hidden rows. Keys are never null.
-    """
-
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], max_segments: int = 16):
-        self.keys = list(keys)
-        self.max_segments = max_segments
-        self._table = VersionedTable(folder, f"{schema}, _segment int")
-        self._table.create()
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._current(lambda rows: rows)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Update the rows whose keys are stored, and insert the others."""
-        if len(self._table.segments()) >= self.max_segments:
-            self._table.replace(self.read().withColumn("_segment", F.lit(0)))
-        self._table.append(rows.withColumn("_segment", F.lit(len(self._table.segments()))))
-
-    def revise(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert what `change` makes of the current rows of the keys that occur in `touched`.
-
-        Those rows are picked by the hashes of their keys, millions of which fit in a broadcast, so
-        the table itself is not shuffled. A collision only hands `change` a row too many.
-        """
-        if not self._table.segments():
-            self.upsert(change(self.read()))
-            return
-        key_hash = F.xxhash64(*self.keys)
-        hashes = touched.select(key_hash.alias("_hash")).distinct().persist()
-        try:
-            wanted = F.broadcast(hashes) if hashes.count() <= _BROADCAST_HASHES else hashes
-            is_wanted = key_hash == F.col("_hash")
-            self.upsert(change(self._current(lambda rows: rows.join(wanted, is_wanted, "semi"))))
-        finally:
-            hashes.unpersist()
-
-    def _current(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        segments, schema = self._table.segments(), self._table.schema
-        rows = pick(self._table.scan(segments, schema))
-        if len(segments) <= 1:
-            return rows.drop("_segment")
-        updates = pick(self._table.scan(segments[1:], schema))
-        newest = updates.groupBy(*self.keys).agg(F.max("_segment").alias("_newest"))
-        visible = F.col("_segment") == F.coalesce("_newest", "_segment")
-        return rows.join(newest, self.keys, "left").where(visible).drop("_segment", "_newest")
+def _write(rows: DataFrame, target: Folder) -> None:
+    rows.write.parquet(target.path, partitionBy=PART if PART in rows.columns else None)

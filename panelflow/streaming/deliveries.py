@@ -1,10 +1,13 @@
 """Tables that stay current as deliveries of facts arrive."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.operators.balance import net_balance
 from panelflow.operators.reshape import join_dimension
+from panelflow.runtime import cached
 from panelflow.schema import (
     DIM_FLOW_TYPE,
     FACT_MIGRATION,
@@ -13,8 +16,9 @@ from panelflow.schema import (
     Table,
     TableStore,
 )
-from panelflow.sources.versioned import KeyedTable, VersionedTable
+from panelflow.sources.versioned import VersionedTable
 from panelflow.streaming.job import StreamJob
+from panelflow.streaming.state import KeyedTable
 from panelflow.warehouse.constraints import faulty_rows, mark_faults, sound_rows
 from panelflow.warehouse.loading import latest_revisions
 
@@ -42,12 +46,15 @@ class CheckedLoad(StreamJob):
         span = instalment.selectExpr("string(min(received_at))", "string(max(received_at))").first()
         in_span = F.col("received_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
         unseen = instalment.distinct().subtract(self.read().where(in_span).drop("reason"))
-        marked = mark_faults(unseen, self.fact, self.dimensions.read).persist()
-        try:
+        with ExitStack() as held:
+
+            def keep(rows: DataFrame) -> DataFrame:
+                held.enter_context(cached(rows)).count()
+                return rows
+
+            marked = keep(mark_faults(unseen, self.fact, self.dimensions.read, keep))
             self.accepted.append(sound_rows(marked))
             self.quarantine.append(faulty_rows(marked))
-        finally:
-            marked.unpersist()
 
     def read(self) -> DataFrame:
         """The rows of both tables. `reason` is null for the accepted ones."""
@@ -76,18 +83,16 @@ class LiveBalance(StreamJob):
         self.store, self.key = store, list(FACT_MIGRATION.natural_key)
         ids = ", ".join(f"{name} bigint" for name in self.key)
         schema = f"{ids}, revised_at timestamp_ntz, received_at timestamp_ntz, migrants bigint"
-        self.revisions = KeyedTable(self.folder / "revisions", schema, self.key)
+        self.revisions = KeyedTable(self.folder / "revisions", schema, ["country_id"])
 
     def absorb(self, instalment: DataFrame) -> None:
-        def latest(stored: DataFrame) -> DataFrame:
-            candidates = instalment.select(*stored.columns).union(stored)
-            winners = latest_revisions(candidates, self.key, ["migrants"])
-            for dimension in FACT_MIGRATION.dimensions:
-                known = self.store.read(dimension)
-                winners = join_dimension(winners, dimension, known, "left_semi")
-            return winners
-
-        self.revisions.revise(instalment, latest)
+        def latest(rows: DataFrame, bucketed: list[str]) -> DataFrame:
+            return latest_revisions(rows, list(dict.fromkeys(bucketed + self.key)), ["migrants"])
+
+        winners = latest(instalment, [])
+        for dimension in FACT_MIGRATION.dimensions:
+            winners = join_dimension(winners, dimension, self.store.read(dimension), "left_semi")
+        self.revisions.update(winners, latest)
 
     def read(self) -> DataFrame:
         revised = self.revisions.read().select(*self.key, "migrants")

@@ -31,13 +31,20 @@ class StreamJob(ABC):
     def absorb(self, instalment: DataFrame) -> None:
         """Bring the tables up to date with these rows."""
 
+    def follow(self, folder: str, schema: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _INSTALMENT_BYTES}
+        return self.spark.readStream.schema(schema).options(**options).parquet(folder)
+
+    def arrivals(self, inbox: str) -> DataFrame:
+        """The stream of rows to absorb."""
+        return self.follow(inbox, self.schema)
+
     def start(self, inbox: str, interval: str | None = None) -> StreamingQuery:
         """Look for new files below `inbox` at every `interval`, or without one just once."""
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _INSTALMENT_BYTES}
-        rows = self.spark.readStream.schema(self.schema).options(**options).parquet(inbox)
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         return (
-            rows.writeStream.foreachBatch(lambda instalment, _: self.absorb(instalment))
+            self.arrivals(inbox)
+            .writeStream.foreachBatch(lambda instalment, _: self.absorb(instalment))
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .trigger(**trigger)
             .start()

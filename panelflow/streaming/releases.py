@@ -1,74 +1,106 @@
-"""Series that stay current as the lines of new releases arrive.
+"""Series that stay current as new releases arrive: their headers in one folder, lines in another."""
 
-The tables keep a slot per year of the study, so a job must keep its study across restarts.
-"""
+from abc import abstractmethod
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelflow.operators import series
-from panelflow.operators.lines import keep_members, named_lines, study_lines
-from panelflow.sources.tables import LINES_SCHEMA, Archive
-from panelflow.sources.versioned import KeyedTable
+from panelflow.operators.lines import keep_members, named_lines, study_lines, with_headers
+from panelflow.sources.tables import FILES_SCHEMA, LINES_SCHEMA, Archive
+from panelflow.sources.versioned import VersionedTable
 from panelflow.streaming.job import StreamJob
+from panelflow.streaming.state import KeyedTable
 from panelflow.study import DEFAULT_STUDY, Study
 
-_STATEMENTS = (
-    "statements array<struct<"
-    "released_at: timestamp_ntz, file_id: bigint, value: double, flag: string, year: int>>"
-)
-_FILLED = "years array<int>, values array<double>, flags array<string>, filled array<double>"
+_STATEMENT = "year int, value double, flag string, file_id bigint, released_at timestamp_ntz"
 
 
-def _merged(stored: DataFrame, lines: DataFrame, keys: Sequence[str], years: range) -> DataFrame:
-    """The winning statements of the series that these lines touch, stored statements included."""
-    earlier = stored.selectExpr(*keys, "statements AS earlier")
-    touched = series.newest_statements(lines, keys, years).join(earlier, list(keys), "left")
-    winners = "zip_with(statements, earlier, (new, old) -> greatest(new, old))"
-    return touched.selectExpr(*keys, f"coalesce({winners}, statements) AS statements")
+class _ReleaseJob(StreamJob):
+    """A job over lines whose files are described by the Parquet rows below the folder `files`.
 
+    That folder may grow at any time. Lines of a file that it does not describe yet wait in the table
+    `pending`, and count as soon as it does.
+    """
 
-class NewestValues(StreamJob):
-    """Keeps the newest published value of every series and year. `files` holds the headers."""
+    def __init__(self, spark: SparkSession, files: str, location: str):
+        super().__init__(spark, location, LINES_SCHEMA)
+        self.files = files
+        self.pending = VersionedTable(self.folder / "pending", LINES_SCHEMA)
+        self.pending.create()
 
-    def __init__(self, files: DataFrame, location: str, study: Study = DEFAULT_STUDY):
-        super().__init__(files.sparkSession, location, LINES_SCHEMA)
-        self.files, self.years = files, study.years
-        schema = f"dataset string, series string, {_STATEMENTS}"
-        self.table = KeyedTable(self.folder / "newest_values", schema, series.BREAKDOWN_KEYS)
+    @abstractmethod
+    def absorb_release(self, archive: Archive) -> None:
+        """Bring the table up to date with the lines whose files are known."""
+
+    def arrivals(self, inbox: str) -> DataFrame:
+        """The lines, and a blank one for each new file, so that a late header starts an instalment."""
+        announced = self.follow(self.files, FILES_SCHEMA).select("file_id")
+        return super().arrivals(inbox).unionByName(announced, allowMissingColumns=True)
 
     def absorb(self, instalment: DataFrame) -> None:
-        lines = named_lines(Archive(self.files, instalment), self.years)
-        self.table.revise(lines, lambda stored: _merged(stored, lines, self.table.keys, self.years))
+        files = self.spark.read.schema(FILES_SCHEMA).parquet(self.files, recursiveFileLookup=True)
+        known, waiting = files.select("file_id"), self.pending.read()
+        unknown = with_headers(instalment, known, "left_anti")
+        if self.pending.segments() and not with_headers(waiting, known, "left_semi").isEmpty():
+            self.absorb_release(Archive(files, instalment.union(waiting)))
+            self.pending.replace(unknown.union(with_headers(waiting, known, "left_anti")))
+        else:
+            self.absorb_release(Archive(files, instalment))
+            if not unknown.isEmpty():
+                self.pending.append(unknown)
+
+
+def _newest(statements: DataFrame, keys: list[str]) -> DataFrame:
+    newest = F.max(F.struct("released_at", "file_id", "value", "flag")).alias("newest")
+    return statements.groupBy(*keys, "year").agg(newest).select(*keys, "year", "newest.*")
+
+
+class NewestValues(_ReleaseJob):
+    """Keeps the newest published value of every series and year in the table ``newest_values``."""
+
+    def __init__(self, spark: SparkSession, files: str, location: str, study: Study = DEFAULT_STUDY):
+        super().__init__(spark, files, location)
+        self.years = study.years
+        schema = f"dataset string, series string, {_STATEMENT}"
+        self.table = KeyedTable(self.folder / "newest_values", schema, series.BREAKDOWN_KEYS)
+
+    def absorb_release(self, archive: Archive) -> None:
+        lines, keys = named_lines(archive, self.years), self.table.keys
+        stated = series.newest_statements(lines, keys, self.years)
+        self.table.update(series.yearly_statements(stated, keys), _newest)
 
     def read(self) -> DataFrame:
-        return series.yearly_statements(self.table.read(), series.BREAKDOWN_KEYS)
+        return self.table.read()
 
 
-class FilledSeries(StreamJob):
-    """Keeps the members' gap-filled series.
+class FilledSeries(_ReleaseJob):
+    """Keeps the members' gap-filled series, one row per year, in the table ``filled_series``.
 
     A series that an instalment touches is filled afresh from its published values, so no outdated
     fill survives and no fill is ever taken for a known value.
     """
 
-    def __init__(
-        self, files: DataFrame, members: DataFrame, location: str, study: Study = DEFAULT_STUDY
-    ):
-        super().__init__(files.sparkSession, location, LINES_SCHEMA)
-        self.files, self.members, self.study = files, members, study
-        schema = f"measure string, code string, {_STATEMENTS}, {_FILLED}"
+    def __init__(self, members: DataFrame, files: str, location: str, study: Study = DEFAULT_STUDY):
+        super().__init__(members.sparkSession, files, location)
+        self.members, self.study = members, study
+        schema = f"measure string, code string, {_STATEMENT}, filled double, is_interpolated boolean"
         self.table = KeyedTable(self.folder / "filled_series", schema, series.COUNTRY_KEYS)
 
-    def absorb(self, instalment: DataFrame) -> None:
-        lines = study_lines(Archive(self.files, instalment), self.study)
+    def absorb_release(self, archive: Archive) -> None:
+        lines, keys = study_lines(archive, self.study), self.table.keys
+        stated = series.newest_statements(lines, keys, self.study.years)
+        changes = series.yearly_statements(keep_members(stated, "code", self.members), keys)
+        self.table.update(changes, _refilled)
 
-        def refill(stored: DataFrame) -> DataFrame:
-            touched = _merged(stored, lines, self.table.keys, self.study.years)
-            return series.as_series(keep_members(touched, "code", self.members))
+    def read(self) -> DataFrame:
+        return self.table.read().drop("file_id", "released_at")
 
-        self.table.revise(lines, refill)
 
-    def read(self) -> DataFrame:
-        return series.yearly_rows(self.table.read(), series.COUNTRY_KEYS)
+def _refilled(statements: DataFrame, keys: list[str]) -> DataFrame:
+    by_year = F.struct("year", "value", "flag", "file_id", "released_at")
+    ordered = F.sort_array(F.collect_list(by_year)).alias("statements")
+    filled = series.as_series(_newest(statements, keys).groupBy(*keys).agg(ordered))
+    rows = filled.select(*keys, F.inline(F.arrays_zip("statements", "filled")))
+    rows = rows.select(*keys, "statements.*", "filled")
+    return rows.withColumn("is_interpolated", F.isnull("value"))

@@ -96,11 +96,16 @@ def missing_ids(tables: Mapping[Table, DataFrame], read: TableReader) -> DataFra
     )
 
 
-def mark_faults(rows: DataFrame, table: Table, read: TableReader | None = None) -> DataFrame:
+def mark_faults(
+    rows: DataFrame,
+    table: Table,
+    read: TableReader | None = None,
+    keep: Callable[[DataFrame], DataFrame] = durable,
+) -> DataFrame:
     """Add `reason`: what a row breaks, such as ``not_null:value,orphan:time_id``; else null.
 
     Foreign keys are tested only if `read` supplies the dimensions. Rows that are still to be
-    numbered may lack the primary key.
+    numbered may lack the primary key. `keep` computes a helper table, so that its size is known.
     """
     faults = [
         F.when(broken, f"{rule}:{column}")
@@ -113,7 +118,7 @@ def mark_faults(rows: DataFrame, table: Table, read: TableReader | None = None)
         ids, is_orphan = read(dimension).select(key), F.isnotnull(key) & F.isnull(listed)
         if not (dimension.fixed or will_be_broadcast(ids)):
             # Looking up the few unknown ids instead spares the rows a shuffle by a hot key.
-            ids = durable(rows.select(key).distinct().join(ids, key, "left_anti"))
+            ids = keep(rows.select(key).distinct().join(ids, key, "left_anti"))
             is_orphan = F.isnotnull(listed)
         checked = checked.join(broadcast_if_small(ids.withColumn(listed, F.lit(True))), key, "left")
         faults.append(F.when(is_orphan, f"orphan:{key}"))

@@ -1,19 +1,27 @@
 """A file layout that does for the facts what indexes do in a database."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from panelflow.schema import DIM_SOURCE, Table
+from panelflow.sources.versioned import PART
 
 
-def write_for_lookups(rows: DataFrame, fact: Table, path: str) -> DataFrame:
-    """Write a fact to a new folder so that selective reads skip most of it, and read it back.
+def part_of(fact: Table) -> Column:
+    """The name of a row's part: the ids of its flow type or indicator and of its source."""
+    ids = [d.primary_key for d in fact.dimensions if d in (fact.kind, DIM_SOURCE)]
+    return F.concat_ws("-", *ids).alias(PART)
 
-    Flow types, indicators and sources are few, so each gets a folder. Within those, files hold
-    ranges of country and time, which Parquet's statistics then rule out. The primary key comes
-    last in the ranges, so that even a country with a third of the rows spans many tasks.
+
+def laid_out(rows: DataFrame, table: Table) -> DataFrame:
+    """A fact's rows arranged so that selective reads skip most files; a dimension's as they are.
+
+    Flow types, indicators and sources are few, so each combination is a part with its own folder.
+    Within those, files hold ranges of country and time. Parquet's statistics then rule out the
+    other files. The primary key comes last in the ranges, so that even a country with a third of
+    the rows spans many tasks. The ranges come from a sample, so `rows` should be cheap to read.
     """
-    folders = [d.primary_key for d in fact.dimensions if d in (fact.kind, DIM_SOURCE)]
-    order = [*folders, "country_id", "time_id", fact.primary_key]
-    clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    clustered.write.partitionBy(*folders).parquet(path)
-    return rows.sparkSession.read.schema(fact.ddl).parquet(path).select(*fact.columns)
+    if not table.dimensions:
+        return rows
+    order = [PART, "country_id", "time_id", table.primary_key]
+    return rows.select("*", part_of(table)).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -22,6 +22,7 @@ from panelflow.warehouse.constraints import (
     require_valid,
     sound_rows,
 )
+from panelflow.warehouse.layout import part_of
 from panelflow.warehouse.store import Warehouse
 
 
@@ -58,30 +59,51 @@ def append_batches(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Data
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, fact: Table) -> DataFrame:
-    """The whole fact after a merge on its natural key, with the `action` taken on each row.
+    """Stored and incoming rows merged on the natural key in one join, each with its `action`.
 
-    `incoming` has one row per natural key, and should be cheap to read. Stored rows keep their ids
-    and new rows continue from the highest, so both keys stay unique. The actions are ``inserted``,
-    ``updated``, ``unchanged`` (matched by an equal row) and ``untouched`` (not matched).
+    `incoming` has one row per natural key. Stored rows keep their ids, and new rows have none yet.
+    The actions are ``inserted``, ``updated``, ``unchanged`` (matched by an equal row) and
+    ``untouched`` (not matched).
     """
-    key, old, new = list(fact.natural_key), F.struct(*fact.attributes), F.col("new")
-    incoming = incoming.select(*key, *fact.attributes)
+    key, values = list(fact.natural_key), F.struct(*fact.attributes)
+    old, new = F.col("old"), F.col("new")
     action = (
-        F.when(new.isNull(), "untouched")
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "untouched")
         .when(new.eqNullSafe(old), "unchanged")
         .otherwise("updated")
     )
-    revised = (
-        stored.join(incoming.select(*key, old.alias("new")), key, "left")
+    return (
+        stored.select(fact.primary_key, *key, values.alias("old"))
+        .join(incoming.select(*key, values.alias("new")), key, "full")
         .select(fact.primary_key, *key, F.coalesce(new, old).alias("now"), action.alias("action"))
         .select(fact.primary_key, *key, "now.*", "action")
     )
-    highest = stored.agg(F.max(fact.primary_key)).first()[0] or 0
-    # An anti join cannot broadcast its left side; after the semi join, its right side is as small.
-    matched = stored.join(incoming, key, "left_semi")
-    unmatched = incoming.join(matched, key, "left_anti")
-    added = number_rows(unmatched, key, fact.primary_key, highest + 1)
-    return revised.unionByName(added.withColumn("action", F.lit("inserted")))
+
+
+def merge_into(
+    warehouse: Warehouse, fact: Table, incoming: DataFrame, check_keys: bool = False
+) -> DataFrame:
+    """Rewrite the parts of a fact that incoming rows belong to, as in `merge_facts`.
+
+    `incoming` should be cheap to read. New rows continue from the highest id in order of their
+    natural key, so both keys stay unique; with `check_keys` they must pass all constraints before
+    anything is written. Returns the whole fact as read back, with each row's `action`.
+    """
+    storage, key = warehouse.storage(fact), fact.primary_key
+    parts, (highest,) = run_together(
+        warehouse.spark,
+        [incoming.select(part_of(fact)).distinct().collect, storage.read().agg(F.max(key)).first],
+    )
+    touched = {name for (name,) in parts}
+    merged = durable(merge_facts(storage.read_parts(lambda name: name in touched), incoming, fact))
+    is_new = F.col("action") == "inserted"
+    added = number_rows(merged.where(is_new).drop(key), fact.natural_key, key, (highest or 0) + 1)
+    if check_keys:
+        require_valid({fact: added}, warehouse.read)
+    others = storage.read_parts(lambda name: name not in touched)
+    revised = warehouse.revise(fact, merged.where(~is_new).union(added))
+    return revised.union(others.withColumn("action", F.lit("untouched")))
 
 
 def latest_revisions(rows: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -91,7 +113,7 @@ def latest_revisions(rows: DataFrame, key: Sequence[str], values: Sequence[str])
 
 
 def upsert_revisions(warehouse: Warehouse, fact: Table, staged: DataFrame) -> DataFrame:
-    """Merge the latest valid revision of each key, and return the table as in `merge_facts`.
+    """Merge the latest valid revision of each key, and return the table as in `merge_into`.
 
     Invalid rows go to a quarantine table. The fact itself has no revision time, so a ledger keeps
     each key's winner; an older revision then loses even if it comes in a later delivery.
@@ -109,13 +131,17 @@ def upsert_revisions(warehouse: Warehouse, fact: Table, staged: DataFrame) -> Da
         ],
     )
     incoming = conform(winners.join(offered.select(*key).distinct(), key, "left_semi"), fact)
-    return warehouse.replace(fact, merge_facts(warehouse.read(fact), incoming, fact), ["action"])
+    return merge_into(warehouse, fact, durable(incoming))
 
 
 def merge_release(
-    warehouse: Warehouse, fact: Table, archive: Archive, study: Study = DEFAULT_STUDY
+    warehouse: Warehouse,
+    fact: Table,
+    archive: Archive,
+    study: Study = DEFAULT_STUDY,
+    check_keys: bool = False,
 ) -> DataFrame:
-    """Merge the newest published series into a fact, and return the table as in `merge_facts`.
+    """Merge the newest published series into a fact, and return the table as in `merge_into`.
 
     Gaps are filled from `archive` alone, so it should hold the older releases too. Rows that break
     a column rule go to a quarantine table.
@@ -124,15 +150,14 @@ def merge_release(
     series = country_series(archive, countries, study.only(*star.KIND_IDS[fact]))
     rows = star.fact_rows(series, star.country_ids(countries), fact, study)
     marked = durable(mark_faults(rows, fact))
-    merged, *_ = run_together(
+    run_together(
         warehouse.spark,
         [
-            lambda: merge_facts(warehouse.read(fact), sound_rows(marked), fact),
             lambda: set_aside(warehouse, f"{fact.name}_releases", faulty_rows(marked)),
             lambda: insert_missing_years(warehouse, star.year_table(warehouse.spark, study.years)),
         ],
     )
-    return warehouse.replace(fact, merged, ["action"])
+    return merge_into(warehouse, fact, sound_rows(marked), check_keys)
 
 
 def set_aside(warehouse: Warehouse, name: str, rows: DataFrame) -> None:

@@ -1,56 +1,39 @@
 """A warehouse: the star schema's tables in one location, also reachable by name from SQL."""
 
-import hashlib
 from collections.abc import Mapping, Sequence
 from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelflow.operators import balance
 from panelflow.runtime import run_together
-from panelflow.schema import DIM_FLOW_TYPE, FACT_MIGRATION, TABLES, Table, TableStore, load_order
+from panelflow.schema import TABLES, Table, TableStore, load_order
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import VersionedTable
+from panelflow.warehouse.catalog import Catalog
+from panelflow.warehouse.layout import laid_out
 
 
 class Warehouse:
     """The files at `location` are the truth; the catalog's `database` only points at them.
 
-    So a warehouse works without a metastore, and any session can pick it up with `open`.
+    So a warehouse works without a metastore, and any session can pick it up with `open`. Every
+    write of a fact is `laid_out` for selective reads.
     """
 
     def __init__(self, spark: SparkSession, location: str, database: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, location.rstrip("/"))
-        digest = hashlib.sha256(self.folder.path.encode()).hexdigest()
-        self.database = database or f"panelflow_{digest[:16]}"
-        if not self.database.isidentifier():
-            raise ValueError(f"{self.database!r} is not a valid database name")
+        self._catalog = Catalog(self.folder, database)
 
     def create(self) -> Self:
         """Create the database, the typed tables and the balance view wherever they are absent.
 
         Tables that the catalog already has are pointed at their current files.
         """
-        was_registered = self.spark.catalog.databaseExists(self.database)
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {_quoted(self.folder)}"
-        )
         for table in TABLES:
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({table.ddl}) USING parquet "
-                "OPTIONS (recursiveFileLookup 'true') "
-                f"LOCATION {_quoted(self.storage(table).create())}"
-            )
-            if was_registered:
-                self._update_catalog(table)
-        definition = balance.VIEW_DEFINITION.format(
-            facts=self._name(FACT_MIGRATION), flow_types=self._name(DIM_FLOW_TYPE)
-        )
-        self.spark.sql(
-            f"CREATE VIEW IF NOT EXISTS {self.database}.{balance.VIEW_NAME} AS {definition}"
-        )
+            self.storage(table).create()
+        self._catalog.register({table: self.storage(table).location() for table in TABLES})
         return self
 
     def open(self) -> Self:
@@ -73,19 +56,25 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.storage(table).read()
 
-    def replace(self, table: Table, rows: DataFrame, audit: Sequence[str] = ()) -> DataFrame:
-        """Swap the table's whole content in one step, and return it as read back.
-
-        `audit` columns are stored and returned with the rows, but are no part of the table.
-        """
-        stored = self.storage(table).replace(rows.select(*table.columns, *audit))
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Swap the table's whole content in one step, and return it as read back."""
+        stored = self.storage(table).replace(laid_out(rows.select(*table.columns), table))
         self._update_catalog(table)
         return stored
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        self.storage(table).append(rows.select(*table.columns))
+        self.storage(table).append(laid_out(rows.select(*table.columns), table))
         self._update_catalog(table)
 
+    def revise(self, fact: Table, rows: DataFrame) -> DataFrame:
+        """Swap, in one step, the parts of a fact that these rows belong to, and read those back.
+
+        Further columns are stored and returned with the rows, but are no part of the table.
+        """
+        stored = self.storage(fact).revise(laid_out(rows, fact))
+        self._update_catalog(fact)
+        return stored
+
     def load(self, tables: Mapping[Table, DataFrame]) -> Self:
         """Replace several tables. No fact is written until all the dimensions are in place."""
         for group in load_order(tables):
@@ -96,22 +85,11 @@ class Warehouse:
         return self.load({table: store.read(table) for table in tables})
 
     def sql(self, statement: str, **parameters) -> DataFrame:
-        """Run SQL that names the tables and the view plainly, with ``:name`` parameters."""
-        catalog = self.spark.catalog
-        previous = catalog.currentDatabase()
-        catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement, args=parameters)
-        finally:
-            catalog.setCurrentDatabase(previous)
+        """Run a query; see `Catalog.sql`."""
+        return self._catalog.sql(statement, **parameters)
 
     def base_tables(self) -> dict[str, DataFrame]:
-        """The tables that the catalog lists for this warehouse, by name and without views."""
-        listed = self.spark.sql(f"SHOW TABLES IN {self.database}").collect()
-        views = self.spark.sql(f"SHOW VIEWS IN {self.database}").collect()
-        names = {row["tableName"] for row in listed if not row["isTemporary"]}
-        names -= {row["viewName"] for row in views if not row["isTemporary"]}
-        return {name: self.spark.table(f"{self.database}.{name}") for name in sorted(names)}
+        return self._catalog.base_tables()
 
     def has_reached(self, milestone: str) -> bool:
         return (self.folder / "_progress" / milestone).exists()
@@ -120,14 +98,5 @@ class Warehouse:
         """Note durably how far a job has come, for the run that follows a stop."""
         (self.folder / "_progress").mark(milestone)
 
-    def _name(self, table: Table) -> str:
-        return f"{self.database}.{table.name}"
-
     def _update_catalog(self, table: Table) -> None:
-        if self.spark.catalog.tableExists(self._name(table)):
-            location = _quoted(self.storage(table).current())
-            self.spark.sql(f"ALTER TABLE {self._name(table)} SET LOCATION {location}")
-
-
-def _quoted(folder: Folder) -> str:
-    return "'" + folder.absolute().replace("\\", "\\\\").replace("'", "\\'") + "'"
+        self._catalog.point(table, self.storage(table).location())

@@ -93,6 +93,11 @@ def stopping_at(owner, name, when=lambda *args: True, after=False):
     return mock.patch.object(owner, name, stop)
 
 
+def files_below(folder):
+    """Every file with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def day(number):
     return datetime(2026, 1, number)
 

@@ -1,17 +1,24 @@
 """Copies in a relational database; the embedded one runs inside the test's own process."""
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from panelflow.schema import DIM_TIME, TABLES
+from panelflow.operators.panel import labelled_facts
+from panelflow.queries import analysis_sql, jobs, warehouse, warehouse_sql
+from panelflow.schema import DIM_COUNTRY, DIM_TIME, FACT_MIGRATION, TABLES
+from panelflow.sources.folders import Folder
 from panelflow.sources.jdbc import URL_SETTING, Database, configured_database
-from panelflow.sources.tables import TableFolder
+from panelflow.sources.tables import TableFolder, literal_table
+from panelflow.sources.versioned import VersionedTable
+from panelflow.warehouse import star
 from panelflow.warehouse.constraints import conform
+from panelflow.warehouse.provisioning import provision
 from panelflow.warehouse.store import Warehouse
-from tests.helpers import assert_same_rows, rows_of, session_settings
+from tests.helpers import assert_same_rows, plan_of, rows_of, run_sql, session_settings
 
 
 def test_every_value_comes_back_once_even_after_a_second_load(spark, awkward_tables):
@@ -60,3 +67,76 @@ def test_the_address_comes_from_the_argument_or_the_session(spark):
     with session_settings(spark, {URL_SETTING: "jdbc:from-session"}):
         assert configured_database(spark).url == "jdbc:from-session"
         assert configured_database(spark, "jdbc:given").url == "jdbc:given"
+
+
+def test_a_provisioned_database_lists_all_its_rules(spark, awkward_tables):
+    rules = rows_of(warehouse.provision_database(spark, awkward_tables))
+    kinds = {"primary": 8, "unique": 2, "foreign": 11, "length": 15}
+    assert Counter(rule[1] for rule in rules) == kinds
+    assert {rule[:5] for rule in rules} >= {
+        ("dim_country", "length", "code", None, 10),
+        ("fact_forecast", "foreign", "time_id", "dim_time", None),
+        ("fact_indicator", "unique", "country_id,time_id,indicator_id,source_id", None, None),
+    }
+
+
+def test_a_provisioned_database_takes_only_sound_rows_now_and_later(spark, tmp_path):
+    facts = [
+        (1, 1, 1, 1, 1, 100, False, None),
+        (2, 1, 1, 2, 2, 40, False, "p"),
+        (3, 1, 2, 1, 1, 5, False, " " * 21),
+        (4, 99, 1, 1, 1, 5, False, None),
+        *((row_id, 1, 3, 1, 1, 5, False, None) for row_id in (5, 6)),
+    ]
+    tables = {
+        DIM_COUNTRY: star.country_dimension(star.eu_members(spark)),
+        **star.fixed_dimensions(spark),
+        FACT_MIGRATION: literal_table(spark, facts, FACT_MIGRATION.ddl),
+    }
+    source = Warehouse(spark, str(tmp_path / "warehouse")).create().load(tables)
+    database, quarantine = configured_database(spark), Folder(spark, str(tmp_path / "aside"))
+    rules = provision(database, source, quarantine).where("table_name = 'fact_migration'")
+    assert set(rows_of(rules, "row_count")) == {(2,)}
+    assert rows_of(database.query("SELECT * FROM v_net_balance")) == [(1, 1, 100, 40, 60)]
+    assert rows_of(VersionedTable(quarantine / "fact_migration").read(), "reason") == [
+        *[("duplicate:natural_key",)] * 2,
+        ("max_length:quality_flag",),
+        ("orphan:country_id",),
+    ]
+
+    for values in ("1, 2, 1, 1, 1", "7, 1, 1, 1, 1", "7, 99, 1, 1, 1", "7, 2, NULL, 1, 1"):
+        with pytest.raises(Py4JJavaError, match="ConstraintViolation"):
+            database.execute(f"INSERT INTO fact_migration VALUES ({values}, 5, FALSE, NULL)")
+    database.execute("INSERT INTO fact_migration VALUES (7, 2, 1, 1, 1, 5, DEFAULT, NULL)")
+    assert rows_of(database.read(FACT_MIGRATION)) == [*facts[:2], (7, 2, 1, 1, 1, 5, False, None)]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "Join" not in plan_of(database.read_labelled(FACT_MIGRATION))
+        assert "Exchange hashpartitioning" not in plan_of(labelled_facts(database, FACT_MIGRATION))
+
+
+def test_the_findings_from_a_database_are_those_of_the_tables(spark, small_tables):
+    counts = (
+        f"SELECT 'rows', '{name.lower()}', count(*)::DOUBLE FROM ({getattr(module, name)})"
+        for module, name in (
+            (warehouse_sql, "STAR_JOIN_MIGRATION"),
+            (warehouse_sql, "STAR_JOIN_INDICATORS"),
+            (analysis_sql, "ANALYTIC_PANEL"),
+        )
+    )
+    figures = (
+        f"SELECT DISTINCT '{name}', {subject}, {name} FROM ({statement})"
+        for name, subject, statement in (
+            ("change_pct", "measure", analysis_sql.ENDPOINT_CHANGE),
+            ("mean_net", "code", analysis_sql.TOP_COUNTRY_HISTORY),
+            ("r", "y", analysis_sql.PEARSON_TEST),
+            ("p", "y", analysis_sql.PEARSON_TEST),
+        )
+    )
+    found = rows_of(jobs.report_from_database(spark, small_tables))
+    exact = [row[:3] for row in found if row[3] is None]
+    assert_same_rows(exact, run_sql(" UNION ALL ".join([*counts, *figures]), small_tables)[1])
+    assert [row[:3] for row in found if row[3] is not None] == [
+        *(("countries", str(cluster), None) for cluster in range(3)),
+        *(("inertia", str(k), None) for k in range(2, 7)),
+    ]

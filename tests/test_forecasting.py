@@ -8,6 +8,7 @@ import pytest
 from panelflow.operators import covariates
 from panelflow.operators.covariates import FLOW_KEYS
 from panelflow.plans.forecast import forecast_series
+from panelflow.plans.replay import replay_forecasts
 from panelflow.queries import forecasts, forecasts_sql, ingest_sql
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import literal_table
@@ -222,3 +223,37 @@ def test_methods_are_compared_with_repeating_the_last_value(spark):
         compared.collect(),
         [("rising", (14 / 3) ** 0.5, 0.0, None, "holt"), ("negative", 0.0, 0.0, 4.0, "naive")],
     )
+
+
+def test_a_replay_never_sees_the_years_after_its_origin(spark, tmp_path):
+    histories = {
+        ("AT", "immigration"): [4, 4, 4, 4, None, 10, None, 12],
+        ("BE", "immigration"): [4, 4, 4, 4, None, 12, 1, None],
+        ("CY", "immigration"): [4, 4, 4, 4, 5, 6, 7],
+    }
+    rows = replay_forecasts(make_series(spark, histories), range(2021, 2022), 5, str(tmp_path))
+    assert rows_of(rows, "code", "year", "horizon", "forecast", "actual", "horizon_rmse") == [
+        ("AT", 2022, 1, 4, 10, pytest.approx(50**0.5)),
+        ("AT", 2024, 3, 4, 12, 8),
+        ("BE", 2022, 1, 4, 12, pytest.approx(50**0.5)),
+        ("BE", 2023, 2, 4, 1, 3),
+    ]
+    errors = VersionedTable(Folder(spark, str(tmp_path)) / "replay_errors").read()
+    assert rows_of(errors, "horizon", "row_count") == [(1, 2), (2, 1), (3, 1)]
+
+
+def test_replayed_forecasts_follow_from_the_values_known_at_the_time(spark, small_tables):
+    found = {row[:4]: row for row in forecasts.replay_forecasts(spark, small_tables).collect()}
+    statement = f"""SELECT code, measure, year, value FROM ({ingest_sql.READ_SERIES})
+        WHERE measure IN ('immigration', 'emigration')"""
+    for key, rows in by_series(run_sql(statement, small_tables)[1]).items():
+        for size, (*_, origin, _) in enumerate(rows, 1):
+            known = [(place, row[3]) for place, row in enumerate(rows[:size]) if row[3] is not None]
+            later = [row[2:] for row in rows[size:] if row[3] is not None]
+            for year, actual in later if origin >= 2019 and size >= 5 and known else ():
+                row = found.pop((*key, origin, year))
+                filled = np.interp(range(size), *zip(*known, strict=True))
+                expected = max(path_from(row, row.method, filled, year - origin)[-1], 0)
+                assert (row.history, row.actual) == (size, actual)
+                assert row.forecast == pytest.approx(expected, rel=1e-6, abs=1e-6)
+    assert not found

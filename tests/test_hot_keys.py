@@ -60,7 +60,8 @@ def test_totals_cover_a_panel_far_too_large_to_form(spark):
         FACT_MIGRATION: one_country_year(spark, FACT_MIGRATION, 2 * sources, *flows),
         FACT_INDICATOR: one_country_year(spark, FACT_INDICATOR, 3 * sources, *indicators),
     }
-    summary, rows = panel.panel_summary(SimpleNamespace(read=tables.get)), sources**5
+    facts = panel.panel_facts(SimpleNamespace(read=tables.get))
+    summary, rows = panel.panel_summary(facts), sources**5
     assert rows_of(trends.yearly_totals(summary)) == [(2008, 7 * rows, 4 * rows, 3 * rows, rows)]
     assert panel.country_profile(summary).first().net_per_1000 == pytest.approx(3)
 

@@ -10,13 +10,19 @@ import pytest
 from panelflow import cli
 from panelflow.plans import etl, forecast, refresh
 from panelflow.queries import analysis_sql, forecasts, jobs
-from panelflow.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR
+from panelflow.schema import DIM_COUNTRY, FACT_FORECAST, FACT_INDICATOR, FACTS
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import VersionedTable
 from panelflow.study import DEFAULT_STUDY
-from panelflow.warehouse.star import EU_MEMBERS, FLOW_TYPE_IDS, country_dimension, eu_members
+from panelflow.warehouse.star import (
+    EU_MEMBERS,
+    FLOW_TYPE_IDS,
+    country_dimension,
+    eu_members,
+    fixed_dimensions,
+)
 from panelflow.warehouse.store import Warehouse
-from tests.helpers import Stopped, assert_same_rows, rows_of, run_sql, stopping_at
+from tests.helpers import Stopped, assert_same_rows, files_below, rows_of, run_sql, stopping_at
 
 ANALYSIS_ROWS = {
     "analytic_panel": 27 * 17,
@@ -53,10 +59,6 @@ def downloads(tmp_path_factory):
     return str(folder)
 
 
-def files_below(folder):
-    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def test_a_refresh_resumes_after_a_stop_in_every_stage(spark, downloads, tmp_path, capsys):
     location, output = str(tmp_path / "warehouse"), str(tmp_path / "analysis")
     warehouse = Warehouse(spark, location)
@@ -100,12 +102,29 @@ def test_a_refresh_resumes_after_a_stop_in_every_stage(spark, downloads, tmp_pat
     reports = {"best_fits": 5, "failed_fits": 0, "model_choices": 54, "model_quality": 3}
     assert {n: warehouse.side_table(f"reports/{n}").read().count() for n in reports} == reports
     set_aside = warehouse.quarantine("lines").read()
-    assert rows_of(set_aside, "line", "reason") == [("stray text", "bad_key")] * 5
+    assert rows_of(set_aside, "file_name", "line_no", "line", "reason") == [
+        (f"{name}_tabular.tsv.gz", 58, "stray text", "bad_key")
+        for name in sorted(DEFAULT_STUDY.datasets)
+    ]
 
     cli.main(["sql", "--warehouse", location, "SELECT count(*) AS n FROM v_net_balance"])
     assert "|459|" in capsys.readouterr().out
 
 
+def test_an_update_that_was_stopped_between_its_merges_completes(spark, downloads, tmp_path):
+    dimensions = {DIM_COUNTRY: country_dimension(eu_members(spark)), **fixed_dimensions(spark)}
+    warehouse = Warehouse(spark, str(tmp_path)).create().load(dimensions)
+    stop = stopping_at(Warehouse, "revise", lambda _, fact, rows: fact == FACT_INDICATOR)
+    with stop, pytest.raises(Stopped):
+        cli.main(["update", "--input", downloads, "--warehouse", str(tmp_path)])
+
+    report = refresh.run_incremental_refresh(spark, downloads, str(tmp_path))
+    assert {row[1:6] for row in rows_of(report)} == {(2 * 17, 3 * 17, 20, 3 * 17, 0)}
+    assert warehouse.quarantine("lines").read().count() == 5
+    parts = [{Path(file).parent.name for file in warehouse.read(f).inputFiles()} for f in FACTS]
+    assert list(map(len, parts)) == [2, 3, 2]
+
+
 def test_a_warehouse_filled_by_other_means_is_not_loaded_over(spark, downloads, tmp_path):
     Warehouse(spark, str(tmp_path)).load({DIM_COUNTRY: country_dimension(eu_members(spark))})
     with pytest.raises(etl.AlreadyLoaded):

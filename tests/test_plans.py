@@ -56,7 +56,20 @@ def test_the_lines_of_other_datasets_are_skipped_in_the_scan_or_else_in_the_join
 def test_the_history_of_the_leaders_reads_only_their_facts(spark, small_tables):
     scans = plan_of(analysis.top_country_history(spark, small_tables)).splitlines()
     of_facts = [scan for scan in scans if "/fact_" in scan]
-    assert len(of_facts) == 5 and all("In(country_id" in scan for scan in of_facts)
+    assert len(of_facts) == 2 and all("In(country_id" in scan for scan in of_facts)
+
+
+def test_the_panel_scans_each_fact_once_for_its_measures(spark, small_tables):
+    with session_settings(spark, NO_BROADCASTS):
+        plan = plan_of(analysis.analytic_panel(spark, small_tables))
+    flows, indicators = (line for line in plan.splitlines() if "/fact_" in line)
+    assert "In(flow_type_id, [1,2])" in flows and "In(indicator_id, [1,2,3])" in indicators
+    assert plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_the_years_of_a_recent_mean_reach_the_scans(spark, small_tables):
+    scans = plan_of(analysis.recent_mean_balance(spark, small_tables)).splitlines()
+    assert ["In(time_id, [15,16,17])" in scan for scan in scans if "/fact_" in scan] == [True] * 2
 
 
 def test_series_are_chosen_and_filled_in_one_combining_shuffle(spark, small_tables):

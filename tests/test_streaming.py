@@ -1,14 +1,20 @@
 """Streams that are fed late, out of order and twice, and stopped in mid-instalment."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from panelflow.operators import series
+from panelflow.runtime import shared_folder
 from panelflow.schema import FACT_INDICATOR
+from panelflow.sources.folders import Folder
 from panelflow.sources.tables import LINES_SCHEMA, TableFolder, literal_table
-from panelflow.sources.versioned import KeyedTable, VersionedTable
+from panelflow.sources.versioned import VersionedTable
 from panelflow.streaming.deliveries import CheckedLoad, LiveBalance
 from panelflow.streaming.releases import FilledSeries, NewestValues
-from tests.helpers import day, make_archive, make_members, rows_of, stopping_at
+from panelflow.streaming.state import KeyedTable
+from tests.helpers import day, make_archive, make_members, rows_of, session_settings, stopping_at
 
 
 @pytest.fixture
@@ -22,9 +28,11 @@ def location(tmp_path):
 
 
 @pytest.fixture(scope="module")
-def files(spark):
+def files(spark, tmp_path_factory):
     headers = ("geo\t2008\t2009\t2010", "geo\t2009\t2010\t2011", "geo\t2011")
-    return make_archive(spark, *(("demo_gind", header, []) for header in headers)).files
+    folder = str(tmp_path_factory.mktemp("releases") / "files")
+    make_archive(spark, *(("demo_gind", each, []) for each in headers)).files.write.parquet(folder)
+    return folder
 
 
 def deliver(job, inbox, *rows):
@@ -32,13 +40,13 @@ def deliver(job, inbox, *rows):
     job.catch_up(inbox)
 
 
-def test_a_late_release_only_adds_what_no_newer_one_states(files, inbox, location):
+def test_a_late_release_only_adds_what_no_newer_one_states(spark, files, inbox, location):
     broken = [(2, 2, None), (9, 1, "x")]
-    deliver(NewestValues(files, location), inbox, (2, 1, "AT\t:\t20 p\t30"), *broken)
-    with stopping_at(KeyedTable, "upsert", after=True), pytest.raises(StreamingQueryException):
-        deliver(NewestValues(files, location), inbox, (1, 1, "AT\t1\t2\t99"))
+    deliver(NewestValues(spark, files, location), inbox, (2, 1, "AT\t:\t20 p\t30"), *broken)
+    with stopping_at(KeyedTable, "update", after=True), pytest.raises(StreamingQueryException):
+        deliver(NewestValues(spark, files, location), inbox, (1, 1, "AT\t1\t2\t99"))
 
-    job = NewestValues(files, location)
+    job = NewestValues(spark, files, location)
     job.catch_up(inbox)
     assert rows_of(job.read(), "series", "year", "value", "flag", "file_id") == [
         ("geo=AT", 2008, 1.0, None, 1),
@@ -54,7 +62,7 @@ def test_a_running_stream_refills_the_series_that_a_revision_touches(spark, file
         ([(3, 1, "AT\t:")], [10, 10, 10]),
         ([(1, 1, "AT\t4\t5\t6"), (2, 1, "AT\t10\t:\t30")], [4, 10, 10, 10]),
     ]
-    job = FilledSeries(files, make_members(spark, "AT", "PL"), location)
+    job = FilledSeries(make_members(spark, "AT", "PL"), files, location)
     literal_table(spark, [], LINES_SCHEMA).write.parquet(inbox)
     stream = job.start(inbox, interval="100 milliseconds")
     try:
@@ -67,6 +75,58 @@ def test_a_running_stream_refills_the_series_that_a_revision_touches(spark, file
         stream.stop()
 
 
+def test_a_release_after_the_start_counts_whether_lines_or_header_come_first(
+    spark, inbox, location, tmp_path
+):
+    header, members = "geo\t2008\t2009\t2010", make_members(spark, "AT", "PL")
+    old, new = ["AT\t1\t:\t3", "PL\t1\t:\t3"], ["AT\t1\t:\t9", "PL\t5\t:\t3"]
+    archive = make_archive(spark, ("demo_gind", header, old), ("demo_gind", header, new))
+    headers = str(tmp_path / "headers")
+    archive.files.where("file_id = 1").write.parquet(headers)
+    archive.lines.where("file_id = 1 OR line_no = 1").write.parquet(inbox)
+
+    job = FilledSeries(members, headers, location)
+    stream = job.start(inbox, interval="100 milliseconds")
+    try:
+        stream.processAllAvailable()
+        assert rows_of(job.pending.read(), "line") == [(new[0],)]
+        archive.files.where("file_id = 2").write.parquet(headers, mode="append")
+        stream.processAllAvailable()
+        assert rows_of(job.read().where("year = 2009"), "code", "filled") == [("AT", 5), ("PL", 2)]
+        archive.lines.where("file_id = 2 AND line_no = 2").write.parquet(inbox, mode="append")
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+
+    batch = series.yearly_rows(series.country_series(archive, members), series.COUNTRY_KEYS)
+    stored = VersionedTable(Folder(spark, f"{location}/filled_series")).read()
+    assert rows_of(stored, *batch.columns) == rows_of(batch)
+    assert job.pending.read().isEmpty()
+
+
+def test_an_instalment_of_one_series_reads_only_its_bucket(spark, files, inbox, location):
+    job = NewestValues(spark, files, location)
+    deliver(job, inbox, *((1, number, f"C{number}\t1") for number in range(100)))
+    deliver(job, inbox, (2, 1, "C7\t2"))
+    (bucket,) = Path(location).glob("newest_values/*/*-revision/*=*")
+
+    # The damage is made up for the test: reading any other bucket would now fail.
+    stored = Path(location).glob("newest_values/*/*/*/*.parquet")
+    others = [file for file in stored if file.parent.name != bucket.name]
+    assert [file.write_bytes(b"?") for file in others] == [1] * (job.table.buckets - 1)
+    deliver(job, inbox, (3, 1, "C7\t3"))
+
+
+def test_a_checked_instalment_leaves_nothing_behind(spark, small_tables, inbox, location):
+    job = CheckedLoad(spark, TableFolder(spark, small_tables), FACT_INDICATOR, location)
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(job, inbox, (1, -1, 1, 1, 3, 1.0, False, None, 1, day(1), day(1)))
+    assert rows_of(job.read(), "reason") == [("orphan:country_id",)]
+    assert scratch.names() == before
+
+
 def test_each_row_lands_once_when_only_one_table_was_written(spark, small_tables, inbox, location):
     def offer(value, country=1, received=1):
         return (1, country, 1, 1, 3, value, False, None, 1, day(1), day(received))

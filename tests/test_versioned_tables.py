@@ -2,10 +2,12 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import literal_table
-from panelflow.sources.versioned import KeyedTable, VersionedTable
+from panelflow.sources.versioned import PART, VersionedTable
+from panelflow.streaming.state import KeyedTable
 from tests.helpers import rows_of
 
 
@@ -41,11 +43,29 @@ def test_a_version_without_its_mark_is_passed_over(spark, table):
     assert table.replace(spark.range(3)).count() == table.read().count() == 3
 
 
-def test_upserts_hide_older_rows_also_across_a_rewrite(spark, tmp_path):
-    schema, expected = "key string, value int", {}
-    table = KeyedTable(Folder(spark, str(tmp_path)), schema, ["key"], max_segments=3)
+def test_a_revision_replaces_only_the_parts_that_it_names(spark, table):
+    def in_parts(*ids):
+        return literal_table(spark, [(n, n // 10) for n in ids], f"id bigint, {PART} int")
+
+    table.replace(in_parts(1, 11, 21))
+    table.append(in_parts(2, 12))
+    assert rows_of(table.revise(in_parts(13, 33))) == [(13,), (33,)]
+    table.append(in_parts(14))
+    assert rows_of(table.read()) == [(1,), (2,), (13,), (14,), (21,), (33,)]
+    assert rows_of(table.read_parts(lambda name: name == "1")) == [(13,), (14,)]
+    assert [folder.path[-1] for folder in table.superseded()] == ["1", "1"]
+
+
+def greatest(rows, keys):
+    return rows.groupBy(*keys).agg(F.max("value").alias("value"))
+
+
+def test_updates_leave_no_older_row_also_across_a_rewrite(spark, tmp_path):
+    folder, schema, expected = Folder(spark, str(tmp_path)), "key string, value int", {}
+    table = KeyedTable(folder, schema, ["key"], max_segments=3)
     assert rows_of(table.read()) == []
-    for update in ({"a": 1, "b": 1}, {"a": 2, "c": 2}, {"a": None}, {}, {"b": 5, "c": 5}):
-        table.upsert(literal_table(spark, list(update.items()), schema))
+    for update in ({"a": 1, "b": 1}, {"a": 2, "c": 2}, {"a": 3}, {}, {"b": 5}):
+        table.update(literal_table(spark, list(update.items()), schema), greatest)
         expected |= update
-        assert rows_of(table.read()) == sorted(expected.items())
+        assert rows_of(VersionedTable(folder).read()) == sorted(expected.items())
+    assert len(VersionedTable(folder).segments()) == 1

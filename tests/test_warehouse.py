@@ -1,12 +1,14 @@
 """The warehouse's catalog, its constraints, and loads that are repeated or stopped."""
 
 from decimal import Decimal
-from itertools import pairwise
+from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
 
-from panelflow.operators.panel import pair_flows
+from panelflow.operators.panel import pair_flows, panel_facts
+from panelflow.queries.warehouse import read_warehouse
+from panelflow.runtime import shared_folder
 from panelflow.schema import (
     DIM_COUNTRY,
     DIM_TIME,
@@ -20,12 +22,13 @@ from panelflow.schema import (
 from panelflow.sources.tables import TableFolder, literal_table
 from panelflow.study import Study
 from panelflow.warehouse import loading, star
+from panelflow.warehouse.catalog import NotAQuery
 from panelflow.warehouse.constraints import ConstraintViolation, conform, mark_faults, require_valid
-from panelflow.warehouse.layout import write_for_lookups
 from panelflow.warehouse.store import Warehouse
 from tests.helpers import (
     Stopped,
     day,
+    files_below,
     make_archive,
     plan_of,
     rows_of,
@@ -75,13 +78,43 @@ def test_the_view_adds_sources_up_while_the_panel_pairs_them(spark, warehouse):
         (3, None, 0, None),
         (4, 110, 40, 70),
     ]
-    assert rows_of(pair_flows(warehouse)) == [
+    assert rows_of(pair_flows(panel_facts(warehouse))) == [
         ("AT", 2009, None, 40, None),
         ("AT", 2011, 10, 40, -30),
         ("AT", 2011, 100, 40, 60),
     ]
 
 
+def test_statements_that_write_are_refused_and_change_nothing(spark, warehouse):
+    warehouse.replace(FACT_MIGRATION, table_of(spark, FACT_MIGRATION, SOUND))
+    before = files_below(warehouse.folder.path)
+    for statement in (
+        "INSERT INTO fact_migration SELECT * FROM fact_migration",
+        "INSERT OVERWRITE fact_migration VALUES (2, 1, 1, 1, 1, 5, false, NULL)",
+        "WITH old AS (SELECT * FROM fact_migration) INSERT INTO fact_migration SELECT * FROM old",
+        "FROM dim_time INSERT INTO dim_time SELECT *",
+        f'INSERT OVERWRITE DIRECTORY "{warehouse.folder.path}" USING parquet SELECT 1',
+        "DROP TABLE fact_migration",
+        "ALTER TABLE fact_migration RENAME TO other",
+        "TRUNCATE TABLE fact_migration",
+        "CREATE TABLE other USING parquet AS SELECT 1",
+        "EXECUTE IMMEDIATE 'DROP TABLE fact_migration'",
+        "SELECT 1); DROP TABLE fact_migration; (SELECT 1",
+    ):
+        pytest.raises(NotAQuery, warehouse.sql, statement)
+    assert files_below(warehouse.folder.path) == before
+    assert rows_of(warehouse.sql("WITH f AS (TABLE fact_migration) SELECT * FROM f; ")) == [SOUND]
+    assert warehouse.sql("SELECT year FROM dim_time ORDER BY 1 DESC -- last").first().year == 2024
+    assert warehouse.sql("DESCRIBE dim_time").count() == 4
+
+
+def test_querying_a_folder_of_tables_writes_no_data(spark, small_tables):
+    scratch = urlparse(shared_folder(spark)).path
+    before = files_below(scratch)
+    assert not read_warehouse(spark, small_tables).isEmpty()
+    assert files_below(scratch).keys() <= before.keys()
+
+
 def test_creating_again_keeps_rows_and_catches_up_with_other_writers(spark, warehouse):
     elsewhere = Warehouse(spark, warehouse.folder.path, database="never_registered")
     elsewhere.replace(FACT_MIGRATION, table_of(spark, FACT_MIGRATION, SOUND))
@@ -162,7 +195,7 @@ def test_a_stopped_merge_leaves_the_fact_alone_and_can_be_repeated(spark, wareho
     release = make_archive(
         spark, ("migr_imm1ctz", "geo\t2008\t2009\t2010", [f"AT\t2 p\t:\t3 {'x' * 21}"])
     )
-    with stopping_at(Warehouse, "replace"), pytest.raises(Stopped):
+    with stopping_at(Warehouse, "revise"), pytest.raises(Stopped):
         loading.merge_release(warehouse, FACT_MIGRATION, release)
     assert rows_of(warehouse.read(FACT_MIGRATION)) == [SOUND]
 
@@ -201,16 +234,39 @@ def test_forecasts_are_replaced_whole_and_only_by_a_valid_set(spark, warehouse):
     assert rows_of(warehouse.read(DIM_TIME), "year") == [(y,) for y in (*range(2008, 2030), 2031)]
 
 
-def test_the_layout_lets_reads_skip_folders_and_files(spark, medium_tables, tmp_path):
+def files_to_read(table, column, value):
+    """The files whose statistics cannot rule the value out."""
+
+    def may_hold(file):
+        footer = pq.read_metadata(unquote(urlparse(file).path))
+        limits = footer.row_group(0).column(footer.schema.names.index(column)).statistics
+        return limits.min <= value <= limits.max
+
+    return set(filter(may_hold, table.inputFiles()))
+
+
+def test_lookups_skip_files_after_a_load_and_a_merge_that_rewrites_one_part(
+    spark, medium_tables, warehouse
+):
     facts = TableFolder(spark, medium_tables).read(FACT_MIGRATION)
+    incoming = table_of(spark, FACT_MIGRATION, (None, 1, 99, 1, 1, 5, False, None))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        written = write_for_lookups(facts, FACT_MIGRATION, str(tmp_path / "fact"))
-    assert rows_of(written) == rows_of(facts)
-    assert written.dtypes == facts.dtypes
-    assert "PartitionFilters: [isnotnull(source_id" in plan_of(written.where("source_id = 2"))
-
-    files = (tmp_path / "fact/flow_type_id=1/source_id=1").glob("*.parquet")
-    countries = (pq.read_table(file)["country_id"].to_pylist() for file in files)
-    spans = sorted((min(ids), max(ids)) for ids in countries)
-    assert len(spans) > 2
-    assert all(earlier[1] <= later[0] for earlier, later in pairwise(spans))
+        loaded = warehouse.replace(FACT_MIGRATION, facts)
+        loading.merge_into(warehouse, FACT_MIGRATION, incoming)
+    merged = warehouse.sql("SELECT * FROM fact_migration")
+    assert rows_of(loaded) == rows_of(facts) == rows_of(merged.where("time_id <> 99"))
+    assert rows_of(warehouse.read(FACT_MIGRATION)) == rows_of(merged) != rows_of(facts)
+
+    for table in (loaded, merged):
+        for column, value in (("country_id", 1), ("flow_type_id", 3), ("source_id", 2)):
+            assert 0 < len(files_to_read(table, column, value)) < len(table.inputFiles()) / 2
+    part = files_to_read(loaded, "flow_type_id", 1) & files_to_read(loaded, "source_id", 1)
+    assert set(loaded.inputFiles()) - set(merged.inputFiles()) == part
+    assert plan_of(loading.merge_facts(loaded, incoming, FACT_MIGRATION)).count("Join") == 1
+
+
+def test_a_checked_merge_refuses_an_unknown_id_before_it_writes(spark, warehouse):
+    incoming = table_of(spark, FACT_MIGRATION, (None, 1, 1, 1, 99, 5, False, None))
+    with pytest.raises(ConstraintViolation, match="orphan:source_id"):
+        loading.merge_into(warehouse, FACT_MIGRATION, incoming, check_keys=True)
+    assert warehouse.read(FACT_MIGRATION).isEmpty()
