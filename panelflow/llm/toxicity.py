@@ -5,7 +5,8 @@ identity terms in labelled sentences are swapped for others of their kind, and e
 logit is penalised (counterfactual logit pairing; Garg et al., 2019).
 
 The model is logistic. A feature says that a word, or the beginning of one, occurs at least once,
-twice or four times. No weight is negative, so adding harmless words cannot outweigh an insult.
+twice or four times, or that it recurs as one word in a hundred. No weight is negative, so harmless
+words cannot outweigh an insult.
 """
 
 import re
@@ -36,7 +37,8 @@ IDENTITY_TERMS = (
 )
 
 _PREFIX_BYTES = range(4, 9)
-_REPEATS = (1, 2, 4)
+# How often a term must occur for each of its features: a count, and a share of the text's words.
+_LEVELS = ((1, 0), (2, 0), (4, 0), (2, 0.01))
 _SENTENCE_END = r"[.!?\n]+"
 _COUNTING_BYTES = 16 * 2**20
 _SIEVE_BITS = 18
@@ -180,8 +182,8 @@ def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch({"feature": coded.dictionary, "texts": texts, "toxic": toxic})
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the hash of every word and prefix. The lowest three bits are left free."""
+def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the hash of every word and prefix, and the texts' sizes. Hashes end in 000."""
     words = Words.of(pc.utf8_lower(texts))
     owners, heads = arrays.owners(words.offsets), arrays.eight_bytes(words.data)[words.starts]
     rows, hashes = [owners], [words.hashes()]
@@ -189,16 +191,18 @@ def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         longer = np.flatnonzero(words.lengths > size)
         rows.append(owners[longer])
         hashes.append(arrays.mix(~(heads[longer] << (64 - 8 * size))))
-    return np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~7
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64) & ~7, words.counts
 
 
-def _features(rows: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text and a feature: a term plus a count that it reaches there."""
+def _features(rows: np.ndarray, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of a text and a feature: a term plus a level that it reaches there."""
     pairs = terms + arrays.mix(rows.view(np.uint64)).view(np.int64)
     order = np.argsort(pairs)
     runs = arrays.run_offsets(pairs[order])
-    reached = [order[runs[:-1][np.diff(runs) >= count]] for count in _REPEATS]
-    features = [terms[firsts] | count for firsts, count in zip(reached, _REPEATS, strict=True)]
+    firsts, counts = order[runs[:-1]], np.diff(runs)
+    shares = counts / sizes[rows[firsts]]
+    reached = [firsts[(counts >= count) & (shares >= share)] for count, share in _LEVELS]
+    features = [terms[each] | level for level, each in enumerate(reached)]
     return rows[np.concatenate(reached)], np.concatenate(features)
 
 
@@ -206,9 +210,9 @@ def _present(known: np.ndarray, texts: pa.Array) -> pa.ListArray:
     """For each text, the numbers of the known features that it has."""
     sieve = np.zeros(2**_SIEVE_BITS, bool)
     sieve[known >> (64 - _SIEVE_BITS)] = True
-    rows, terms = _terms(texts)
+    rows, terms, sizes = _terms(texts)
     passed = sieve[terms >> (64 - _SIEVE_BITS)]
-    rows, features = _features(rows[passed], terms[passed])
+    rows, features = _features(rows[passed], terms[passed], sizes)
     numbers = np.searchsorted(known, features)
     found = np.searchsorted(known, features, "right") > numbers
     return arrays.lists(*arrays.distinct_per_row(rows[found], numbers[found], len(texts)))
