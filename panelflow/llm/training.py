@@ -21,7 +21,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     known = labels.select("doc_id", F.col(label).cast("double").alias("label")).dropna()
     means = known.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    chosen = means.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    # Thinned first, since the tasks' own first `rows` would all meet in one.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(means.count(), 1)))
+    chosen = means.where(draw < 2 * rows).orderBy(draw, "doc_id").limit(rows)
     texts = docs.select("doc_id", valid_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
 
