@@ -3,9 +3,9 @@
 One index of a whole corpus cannot be built in parallel, so the corpus is cut into pieces such that
 equal windows always meet in the same small collection:
 
-1. Each window of `length` bytes is named by its minimizer, the substring of half that length with
-   the least hash. Neighbouring windows with the same minimizer form a piece. A piece whose minimizer
-   occurs nowhere else can share no window, and is left out.
+1. Each window of `length` bytes is named by its minimizer, the substring of two thirds that length
+   with the least hash. Neighbouring windows with the same minimizer form a piece. A piece whose
+   minimizer occurs nowhere else can share no window, and is left out.
 2. The other pieces are shuffled by minimizer. Equal ones are combined first, and those with a very
    common minimizer are split into single windows that go by their own hash.
 3. `bwt.build_index` sorts the suffixes of each collection. Those in a run with common prefixes of
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import arrays, bwt, documents, packets
-from panelflow.llm.batches import gathered, struct_of
+from panelflow.llm.batches import SLICE_BYTES, gathered, struct_of, text_slices
 from panelflow.llm.documents import IDENTITY, per_document, stored
 from panelflow.llm.seeds import repeated_seeds
 from panelflow.runtime import shared_folder
@@ -45,7 +45,7 @@ _VERDICTS = "doc_id bigint, text_hash bigint, start int, windows bigint, twin in
 _RESULT = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 
 
-def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 4096) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 256) -> DataFrame:
     """Cut each byte covered by `length` bytes that also stand in a document with a smaller id.
 
     Texts are taken as UTF-8 and judged as they came in. Adds `n_bytes`, `spans` (the maximal removed
@@ -61,16 +61,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 40
     spark, windows = docs.sparkSession, _Windows(length)
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
     expected = 2 * documents.corpus_bytes(docs) / (windows.per_piece + 1)
-    places = stored(repeated_seeds(texts, windows.find_pieces, "start int, size smallint", expected))
-    hot = stored(places.groupBy("key").count().where(F.col("count") > hot_count))
+    shared = repeated_seeds(texts, windows.find_seeds, "start int", expected, hot_count)
+    place = F.when(F.col("hot"), F.bitwise_not("start")).otherwise(F.col("start"))
+    wanted = stored(per_document(shared, place, "places"))
 
-    place = F.struct("start", "size", "key", F.col("count").isNotNull().alias("hot"))
-    wanted = per_document(places.join(hot, "key", "left"), place, "places")
+    count = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
+    buckets = packets.Buckets(documents.task_count(spark, count, _PIECES_PER_BUCKET))
     sources = texts.join(wanted, list(IDENTITY)).sortWithinPartitions(*IDENTITY)
-    buckets = packets.Buckets(documents.task_count(spark, places.count(), _PIECES_PER_BUCKET))
-    pieces = sources.mapInArrow(lambda rows: windows.send_pieces(rows, buckets), packets.PACKETS)
-    judge = partial(windows.judge, open_file=_index_files(spark))
-    verdicts = packets.for_each_bucket(pieces, buckets, judge, _VERDICTS)
+    pieces = sources.mapInArrow(partial(windows.send, buckets), packets.PACKETS)
+    judge, forward = partial(windows.judge, _index_files(spark)), partial(windows.forward, buckets)
+    verdicts = packets.for_each_bucket(pieces, buckets, judge, _VERDICTS, forward)
 
     name = documents.unused_name()
     judged = stored(per_document(verdicts, F.struct("start", "windows", "twin"), "verdicts"))
@@ -93,39 +93,64 @@ class _Windows(NamedTuple):
     @property
     def minimizer_words(self) -> int:
         """The length of a minimizer in units of eight bytes."""
-        return self.length // 16
+        return self.length // 12
 
     @property
     def per_piece(self) -> int:
         return self.length - 8 * self.minimizer_words + 1
 
-    def find_pieces(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
+    def find_seeds(self, texts: pa.Array) -> tuple[np.ndarray, dict]:
         data, offsets = arrays.flat_bytes(texts)
+        rows, starts, _, keys = self._find_pieces(data, offsets)
+        return rows, {"key": keys, "start": (starts - offsets[rows]).astype(np.int32)}
+
+    def _find_pieces(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each piece's text, its start in `data`, its length and the hash of its minimizer."""
         hashes = arrays.hash_windows(arrays.mix(arrays.eight_bytes(data)), self.minimizer_words, 8)
         starts = arrays.ranges(offsets[:-1], np.maximum(np.diff(offsets) - self.length + 1, 0))
         minimizers = arrays.window_minima(hashes, self.per_piece)[starts]
         runs = arrays.run_offsets(minimizers)
-        starts = starts[runs[:-1]]
+        starts, keys = starts[runs[:-1]], hashes[minimizers[runs[:-1]]].view(np.int64)
         rows = np.searchsorted(offsets, starts, "right") - 1
-        return rows, {
-            "key": hashes[minimizers[runs[:-1]]].view(np.int64),
-            "start": (starts - offsets[rows]).astype(np.int32),
-            "size": (np.diff(runs) + self.length - 1).astype(np.int16),
-        }
-
-    def send_pieces(
-        self, batches: Iterable[pa.RecordBatch], buckets: packets.Buckets
+        return rows, starts, np.diff(runs) + self.length - 1, keys
+
+    def _wanted_pieces(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """The pieces that start at the `places`; that of a hot piece has its bits inverted."""
+        data, offsets = arrays.flat_bytes(batch["text"])
+        rows, starts, sizes, keys = self._find_pieces(data, offsets)
+        places, per_text = arrays.flat_values(batch["places"])
+        hot, places = places < 0, np.maximum(places, ~places)
+        wanted = np.searchsorted(starts, offsets[arrays.owners(per_text)] + places)
+        for part in arrays.slices(sizes[wanted], SLICE_BYTES):
+            yield _pieces(
+                batch.select(IDENTITY).take(rows[wanted[part]]),
+                start=places[part],
+                key=_short(keys[wanted[part]]),
+                hot=hot[part],
+                piece=arrays.substrings(data, starts[wanted[part]], sizes[wanted[part]]),
+            )
+
+    def send(
+        self, buckets: packets.Buckets, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
-        held = gathered(_cut_pieces(batches), _BYTES_SENT_AT_ONCE)
-        for number, pieces in enumerate(held):
-            home = buckets.home(number)
-            pieces, verdicts = self._combine(pieces)
-            hot = pieces["hot"].to_numpy(zero_copy_only=False)
-            singles = gathered(self._split(pieces.filter(hot)), _BYTES_SENT_AT_ONCE)
-            combined = chain([(pieces.filter(~hot), verdicts)], map(self._combine, singles))
-            for pieces, verdicts in combined:
-                yield buckets.send(pieces, buckets.of(pieces["key"].to_numpy()), home, "pieces")
-                yield buckets.send(verdicts, np.full(len(verdicts), home), home, "verdicts")
+        wanted = chain.from_iterable(map(self._wanted_pieces, text_slices(batches)))
+        for number, pieces in enumerate(gathered(wanted, _BYTES_SENT_AT_ONCE)):
+            home, hot = buckets.home(number), pieces["hot"].to_numpy(zero_copy_only=False)
+            yield from self.forward(buckets, "pieces", pieces.filter(~hot), home, 0)
+            pieces, verdicts = self._combine(pieces.filter(hot))
+            yield from self.forward(buckets, "verdicts", verdicts, home, 0)
+            for singles in gathered(self._split(pieces), _BYTES_SENT_AT_ONCE):
+                yield from self.forward(buckets, "pieces", singles, home, 0)
+
+    def forward(
+        self, buckets: packets.Buckets, kind: str, records: pa.RecordBatch, home: int, hop: int
+    ) -> Iterator[pa.RecordBatch]:
+        """Combine pieces and send them towards their buckets. Verdicts stay where they were made."""
+        if kind == "pieces":
+            pieces, records = self._combine(records)
+            targets = buckets.of(pieces["key"].to_numpy().astype(np.int64))
+            yield buckets.send(pieces, targets, home, "pieces", hop)
+        yield buckets.send(records, np.full(len(records), home), home, "verdicts", hop)
 
     def _combine(self, pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         """The pieces that must be indexed, and verdicts on those that one of them stands for."""
@@ -151,12 +176,12 @@ class _Windows(NamedTuple):
             yield _pieces(
                 part.select(IDENTITY).take(rows),
                 start=(part["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
-                key=arrays.hash_substrings(data, starts, sizes).view(np.int64),
+                key=_short(arrays.hash_substrings(data, starts, sizes)),
                 hot=part["hot"].take(rows),
                 piece=arrays.substrings(data, starts, sizes),
             )
 
-    def judge(self, arrived: pa.Table, open_file: Callable[[], BinaryIO]) -> pa.RecordBatch:
+    def judge(self, open_file: Callable[[], BinaryIO], arrived: pa.Table) -> pa.RecordBatch:
         with open_file() as file:
             verdicts = [
                 self._judge(records, file) if kind == "pieces" else records.drop_columns("bucket")
@@ -207,9 +232,10 @@ class _Windows(NamedTuple):
         places, direct = (bases + starts)[entries] + steps, twins[entries] == _NO_TWIN
         lost = np.zeros(len(data), bool)
         lost[places[direct]] = True
-        # A twin can have a twin in turn, if it was split into single windows.
-        for _ in range(2):
-            lost[places[~direct][lost[((bases + twins)[entries] + steps)[~direct]]]] = True
+        followers, leaders = places[~direct], ((bases + twins)[entries] + steps)[~direct]
+        # A twin can have a twin in turn, from a later combination.
+        while len(following := followers[lost[leaders] & ~lost[followers]]):
+            lost[following] = True
         return self._without(np.flatnonzero(lost), data, offsets)
 
     def _without(self, lost: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -226,17 +252,9 @@ class _Windows(NamedTuple):
         )
 
 
-def _cut_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        data, offsets = arrays.flat_bytes(batch["text"])
-        places = batch["places"].flatten()
-        owners = arrays.owners(arrays.offsets_of(arrays.lengths_of(batch["places"])))
-        for first in range(0, len(places), _PIECES_AT_ONCE):
-            rows = owners[first : first + _PIECES_AT_ONCE]
-            start, size, key, hot = places.slice(first, _PIECES_AT_ONCE).flatten()
-            piece = arrays.substrings(data, offsets[rows] + start.to_numpy(), size.to_numpy())
-            holders = batch.select(IDENTITY).take(rows)
-            yield _pieces(holders, start=start, key=key, hot=hot, piece=piece)
+def _short(keys: np.ndarray) -> np.ndarray:
+    """Keys that only bring pieces together, where a collision does no harm."""
+    return (arrays.mix(keys.view(np.uint64)) >> 32).astype(np.uint32)
 
 
 def _pieces(holders: pa.RecordBatch, **columns) -> pa.RecordBatch:

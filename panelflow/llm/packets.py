@@ -20,6 +20,7 @@ PACKETS = "route int not null, kind string, packet binary"
 _SCHEMA = pa.schema(
     [pa.field("route", pa.int32(), False), ("kind", pa.string()), ("packet", pa.binary())]
 )
+_FAN_OUT = 512
 _GOLDEN_SECTION = (math.sqrt(5) - 1) / 2
 
 
@@ -31,7 +32,7 @@ class Buckets(NamedTuple):
     """
 
     count: int
-    fan_out: int = 512
+    fan_out: int = _FAN_OUT
 
     @property
     def strides(self) -> list[int]:
@@ -60,11 +61,15 @@ class Buckets(NamedTuple):
         return pa.record_batch([routes[order[runs[:-1]]], [kind] * len(packets), packets], _SCHEMA)
 
 
-def deliver(packets: DataFrame, buckets: Buckets) -> DataFrame:
-    """Shuffle packets until their `route` is their bucket, with a partition for each."""
+def deliver(packets: DataFrame, buckets: Buckets, forward: Callable | None = None) -> DataFrame:
+    """Shuffle packets until their `route` is their bucket, with a partition for each.
+
+    Between shuffles, ``forward(kind, records, route, hop)`` may combine the records that have met.
+    It returns the packets to send on.
+    """
     for hop in range(1, len(buckets.strides)):
         arrived = packets.repartitionById(buckets.count, "route").groupBy("route")
-        packets = arrived.applyInArrow(_relay(buckets, hop), PACKETS)
+        packets = arrived.applyInArrow(_relay(buckets, hop, forward), PACKETS)
     return packets.repartitionById(buckets.count, "route")
 
 
@@ -73,9 +78,10 @@ def for_each_bucket(
     buckets: Buckets,
     compute: Callable[[pa.Table], pa.RecordBatch],
     returns: str,
+    forward: Callable | None = None,
 ) -> DataFrame:
-    """Deliver packets, and call a function with those of each bucket."""
-    arrived = deliver(packets, buckets).groupBy("route")
+    """`deliver` packets, and call a function with those of each bucket."""
+    arrived = deliver(packets, buckets, forward).groupBy("route")
     return arrived.applyInArrow(lambda group: pa.Table.from_batches([compute(group)]), returns)
 
 
@@ -99,12 +105,16 @@ def _pack(records: pa.RecordBatch) -> bytes:
     return sink.getvalue().to_pybytes()
 
 
-def _relay(buckets: Buckets, hop: int) -> Callable[[pa.Table], pa.Table]:
+def _relay(buckets: Buckets, hop: int, forward: Callable | None) -> Callable:
     def relay(arrived):
-        sender = arrived["route"][0].as_py()
-        return pa.Table.from_batches(
-            buckets.send(held.drop_columns("bucket"), held["bucket"].to_numpy(), sender, kind, hop)
-            for kind, held in by_kind(arrived)
-        )
+        route, sent = arrived["route"][0].as_py(), []
+        # Sorted, so that a task that is run again combines the same records.
+        for kind, held in by_kind(arrived.sort_by("packet")):
+            records = held.drop_columns("bucket")
+            if forward:
+                sent += forward(kind, records, route, hop)
+            else:
+                sent.append(buckets.send(records, held["bucket"].to_numpy(), route, kind, hop))
+        return pa.Table.from_batches(sent)
 
     return relay

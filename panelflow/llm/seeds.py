@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from panelflow.llm import arrays
 from panelflow.llm.batches import gathered, text_slices
 from panelflow.llm.documents import IDENTITY, limit_batches, task_count
 from panelflow.llm.packets import PACKETS, Buckets, for_each_bucket, unpack
 
-_SEEDS_PER_BUCKET = 600_000
+_SEEDS_PER_BUCKET = 800_000
 _BYTES_SENT_AT_ONCE = 16 * 2**20
 
 
@@ -19,42 +20,54 @@ def repeated_seeds(
     find: Callable[[pa.Array], tuple[np.ndarray, dict]],
     columns: str,
     expected: float,
+    hot_count: int = 256,
 ) -> DataFrame:
     """The document's identity, the `key` and the further `columns` of each seed whose key repeats.
 
     `docs` is an `identified` table. `find` takes texts and gives, for each of their seeds, the row
     of its text and its columns. About `expected` seeds are found in all.
 
-    Most seeds are unique and never become a row. Only two of a key's seeds in a batch go to the
-    key's bucket. The others are known to repeat and are spread by document, so no key is hot.
+    Most seeds are unique and never become a row. A key with more than `hot_count` seeds is marked
+    as `hot`. Wherever that many meet on their way, one goes on to tell the key's bucket and the
+    others stay, so no bucket gets more than a bounded share of a key.
     """
     limit_batches(docs.sparkSession)
     buckets = Buckets(task_count(docs.sparkSession, expected, _SEEDS_PER_BUCKET))
 
     def seeds_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, values = find(batch["text"])
-        return pa.record_batch({name: batch[name].take(rows) for name in IDENTITY} | values)
+        holders = {name: batch[name].take(rows) for name in IDENTITY}
+        return pa.record_batch(holders | values | {"hot": np.zeros(len(rows), bool)})
+
+    def forward(kind: str, seeds: pa.RecordBatch, home: int, hop: int) -> list[pa.RecordBatch]:
+        seeds, _, firsts = _tally(seeds, hot_count)
+        stays = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
+        stays[firsts] = False
+        targets = np.where(stays, home, buckets.of(seeds["key"].to_numpy()))
+        return [buckets.send(seeds, targets, home, kind, hop)]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = gathered(map(seeds_of, text_slices(batches)), _BYTES_SENT_AT_ONCE)
         for number, seeds in enumerate(found):
-            keys = seeds["key"].to_numpy()
-            order, known = np.argsort(keys), np.zeros(len(keys), bool)
-            known[order[2:]] = keys[order[2:]] == keys[order[:-2]]
-            home = buckets.home(number)
-            targets = buckets.of(np.where(known, seeds["text_hash"].to_numpy() + home, keys))
-            yield buckets.send(seeds.append_column("known", pa.array(known)), targets, home)
+            yield from forward("seeds", seeds, buckets.home(number), 0)
+
+    def keep_repeated(arrived: pa.Table) -> pa.RecordBatch:
+        seeds, repeated, _ = _tally(unpack(arrived["packet"]).drop_columns("bucket"), hot_count)
+        return seeds.filter(repeated)
 
     # In a fixed order, a task that is run again sends each seed where it sent it before.
     packets = docs.sortWithinPartitions(*IDENTITY).mapInArrow(send, PACKETS)
-    returns = f"doc_id bigint, text_hash bigint, key bigint, {columns}"
-    return for_each_bucket(packets, buckets, _keep_repeated, returns)
+    returns = f"doc_id bigint, text_hash bigint, key bigint, {columns}, hot boolean"
+    return for_each_bucket(packets, buckets, keep_repeated, returns, forward)
 
 
-def _keep_repeated(arrived: pa.Table) -> pa.RecordBatch:
-    seeds = unpack(arrived["packet"])
-    keys, repeated = seeds["key"].to_numpy(), seeds["known"].to_numpy(False, writable=True)
+def _tally(seeds: pa.RecordBatch, hot_count: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
+    """The seeds with `hot` brought up to date, which of them repeat, and one row of each key."""
+    keys = seeds["key"].to_numpy()
     order = np.argsort(keys)
-    twins = np.flatnonzero(np.diff(keys[order]) == 0)
-    repeated[order[twins]] = repeated[order[twins + 1]] = True
-    return seeds.drop_columns(["known", "bucket"]).filter(repeated)
+    runs = arrays.run_offsets(keys[order])
+    weights = np.where(seeds["hot"].to_numpy(zero_copy_only=False)[order], hot_count + 1, 1)
+    counts = np.empty(len(keys), np.int64)
+    counts[order] = np.repeat(np.diff(arrays.offsets_of(weights)[runs]), np.diff(runs))
+    marked = seeds.drop_columns("hot").append_column("hot", pa.array(counts > hot_count))
+    return marked, counts > 1, order[runs[:-1]]
