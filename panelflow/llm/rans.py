@@ -11,11 +11,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-PRECISION = 22
+PRECISION = 21
 _TOTAL = 2**PRECISION
 _LEAST_STATE = 2**31
-_MOST_LANES = 512
-_SYMBOLS_PER_LANE = 256
+_MOST_LANES = 2048
+_SYMBOLS_PER_LANE = 512
 
 
 class Segment(NamedTuple):

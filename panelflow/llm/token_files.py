@@ -23,8 +23,8 @@ from panelflow.llm import arrays, documents, rans
 from panelflow.llm.batches import gathered, struct_of
 from panelflow.llm.tokenization import BatchTokenizer
 
-_SHARD_BYTES = 128 * 2**20
-_TOKENIZED_AT_ONCE = 16 * 2**20
+_SHARD_BYTES = 256 * 2**20
+_TOKENIZED_AT_ONCE = 12 * 2**20
 _IDS_PER_BATCH = 2**19
 _TOKENIZED = "shard int, start bigint, doc_id bigint, length int, ids binary"
 _FREQUENCIES = "token bigint, frequency bigint"
@@ -39,8 +39,8 @@ def write_token_files(
     path: str,
     tokenizer_file: str,
     end_id: int = 0,
-    block_tokens: int = 2**20,
-    segment_tokens: int = 2**18,
+    block_tokens: int = 2**21,
+    segment_tokens: int = 2**20,
 ) -> None:
     """Tokenize every whole text, append `end_id`, and write the ids in order of `doc_id`.
 
@@ -53,7 +53,7 @@ def write_token_files(
     """
     spark = docs.sparkSession
     tokenized = _tokenize(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
-    counts = tokenized.select("ids").mapInArrow(_count_tokens, _FREQUENCIES)
+    counts = tokenized.select("length", "ids").mapInArrow(_count_tokens, _FREQUENCIES)
     frequencies = rans.normalise(_by_token(counts.groupBy("token").sum("frequency")))
     table = pa.table({"token": np.flatnonzero(frequencies), "frequency": frequencies[frequencies > 0]})
     spark.createDataFrame(table, _FREQUENCIES).coalesce(1).write.parquet(f"{path}/frequencies")
@@ -117,25 +117,29 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """The documents in sorted shards, each with its `start` in the stream and its packed `ids`."""
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, written = BatchTokenizer(definition), TaskContext.get().partitionId(), 0
+        tokenizer, shard, written = None, TaskContext.get().partitionId(), 0
         for batch in gathered(batches, _TOKENIZED_AT_ONCE):
+            tokenizer = tokenizer or BatchTokenizer(definition)
+            width = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
             ids, offsets = tokenizer.encode(batch["text"])
             for rows in arrays.slices(np.diff(offsets) + 1, _IDS_PER_BATCH):
                 own = offsets[rows.start : rows.stop + 1]
-                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id).astype("<u4")
+                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id).astype(f"<u{width}")
                 starts = arrays.offsets_of(np.diff(own) + 1)
                 columns = {
                     "shard": np.full(len(own) - 1, shard, np.int32),
                     "start": written + starts[:-1],
                     "doc_id": batch["doc_id"][rows],
                     "length": np.diff(starts).astype(np.int32),
-                    "ids": arrays.byte_strings(ended.view(np.uint8), 4 * starts),
+                    "ids": arrays.byte_strings(ended.view(np.uint8), width * starts),
                 }
                 written += len(ended)
                 yield pa.record_batch(columns)
 
     documents.limit_batches(docs.sparkSession)
-    shards = documents.task_count(docs.sparkSession, documents.corpus_bytes(docs), _SHARD_BYTES)
+    # Few large shards, as a task tokenizes the faster the more words it has already seen.
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    shards = cores * (documents.corpus_bytes(docs) // (cores * _SHARD_BYTES) + 1)
     texts = documents.identified(docs).repartitionByRange(shards, *documents.IDENTITY)
     texts = texts.sortWithinPartitions(*documents.IDENTITY).withColumn("text", documents.valid_text())
     tokenized = documents.stored(texts.mapInArrow(tokenize, _TOKENIZED))
@@ -146,7 +150,8 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
 
 def _ids_of(tokenized: pa.RecordBatch) -> np.ndarray:
-    return arrays.flat_bytes(tokenized["ids"])[0].view("<u4")
+    data, offsets = arrays.flat_bytes(tokenized["ids"])
+    return data.view(f"<u{offsets[1] // tokenized['length'][0].as_py()}")
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +173,7 @@ def _by_token(table: DataFrame) -> np.ndarray:
 
 def _blocks(batches: Iterable[pa.RecordBatch], block_tokens: int) -> Iterator[pa.RecordBatch]:
     """Runs of documents that follow each other in one shard, cut to the size of a block."""
-    for batch in gathered(batches, 16 * block_tokens):
+    for batch in gathered(batches, 8 * block_tokens):
         lengths = batch["length"].to_numpy()
         skipped = batch["start"].to_numpy() - arrays.offsets_of(lengths)[:-1]
         for first, stop in pairwise(arrays.run_offsets(skipped, batch["shard"].to_numpy())):

@@ -5,11 +5,15 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from panelflow.llm import arrays
+from panelflow.llm.batches import SLICE_BYTES
 
-_BYTES_PER_CALL = 2**16
+_BYTES_PER_CALL = 2**14
+_MOST_KNOWN_BYTES = 16 * 2**20
+_NO_IDS = pa.array([], pa.list_(pa.int32()))
 
 
 def _byte_set(members) -> np.ndarray:
@@ -26,7 +30,7 @@ class BatchTokenizer:
 
     The byte-level pre-tokenizer always cuts before the space or line break ahead of a word, and
     between a letter and a full stop or comma. For such a tokenizer, texts are cut there first and
-    each distinct piece is encoded once, which is several times faster. Others get whole texts.
+    a bounded number of pieces is remembered, which is several times faster. Others get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,28 +38,59 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cuts_at_words = _cuts_at_words(self._tokenizer)
+        self._known, self._known_ids = pa.array([], pa.binary()), _NO_IDS
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    @property
+    def largest_id(self) -> int:
+        return len(self._token_bytes) - 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and each text's offset."""
+        if not self._cuts_at_words:
+            return arrays.flat_values(self._encode_apart(texts))
         data, offsets = arrays.flat_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
-        if self._cuts_at_words:
-            cuts[_word_boundaries(data)] = True
-            # A cut just before the end of a text would rest on a byte of the next one.
-            cuts[np.maximum(offsets - 1, 0)] = False
+        for start in range(0, len(data), SLICE_BYTES):
+            cuts[start + _word_boundaries(data[start : start + SLICE_BYTES + 1])] = True
+        # A cut just before the end of a text would rest on a byte of the next one.
+        cuts[np.maximum(offsets - 1, 0)] = False
         cuts[offsets] = True
         cuts = np.flatnonzero(cuts)
         coded = arrays.byte_strings(data, cuts).dictionary_encode()
-        ids, per_piece = arrays.flat_values(self._encode_each(coded.dictionary).take(coded.indices))
+        ids, per_piece = arrays.flat_values(self._ids_of(coded.dictionary).take(coded.indices))
         return ids, per_piece[np.searchsorted(cuts, offsets)]
 
-    def _encode_each(self, pieces: pa.Array) -> pa.ListArray:
-        encoded = [pa.array([], pa.list_(pa.int32()))]
-        for part in arrays.slices(arrays.lengths_of(pieces), _BYTES_PER_CALL):
-            texts = pieces[part].cast(pa.string()).to_pylist()
-            found = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(np.array(found.word_ids, int), np.arange(len(texts) + 1))
-            encoded.append(arrays.lists(np.array(found.ids, np.int32), offsets))
+    def _ids_of(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces. Only those that are not known yet go to the tokenizer."""
+        places = pc.index_in(self._known, pieces).fill_null(-1).to_numpy()
+        numbers = np.full(len(pieces), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        opens_word = pc.match_substring_regex(pieces, r"^[ \n][A-Za-z\xC3-\xE0]").to_numpy(False)
+        words, others = (np.flatnonzero((numbers < 0) & kind) for kind in (opens_word, ~opens_word))
+        new = np.concatenate([words, others])
+        numbers[new] = len(self._known) + np.arange(len(new))
+        found = self._encode_joined(pieces.take(words)), self._encode_apart(pieces.take(others))
+        ids = pa.concat_arrays([self._known_ids, *found])
+        if self._known.nbytes < _MOST_KNOWN_BYTES:
+            self._known, self._known_ids = pa.concat_arrays([self._known, pieces.take(new)]), ids
+        return ids.take(numbers)
+
+    def _encode_joined(self, words: pa.Array) -> pa.ListArray:
+        """Pieces that each start at a cut are encoded as one text, and told apart by their bytes."""
+        data, offsets = arrays.flat_bytes(words)
+        calls = [0, *(part.stop for part in arrays.slices(np.diff(offsets), _BYTES_PER_CALL))]
+        ids = self._encode_apart(arrays.byte_strings(data, offsets[calls])).flatten().to_numpy()
+        return arrays.lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+
+    def _encode_apart(self, texts: pa.Array) -> pa.ListArray:
+        encoded = [_NO_IDS]
+        for part in arrays.slices(arrays.lengths_of(texts), _BYTES_PER_CALL):
+            strings = texts[part].cast(pa.string()).to_pylist()
+            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+            encoded.append(pa.array([each.ids for each in found], _NO_IDS.type))
         return pa.concat_arrays(encoded)
 
 
@@ -64,11 +99,18 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
     plain = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
     uncut = all(
         token.content.startswith("<")
+        and token.content.isascii()
         and set(token.content).isdisjoint(" \n.,")
         and not (token.lstrip or token.rstrip or token.single_word)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
-    return tokenizer.normalizer is None and plain.items() <= splitter.items() and uncut
+    # Only then is a token as many bytes long as it has characters.
+    spelled_out = (
+        isinstance(tokenizer.model, models.BPE)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
+    )
+    return tokenizer.normalizer is None and plain.items() <= splitter.items() and uncut and spelled_out
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
