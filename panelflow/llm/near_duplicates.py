@@ -7,266 +7,181 @@ Pairs never become rows. A large bucket is cut into blocks, and each pair of blo
 bounded piece of work. It returns each member's number of links and a spanning forest of them.
 """
 
-import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
-from operator import itemgetter
-from typing import NamedTuple
+from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm import arrays, documents
-from panelflow.llm.batches import gathered, struct_of
+from panelflow.llm import documents, minhash
+from panelflow.llm.batches import gathered
 from panelflow.llm.components import connected_components
 from panelflow.llm.documents import IDENTITY, stored
-from panelflow.llm.words import Words
+from panelflow.llm.minhash import TILE
 from panelflow.runtime import spread
 
-_TILE = ("band", "bucket", "low", "high")
+_BUCKET = ["band", "bucket"]
 _GRAMS_PER_BLOCK = 400_000
-_MATRIX_CELLS = 2**22
+_SIGNATURE = "grams bigint, buckets array<bigint>"
 _MEMBERS = "band int, bucket bigint, low int, high int, block int, node bigint"
 _LINKS = "node bigint, partner bigint, links bigint"
 
 
-class Banding(NamedTuple):
-    bands: int
-    rows: int
-
-    def recall(self, similarity: float) -> float:
-        """The chance that two texts of this similarity share a band."""
-        return 1 - (1 - similarity**self.rows) ** self.bands
-
-
-def choose_banding(threshold: float, recall: float, max_hashes: int) -> Banding:
-    """The longest bands, so the fewest false candidates, that reach `recall` at the threshold."""
-    if not (0 < threshold <= 1 and 0 < recall < 1):
-        raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
-    for rows in range(max_hashes, 0, -1):
-        for bands in range(1, max_hashes // rows + 1):
-            if Banding(bands, rows).recall(threshold) >= recall:
-                return Banding(bands, rows)
-    raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}")
-
-
-def jaccard_classes(
-    docs: DataFrame,
-    n: int = 5,
-    threshold: float = 0.8,
-    recall: float = 0.999,
-    max_hashes: int = 144,
-    block_rows: int = 1024,
-) -> DataFrame:
-    """Link texts whose sets of `n`-word grams have a similarity of `threshold` or more.
-
-    Returns a row for each row of `docs`, with `doc_id`, `text_hash` and
-
-    - `n_links`: the number of other rows that it is linked to, copies included;
-    - `class_id`: the least id among the rows that it reaches through links;
-    - `is_first`: whether it is that class's first document, by id and then by text hash.
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if their sets of `n`-word grams have a similarity of `threshold` or more.
 
     No link is false. One at the threshold is found with a chance of `recall`, and a stronger one
     more surely. Words ignore ASCII case and punctuation, and n-grams are compared by 64-bit hashes.
+    A text of fewer than `n` words is one gram. A text without words, or null, is linked to nothing.
     `block_rows` bounds a task's work and does not change the result.
+    """
 
-    A text of fewer than `n` words is one gram. A text without words, or null, is linked to nothing.
-    Repeated rows are copies of each other. Null ids come last, so only a class of them has no id.
+    n: int = 5
+    threshold: float = 0.8
+    recall: float = 0.999
+    max_hashes: int = 144
+    block_rows: int = 768
+
+
+def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """For each row its `doc_id`, the least id that it reaches as `class_id`, and `n_links`.
+
+    That is the number of other rows that it is linked to, repeated rows and copies included.
+    Counting them compares all near copies of a text with each other, though in many tasks. Null ids
+    come last, so only a class of them has no id. Other columns are left behind.
     """
-    signer = _Signer(n, choose_banding(threshold, recall, max_hashes))
-    texts = documents.identified(docs)
-    signature = documents.over_texts(signer.sign, "grams bigint, buckets array<bigint>", texts.text)
-    digests = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
-    rows = stored(documents.with_fields(digests, signature).drop("text"))
-
-    nodes = stored(_nodes(rows))
-    members = _per_tile(_tiles(nodes, block_rows), _with_candidates, _MEMBERS)
-    members = _with_texts(members, nodes, texts)
-    links = stored(_per_tile(members, _Verifier(n, threshold).links, _LINKS))
-
-    classed = rows.join(_classes(nodes, links), "digest", "left")
-    return classed.select(
-        *IDENTITY,
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+    join = _Join(docs, similarity)
+    links = join.verify(_tiles(join.members(), _block(F.col("blocks")), F.col("blocks")))
+    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+    nodes = join.with_leaders(connected_components(links.select("node", "partner")))
+    return join.rows.join(nodes.join(totals, "node", "left"), "digest", "left").select(
+        "doc_id",
         F.coalesce("leader.doc_id", "doc_id").alias("class_id"),
-        F.coalesce(F.col("leader") == _rank(), F.lit(True)).alias("is_first"),
+        (F.zeroifnull("links") + F.zeroifnull(F.col("copies") - 1)).alias("n_links"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each of the `jaccard_classes`, with all its columns.
 
-    Of rows with the same id and text, any one stays.
+    It is the first by id and then by a hash of the text; of rows equal in both, any one. Links within
+    a class need not be counted here, so a large group of near copies costs work in proportion.
     """
-    firsts = jaccard_classes(docs, **settings).where("is_first").select(*IDENTITY).distinct()
-    name = documents.unused_name()
-    return documents.attach(docs, firsts, name, "inner").dropDuplicates([name]).drop(name)
-
-
-def _rank() -> Column:
-    return F.struct(F.col("doc_id").isNull().alias("has_no_id"), *IDENTITY)
+    join = _Join(docs, similarity)
+    leaders = join.with_leaders(join.roots()).where("first = leader").select("first.*")
+    wordless = join.rows.where("grams = 0").select(*IDENTITY).distinct()
+    kept, name = leaders.select(*IDENTITY).union(wordless), documents.unused_name()
+    return documents.attach(docs, kept, name, "inner").dropDuplicates([name]).drop(name)
+
+
+class _Join:
+    """The signed `rows` of a corpus, its `nodes`, and the `sizes` of the buckets with several."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity):
+        self.similarity, self.texts = similarity, documents.identified(docs)
+        targets = similarity.threshold, similarity.recall, similarity.max_hashes
+        signer = minhash.Signer(similarity.n, minhash.choose_banding(*targets))
+        signature = documents.over_texts(signer.sign, _SIGNATURE, F.col("text"))
+        digests = self.texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        self.rows = stored(documents.with_fields(digests, signature).drop("text"))
+        self.nodes = stored(_nodes(self.rows))
+        blocks = F.ceil(F.sum("weight")).cast("int").alias("blocks")
+        sizes = self._entries().groupBy(_BUCKET).agg(F.count("*").alias("size"), blocks)
+        self.sizes = stored(sizes.where("size > 1"))
+
+    def members(self) -> DataFrame:
+        """Each node in each bucket that it shares, with that bucket's number of `blocks`."""
+        shared = self._entries().join(self.sizes, _BUCKET)
+        return shared.join(self.nodes.select("node", "buckets"), "node")
+
+    def verify(self, tiles: DataFrame) -> DataFrame:
+        """Bring the texts to the tiles that need them, and find each `node`'s `links` there."""
+        needed = _per_tile(tiles, minhash.with_candidates, _MEMBERS)
+        places = needed.groupBy("node").agg(F.collect_list(F.struct(*TILE, "block")).alias("tiles"))
+        nodes = self.nodes.select("node", "copies", "buckets", "first.*")
+        found = documents.attach(self.texts, stored(places.join(nodes, "node")), "own", "inner")
+        once = found.select("own.*", "text").dropDuplicates(["node"])
+        members = once.select(F.inline("tiles"), "node", "copies", "buckets", "text")
+        verifier = minhash.Verifier(self.similarity.n, self.similarity.threshold)
+        return stored(_per_tile(members, verifier.links, _LINKS))
+
+    def roots(self) -> DataFrame:
+        """The `connected_components` of all links, without comparing what is already connected.
+
+        Blocks are first compared only with themselves. They are drawn anew for each band, which ties
+        a group of near copies together. Only the rest of a large bucket then has to meet all of it.
+        """
+        # With signatures that agree nowhere, the second band also tries the pairs of the first.
+        retried = (F.col("blocks") > 1) & (F.col("band") == 1)
+        buckets = F.when(retried, F.array_repeat("node", F.size("buckets")))
+        members = self.members().withColumn("buckets", buckets.otherwise(F.col("buckets")))
+        within = self.verify(_tiles(members, _block(F.col("blocks"))))
+        roots = connected_components(within.select("node", "partner"))
+        if self.sizes.where("blocks > 1").isEmpty():
+            return roots
+        across = self.verify(_unsettled_tiles(_rooted(self.members().where("blocks > 1"), roots)))
+        return connected_components(roots.union(across.select("node", "partner")))
+
+    def with_leaders(self, roots: DataFrame) -> DataFrame:
+        """The nodes, each with the first document of its class as `leader`."""
+        rooted = _rooted(self.nodes.select("node", "digest", "copies", "first"), roots)
+        leaders = stored(rooted.groupBy("root").agg(F.min("first").alias("leader")))
+        return rooted.join(leaders, "root")
+
+    def _entries(self) -> DataFrame:
+        """Each node in each of its buckets. Its `weight` is the share of a block that it takes."""
+        by_length = F.least(F.col("grams") / _GRAMS_PER_BLOCK, F.lit(1))
+        weight = F.greatest(F.lit(1 / self.similarity.block_rows), by_length).alias("weight")
+        return self.nodes.select("node", weight, F.posexplode("buckets").alias(*_BUCKET))
 
 
 def _nodes(rows: DataFrame) -> DataFrame:
     """Each distinct text with words: its signature, `copies`, `first` document and a `node` id."""
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("has_no_id"), *IDENTITY))
     merged = rows.where("grams > 0").groupBy("digest", "grams", "buckets")
-    merged = merged.agg(F.count("*").alias("copies"), F.min(_rank()).alias("first"))
+    merged = merged.agg(F.count("*").alias("copies"), first.alias("first"))
     # Sorted, so that a task that is run again gives the same ids.
     return merged.sortWithinPartitions("digest").withColumn("node", F.monotonically_increasing_id())
 
 
-def _tiles(nodes: DataFrame, block_rows: int) -> DataFrame:
-    """The members of each bucket of two or more, once for every block that theirs has to meet."""
-    bands = F.posexplode("buckets").alias("band", "bucket")
-    weight = F.greatest(F.lit(1 / block_rows), F.least(F.col("grams") / _GRAMS_PER_BLOCK, F.lit(1)))
-    entries = nodes.select("node", weight.alias("weight"), bands)
-    sizes = entries.groupBy("band", "bucket").agg(
-        F.count("*").alias("size"), F.ceil(F.sum("weight")).cast("int").alias("blocks")
-    )
-    shared = entries.join(stored(sizes.where("size > 1")), ["band", "bucket"])
-    placed = shared.join(nodes.select("node", "buckets"), "node").select(
-        "*",
-        F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+def _rooted(df: DataFrame, roots: DataFrame) -> DataFrame:
+    return df.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def _block(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node", "band"), blocks)
+
+
+def _tiles(members: DataFrame, block: Column, meets: Column | None = None) -> DataFrame:
+    """Each member once for each of the first `meets` blocks, or else only for its own."""
+    others = block if meets is None else F.explode(F.sequence(F.lit(0), meets - 1))
+    placed = members.select(*_BUCKET, "node", "buckets", block.alias("own"), others.alias("other"))
+    ends = "int(least(own, other)) AS low", "int(greatest(own, other)) AS high"
+    return placed.selectExpr(*_BUCKET, *ends, "int(own) AS block", "node", "buckets")
+
+
+def _unsettled_tiles(members: DataFrame) -> DataFrame:
+    """The tiles that pair all of a bucket's members, but for those within its largest class."""
+    classes = members.groupBy(*_BUCKET, "root").agg(F.sum("weight").alias("weight"))
+    shares = classes.groupBy(_BUCKET).agg(
+        F.count("*").alias("classes"),
+        F.max(F.struct("weight", "root"))["root"].alias("largest"),
+        F.ceil(F.max("weight")).alias("settled"),
+        F.ceil(F.sum("weight") - F.max("weight")).alias("loose"),
     )
-    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    return placed.select("band", "bucket", low, high, "block", "node", "buckets")
+    is_settled, settled, loose = F.col("root") == F.col("largest"), F.col("settled"), F.col("loose")
+    block = F.when(is_settled, loose + _block(settled)).otherwise(_block(loose))
+    meets = F.when(is_settled, loose).otherwise(loose + settled)
+    return _tiles(members.join(stored(shares.where("classes > 1")), _BUCKET), block, meets)
 
 
 def _per_tile(
     members: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], returns: str
 ) -> DataFrame:
-    """Apply a function to the members of each tile, in order of block."""
-
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gathered(map(compute, _whole_tiles(batches)), 2**16)
-
-    dealt = spread(members, _TILE)
-    return dealt.sortWithinPartitions(*_TILE, "block", "node").mapInArrow(apply, returns)
-
-
-def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def parts() -> Iterator[tuple[list, pa.RecordBatch]]:
-        for batch in batches:
-            keys = np.array([batch[name].to_numpy() for name in _TILE])
-            for start, stop in pairwise(arrays.run_offsets(*keys)):
-                yield keys[:, start].tolist(), batch[start:stop]
-
-    for _, tile in groupby(parts(), key=itemgetter(0)):
-        yield pa.concat_batches([part for _, part in tile])
-
-
-def _candidates(tile: pa.RecordBatch) -> tuple[slice, slice, np.ndarray]:
-    """The rows of a tile's two blocks, and which of their pairs share no earlier band."""
-    band, low, high = (tile[name][0].as_py() for name in ("band", "low", "high"))
-    blocks = tile["block"].to_numpy()
-    left, right = slice(0, np.sum(blocks == low)), slice(np.sum(blocks < high), len(tile))
-    pairs = np.arange(left.start, left.stop)[:, None] < np.arange(right.start, right.stop)
-    for buckets in tile["buckets"].flatten().to_numpy().reshape(len(tile), -1).T[:band]:
-        pairs &= buckets[left, None] != buckets[right]
-        if not pairs.any():
-            break
-    return left, right, pairs
-
-
-def _with_candidates(tile: pa.RecordBatch) -> pa.RecordBatch:
-    """The members whose texts a tile needs. Near copies share most bands, but travel for few."""
-    left, right, pairs = _candidates(tile)
-    needed = np.zeros(len(tile), bool)
-    needed[left] = pairs.any(axis=1)
-    needed[right] |= pairs.any(axis=0)
-    return tile.drop_columns("buckets").filter(needed)
-
-
-def _with_texts(members: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Give members their node's `text`, `buckets` and `copies`, once even if its row repeats."""
-    tiles = members.groupBy("node").agg(F.collect_list(F.struct(*_TILE, "block")).alias("tiles"))
-    wanted = stored(tiles.join(nodes.select("node", "copies", "buckets", "first.*"), "node"))
-    found = documents.attach(texts, wanted, "wanted", "inner").select("wanted.*", "text")
-    once = found.dropDuplicates(["node"])
-    return once.select(F.inline("tiles"), "node", "copies", "buckets", "text")
-
-
-def _grams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all n-grams, repeats included, and each text's offset."""
-    words = Words.of(texts)
-    # Zeros after every text end the gram of a short text, and keep grams within their text.
-    padded = np.insert(words.hashes(), np.repeat(words.offsets[1:], n - 1), 0)
-    counts = np.maximum(words.counts - n + 1, words.counts > 0)
-    firsts = arrays.ranges(words.offsets[:-1] + (n - 1) * np.arange(len(texts)), counts)
-    return arrays.mix(arrays.hash_windows(padded, n)[firsts]), arrays.offsets_of(counts)
-
-
-class _Signer(NamedTuple):
-    n: int
-    banding: Banding
-
-    def sign(self, texts: pa.Array) -> pa.Array:
-        (grams, offsets), (bands, rows) = _grams(texts, self.n), self.banding
-        worded = np.flatnonzero(np.diff(offsets))
-        values, starts = grams.astype(np.uint32), offsets[worded]
-        # Multiplying by an odd number permutes the values, which are already well mixed.
-        factors = arrays.mix(np.arange(1, bands * rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
-        minima = np.zeros((len(texts), bands * rows), np.uint64)
-        minima[worded] = np.transpose([np.minimum.reduceat(values * f, starts) for f in factors])
-        buckets = arrays.hash_windows(arrays.mix(minima.ravel()), rows)[::rows].astype(np.int64)
-        per_text = bands * np.arange(len(texts) + 1)
-        return struct_of(grams=np.diff(offsets), buckets=arrays.lists(buckets, per_text))
-
-
-class _Verifier(NamedTuple):
-    n: int
-    threshold: float
-
-    def links(self, tile: pa.RecordBatch) -> pa.RecordBatch:
-        """Each linked node, the least node that it reaches here, and the rows linked to it."""
-        left, right, pairs = _candidates(tile)
-        sizes, shared = self._overlaps(tile["text"], left, right)
-        pairs &= shared / (sizes[left, None] + sizes[right] - shared) >= self.threshold
-        ones, others = np.nonzero(pairs)
-        others += right.start
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        links = np.bincount(ones, copies[others], len(tile))
-        links += np.bincount(others, copies[ones], len(tile))
-        partners = _least_reached(nodes, ones, others)
-        found = {"node": nodes, "partner": partners, "links": links.astype(np.int64)}
-        return pa.record_batch(found).filter(links > 0)
-
-    def _overlaps(self, texts: pa.Array, left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
-        """The size of each text's set of grams, and of its intersections across the two blocks."""
-        grams, offsets = _grams(texts, self.n)
-        coded = pa.array(grams).dictionary_encode()
-        codes, distinct = coded.indices.to_numpy(), len(coded.dictionary)
-        holders, per_gram = arrays.distinct_per_row(codes, arrays.owners(offsets), distinct)
-        sizes, counts = np.bincount(holders, minlength=len(texts)), np.diff(per_gram)
-        holders, counts = holders[np.repeat(counts > 1, counts)], counts[counts > 1]
-        per_gram, width = arrays.offsets_of(counts), math.ceil(_MATRIX_CELLS / len(texts))
-        shared = np.zeros((len(sizes[left]), len(sizes[right])))
-        for first in range(0, len(counts), width):
-            part = per_gram[first : first + width + 1]
-            has = np.zeros((len(texts), len(part) - 1), np.float32)
-            has[holders[part[0] : part[-1]], arrays.owners(part)] = 1
-            shared += has[left] @ has[right].T
-        return sizes, shared
-
-
-def _least_reached(nodes: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    least = nodes.copy()
-    while (apart := least[ones] != least[others]).any():
-        lesser = np.minimum(least[ones[apart]], least[others[apart]])
-        np.minimum.at(least, ones[apart], lesser)
-        np.minimum.at(least, others[apart], lesser)
-    return least
-
-
-def _classes(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each text's `digest`, its `n_links` and the first document of its class as `leader`."""
-    totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-    roots = connected_components(links.select("node", "partner"))
-    rooted = nodes.join(totals, "node", "left").join(roots, "node", "left")
-    root, count = F.coalesce("root", "node"), F.zeroifnull("links") + F.col("copies") - 1
-    rooted = rooted.select("digest", "first", root.alias("root"), count.alias("n_links"))
-    leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
-    return rooted.join(leaders, "root").select("digest", "n_links", "leader")
+        return gathered(map(compute, minhash.whole_tiles(batches)), 2**16)
+
+    dealt = spread(members, TILE)
+    return dealt.sortWithinPartitions(*TILE, "block", "node").mapInArrow(apply, returns)

@@ -123,7 +123,7 @@ def bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's class and number of links, at a similarity of 0.8 on five-word grams."""
-    return jaccard_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+    return jaccard_classes(read_documents(spark, data_dir))
 
 
 def _in_fold(fold: int, of: int) -> Column:

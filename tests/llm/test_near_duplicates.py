@@ -3,7 +3,8 @@
 import pytest
 
 from panelflow.llm import queries
-from panelflow.llm.near_duplicates import choose_banding, drop_near_duplicates, jaccard_classes
+from panelflow.llm.minhash import choose_banding
+from panelflow.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_classes
 from tests.helpers import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_ROWS, make_docs, words
@@ -29,9 +30,11 @@ def test_classes_and_links_are_exact_whatever_the_blocks(spark, block_rows):
     at_threshold = [words("edge", size) for size in (54, 44, 43)]
     texts = map(" ".join, [*variants, *variants[:5], *sliding, *at_threshold, ["Hi!"], ["hi"]])
     rows = [*ODD_ROWS, *enumerate(texts, 100)]
-    found = jaccard_classes(make_docs(spark, rows, CLASHING), block_rows=block_rows)
+    docs, similarity = make_docs(spark, rows, CLASHING), Similarity(block_rows=block_rows)
     expected = in_order(brute_force.jaccard_classes(rows))
-    assert rows_of(found, "doc_id", "class_id", "n_links") == expected
+    assert rows_of(jaccard_classes(docs, similarity)) == expected
+    kept = drop_near_duplicates(docs, similarity)
+    assert {row.doc_id for row in kept.collect()} == {class_id for _, class_id, _ in expected}
 
 
 def test_exactly_one_row_of_each_class_stays(odd_docs, no_docs):
