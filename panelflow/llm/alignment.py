@@ -28,7 +28,7 @@ class Anchor(NamedTuple):
 
 
 class Alignment(NamedTuple):
-    """The words of a text from `start` to before `stop`, and the edits that make them the source's."""
+    """The words from `start` to before `stop`, and the edits that make them the source's."""
 
     start: int
     stop: int
@@ -123,8 +123,9 @@ def align(
     def extended(first: Anchor, last: Anchor, edits: int) -> Alignment:
         before, after = source[: first.source_start][::-1], source[last.source_stop :]
         left = text[max(first.start - 2 * len(before), 0) : first.start][::-1]
+        right = text[last.stop : last.stop + 2 * len(after)]
         back, left_edits = extension(left, before, edit_cost)
-        ahead, right_edits = extension(text[last.stop : last.stop + 2 * len(after)], after, edit_cost)
+        ahead, right_edits = extension(right, after, edit_cost)
         return Alignment(first.start - back, last.stop + ahead, left_edits + edits + right_edits)
 
     first, edits = chain[0], 0

@@ -62,7 +62,7 @@ class Vocabulary:
             return [ranks[word]]
         # The part that starts at a byte stops at stops[byte], which is 0 once it is merged away.
         stops, previous = [*range(1, size + 1), 0], list(range(-1, size))
-        pairs = ((ranks.get(word[start : start + 2]), start, start + 2) for start in range(size - 1))
+        pairs = ((ranks.get(word[at : at + 2]), at, at + 2) for at in range(size - 1))
         merges = sorted(pair for pair in pairs if pair[0] is not None)
         while merges:
             _, start, stop = heapq.heappop(merges)
@@ -118,8 +118,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def join(rows: pa.ListArray) -> pa.Array:
         ids = rows.flatten().fill_null(-1).to_numpy()
         tokens = table.take(pa.array(ids, mask=(ids < 0) | (ids >= len(table))))
-        joined = pc.binary_join(arrays.lists(tokens, arrays.offsets_of(arrays.lengths_of(rows))), b"")
-        return pc.if_else(rows.is_valid(), joined, None)
+        per_row = arrays.lists(tokens, arrays.offsets_of(arrays.lengths_of(rows)))
+        return pc.if_else(rows.is_valid(), pc.binary_join(per_row, b""), None)
 
     return encoded.withColumn("decoded", documents.over_texts(join, "binary", F.col("ids")))
 
@@ -167,7 +167,8 @@ class _Block:
                 "doc_id": pa.array(doc_ids, pa.int64()),
                 "slots": arrays.lists(pa.StructArray.from_arrays(planes, _SLOT_BYTES), offsets),
             }
-            yield buckets.send(pa.record_batch(layout), np.full(len(doc_ids), home), home, "layouts")
+            homes = np.full(len(doc_ids), home)
+            yield buckets.send(pa.record_batch(layout), homes, home, "layouts")
 
         entries = {
             "home": np.full(len(words), home, np.int32),

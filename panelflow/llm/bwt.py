@@ -1,10 +1,11 @@
 """Sorting the suffixes of many short strings at once, one column of symbols at a time.
 
 This is the construction of Bauer, Cox and Rosone (2013) with the extension to common prefixes of
-Cox, Garofalo, Rosone and Sciortino (2016). Strings are read from their ends. Each step puts one more
-symbol in front of every string's latest suffix, finds the row of the longer suffix by last-to-first
-mapping, and merges it into the Burrows-Wheeler transform, the common prefix lengths and the suffix
-array. Between steps the three lie in a file, which is only read and written from front to back.
+Cox, Garofalo, Rosone and Sciortino (2016). Strings are read from their ends. Each step puts one
+more symbol in front of every string's latest suffix, finds the row of the longer suffix by
+last-to-first mapping, and merges it into the Burrows-Wheeler transform, the common prefix lengths
+and the suffix array. Between steps the three lie in a file, which is only read and written from
+front to back.
 """
 
 from typing import BinaryIO, NamedTuple, Self

@@ -116,8 +116,8 @@ def keeping_columns(
 ) -> DataFrame:
     """The rows that a step keeps, with exactly the columns of `docs`, whatever the step adds.
 
-    The step sees `doc_id` and `text`. `changes` are computed from its result, and replace the values
-    of the columns that they name unless they are null.
+    The step sees `doc_id` and `text`. `changes` are computed from its result, and replace the
+    values of the columns that they name unless they are null.
     """
     name = unused_name()
     result = step(docs.select("doc_id", "text", F.struct("*").alias(name)))

@@ -37,9 +37,10 @@ def fingerprint(text: Column) -> Column:
 
 
 def update(current: Column, inserted: Column, deleted: Column) -> Column:
-    """A fingerprint after some paragraphs are inserted and others deleted, given their fingerprints.
+    """A fingerprint after some paragraphs are inserted and others deleted.
 
-    A null stands for no paragraphs. Deleting one that was never there is undone by inserting it.
+    All three are fingerprints, and a null stands for no paragraphs. Deleting one that was never
+    there is undone by inserting it.
     """
 
     def apply(sums: pa.Array, plus: pa.Array, minus: pa.Array) -> pa.Array:

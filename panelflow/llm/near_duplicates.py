@@ -66,8 +66,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Keep exactly one row of each of the `jaccard_classes`, with all its columns.
 
-    It is the first by id and then by a hash of the text; of rows equal in both, any one. Links within
-    a class need not be counted here, so a large group of near copies costs work in proportion.
+    It is the first by id and then by a hash of the text; of rows equal in both, any one. Links
+    within a class need not be counted here, so a large group of near copies costs work in
+    proportion.
     """
     join = _Join(docs, similarity)
     leaders = join.with_leaders(join.roots()).where("first = leader").select("first.*")
@@ -110,8 +111,9 @@ class _Join:
     def roots(self) -> DataFrame:
         """The `connected_components` of all links, without comparing what is already connected.
 
-        Blocks are first compared only with themselves. They are drawn anew for each band, which ties
-        a group of near copies together. Only the rest of a large bucket then has to meet all of it.
+        Blocks are first compared only with themselves. They are drawn anew for each band, which
+        ties a group of near copies together. Only the rest of a large bucket then has to meet all
+        of it.
         """
         # With signatures that agree nowhere, the second band also tries the pairs of the first.
         retried = (F.col("blocks") > 1) & (F.col("band") == 1)

@@ -73,7 +73,7 @@ def token_file_index(
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each text's words lie in ten-word windows of the benchmark, and of which items."""
+    """How many of each text's words lie in ten-word windows of which benchmark items."""
     benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(read_documents(spark, data_dir), benchmark).select(
         "doc_id",

@@ -33,7 +33,7 @@ def checksum(symbols: np.ndarray) -> int:
 
 
 def normalise(counts: np.ndarray) -> np.ndarray:
-    """Frequencies in proportion to the counts that add up to 2**PRECISION; at least 1 if counted."""
+    """The counts scaled to add up to 2**PRECISION. None that is above 0 becomes 0."""
     seen = counts > 0
     if seen.sum() > _TOTAL // 2:
         raise ValueError(f"At most {_TOTAL // 2} distinct symbols can be coded")
@@ -72,7 +72,8 @@ class Coder:
                 quotient, remainder = np.divmod(state, frequency)
                 state[:] = (quotient << PRECISION) + remainder + starts[row : row + lanes]
             stream = np.concatenate(words[::-1]).astype("<u4").tobytes()
-            segments.append(Segment(len(own), checksum(own), states.astype("<u8").tobytes(), stream))
+            checkpoint = states.astype("<u8").tobytes()
+            segments.append(Segment(len(own), checksum(own), checkpoint, stream))
         return segments[::-1]
 
     def decode(self, segment: Segment) -> np.ndarray:

@@ -9,6 +9,7 @@ A folder of token files holds two Parquet tables, so it can lie on any file syst
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from panelflow.functions.lookups import nested_literal
 from panelflow.llm import arrays, documents, rans
 from panelflow.llm.batches import gathered, struct_of
+from panelflow.llm.documents import IDENTITY
 from panelflow.llm.tokenization import BatchTokenizer
 
 _SHARD_BYTES = 256 * 2**20
@@ -30,8 +32,15 @@ _TOKENIZED = "shard int, start bigint, doc_id bigint, length int, ids binary"
 _FREQUENCIES = "token bigint, frequency bigint"
 _BLOCKS = (
     "start bigint, stop bigint, doc_ids array<bigint>, lengths array<int>, "
-    "segments array<struct<size: bigint, checksum: bigint, states: binary, words: binary>>, shard int"
+    "segments array<struct<size: bigint, checksum: bigint, states: binary, words: binary>>, "
+    "shard int"
 )
+# Small row groups let several tasks read one file. The blocks are compressed already.
+_BLOCK_FILES = {
+    "parquet.block.size": 8 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "compression": "none",
+}
 
 
 def write_token_files(
@@ -55,7 +64,7 @@ def write_token_files(
     tokenized = _tokenize(docs, Path(tokenizer_file).read_text(encoding="utf-8"), end_id)
     counts = tokenized.select("length", "ids").mapInArrow(_count_tokens, _FREQUENCIES)
     frequencies = rans.normalise(_by_token(counts.groupBy("token").sum("frequency")))
-    table = pa.table({"token": np.flatnonzero(frequencies), "frequency": frequencies[frequencies > 0]})
+    table = pa.table(_as_rows(frequencies))
     spark.createDataFrame(table, _FREQUENCIES).coalesce(1).write.parquet(f"{path}/frequencies")
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,8 +73,7 @@ def write_token_files(
             yield _encoded(block, coder.encode(_ids_of(block), segment_tokens))
 
     blocks = tokenized.mapInArrow(encode, _BLOCKS).sortWithinPartitions("shard", "start")
-    writer = blocks.write.partitionBy("shard").option("parquet.block.size", 8 * 2**20)
-    writer.option("parquet.page.size.row.check.min", 1).parquet(f"{path}/blocks", compression="none")
+    blocks.write.options(**_BLOCK_FILES).partitionBy("shard").parquet(f"{path}/blocks")
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -115,33 +123,13 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
 def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     """The documents in sorted shards, each with its `start` in the stream and its packed `ids`."""
-
-    def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, written = None, TaskContext.get().partitionId(), 0
-        for batch in gathered(batches, _TOKENIZED_AT_ONCE):
-            tokenizer = tokenizer or BatchTokenizer(definition)
-            width = 2 if max(tokenizer.largest_id, end_id) < 2**16 else 4
-            ids, offsets = tokenizer.encode(batch["text"])
-            for rows in arrays.slices(np.diff(offsets) + 1, _IDS_PER_BATCH):
-                own = offsets[rows.start : rows.stop + 1]
-                ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id).astype(f"<u{width}")
-                starts = arrays.offsets_of(np.diff(own) + 1)
-                columns = {
-                    "shard": np.full(len(own) - 1, shard, np.int32),
-                    "start": written + starts[:-1],
-                    "doc_id": batch["doc_id"][rows],
-                    "length": np.diff(starts).astype(np.int32),
-                    "ids": arrays.byte_strings(ended.view(np.uint8), width * starts),
-                }
-                written += len(ended)
-                yield pa.record_batch(columns)
-
     documents.limit_batches(docs.sparkSession)
     # Few large shards, as a task tokenizes the faster the more words it has already seen.
     cores = docs.sparkSession.sparkContext.defaultParallelism
     shards = cores * (documents.corpus_bytes(docs) // (cores * _SHARD_BYTES) + 1)
-    texts = documents.identified(docs).repartitionByRange(shards, *documents.IDENTITY)
-    texts = texts.sortWithinPartitions(*documents.IDENTITY).withColumn("text", documents.valid_text())
+    ranges = documents.identified(docs).repartitionByRange(shards, *IDENTITY)
+    texts = ranges.sortWithinPartitions(*IDENTITY).withColumn("text", documents.valid_text())
+    tokenize = partial(_tokenize_shard, definition, end_id)
     tokenized = documents.stored(texts.mapInArrow(tokenize, _TOKENIZED))
     sizes = dict(tokenized.groupBy("shard").sum("length").collect())
     before = arrays.offsets_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0))])
@@ -149,6 +137,28 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
     return tokenized.withColumn("start", F.col("start") + shift)
 
 
+def _tokenize_shard(
+    definition: str, end_id: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    tokenizer, shard, written = BatchTokenizer(definition), TaskContext.get().partitionId(), 0
+    id_type = "<u2" if max(tokenizer.largest_id, end_id) < 2**16 else "<u4"
+    for batch in gathered(batches, _TOKENIZED_AT_ONCE):
+        ids, offsets = tokenizer.encode(batch["text"])
+        for rows in arrays.slices(np.diff(offsets) + 1, _IDS_PER_BATCH):
+            own = offsets[rows.start : rows.stop + 1]
+            ended = np.insert(ids[own[0] : own[-1]], own[1:] - own[0], end_id).astype(id_type)
+            starts = arrays.offsets_of(np.diff(own) + 1)
+            columns = {
+                "shard": np.full(len(own) - 1, shard, np.int32),
+                "start": written + starts[:-1],
+                "doc_id": batch["doc_id"][rows],
+                "length": np.diff(starts).astype(np.int32),
+                "ids": arrays.byte_strings(ended.view(np.uint8), ended.itemsize * starts),
+            }
+            written += len(ended)
+            yield pa.record_batch(columns)
+
+
 def _ids_of(tokenized: pa.RecordBatch) -> np.ndarray:
     data, offsets = arrays.flat_bytes(tokenized["ids"])
     return data.view(f"<u{offsets[1] // tokenized['length'][0].as_py()}")
@@ -160,7 +170,11 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counts = np.bincount(_ids_of(batch), minlength=len(totals))
         counts[: len(totals)] += totals
         totals = counts
-    yield pa.record_batch({"token": np.flatnonzero(totals), "frequency": totals[totals > 0]})
+    yield _as_rows(totals)
+
+
+def _as_rows(values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"token": np.flatnonzero(values), "frequency": values[values > 0]})
 
 
 def _by_token(table: DataFrame) -> np.ndarray:

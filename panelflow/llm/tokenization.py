@@ -79,11 +79,12 @@ class BatchTokenizer:
         return ids.take(numbers)
 
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
-        """Pieces that each start at a cut are encoded as one text, and told apart by their bytes."""
+        """Pieces that start at a cut are encoded as one text, and told apart by their lengths."""
         data, offsets = arrays.flat_bytes(words)
         calls = [0, *(part.stop for part in arrays.slices(np.diff(offsets), _BYTES_PER_CALL))]
         ids = self._encode_apart(arrays.byte_strings(data, offsets[calls])).flatten().to_numpy()
-        return arrays.lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids]), offsets))
+        token_starts = arrays.offsets_of(self._token_bytes[ids])
+        return arrays.lists(ids, np.searchsorted(token_starts, offsets))
 
     def _encode_apart(self, texts: pa.Array) -> pa.ListArray:
         encoded = [_NO_IDS]
@@ -110,10 +111,10 @@ def _cuts_at_words(tokenizer: Tokenizer) -> bool:
         and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
         and None not in map(tokenizer.token_to_id, pre_tokenizers.ByteLevel.alphabet())
     )
-    return tokenizer.normalizer is None and plain.items() <= splitter.items() and uncut and spelled_out
+    return all((not tokenizer.normalizer, plain.items() <= splitter.items(), uncut, spelled_out))
 
 
 def _word_boundaries(data: np.ndarray) -> np.ndarray:
     blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
     marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    return np.concatenate([blanks[_WORD_STARTS[data[blanks + 1]]], marks[_LETTERS[data[marks - 1]]]])
+    return np.append(blanks[_WORD_STARTS[data[blanks + 1]]], marks[_LETTERS[data[marks - 1]]])

@@ -72,8 +72,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `sample_rows` documents that `labels` marks 0 or 1.
 
-    Spark counts all features and keeps the `max_features` that are most tied to label 1. Only
-    which of those each text has is collected. The loss adds `lasso` times the weights, and `pairing`
+    Spark counts all features and keeps the `max_features` that are most tied to label 1. Only which
+    of those each text has is collected. The loss adds `lasso` times the weights, and `pairing`
     times the mean squared change in the logit of each sentence that names a group, over its swaps.
 
     Without labels the model scores 0.5, and with a single class it has no features. See

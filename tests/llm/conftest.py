@@ -1,9 +1,16 @@
 import pyarrow.parquet as pq
 import pytest
 
+from panelflow.llm.packets import Buckets
 from tests.llm.corpus import CLASHING, ODD_ROWS, make_docs
 
 
+@pytest.fixture
+def two_hops(monkeypatch):
+    """Packets travel in several shuffles, as they do when there are very many buckets."""
+    monkeypatch.setattr(Buckets.__new__, "__defaults__", (3,))
+
+
 @pytest.fixture(scope="session")
 def odd_docs(spark):
     return make_docs(spark, ODD_ROWS, CLASHING)

@@ -26,12 +26,12 @@ def ids_of():
 
 @given(TEXTS)
 def test_splitting_and_merging_agree_with_tiktoken(vocabulary, ids_of, text):
-    words = regex.findall(vocabulary.pattern, text)
-    assert [each for word in words for each in vocabulary.encode_word(word.encode())] == ids_of(text)
+    words = map(str.encode, regex.findall(vocabulary.pattern, text))
+    assert [each for word in words for each in vocabulary.encode_word(word)] == ids_of(text)
 
 
 @pytest.mark.parametrize("block_bytes", [2**25, 40_000])
-def test_odd_rows_are_encoded_and_come_back(odd_docs, vocabulary, ids_of, block_bytes):
+def test_odd_rows_are_encoded_and_come_back(odd_docs, vocabulary, ids_of, block_bytes, two_hops):
     decoded = bpe.decode(bpe.encode(odd_docs, vocabulary, block_bytes), vocabulary)
     expected = [(doc_id, ids_of(text or ""), (text or "").encode()) for doc_id, text in ODD_ROWS]
     assert rows_of(decoded) == in_order(expected)

@@ -3,10 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from panelflow.llm import queries
+from panelflow.llm import queries, queries_sql
 from panelflow.llm.decontamination import find_contamination
 from panelflow.sources.tables import literal_table
-from tests.helpers import in_order, plan_of, rows_of
+from tests.helpers import assert_matches_sql, in_order, plan_of, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_ROWS, SHARED, make_docs, prose, words
 
@@ -39,7 +39,8 @@ def test_all_occurrences_are_found_in_one_pass_or_several(spark, table_bytes):
     docs, benchmark = make_docs(spark, ROWS, CLASHING).coalesce(1), make_benchmark(spark, ITEMS)
     found = find_contamination(docs, benchmark, table_bytes=table_bytes)
     expected = [(doc_id, *brute_force.contamination(text, ITEMS), "own") for doc_id, text in ROWS]
-    assert rows_of(found, "doc_id", "n_words", "hit_words", "item_ids", "hits") == in_order(expected)
+    columns = ("doc_id", "n_words", "hit_words", "item_ids", "hits")
+    assert rows_of(found, *columns) == in_order(expected)
 
 
 def test_empty_tables_hit_nothing(spark, odd_docs, no_docs):
@@ -60,5 +61,7 @@ def test_the_query_reports_on_the_sample_corpus(spark, small_tables, sample_rows
         size, hit, found = brute_force.contamination(text, items)
         digest = brute_force.sha256(",".join(found))
         expected.append((doc_id, size, len(hit), len(found), digest, bool(hit)))
-    assert rows_of(queries.benchmark_overlap(spark, small_tables)) == in_order(expected)
+    overlap = queries.benchmark_overlap(spark, small_tables)
+    assert rows_of(overlap) == in_order(expected)
+    assert_matches_sql(overlap, queries_sql.BENCHMARK_OVERLAP, small_tables)
     assert any(row[-1] for row in expected)

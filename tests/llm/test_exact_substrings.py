@@ -34,6 +34,7 @@ def test_the_index_is_that_of_sorting_all_suffixes(strings):
 @pytest.mark.parametrize("hot_count", [4096, 2])
 def test_removal_is_exact_whether_or_not_minimizers_count_as_common(spark, hot_count):
     fifty = "".join(random.Random(1).choices("abcdefgh", k=50))
+    common = "a line that is in many of the texts here"
     rows = [
         *ODD_ROWS,
         (20, f"<{fifty}>"),
@@ -43,13 +44,13 @@ def test_removal_is_exact_whether_or_not_minimizers_count_as_common(spark, hot_c
         (24, fifty[:25]),
         (25, fifty[25:]),
         (26, "z" * 70),
-        *((30 + n, f"{prose(n % 5, 9)} a line that all share {prose(n % 7, 9)}") for n in range(30)),
+        *((30 + n, f"{prose(n % 5, 9)} {common} {prose(n % 7, 9)}") for n in range(30)),
     ]
     cut = remove_repeated_bytes(make_docs(spark, rows, CLASHING), hot_count=hot_count)
     assert rows_of(cut, "doc_id", "spans", "kept") == in_order(brute_force.repeated_bytes(rows))
 
 
-def test_short_windows_in_texts_of_two_letters(spark):
+def test_short_windows_in_texts_of_two_letters(spark, two_hops):
     draw = random.Random(2)
     rows = [(n // 2, "".join(draw.choices("ab", [4, 1], k=draw.randrange(150)))) for n in range(80)]
     cut = remove_repeated_bytes(make_docs(spark, rows), length=20, hot_count=30)
@@ -63,6 +64,6 @@ def test_an_empty_table_gives_no_rows(no_docs):
 def test_the_query_reports_on_the_sample_corpus(spark, small_tables, sample_rows):
     expected = []
     for doc_id, spans, kept in brute_force.repeated_bytes(sample_rows):
-        removed = sum(stop - start for start, stop in spans)
-        expected.append((doc_id, len(kept) + removed, removed, len(spans), brute_force.sha256(kept)))
+        removed, digest = sum(stop - start for start, stop in spans), brute_force.sha256(kept)
+        expected.append((doc_id, len(kept) + removed, removed, len(spans), digest))
     assert rows_of(queries.repeated_bytes(spark, small_tables)) == in_order(expected)

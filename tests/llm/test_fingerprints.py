@@ -16,7 +16,8 @@ def paragraphs(text):
 
 def test_fingerprints_are_equal_just_when_the_paragraphs_are(spark, no_docs):
     texts = ["a\nb", "b\n\na\n", "a\nb\nb", "a b", "A\nb", "x\n" * 5000 + "y", "y" + "\nx" * 5000]
-    rows = fingerprint_documents(make_docs(spark, [*ODD_ROWS, *enumerate(texts)], CLASHING)).collect()
+    docs = make_docs(spark, [*ODD_ROWS, *enumerate(texts)], CLASHING)
+    rows = fingerprint_documents(docs).collect()
     pairs = {(paragraphs(row.text), row.fingerprint) for row in rows}
     assert len(rows) == len(ODD_ROWS) + len(texts)
     assert len(pairs) == len(dict(pairs)) == len({row.fingerprint for row in rows})

@@ -19,7 +19,7 @@ from tests.helpers import in_order, rows_of
 from tests.llm.corpus import ODD_ROWS
 
 PIECES = [*"ab  \n\n.,'sé×漢1\t\xa0 ", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), min_size=1, max_size=5)
+TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=15).map("".join), min_size=1)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +82,8 @@ def test_odd_rows_come_back_in_order_of_id(spark, odd_docs, tokenizer_file, ids_
 
     stream = [each for row in rows for each in row.ids]
     part = rows_of(read_token_range(spark, path, 15_000, 45_000))
-    assert part[0][0] == 15_000 and [each for _, ids in part for each in ids] == stream[15_000:45_000]
+    assert part[0][0] == 15_000
+    assert [each for _, ids in part for each in ids] == stream[15_000:45_000]
 
     shards = sorted(tmp_path.glob("blocks/*/*.parquet"), key=lambda file: int(file.parent.name[6:]))
     blocks = [block for file in shards for block in pq.ParquetFile(file).read().to_pylist()]
