@@ -27,9 +27,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Each row is judged on its own text; a null or empty one always stays.
     """
-    model = fit_toxicity(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
-    toxic = (F.col("toxicity_score") >= TOXICITY_THRESHOLD) & (F.col("text") != "")
-    return keeping_columns(docs, lambda df: score_toxicity(df, model).where(~toxic.eqNullSafe(True)))
+    model = fit_toxicity(*(read_table(spark, sf_dir, name) for name in ("documents", "labels")))
+    stays = (F.col("toxicity_score") < TOXICITY_THRESHOLD) | (F.coalesce("text", F.lit("")) == "")
+    return keeping_columns(docs, lambda df: score_toxicity(df, model).where(stays))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the passages that a document with a smaller id has too, and count `n_chars` again.
 
-    A row that loses all its words goes. One that loses none, as with a null text or id, is unchanged.
+    A row that loses all its words goes. One that loses none, as with a null text or id, is
+    unchanged.
     """
 
     def cut(df: DataFrame) -> DataFrame:
