@@ -31,9 +31,9 @@ _ROLES = "map<string, struct<dimension: string, total_pair: string, expected: in
 def revision_history(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every `version` of every published value, valid from its release until the next version's.
 
-    A release opens a version only if it changes the value or the flag. So a missing cell withdraws a
-    number, while leaving the series or the year out changes nothing. `change` is the step from the
-    version before.
+    A release opens a version only if it changes the value or the flag. So a missing cell withdraws
+    a number, while leaving the series or the year out changes nothing. `change` is the step from
+    the version before.
     """
     lines = named_lines(archive, study.years).withColumn("moment", F.col("released_at"))
     per_moment = newest_statements(lines, [*BREAKDOWN_KEYS, "moment"], study.years)
@@ -61,8 +61,8 @@ def reconcile_breakdowns(
     """Compare each published flow total with the sum of its parts, per year and `dimension`.
 
     Only the newest published numbers count, never filled gaps. The `status` is ``incomplete`` if a
-    part is lacking, and else ``balanced`` or ``unbalanced``. Each series is filed under the names of
-    the totals that it belongs to, so totals meet their parts in an aggregate and not in a join.
+    part is lacking, and else ``balanced`` or ``unbalanced``. Each series is filed under the names
+    of the totals that it belongs to, so totals meet their parts in an aggregate and not in a join.
     """
     roles = {
         f"{name}={member}": {

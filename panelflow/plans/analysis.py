@@ -149,7 +149,7 @@ def _country_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def _findings(tables: dict[str, DataFrame]) -> DataFrame:
-    """One row per finding and subject. What rests on k-means is an `estimate`, the rest a `value`."""
+    """One row per finding and subject. K-means gives an `estimate`, all else a `value`."""
 
     def finding(rows: DataFrame, subject: str, value="NULL", estimate="NULL") -> DataFrame:
         figures = f"double({value}) AS value", f"double({estimate}) AS estimate"

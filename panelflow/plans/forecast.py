@@ -94,6 +94,16 @@ def report_failed_fits(fits: DataFrame, keys: Sequence[str], folder: Folder) ->
         _log.warning("Some series have no forecast; they are listed in %s", table.folder.path)
 
 
+def checked_forecasts(
+    fits: DataFrame, method: str, details: Sequence[str], years: range, report_folder: str
+) -> DataFrame:
+    """The forecasts of one method's fits to flow series. Any that failed are reported instead."""
+    fits = durable(fits.select(*FLOW_KEYS, *details, "path", F.lit(method).alias("method")))
+    if not forecasting.failed_fits(fits, FLOW_KEYS).isEmpty():
+        report_failed_fits(fits, FLOW_KEYS, Folder(fits.sparkSession, report_folder))
+    return forecasting.forecast_rows(fits, FLOW_KEYS, years, details)
+
+
 def forecast_series(
     series: DataFrame, keys: Sequence[str], report_folder: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

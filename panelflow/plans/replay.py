@@ -16,7 +16,9 @@ _KEYS = (*FLOW_KEYS, "origin")
 _HUGE = 2.0**600
 
 
-def replay_forecasts(series: DataFrame, origins: range, horizon: int, report_folder: str) -> DataFrame:
+def replay_forecasts(
+    series: DataFrame, origins: range, horizon: int, report_folder: str
+) -> DataFrame:
     """Fill, choose a model and forecast as of each origin year, beside the `actual` later values.
 
     Gaps are filled anew for each origin, since a fill from the whole series would leak the future.
@@ -24,7 +26,7 @@ def replay_forecasts(series: DataFrame, origins: range, horizon: int, report_fol
     `horizon_rmse`. Fits without a finite result are listed in ``failed_fits``.
     """
     reports = Folder(series.sparkSession, report_folder)
-    dated = series.select(*FLOW_KEYS, "years", "values", F.posexplode("years").alias("last", "origin"))
+    dated = series.select("*", F.posexplode("years").alias("last", "origin"))
     dated = dated.where(F.col("origin").isin(*origins))
     actuals = f"""transform(sequence(origin + 1, origin + {horizon}),
         year -> get(values, int(array_position(years, year)) - 1)) AS actuals"""

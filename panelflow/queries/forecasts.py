@@ -11,11 +11,16 @@ from panelflow.runtime import scratch_folder
 from panelflow.schema import FACT_FORECAST, FACT_MIGRATION
 from panelflow.sources.folders import Folder
 from panelflow.sources.tables import TableFolder
-from panelflow.study import COVARIATES, DEFAULT_STUDY, FLOWS
+from panelflow.study import ARIMA, COVARIATES, DEFAULT_STUDY, FLOWS, HOLT, RANDOM_FOREST
 
 _YEARS = DEFAULT_STUDY.forecast_years
 
 
+def _forecasts(fits: DataFrame, method: str, *details: str) -> DataFrame:
+    reports = scratch_folder(fits.sparkSession, "reports")
+    return forecast.checked_forecasts(fits, method, details, _YEARS, reports)
+
+
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flow series that are long enough to forecast, with their validation rows marked."""
     return forecasting.holdout_split(member_series(spark, data_dir, FLOWS), FLOW_KEYS)
@@ -24,14 +29,13 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_arima(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five years of ARIMA(1,1,1) forecasts for every flow series."""
     fits = forecasting.arima_fits(member_series(spark, data_dir, FLOWS), FLOW_KEYS, len(_YEARS))
-    details = ("history", *arima.PARAMETERS, "loglik")
-    return forecasting.forecast_rows(fits, FLOW_KEYS, _YEARS, details)
+    return _forecasts(fits, ARIMA, "history", *arima.PARAMETERS, "loglik")
 
 
 def forecast_holt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five years of Holt's trend for every flow series."""
     fits = forecasting.holt_fits(member_series(spark, data_dir, FLOWS), FLOW_KEYS, len(_YEARS))
-    return forecasting.forecast_rows(fits, FLOW_KEYS, _YEARS, ("history", *holt.PARAMETERS, "sse"))
+    return _forecasts(fits, HOLT, "history", *holt.PARAMETERS, "sse")
 
 
 def select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +83,7 @@ def align_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five years of forecasts from one random forest per flow series."""
     fits = covariates.forest_fits(member_series(spark, data_dir, FLOWS + COVARIATES), _YEARS)
-    return forecasting.forecast_rows(fits, FLOW_KEYS, _YEARS, ("low", "high"))
+    return _forecasts(fits, RANDOM_FOREST, "low", "high")
 
 
 def backtest_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,7 +59,8 @@ WITH flows AS ({MERGE_RELEASE}), indicators AS ({MERGE_INDICATOR_RELEASE}), fore
     UNION ALL BY NAME SELECT country_id, 5 AS forecasts FROM forecast_series
     JOIN (SELECT code, min(country_id) AS country_id FROM dim_country GROUP BY code) USING (code)
 )
-SELECT country_id, count(migration_id) AS migration_rows, count(indicator_fact_id) AS indicator_rows,
+SELECT country_id, count(migration_id) AS migration_rows,
+       count(indicator_fact_id) AS indicator_rows,
        coalesce(sum(forecasts), 0)::BIGINT AS forecast_rows,
        count(*) FILTER (action = 'inserted') AS inserted,
        count(*) FILTER (action = 'updated') AS updated, coalesce(sum(net), 0)::BIGINT AS net,

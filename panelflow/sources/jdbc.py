@@ -136,12 +136,13 @@ class Database:
         self.execute(f'ALTER TABLE {table.name} ADD PRIMARY KEY ("{table.primary_key}")')
 
     def _writable_parts(self, table: Table, rows: DataFrame) -> Iterator[DataFrame]:
-        """Spark sends Derby a null text as a CLOB, which a VARCHAR refuses; so those are left out."""
+        """Spark sends Derby a null text as a CLOB, which a VARCHAR refuses; so it is left out."""
         optional = [f.name for f in table.fields if f.nullable and f.max_length and self.is_derby]
         for nulls in product((True, False), repeat=len(optional)):
             pattern = dict(zip(optional, nulls, strict=True))
             conditions = (f"isnull({name}) = {null}" for name, null in pattern.items())
-            yield rows.where(" AND ".join(["true", *conditions])).drop(*filter(pattern.get, pattern))
+            matching = rows.where(" AND ".join(["true", *conditions]))
+            yield matching.drop(*filter(pattern.get, pattern))
 
     def _write(self, table: Table, rows: DataFrame, mode: str) -> None:
         writer = rows.write.options(batchsize=BATCH_SIZE, numPartitions=self.connections)

@@ -88,9 +88,9 @@ def read_published_files(
     With `need_all`, a folder of downloads that lacks one of them is an error, since a forgotten or
     misnamed file would otherwise pass for a dataset without data.
 
-    `line_no` counts from 1 for the header; in piece n, it counts from n * 10**10 + 1. The lines land
-    in Parquet in the shared folder first. Each file is so unzipped exactly once, and all later work
-    is spread over the cluster even if one file holds most of the lines.
+    `line_no` counts from 1 for the header; in piece n, it counts from n * 10**10 + 1. The lines
+    land in Parquet in the shared folder first. Each file is so unzipped exactly once, and all later
+    work is spread over the cluster even if one file holds most of the lines.
     """
     root = Folder(spark, folder)
     if (root / _MANIFEST).exists():

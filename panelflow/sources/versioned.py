@@ -73,8 +73,10 @@ class VersionedTable:
 
     def read_parts(self, wanted: Callable[[str], bool]) -> DataFrame:
         """The rows of the parts with a wanted name. The files of the others are not even listed."""
-        paths = [folder.path for name, folder in self._parts()[0] if wanted(name)]
-        return self._scan(paths, self.schema)
+        live = self._parts()[0]
+        if any(name is None for name, _ in live):
+            raise ValueError(f"{self.folder.path} has rows outside any part; replace it first")
+        return self._scan([folder.path for name, folder in live if wanted(name)], self.schema)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its content. Returns them as read back."""
@@ -99,7 +101,7 @@ class VersionedTable:
         pending.rename(segment)
         return segment
 
-    def _parts(self) -> tuple[list[tuple[str, Folder]], list[Folder]]:
+    def _parts(self) -> tuple[list[tuple[str | None, Folder]], list[Folder]]:
         """The folders that count, each with its part's name, and those that a revision replaced."""
         live, outdated, revised = [], [], set()
         for segment in reversed(self.segments()):
@@ -109,6 +111,8 @@ class VersionedTable:
                 elif name.startswith(f"{PART}="):
                     live.append((name.removeprefix(f"{PART}="), segment / name))
                     revised |= {name} if segment.path.endswith(_REVISION) else set()
+                elif name.endswith(".parquet"):
+                    live.append((None, segment / name))
         return live, outdated
 
     def _scan(self, paths: Sequence[str], schema: StructType | str | None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Series that stay current as new releases arrive: their headers in one folder, lines in another."""
+"""Series that stay current as releases arrive: headers in one folder, lines in another."""
 
 from abc import abstractmethod
 
@@ -14,13 +14,14 @@ from panelflow.streaming.state import KeyedTable
 from panelflow.study import DEFAULT_STUDY, Study
 
 _STATEMENT = "year int, value double, flag string, file_id bigint, released_at timestamp_ntz"
+_FILL = "filled double, is_interpolated boolean"
 
 
 class _ReleaseJob(StreamJob):
     """A job over lines whose files are described by the Parquet rows below the folder `files`.
 
-    That folder may grow at any time. Lines of a file that it does not describe yet wait in the table
-    `pending`, and count as soon as it does.
+    That folder may grow at any time. Lines of a file that it does not describe yet wait in the
+    table `pending`, and count as soon as it does.
     """
 
     def __init__(self, spark: SparkSession, files: str, location: str):
@@ -34,7 +35,7 @@ class _ReleaseJob(StreamJob):
         """Bring the table up to date with the lines whose files are known."""
 
     def arrivals(self, inbox: str) -> DataFrame:
-        """The lines, and a blank one for each new file, so that a late header starts an instalment."""
+        """The lines, and a blank one for each new file, so that a late header wakes the job."""
         announced = self.follow(self.files, FILES_SCHEMA).select("file_id")
         return super().arrivals(inbox).unionByName(announced, allowMissingColumns=True)
 
@@ -59,7 +60,9 @@ def _newest(statements: DataFrame, keys: list[str]) -> DataFrame:
 class NewestValues(_ReleaseJob):
     """Keeps the newest published value of every series and year in the table ``newest_values``."""
 
-    def __init__(self, spark: SparkSession, files: str, location: str, study: Study = DEFAULT_STUDY):
+    def __init__(
+        self, spark: SparkSession, files: str, location: str, study: Study = DEFAULT_STUDY
+    ):
         super().__init__(spark, files, location)
         self.years = study.years
         schema = f"dataset string, series string, {_STATEMENT}"
@@ -84,7 +87,7 @@ class FilledSeries(_ReleaseJob):
     def __init__(self, members: DataFrame, files: str, location: str, study: Study = DEFAULT_STUDY):
         super().__init__(members.sparkSession, files, location)
         self.members, self.study = members, study
-        schema = f"measure string, code string, {_STATEMENT}, filled double, is_interpolated boolean"
+        schema = f"measure string, code string, {_STATEMENT}, {_FILL}"
         self.table = KeyedTable(self.folder / "filled_series", schema, series.COUNTRY_KEYS)
 
     def absorb_release(self, archive: Archive) -> None:

@@ -31,7 +31,7 @@ class KeyedTable:
         return self._table.read()
 
     def update(self, changes: DataFrame, reduce: Callable[[DataFrame, list], DataFrame]) -> None:
-        """Replace the touched buckets by what `reduce` makes of their rows and the changes together.
+        """Replace the touched buckets by what `reduce` makes of their rows and the changes.
 
         `reduce` gets the columns to group by, and must leave rows without a change as they are.
         The changes should already be reduced themselves, so that no key is hot.

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds at scale."""
 
 import re
+from unittest import mock
 
 import pytest
 
@@ -79,7 +80,9 @@ def test_series_are_chosen_and_filled_in_one_combining_shuffle(spark, small_tabl
 
 
 def test_forests_read_the_lines_once_and_are_grown_once(spark, small_tables):
-    plan = plan_of(forecasts.forecast_random_forest(spark, small_tables))
+    with mock.patch("panelflow.plans.forecast.durable", wraps=durable) as storing:
+        rows = forecasts.forecast_random_forest(spark, small_tables)
+    plan = plan_of(storing.call_args.args[0]) + plan_of(rows)
     assert plan.count("stat_lines.parquet") == plan.count("ArrowEvalPython") == 1
 
 

@@ -55,6 +55,11 @@ def test_a_revision_replaces_only_the_parts_that_it_names(spark, table):
     assert rows_of(table.read_parts(lambda name: name == "1")) == [(13,), (14,)]
     assert [folder.path[-1] for folder in table.superseded()] == ["1", "1"]
 
+    table.append(spark.range(1))
+    assert table.read().count() == 7
+    with pytest.raises(ValueError, match="outside any part"):
+        table.read_parts(bool)
+
 
 def greatest(rows, keys):
     return rows.groupBy(*keys).agg(F.max("value").alias("value"))
