@@ -61,7 +61,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 25
     spark, windows = docs.sparkSession, _Windows(length)
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
     expected = 2 * documents.corpus_bytes(docs) / (windows.per_piece + 1)
-    shared = repeated_seeds(texts, windows.find_seeds, "start int", expected, hot_count)
+    shared = repeated_seeds(texts, windows.find_seeds, "start int", expected, "doc_id", hot_count)
     place = F.when(F.col("hot"), F.bitwise_not("start")).otherwise(F.col("start"))
     wanted = stored(per_document(shared, place, "places"))
 

@@ -12,6 +12,7 @@ as one passage whatever their sources. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -61,7 +62,8 @@ def remove_repeated_passages(
     """
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
     expected = documents.corpus_bytes(docs) / _BYTES_PER_SEED
-    seeds = stored(repeated_seeds(texts, _find_seeds, _SEED_COLUMNS, expected))
+    find = partial(_find_seeds, min_words)
+    seeds = stored(repeated_seeds(texts, find, _SEED_COLUMNS, expected, across="doc_id"))
     # Edits destroy seeds, and a chain grows when it is aligned; so far shorter ones are tried.
     chained = _matches(seeds).mapInArrow(lambda rows: _chain(rows, min_words // 3), _CHAINS)
     excerpts = _with_excerpts(stored(chained), texts)
@@ -74,15 +76,25 @@ def remove_repeated_passages(
     return cut.withColumns({"text": text, **columns}).drop(name)
 
 
-def _find_seeds(texts: pa.Array) -> tuple[np.ndarray, dict]:
+def _find_seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
     words = Words.of(texts)
     hashes = arrays.hash_windows(words.hashes(), _SEED_WORDS)
     counts = np.maximum(words.counts - _SEED_WORDS - _SEEDS_PER_WINDOW + 2, 0)
-    least = arrays.window_minima(hashes, _SEEDS_PER_WINDOW)[arrays.ranges(words.offsets[:-1], counts)]
+    windows = arrays.ranges(words.offsets[:-1], counts)
+    least = arrays.window_minima(hashes, _SEEDS_PER_WINDOW)[windows]
     firsts = least[arrays.run_offsets(least)[:-1]].astype(np.int64)
-    rows, lasts = words.text_of(firsts), firsts + _SEED_WORDS - 1
+    rows, keys = words.text_of(firsts), hashes[firsts].view(np.int64)
+
+    # A stutter gives the same seed again and again. Those that cover it are kept, and numbered by
+    # their distance from its start, so that they match in order and only as far as the source goes.
+    runs = arrays.run_offsets(keys, rows)
+    repeats = arrays.ranges(np.zeros_like(runs[1:]), np.diff(runs))
+    distances = firsts - np.repeat(firsts[runs[:-1]], np.diff(runs))
+    periods = np.maximum(distances // np.maximum(repeats, 1), 1)
+    kept = repeats % (_SEEDS_PER_WINDOW // periods) == 0
+    rows, firsts, lasts = rows[kept], firsts[kept], firsts[kept] + _SEED_WORDS - 1
     return rows, {
-        "key": hashes[firsts].view(np.int64),
+        "key": (keys + np.minimum(distances, min_words))[kept],
         "word": (firsts - words.offsets[rows]).astype(np.int32),
         "byte": (words.starts[firsts] - words.text_offsets[rows]).astype(np.int32),
         "size": (words.starts[lasts] + words.lengths[lasts] - words.starts[firsts]).astype(np.int32),
@@ -92,7 +104,10 @@ def _find_seeds(texts: pa.Array) -> tuple[np.ndarray, dict]:
 def _matches(seeds: DataFrame) -> DataFrame:
     """For each document, its seeds that an earlier one has, each with its first occurrence."""
     first = F.min(F.struct(*IDENTITY, "word", "byte", "size")).alias("first")
-    pairs = seeds.join(seeds.groupBy("key").agg(first), "key").where("first.doc_id < doc_id")
+    firsts = seeds.groupBy("key").agg(first, F.max("doc_id").alias("last_id"))
+    # Stored first, so that adaptive execution is free to split a hot key's side of the join.
+    firsts = stored(firsts.where("first.doc_id < last_id").drop("last_id"))
+    pairs = seeds.join(firsts, "key").where("first.doc_id < doc_id")
     match = F.struct(
         F.col("first.doc_id").alias("source_id"),
         F.col("first.text_hash").alias("source_hash"),
@@ -170,9 +185,9 @@ def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     size = lead + F.col("stop_byte") - F.col("first_byte") + _MARGIN_BYTES
     excerpt = F.substring("text", F.col("first_byte") - lead + 1, size)
     chain = F.struct("source_id", "anchors", lead.alias("lead"), excerpt.alias("excerpt"))
-    sources = texts.toDF("source_id", "source_hash", "text")
-    sources = sources.dropDuplicates(["source_id", "source_hash"])
-    return per_document(chains.join(sources, ["source_id", "source_hash"]), chain, "chains")
+    key = ["source_id", "source_hash"]
+    sources = texts.toDF(*key, "text").join(chains.select(key).distinct(), key, "left_semi")
+    return per_document(chains.join(stored(sources.dropDuplicates(key)), key), chain, "chains")
 
 
 class _Passage(NamedTuple):

@@ -1,4 +1,4 @@
-"""Sifting the seeds of a corpus for those that occur more than once."""
+"""Sifting the seeds of a corpus for those that several documents have."""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -20,16 +20,18 @@ def repeated_seeds(
     find: Callable[[pa.Array], tuple[np.ndarray, dict]],
     columns: str,
     expected: float,
+    across: str,
     hot_count: int = 256,
 ) -> DataFrame:
     """The document's identity, the `key` and the further `columns` of each seed whose key repeats.
 
-    `docs` is an `identified` table. `find` takes texts and gives, for each of their seeds, the row
-    of its text and its columns. About `expected` seeds are found in all.
+    `docs` is an `identified` table, and a key repeats if it is found under several values of the
+    column `across`. `find` takes texts and gives, for each of their seeds, the row of its text and
+    its columns. About `expected` seeds are found in all.
 
-    Most seeds are unique and never become a row. A key with more than `hot_count` seeds is marked
-    as `hot`. Wherever that many meet on their way, one goes on to tell the key's bucket and the
-    others stay, so no bucket gets more than a bounded share of a key.
+    Most seeds are unique and never become a row. A key with more than `hot_count` seeds is always
+    kept, and marked as `hot`. Wherever that many meet on their way, one goes on to tell the key's
+    bucket and the others stay, so no bucket gets more than a bounded share of a key.
     """
     limit_batches(docs.sparkSession)
     buckets = Buckets(task_count(docs.sparkSession, expected, _SEEDS_PER_BUCKET))
@@ -40,9 +42,9 @@ def repeated_seeds(
         return pa.record_batch(holders | values | {"hot": np.zeros(len(rows), bool)})
 
     def forward(kind: str, seeds: pa.RecordBatch, home: int, hop: int) -> list[pa.RecordBatch]:
-        seeds, _, firsts = _tally(seeds, hot_count)
+        seeds, order, runs = _tally(seeds, hot_count)
         stays = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
-        stays[firsts] = False
+        stays[order[runs[:-1]]] = False
         targets = np.where(stays, home, buckets.of(seeds["key"].to_numpy()))
         return [buckets.send(seeds, targets, home, kind, hop)]
 
@@ -52,7 +54,11 @@ def repeated_seeds(
             yield from forward("seeds", seeds, buckets.home(number), 0)
 
     def keep_repeated(arrived: pa.Table) -> pa.RecordBatch:
-        seeds, repeated, _ = _tally(unpack(arrived["packet"]).drop_columns("bucket"), hot_count)
+        seeds, order, runs = _tally(unpack(arrived["packet"]).drop_columns("bucket"), hot_count)
+        holders, sizes = seeds[across].to_numpy()[order], np.diff(runs)
+        strangers = arrays.offsets_of(holders != np.repeat(holders[runs[:-1]], sizes))
+        repeated = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
+        repeated[order[np.repeat(np.diff(strangers[runs]) > 0, sizes)]] = True
         return seeds.filter(repeated)
 
     # In a fixed order, a task that is run again sends each seed where it sent it before.
@@ -62,12 +68,11 @@ def repeated_seeds(
 
 
 def _tally(seeds: pa.RecordBatch, hot_count: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
-    """The seeds with `hot` brought up to date, which of them repeat, and one row of each key."""
+    """The seeds with `hot` brought up to date, their order by key, and the runs of each key."""
     keys = seeds["key"].to_numpy()
     order = np.argsort(keys)
     runs = arrays.run_offsets(keys[order])
     weights = np.where(seeds["hot"].to_numpy(zero_copy_only=False)[order], hot_count + 1, 1)
-    counts = np.empty(len(keys), np.int64)
-    counts[order] = np.repeat(np.diff(arrays.offsets_of(weights)[runs]), np.diff(runs))
-    marked = seeds.drop_columns("hot").append_column("hot", pa.array(counts > hot_count))
-    return marked, counts > 1, order[runs[:-1]]
+    hot = np.zeros(len(keys), bool)
+    hot[order[np.repeat(np.diff(arrays.offsets_of(weights)[runs]) > hot_count, np.diff(runs))]] = 1
+    return seeds.drop_columns("hot").append_column("hot", pa.array(hot)), order, runs
