@@ -25,7 +25,8 @@ def _downward(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least"))
+    """Stored, so that adaptive execution is free to split the edges of a hub in the join."""
+    return stored(edges.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("least")))
 
 
 def _large_stars(edges: DataFrame) -> DataFrame:
