@@ -8,6 +8,8 @@ from typing import NamedTuple
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.25
 _FRUITLESS_EDITS = 3
+# A longer stretch that matches has anchors of its own.
+_LONGEST_EXTENSION = 256
 _NO_CHAIN = (float("-inf"), -1)
 
 
@@ -121,11 +123,10 @@ def align(
     edit_cost = 1 / max(1 - min_identity, 1e-9)
 
     def extended(first: Anchor, last: Anchor, edits: int) -> Alignment:
-        before, after = source[: first.source_start][::-1], source[last.source_stop :]
-        left = text[max(first.start - 2 * len(before), 0) : first.start][::-1]
-        right = text[last.stop : last.stop + 2 * len(after)]
-        back, left_edits = extension(left, before, edit_cost)
-        ahead, right_edits = extension(right, after, edit_cost)
+        before = _before(text, first.start), _before(source, first.source_start)
+        after = _after(text, last.stop), _after(source, last.source_stop)
+        back, left_edits = extension(*before, edit_cost)
+        ahead, right_edits = extension(*after, edit_cost)
         return Alignment(first.start - back, last.stop + ahead, left_edits + edits + right_edits)
 
     first, edits = chain[0], 0
@@ -140,6 +141,14 @@ def align(
     yield extended(first, chain[-1], edits)
 
 
+def _before(words: list, place: int) -> list:
+    return words[max(place - _LONGEST_EXTENSION, 0) : place][::-1]
+
+
+def _after(words: list, place: int) -> list:
+    return words[place : place + _LONGEST_EXTENSION]
+
+
 def _wavefronts(first: Sequence, second: Sequence) -> Iterator[dict[int, int]]:
     """For 0, 1, 2, ... edits, how far into `first` each diagonal gets (Ukkonen, 1985)."""
     front, size, other_size = {0: -1}, len(first), len(second)

@@ -8,7 +8,8 @@
 4. Chains are aligned word by word with an excerpt of their source, and extended at both ends.
 
 Parts of a passage may have first appeared in different documents, so overlapping alignments count
-as one passage whatever their sources. Words are compared by 64-bit hashes.
+as one passage whatever their sources. One that is barely long enough can still be missed, if all its
+seeds first appeared in shorter ones. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -50,8 +51,8 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Cut the passages of at least `min_words` words that align with documents of smaller id.
 
-    The identity of an alignment is one minus its word edits per word. Case in A-Z, ASCII punctuation
-    and spacing are ignored, and no gap of more than `max_gap` words is bridged.
+    The identity of an alignment is one minus its word edits per word. Case in A-Z, ASCII
+    punctuation and spacing are ignored, and no gap of more than `max_gap` words is bridged.
 
     Returns every row with the cut `text`, and with `n_words` (before the cut), `n_removed` and
     `passages` in place of any columns of these names. A passage runs from word `start` to before
@@ -87,17 +88,19 @@ def _find_seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
 
     # A stutter gives the same seed again and again. Those that cover it are kept, and numbered by
     # their distance from its start, so that they match in order and only as far as the source goes.
+    # Once a stutter is long enough to be a passage, it matches one of any length.
     runs = arrays.run_offsets(keys, rows)
     repeats = arrays.ranges(np.zeros_like(runs[1:]), np.diff(runs))
     distances = firsts - np.repeat(firsts[runs[:-1]], np.diff(runs))
     periods = np.maximum(distances // np.maximum(repeats, 1), 1)
     kept = repeats % (_SEEDS_PER_WINDOW // periods) == 0
     rows, firsts, lasts = rows[kept], firsts[kept], firsts[kept] + _SEED_WORDS - 1
+    stops = words.starts[lasts] + words.lengths[lasts]
     return rows, {
-        "key": (keys + np.minimum(distances, min_words))[kept],
+        "key": (keys + np.minimum(distances, min_words - _SEED_WORDS))[kept],
         "word": (firsts - words.offsets[rows]).astype(np.int32),
         "byte": (words.starts[firsts] - words.text_offsets[rows]).astype(np.int32),
-        "size": (words.starts[lasts] + words.lengths[lasts] - words.starts[firsts]).astype(np.int32),
+        "size": (stops - words.starts[firsts]).astype(np.int32),
     }
 
 
@@ -164,11 +167,12 @@ def _chains_of(runs: list) -> Iterator[_Chain]:
     for source, places in by_source.items():
         for anchors in alignment.chains(sorted(places)):
             first, last = anchors[0], anchors[-1]
-            yield _Chain(first.start, last.stop, *source, places[first][0], places[last][1], anchors)
+            excerpt = places[first][0], places[last][1]
+            yield _Chain(first.start, last.stop, *source, *excerpt, anchors)
 
 
 def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[list[Span]]:
-    """The groups of overlapping spans that are long enough, without spans that lie inside others."""
+    """The groups of overlapping spans that are long enough, less the spans inside others."""
     groups, reached = [], 0
     for span in sorted(spans, key=lambda span: (span.start, -span.stop, span)):
         if span.start >= reached:
@@ -238,7 +242,7 @@ class _Cutter(NamedTuple):
 
 
 def _excerpts(chains: pa.StructArray) -> Iterator[tuple[int, list[Anchor], list[int]]]:
-    """Each chain's source id, its anchors counted from the excerpt's start, and that one's words."""
+    """Each chain's source id, its anchors counted within the excerpt, and that one's words."""
     source_ids, anchors, leads, excerpts = chains.flatten()
     words = Words.of(excerpts)
     hashes = words.hashes()
