@@ -9,7 +9,6 @@ twice or four times, or that it recurs as one word in a hundred. No weight is ne
 words cannot outweigh an insult.
 """
 
-import re
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -19,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.functions.lookups import nested_literal
 from panelflow.llm import arrays, training
 from panelflow.llm.batches import gathered, text_slices
 from panelflow.llm.documents import over_texts, stored, valid_text
@@ -108,28 +108,24 @@ def counterfactuals(docs: DataFrame, identity_terms: Sequence[Sequence[str]]) ->
 
     The n-th version moves every term n places on in its line. A sentence's `share`s add up to 1.
     """
-    places = {term: (line, place) for line in identity_terms for place, term in enumerate(line)}
-    terms = re.compile(rf"\b(?:{'|'.join(map(re.escape, places)) or '(?!)'})\b")
     versions = max(max(map(len, identity_terms), default=0) - 1, 1)
+    stand_ins = {
+        term: [line[(place + shift) % len(line)] for shift in range(1, versions + 1)]
+        for line in identity_terms
+        for place, term in enumerate(line)
+    }
+    table = nested_literal(stand_ins, "map<string, array<string>>")
 
-    def swap(sentence: str, shift: int) -> str:
-        def other(term: re.Match) -> str:
-            line, place = places[term[0]]
-            return line[(place + shift) % len(line)]
-
-        return terms.sub(other, sentence)
-
-    def swap_all(sentences: pa.Array, shifts: pa.Array) -> pa.Array:
-        return pa.array(map(swap, sentences.to_pylist(), shifts.to_pylist()), pa.string())
+    def swap(part: Column) -> Column:
+        return F.coalesce(F.try_element_at(table, part)[F.col("version")], part)
 
     sentences = docs.select(F.explode(F.split(F.lower("text"), _SENTENCE_END)).alias("sentence"))
-    naming = F.arrays_overlap(F.split("sentence", r"[^\p{L}\p{N}]+"), F.lit(list(places)))
-    shifts = F.explode(F.sequence(F.lit(1), F.lit(versions)))
-    swapped = over_texts(swap_all, "string", F.col("sentence"), F.col("shift"))
+    parts = F.split("sentence", r"(?U)\b")
+    swapped = F.array_join(F.transform(parts, swap), "").alias("swapped")
     return (
-        sentences.where(naming)
-        .withColumn("shift", shifts)
-        .select("sentence", swapped.alias("swapped"), F.lit(1 / versions).alias("share"))
+        sentences.where(F.exists(parts, lambda part: part.isin(*stand_ins)))
+        .withColumn("version", F.explode(F.sequence(F.lit(0), F.lit(versions - 1))))
+        .select("sentence", swapped, F.lit(1 / versions).alias("share"))
     )
 
 
