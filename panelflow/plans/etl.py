@@ -68,7 +68,7 @@ def load(
     )
     warehouse.record(LOAD_STARTED)
     set_aside = [partial(warehouse.quarantine(f.name).replace, rejected[f]) for f in OBSERVED]
-    run_together(spark, [partial(warehouse.load, tables), *set_aside])
+    run_together(spark, [partial(warehouse.load, tables, ordered=True), *set_aside])
     warehouse.record(LOAD_FINISHED)
 
 

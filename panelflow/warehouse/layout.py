@@ -13,15 +13,17 @@ def part_of(fact: Table) -> Column:
     return F.concat_ws("-", *ids).alias(PART)
 
 
-def laid_out(rows: DataFrame, table: Table) -> DataFrame:
+def laid_out(rows: DataFrame, table: Table, ordered: bool = False) -> DataFrame:
     """A fact's rows arranged so that selective reads skip most files; a dimension's as they are.
 
     Flow types, indicators and sources are few, so each combination is a part with its own folder.
     Within those, files hold ranges of country and time. Parquet's statistics then rule out the
     other files. The primary key comes last in the ranges, so that even a country with a third of
     the rows spans many tasks. The ranges come from a sample, so `rows` should be cheap to read.
+    Rows that are already `ordered` in this way are not shuffled again.
     """
     if not table.dimensions:
         return rows
     order = [PART, "country_id", "time_id", table.primary_key]
-    return rows.select("*", part_of(table)).repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = rows.select("*", part_of(table))
+    return (parts if ordered else parts.repartitionByRange(*order)).sortWithinPartitions(*order)

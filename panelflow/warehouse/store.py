@@ -56,9 +56,9 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.storage(table).read()
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, ordered: bool = False) -> DataFrame:
         """Swap the table's whole content in one step, and return it as read back."""
-        stored = self.storage(table).replace(laid_out(rows.select(*table.columns), table))
+        stored = self.storage(table).replace(laid_out(rows.select(*table.columns), table, ordered))
         self._update_catalog(table)
         return stored
 
@@ -75,10 +75,10 @@ class Warehouse:
         self._update_catalog(fact)
         return stored
 
-    def load(self, tables: Mapping[Table, DataFrame]) -> Self:
+    def load(self, tables: Mapping[Table, DataFrame], ordered: bool = False) -> Self:
         """Replace several tables. No fact is written until all the dimensions are in place."""
         for group in load_order(tables):
-            run_together(self.spark, [partial(self.replace, t, tables[t]) for t in group])
+            run_together(self.spark, [partial(self.replace, t, tables[t], ordered) for t in group])
         return self
 
     def copy_from(self, store: TableStore, tables: Sequence[Table] = TABLES) -> Self:

@@ -66,7 +66,7 @@ def test_a_refresh_resumes_after_a_stop_in_every_stage(spark, downloads, tmp_pat
     def run():
         return refresh.run_full_refresh(spark, downloads, location, output)
 
-    with stopping_at(Warehouse, "replace", lambda _, table, rows: table == FACT_INDICATOR):
+    with stopping_at(Warehouse, "replace", lambda _, table, *rest: table == FACT_INDICATOR):
         pytest.raises(Stopped, run)
     assert not warehouse.has_reached(etl.LOAD_FINISHED) and not Path(output).exists()
 
