@@ -5,7 +5,8 @@ equal windows always meet in the same small collection:
 
 1. Each window of `length` bytes is named by its minimizer, the substring of two thirds that length
    with the least hash. Neighbouring windows with the same minimizer form a piece. A piece whose
-   minimizer occurs nowhere else can share no window, and is left out.
+   minimizer occurs in no other text can share no window, and is left out. So are later copies of a
+   whole text, which lose all their windows to the first.
 2. The other pieces are shuffled by minimizer. Equal ones are combined first, and those with a very
    common minimizer are split into single windows that go by their own hash.
 3. `bwt.build_index` sorts the suffixes of each collection. Those in a run with common prefixes of
@@ -48,10 +49,10 @@ _RESULT = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kep
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 256) -> DataFrame:
     """Cut each byte covered by `length` bytes that also stand in a document with a smaller id.
 
-    Texts are taken as UTF-8 and judged as they came in. Adds `n_bytes`, `spans` (the maximal removed
-    runs, from `start` to before `stop`) and `kept` (the other bytes, which may split a character),
-    in place of any columns of these names. A minimizer is very common if it has more than
-    `hot_count` pieces; that changes only how the work is spread.
+    Texts are taken as UTF-8 and judged as they came in. Adds `n_bytes`, `spans` (the maximal
+    removed runs, from `start` to before `stop`) and `kept` (the other bytes, which may split a
+    character), in place of any columns of these names. A minimizer is very common if it has more
+    than `hot_count` pieces; that changes only how the work is spread.
 
     Every row is returned. A null text counts as empty. Rows with the same id take nothing from each
     other, and a row without an id neither loses bytes nor takes any from others.
@@ -60,10 +61,15 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 25
         raise ValueError(f"length must be from {_LENGTHS[0]} to {_LENGTHS[-1]}")
     spark, windows = docs.sparkSession, _Windows(length)
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
-    expected = 2 * documents.corpus_bytes(docs) / (windows.per_piece + 1)
-    shared = repeated_seeds(texts, windows.find_seeds, "start int", expected, "doc_id", hot_count)
+    digest, size = F.unhex(F.sha2("text", 256)), F.octet_length("text")
+    digests = stored(texts.select(*IDENTITY, digest.alias("digest"), size.alias("size")))
+    copies = stored(_later_copies(digests))
+
+    expected = 2 * (digests.agg(F.sum("size")).first()[0] or 0) / (windows.per_piece + 1)
+    find = windows.find_seeds
+    shared = repeated_seeds(texts, find, "start int", expected, "text_hash", hot_count)
     place = F.when(F.col("hot"), F.bitwise_not("start")).otherwise(F.col("start"))
-    wanted = stored(per_document(shared, place, "places"))
+    wanted = stored(per_document(shared, place, "places").join(copies, list(IDENTITY), "left_anti"))
 
     count = wanted.agg(F.sum(F.size("places"))).first()[0] or 0
     buckets = packets.Buckets(documents.task_count(spark, count, _PIECES_PER_BUCKET))
@@ -74,17 +80,26 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 25
 
     name = documents.unused_name()
     judged = stored(per_document(verdicts, F.struct("start", "windows", "twin"), "verdicts"))
-    cut = documents.over_texts(windows.cut, _RESULT, documents.text_bytes(), F.col(name).verdicts)
+    judged = judged.unionByName(copies, allowMissingColumns=True)
+    findings = F.col(name)["verdicts"], F.col(name)["is_copy"].isNotNull()
+    cut = documents.over_texts(windows.cut, _RESULT, documents.text_bytes(), *findings)
     return documents.with_fields(documents.attach(docs, judged, name), cut).drop(name)
 
 
+def _later_copies(digests: DataFrame) -> DataFrame:
+    extents = digests.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count("*").alias("n"))
+    later = digests.join(stored(extents.where("n > 1")), "digest").where("doc_id > least")
+    return later.select(*IDENTITY, F.lit(True).alias("is_copy")).distinct()
+
+
 def _index_files(spark: SparkSession) -> Callable[[], BinaryIO]:
     """How tasks open an index's file: unnamed in the shared folder if that is a mounted one.
 
-    An object store cannot rewrite a file for every column, so there the bounded index stays in memory.
+    An object store cannot rewrite a file for every column, so there the index stays in memory.
     """
     shared = urlparse(Folder(spark, shared_folder(spark)).absolute())
-    return partial(tempfile.TemporaryFile, dir=shared.path) if shared.scheme == "file" else io.BytesIO
+    mounted = partial(tempfile.TemporaryFile, dir=shared.path)
+    return mounted if shared.scheme == "file" else io.BytesIO
 
 
 class _Windows(NamedTuple):
@@ -145,7 +160,7 @@ class _Windows(NamedTuple):
     def forward(
         self, buckets: packets.Buckets, kind: str, records: pa.RecordBatch, home: int, hop: int
     ) -> Iterator[pa.RecordBatch]:
-        """Combine pieces and send them towards their buckets. Verdicts stay where they were made."""
+        """Combine pieces and send them towards their buckets. Verdicts stay at `home`."""
         if kind == "pieces":
             pieces, records = self._combine(records)
             targets = buckets.of(pieces["key"].to_numpy().astype(np.int64))
@@ -172,7 +187,8 @@ class _Windows(NamedTuple):
             data, offsets = arrays.flat_bytes(part["piece"])
             counts = np.diff(offsets) - self.length + 1
             starts = arrays.ranges(offsets[:-1], counts)
-            rows, sizes = arrays.owners(arrays.offsets_of(counts)), np.full_like(starts, self.length)
+            rows = arrays.owners(arrays.offsets_of(counts))
+            sizes = np.full_like(starts, self.length)
             yield _pieces(
                 part.select(IDENTITY).take(rows),
                 start=(part["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
@@ -223,7 +239,7 @@ class _Windows(NamedTuple):
     def _all_windows(self, pieces: pa.RecordBatch) -> np.ndarray:
         return (2 << (arrays.lengths_of(pieces["piece"]) - self.length)) - 1
 
-    def cut(self, texts: pa.Array, verdicts: pa.ListArray) -> pa.Array:
+    def cut(self, texts: pa.Array, verdicts: pa.ListArray, is_copy: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(texts)
         bases = np.repeat(offsets[:-1], arrays.lengths_of(verdicts))
         starts, windows, twins = (field.to_numpy() for field in verdicts.flatten().flatten())
@@ -232,6 +248,8 @@ class _Windows(NamedTuple):
         places, direct = (bases + starts)[entries] + steps, twins[entries] == _NO_TWIN
         lost = np.zeros(len(data), bool)
         lost[places[direct]] = True
+        copied = np.maximum(np.diff(offsets) - self.length + 1, 0) * is_copy.to_numpy(False)
+        lost[arrays.ranges(offsets[:-1], copied)] = True
         followers, leaders = places[~direct], ((bases + twins)[entries] + steps)[~direct]
         # A twin can have a twin in turn, from a later combination.
         while len(following := followers[lost[leaders] & ~lost[followers]]):
