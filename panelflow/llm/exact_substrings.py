@@ -42,14 +42,14 @@ _BYTES_SENT_AT_ONCE = 16 * 2**20
 _NO_TWIN = -1
 # Bit n of `windows` stands for the window at `start` + n. It is removed, or, if the same document
 # has an equal piece at `twin`, it shares the fate of that piece's n-th window.
-_VERDICTS = "doc_id bigint, text_hash bigint, start int, windows bigint, twin int"
+_OUTCOMES = "doc_id bigint, text_hash bigint, start int, windows bigint, twin int"
 _RESULT = "n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary"
 
 
 def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 256) -> DataFrame:
     """Cut each byte covered by `length` bytes that also stand in a document with a smaller id.
 
-    Texts are taken as UTF-8 and judged as they came in. Adds `n_bytes`, `spans` (the maximal
+    Texts are taken as UTF-8 and compared as they came in. Adds `n_bytes`, `spans` (the maximal
     removed runs, from `start` to before `stop`) and `kept` (the other bytes, which may split a
     character), in place of any columns of these names. A minimizer is very common if it has more
     than `hot_count` pieces; that changes only how the work is spread.
@@ -75,15 +75,16 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 50, hot_count: int = 25
     buckets = packets.Buckets(documents.task_count(spark, count, _PIECES_PER_BUCKET))
     sources = texts.join(wanted, list(IDENTITY)).sortWithinPartitions(*IDENTITY)
     pieces = sources.mapInArrow(partial(windows.send, buckets), packets.PACKETS)
-    judge, forward = partial(windows.judge, _index_files(spark)), partial(windows.forward, buckets)
-    verdicts = packets.for_each_bucket(pieces, buckets, judge, _VERDICTS, forward)
+    settle = partial(windows.settle, _index_files(spark))
+    forward = partial(windows.forward, buckets)
+    outcomes = packets.for_each_bucket(pieces, buckets, settle, _OUTCOMES, forward)
 
     name = documents.unused_name()
-    judged = stored(per_document(verdicts, F.struct("start", "windows", "twin"), "verdicts"))
-    judged = judged.unionByName(copies, allowMissingColumns=True)
-    findings = F.col(name)["verdicts"], F.col(name)["is_copy"].isNotNull()
+    found = stored(per_document(outcomes, F.struct("start", "windows", "twin"), "outcomes"))
+    found = found.unionByName(copies, allowMissingColumns=True)
+    findings = F.col(name)["outcomes"], F.col(name)["is_copy"].isNotNull()
     cut = documents.over_texts(windows.cut, _RESULT, documents.text_bytes(), *findings)
-    return documents.with_fields(documents.attach(docs, judged, name), cut).drop(name)
+    return documents.with_fields(documents.attach(docs, found, name), cut).drop(name)
 
 
 def _later_copies(digests: DataFrame) -> DataFrame:
@@ -152,23 +153,23 @@ class _Windows(NamedTuple):
         for number, pieces in enumerate(gathered(wanted, _BYTES_SENT_AT_ONCE)):
             home, hot = buckets.home(number), pieces["hot"].to_numpy(zero_copy_only=False)
             yield from self.forward(buckets, "pieces", pieces.filter(~hot), home, 0)
-            pieces, verdicts = self._combine(pieces.filter(hot))
-            yield from self.forward(buckets, "verdicts", verdicts, home, 0)
+            pieces, outcomes = self._combine(pieces.filter(hot))
+            yield from self.forward(buckets, "outcomes", outcomes, home, 0)
             for singles in gathered(self._split(pieces), _BYTES_SENT_AT_ONCE):
                 yield from self.forward(buckets, "pieces", singles, home, 0)
 
     def forward(
         self, buckets: packets.Buckets, kind: str, records: pa.RecordBatch, home: int, hop: int
     ) -> Iterator[pa.RecordBatch]:
-        """Combine pieces and send them towards their buckets. Verdicts stay at `home`."""
+        """Combine pieces and send them towards their buckets. Outcomes stay at `home`."""
         if kind == "pieces":
             pieces, records = self._combine(records)
             targets = buckets.of(pieces["key"].to_numpy().astype(np.int64))
             yield buckets.send(pieces, targets, home, "pieces", hop)
-        yield buckets.send(records, np.full(len(records), home), home, "verdicts", hop)
+        yield buckets.send(records, np.full(len(records), home), home, "outcomes", hop)
 
     def _combine(self, pieces: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-        """The pieces that must be indexed, and verdicts on those that one of them stands for."""
+        """The pieces that must be indexed, and outcomes for those that one of them stands for."""
         codes, _, earliest = _distinct(pieces)
         later = pieces["doc_id"].to_numpy() > earliest[codes]
         rest = np.flatnonzero(~later)
@@ -178,8 +179,8 @@ class _Windows(NamedTuple):
         leading, twins = np.zeros(len(pieces), bool), np.full(len(pieces), _NO_TWIN)
         leading[rest[runs[:-1]]] = True
         twins[rest] = np.repeat(pieces["start"].to_numpy()[rest[runs[:-1]]], np.diff(runs))
-        verdicts = _verdicts(pieces, self._all_windows(pieces), twins)
-        return pieces.filter(leading), verdicts.filter(~leading)
+        outcomes = _outcomes(pieces, self._all_windows(pieces), twins)
+        return pieces.filter(leading), outcomes.filter(~leading)
 
     def _split(self, pieces: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(pieces), _PIECES_AT_ONCE // 4):
@@ -197,15 +198,15 @@ class _Windows(NamedTuple):
                 piece=arrays.substrings(data, starts, sizes),
             )
 
-    def judge(self, open_file: Callable[[], BinaryIO], arrived: pa.Table) -> pa.RecordBatch:
+    def settle(self, open_file: Callable[[], BinaryIO], arrived: pa.Table) -> pa.RecordBatch:
         with open_file() as file:
-            verdicts = [
-                self._judge(records, file) if kind == "pieces" else records.drop_columns("bucket")
+            outcomes = [
+                self._settle(records, file) if kind == "pieces" else records.drop_columns("bucket")
                 for kind, records in packets.by_kind(arrived)
             ]
-        return pa.concat_batches(verdicts)
+        return pa.concat_batches(outcomes)
 
-    def _judge(self, pieces: pa.RecordBatch, file: BinaryIO) -> pa.RecordBatch:
+    def _settle(self, pieces: pa.RecordBatch, file: BinaryIO) -> pa.RecordBatch:
         """Index the distinct pieces, a few minimizers at a time, each under its smallest id."""
         codes, strings, earliest = _distinct(pieces)
         keys, lost = np.zeros((2, len(strings)), np.int64)
@@ -220,7 +221,7 @@ class _Windows(NamedTuple):
             lost[members] = self._lost_windows(strings.take(members), earliest[members], file)
         later = pieces["doc_id"].to_numpy() > earliest[codes]
         windows = np.where(later, self._all_windows(pieces), lost[codes])
-        return _verdicts(pieces, windows, np.full(len(pieces), _NO_TWIN)).filter(windows != 0)
+        return _outcomes(pieces, windows, np.full(len(pieces), _NO_TWIN)).filter(windows != 0)
 
     def _lost_windows(self, strings: pa.Array, ids: np.ndarray, file: BinaryIO) -> np.ndarray:
         """For each string, the bits of the windows that a string with a smaller id has too."""
@@ -239,10 +240,10 @@ class _Windows(NamedTuple):
     def _all_windows(self, pieces: pa.RecordBatch) -> np.ndarray:
         return (2 << (arrays.lengths_of(pieces["piece"]) - self.length)) - 1
 
-    def cut(self, texts: pa.Array, verdicts: pa.ListArray, is_copy: pa.Array) -> pa.Array:
+    def cut(self, texts: pa.Array, outcomes: pa.ListArray, is_copy: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(texts)
-        bases = np.repeat(offsets[:-1], arrays.lengths_of(verdicts))
-        starts, windows, twins = (field.to_numpy() for field in verdicts.flatten().flatten())
+        bases = np.repeat(offsets[:-1], arrays.lengths_of(outcomes))
+        starts, windows, twins = (field.to_numpy() for field in outcomes.flatten().flatten())
         bits = np.unpackbits(windows.view(np.uint8), bitorder="little").view(bool)
         entries, steps = np.divmod(np.flatnonzero(bits), 64)
         places, direct = (bases + starts)[entries] + steps, twins[entries] == _NO_TWIN
@@ -279,7 +280,7 @@ def _pieces(holders: pa.RecordBatch, **columns) -> pa.RecordBatch:
     return pa.record_batch({name: holders[name] for name in IDENTITY} | columns)
 
 
-def _verdicts(pieces: pa.RecordBatch, windows: np.ndarray, twins: np.ndarray) -> pa.RecordBatch:
+def _outcomes(pieces: pa.RecordBatch, windows: np.ndarray, twins: np.ndarray) -> pa.RecordBatch:
     return _pieces(pieces, start=pieces["start"], windows=windows, twin=twins.astype(np.int32))
 
 

@@ -8,8 +8,8 @@
 4. Chains are aligned word by word with an excerpt of their source, and extended at both ends.
 
 Parts of a passage may have first appeared in different documents, so overlapping alignments count
-as one passage whatever their sources. One that is barely long enough can still be missed, if all its
-seeds first appeared in shorter ones. Words are compared by 64-bit hashes.
+as one passage whatever their sources. One that is barely long enough can still be missed, if all
+its seeds first appeared in shorter ones. Words are compared by 64-bit hashes.
 """
 
 from collections.abc import Iterable, Iterator

@@ -21,7 +21,7 @@ _LONGEST_ENTRY = 64
 _FRAME_BYTES = 8192
 # A language is taken to be e times less likely for each this many bytes that it needs more.
 _BYTES_PER_LOG_ODDS = 2.0
-_VERDICT = "best_language string, confidence double, margin double, language string"
+_RESULT = "best_language string, confidence double, margin double, language string"
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, min_margin: float =
     confidence and margin 0, and so is every text under a model without languages.
     """
     classifier = _Classifier(model, min_margin)
-    return with_fields(docs, over_texts(classifier.classify, _VERDICT, valid_text()))
+    return with_fields(docs, over_texts(classifier.classify, _RESULT, valid_text()))
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
