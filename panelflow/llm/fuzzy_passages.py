@@ -66,7 +66,7 @@ def remove_repeated_passages(
     find = partial(_find_seeds, min_words)
     seeds = stored(repeated_seeds(texts, find, _SEED_COLUMNS, expected, across="doc_id"))
     # Edits destroy seeds, and a chain grows when it is aligned; so far shorter ones are tried.
-    chained = _matches(seeds).mapInArrow(lambda rows: _chain(rows, min_words // 3), _CHAINS)
+    chained = _matches(seeds).mapInArrow(partial(_chain, min_words // 3), _CHAINS)
     excerpts = _with_excerpts(stored(chained), texts)
 
     name, cutter = documents.unused_name(), _Cutter(min_words, min_identity, max_gap)
@@ -84,26 +84,52 @@ def _find_seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
     windows = arrays.ranges(words.offsets[:-1], counts)
     least = arrays.window_minima(hashes, _SEEDS_PER_WINDOW)[windows]
     firsts = least[arrays.run_offsets(least)[:-1]].astype(np.int64)
-    rows, keys = words.text_of(firsts), hashes[firsts].view(np.int64)
-
-    # A stutter gives the same seed again and again. Those that cover it are kept, and numbered by
-    # their distance from its start, so that they match in order and only as far as the source goes.
-    # Once a stutter is long enough to be a passage, it matches one of any length.
-    runs = arrays.run_offsets(keys, rows)
-    repeats = arrays.ranges(np.zeros_like(runs[1:]), np.diff(runs))
-    distances = firsts - np.repeat(firsts[runs[:-1]], np.diff(runs))
-    periods = np.maximum(distances // np.maximum(repeats, 1), 1)
-    kept = repeats % (_SEEDS_PER_WINDOW // periods) == 0
-    rows, firsts, lasts = rows[kept], firsts[kept], firsts[kept] + _SEED_WORDS - 1
+    firsts, numbers = _number_stutters(words, hashes, firsts, min_words)
+    rows, lasts = words.text_of(firsts), firsts + _SEED_WORDS - 1
     stops = words.starts[lasts] + words.lengths[lasts]
     return rows, {
-        "key": (keys + np.minimum(distances, min_words - _SEED_WORDS))[kept],
+        "key": hashes[firsts].view(np.int64) + numbers,
         "word": (firsts - words.offsets[rows]).astype(np.int32),
         "byte": (words.starts[firsts] - words.text_offsets[rows]).astype(np.int32),
         "size": (stops - words.starts[firsts]).astype(np.int32),
     }
 
 
+def _number_stutters(
+    words: Words, hashes: np.ndarray, seeds: np.ndarray, min_words: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the seeds to keep, and a number for each that tells a stutter's seeds apart.
+
+    A stutter gives the same seed again and again. Those that cover it are kept, and numbered by
+    their distance from its start, so that they match in order and only as far as the source goes.
+    One that is long enough to be a passage ends on the top number, so it matches one of any length.
+    """
+    rows, top = words.text_of(seeds), min_words - _SEED_WORDS
+    runs = arrays.run_offsets(hashes[seeds], rows)
+    repeats = arrays.ranges(np.zeros_like(runs[1:]), np.diff(runs))
+    distances = seeds - np.repeat(seeds[runs[:-1]], np.diff(runs))
+    periods = np.maximum(distances // np.maximum(repeats, 1), 1)
+    kept, numbers = repeats % (_SEEDS_PER_WINDOW // periods) == 0, np.minimum(distances, top)
+
+    # Winnowing may skip the few seeds at either end, which count towards the length all the same.
+    ends = runs[1:][np.diff(runs) > 1] - 1
+    last, first, period = seeds[ends], seeds[ends] - distances[ends], periods[ends]
+    before = np.minimum(_goes_on(hashes, first, -period), first - words.offsets[rows[ends]])
+    room = words.offsets[rows[ends] + 1] - _SEED_WORDS - last
+    after = np.minimum(_goes_on(hashes, last, period), room)
+    long = before + distances[ends] + after >= top
+    kept[ends[long]], numbers[ends[long]] = True, top
+    closing = (last + after - after % period)[long & (after >= period)]
+    return np.append(seeds[kept], closing), np.append(numbers[kept], np.full_like(closing, top))
+
+
+def _goes_on(hashes: np.ndarray, places: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """For how much of a window the hashes go on repeating; backwards if the period is negative."""
+    beyond = places + np.sign(periods) * np.arange(1, _SEEDS_PER_WINDOW)[:, None]
+    repeated = hashes.take(beyond, mode="clip") == hashes.take(beyond - periods, mode="clip")
+    return repeated.cumprod(axis=0).sum(axis=0)
+
+
 def _matches(seeds: DataFrame) -> DataFrame:
     """For each document, its seeds that an earlier one has, each with its first occurrence."""
     first = F.min(F.struct(*IDENTITY, "word", "byte", "size")).alias("first")
@@ -132,13 +158,13 @@ class _Chain(NamedTuple):
     anchors: list[Anchor]
 
 
-def _chain(batches: Iterable[pa.RecordBatch], min_span: int) -> Iterator[pa.RecordBatch]:
+def _chain(min_span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, kept = [], []
         for row, runs in _diagonal_runs(batch["matches"]):
-            for group in _overlapping(_chains_of(runs), min_span):
-                rows += [row] * len(group)
-                kept += group
+            chosen = _worth_aligning(_chains_of(runs), min_span)
+            rows += [row] * len(chosen)
+            kept += chosen
         if kept:
             columns = {name: batch[name].take(rows) for name in IDENTITY}
             columns |= {name: [getattr(each, name) for each in kept] for name in _Chain._fields[2:]}
@@ -171,16 +197,33 @@ def _chains_of(runs: list) -> Iterator[_Chain]:
             yield _Chain(first.start, last.stop, *source, *excerpt, anchors)
 
 
-def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[list[Span]]:
-    """The groups of overlapping spans that are long enough, less the spans inside others."""
+def _worth_aligning(chains: Iterable[_Chain], min_span: int) -> list[_Chain]:
+    """The chains of long enough groups that match a word which no longer chain matches.
+
+    A chain that lies within another's span may still fill one of its gaps, as where a passage from
+    one source was put into the copy of another.
+    """
+    chosen = []
+    for start, stop, group in _overlapping(chains, min_span):
+        matched = np.zeros(stop - start, bool)
+        for chain in sorted(group, key=lambda chain: chain.start - chain.stop):
+            runs = [matched[each.start - start : each.stop - start] for each in chain.anchors]
+            if not all(run.all() for run in runs):
+                chosen.append(chain)
+                for run in runs:
+                    run.fill(True)
+    return chosen
+
+
+def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[tuple[int, int, list[Span]]]:
+    """The start, stop and members of each group of overlapping spans that is long enough."""
     groups, reached = [], 0
-    for span in sorted(spans, key=lambda span: (span.start, -span.stop, span)):
-        if span.start >= reached:
-            groups.append([])
-        if span.stop > reached:
-            groups[-1].append(span)
-            reached = span.stop
-    return [group for group in groups if group[-1].stop - group[0].start >= min_length]
+    for span in sorted(spans):
+        start, _, members = groups.pop() if span.start < reached else (span.start, 0, [])
+        members.append(span)
+        reached = max(reached, span.stop)
+        groups.append((start, reached, members))
+    return [(start, stop, members) for start, stop, members in groups if stop - start >= min_length]
 
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
@@ -234,10 +277,8 @@ class _Cutter(NamedTuple):
             )
         )
         return [
-            max(group, key=lambda part: part.stop - part.start)._replace(
-                start=group[0].start, stop=group[-1].stop
-            )
-            for group in _overlapping(aligned, self.min_words)
+            max(group, key=lambda part: part.stop - part.start)._replace(start=start, stop=stop)
+            for start, stop, group in _overlapping(aligned, self.min_words)
         ]
 
 

@@ -72,6 +72,26 @@ def test_a_stutter_goes_only_if_an_earlier_one_is_long_enough(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 60), (3, 200)]
 
 
+def test_a_stutter_of_just_the_least_length_takes_longer_ones_wherever_its_seeds_fall(spark):
+    texts = []
+    for number in range(60):
+        unit = [f"{word}{number}" for word in words(number, 1 + number % 3)]
+        for size in (49 + number % 2, 300):
+            before, after = prose(f"before {len(texts)}", 20), prose(f"after {len(texts)}", 20)
+            texts.append(" ".join([before, *(unit * size)[:size], after]))
+    cut = remove_repeated_passages(numbered(spark, texts))
+    removed = [count for _, count in rows_of(cut, "doc_id", "n_removed")]
+    assert set(removed[::2]) == {0}
+    assert max(removed[1::4]) < 60 and min(removed[3::4]) >= 298
+
+
+def test_a_passage_inside_the_copy_of_another_text_goes_too(spark):
+    host, guest = words("host", 600), words("guest", 80)
+    texts = [" ".join(part) for part in (host, guest, host[:300] + guest + host[300:])]
+    cut = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 680)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     changed = {7: "", 8: dict(ODD_ROWS)[8].removesuffix(SHARED), 11: "", 2**63 - 1: "12345"}
     expected = [(doc_id, changed.get(doc_id, text), "own") for doc_id, text in ODD_ROWS]
