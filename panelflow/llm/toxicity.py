@@ -66,30 +66,36 @@ def fit_toxicity(
     label: str = "toxic",
     sample_rows: int = 20_000,
     max_features: int = 2000,
-    lasso: float = 0.3,
+    lasso: float = 0.003,
+    ridge: float = 0.005,
     pairing: float = 10.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `sample_rows` documents that `labels` marks 0 or 1.
 
     Spark counts all features and keeps the `max_features` that are most tied to label 1. Only which
-    of those each text has is collected. The loss adds `lasso` times the weights, and `pairing`
-    times the mean squared change in the logit of each sentence that names a group, over its swaps.
+    of those each text has is collected. The loss adds `pairing` times the mean squared change in
+    the logit of each sentence that names a group, over its swaps.
+
+    It also adds an adaptive elastic net (Zou and Zhang, 2009). The `lasso` term grows with the root
+    of the sample's size and with the doubt in a feature. The `ridge` term shares the weight among
+    insults that the sample only shows together, so that each of them also counts alone.
 
     Without labels the model scores 0.5, and with a single class it has no features. See
     `training.labelled_sample` for repeated ids.
     """
     sample = training.labelled_sample(docs, labels, label, sample_rows)
     sample = stored(sample.repartition(docs.sparkSession.sparkContext.defaultParallelism))
-    features = _telling_features(sample, max_features)
+    features, doubts = _telling_features(sample, max_features)
     table = sample.select("doc_id", "label", _numbers(features, "text")).toArrow().sort_by("doc_id")
     numbers, offsets = arrays.flat_values(table["text"].combine_chunks())
     rows, per_feature = arrays.distinct_per_row(numbers, arrays.owners(offsets), len(features))
+    changes = _pairing_matrix(counterfactuals(sample, identity_terms), features)
     intercept, weights = training.fit_lasso_logistic(
         np.split(rows, per_feature)[1:-1],
         table["label"].to_numpy(),
-        np.full(len(features), lasso),
-        coupling=2 * pairing * _pairing_matrix(counterfactuals(sample, identity_terms), features),
+        lasso * np.sqrt(len(table)) * doubts,
+        coupling=2 * pairing * changes + ridge * np.eye(len(features)),
         least_weight=0,
     )
     return ToxicityModel(intercept, features[weights > 0], weights[weights > 0])
@@ -148,10 +154,11 @@ def _pairing_matrix(pairs: DataFrame, features: np.ndarray) -> np.ndarray:
     return matrix
 
 
-def _telling_features(sample: DataFrame, count: int) -> np.ndarray:
+def _telling_features(sample: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features in ascending order, and the doubt in each: its clean texts for its evidence."""
     texts, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     if not toxic or toxic == texts:
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     counted = sample.mapInArrow(_count_features, "feature bigint, texts bigint, toxic double")
     totals = counted.groupBy("feature").agg(F.sum("texts").alias("n"), F.sum("toxic").alias("k"))
     n, k = F.col("n"), F.col("k")
@@ -163,8 +170,10 @@ def _telling_features(sample: DataFrame, count: int) -> np.ndarray:
     evidence = log_likelihood(k, n) + log_likelihood(toxic - k, texts - n)
     evidence -= log_likelihood(F.lit(toxic), F.lit(texts))
     telling = totals.where((k * texts > n * toxic) & (evidence >= _LEAST_EVIDENCE))
-    best = telling.orderBy(evidence.desc(), "feature").limit(count).select("feature")
-    return np.sort(best.toArrow()["feature"].to_numpy())
+    best = telling.orderBy(evidence.desc(), "feature").limit(count)
+    doubt = (1 + n - k) * _LEAST_EVIDENCE / evidence
+    table = best.select("feature", doubt.alias("doubt")).toArrow().sort_by("feature")
+    return table["feature"].to_numpy(), table["doubt"].to_numpy()
 
 
 def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,14 @@ def test_pairing_clears_neutral_mentions_of_a_group_that_the_labels_tie_to_abuse
     assert paired[0] < 0.1 and min(paired[1:]) > 0.7
 
 
+def test_insults_that_are_only_seen_together_each_count_alone(spark):
+    texts = [f"{prose(n, 8)} {'vile foul' * (n < 20)}" for n in range(200)]
+    labels = make_labels(spark, "toxic", ((n, int(n < 20)) for n in range(200)))
+    model = fit_toxicity(numbered(spark, texts), labels)
+    clean, *alone = toxicity_of(spark, model, "fine", "vile", "foul")
+    assert min(alone) > 10 * clean
+
+
 @pytest.mark.parametrize("label", CLASSIFIERS)
 def test_odd_rows_and_labels_that_teach_nothing(spark, odd_docs, no_docs, label):
     fit, score, column = CLASSIFIERS[label]
