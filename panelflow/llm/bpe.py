@@ -38,7 +38,10 @@ _SLOT_BYTES = ("byte_0", "byte_1", "byte_2", "byte_3")
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Each token's bytes and id. Of two merges, the one that gives the lower id comes first."""
+    """Each token's bytes and id. Of two merges, the one that gives the lower id comes first.
+
+    Every whole match of `pattern` is a word, so the pattern may not have capturing groups.
+    """
 
     ranks: dict[bytes, int]
     pattern: str = SPLIT_PATTERN
@@ -48,6 +51,10 @@ class Vocabulary:
             raise ValueError("A byte-level vocabulary needs a token for every byte")
         if not all(0 <= rank < _MOST_TOKENS for rank in self.ranks.values()):
             raise ValueError(f"Every task holds the vocabulary; ids must be below {_MOST_TOKENS}")
+        if len(set(self.ranks.values())) < len(self.ranks):
+            raise ValueError("Tokens that share an id cannot be decoded")
+        if regex.compile(self.pattern).groups:
+            raise ValueError("The split pattern may not have capturing groups; write (?:...)")
 
     @classmethod
     def from_rank_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> Self:

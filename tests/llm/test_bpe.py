@@ -42,6 +42,21 @@ def test_tables_without_a_word(spark, no_docs, vocabulary):
     assert rows_of(bpe.encode(make_docs(spark, [(1, None)]), vocabulary)) == [(1, [])]
 
 
+def test_vocabularies_that_would_lose_text_are_refused():
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    with pytest.raises(ValueError, match="capturing groups"):
+        bpe.Vocabulary(ranks, r"'(s|t)|\w+|\W")
+    with pytest.raises(ValueError, match="share an id"):
+        bpe.Vocabulary(ranks | {b"ab": 0})
+
+
+def test_merges_stay_within_the_matches_of_a_given_pattern(spark):
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"t'": 256, b"'s": 257}
+    own = bpe.Vocabulary(ranks, r"'(?:s|t)|\w+|\W")
+    decoded = bpe.decode(bpe.encode(make_docs(spark, [(1, "it's")]), own), own)
+    assert rows_of(decoded) == [(1, [*b"it", 257], b"it's")]
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     rows = [([vocabulary.ranks[b"\xff"]],), ([],), (None,), ([None],), ([-1],), ([10**6],)]
     decoded = bpe.decode(literal_table(spark, rows, "ids array<int>"), vocabulary)
