@@ -2,12 +2,15 @@
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
-from itertools import count, pairwise
+from itertools import count, islice, pairwise, product, starmap
+from operator import add
 from typing import NamedTuple
 
 # What a chain pays for each word that it skips in either text; a matched word earns 1.
 _GAP_COST = 0.25
 _FRUITLESS_EDITS = 3
+# At this cost of an edit, an end grows while at least every other word matches.
+_RAGGED_COST = 1.999
 # A longer stretch that matches has anchors of its own.
 _LONGEST_EXTENSION = 256
 _NO_CHAIN = (float("-inf"), -1)
@@ -113,21 +116,59 @@ def extension(first: Sequence, second: Sequence, edit_cost: float) -> tuple[int,
             return reach, spent
 
 
+def allowed_edits(length: int, min_identity: float) -> int:
+    return int(length / _edit_cost(min_identity))
+
+
+def _edit_cost(min_identity: float) -> float:
+    """The words that pay for one edit; a hair less, so that rounding refuses no exact tie."""
+    return 1 / (1 - min_identity + 1e-12)
+
+
 def align(
-    chain: Sequence[Anchor], text: list, source: list, min_identity: float, max_gap: int
+    chain: Sequence[Anchor],
+    text: list,
+    source: list,
+    min_words: int,
+    min_identity: float,
+    max_gap: int,
 ) -> Iterator[Alignment]:
     """Fill a chain's gaps and extend its ends. No result has more edits than `min_identity` allows.
 
     The chain falls apart at a gap of more than `max_gap` words, and at one with too many edits.
+    Ends grow while that pays. One of `min_words` takes ragged ends too, or those that it needs.
     """
-    edit_cost = 1 / max(1 - min_identity, 1e-9)
+    edit_cost = _edit_cost(min_identity)
+    most_edits = min(allowed_edits(2 * min_words, min_identity), max_gap)
 
     def extended(first: Anchor, last: Anchor, edits: int) -> Alignment:
         before = _before(text, first.start), _before(source, first.source_start)
         after = _after(text, last.stop), _after(source, last.source_stop)
-        back, left_edits = extension(*before, edit_cost)
-        ahead, right_edits = extension(*after, edit_cost)
-        return Alignment(first.start - back, last.stop + ahead, left_edits + edits + right_edits)
+
+        def grown(left: tuple[int, int], right: tuple[int, int]) -> Alignment:
+            (back, left_edits), (ahead, right_edits) = left, right
+            spent = left_edits + edits + right_edits
+            return Alignment(first.start - back, last.stop + ahead, spent)
+
+        def score(found: Alignment) -> float:
+            return found.stop - found.start - edit_cost * found.edits
+
+        paying = [extension(*side, edit_cost) for side in (before, after)]
+        lacking = min_words - (last.stop - first.start)
+
+        def passages(lefts: list, rights: list) -> list[Alignment]:
+            long = (pair for pair in product(lefts, rights) if pair[0][0] + pair[1][0] >= lacking)
+            return [found for found in starmap(grown, long) if score(found) >= 0]
+
+        if paying[0][0] + paying[1][0] < lacking:
+            back, ahead = _bounds(*before, most_edits), _bounds(*after, most_edits)
+            if max(map(add, back, reversed(ahead))) < lacking:
+                return grown(*paying)
+        ragged = [extension(*side, _RAGGED_COST) for side in (before, after)]
+        if found := passages(*zip(paying, ragged, strict=True)):
+            return max(found, key=lambda each: each.stop - each.start)
+        found = passages(_ends(*before, most_edits), _ends(*after, most_edits))
+        return max(found, key=score, default=grown(*paying))
 
     first, edits = chain[0], 0
     for left, right in pairwise(chain):
@@ -141,6 +182,30 @@ def align(
     yield extended(first, chain[-1], edits)
 
 
+def _bounds(first: list, second: list, most_edits: int) -> list[int]:
+    """For 0 to `most_edits` edits, a limit to the reach: each word that `second` lacks is one."""
+    known = set(second)
+    strangers = (place for place, word in enumerate(first) if word not in known)
+    places = list(islice(strangers, most_edits + 1))
+    return places + [len(first)] * (most_edits + 1 - len(places))
+
+
+def _ends(first: list, second: list, most_edits: int) -> list[tuple[int, int]]:
+    """How far into `first` an alignment with the start of `second` can end, and its least edits.
+
+    It ends on a shared word with another at most two words before, as one alone is mere chance.
+    """
+    ends = {0: 0}
+    for edits, front in enumerate(islice(_wavefronts(first, second), most_edits + 1)):
+        for shift, reach in front.items():
+            other = reach + shift
+            if min(reach, other) > 0 and first[reach - 1] == second[other - 1]:
+                near = set(first[max(reach - 3, 0) : reach - 1])
+                if edits <= 1 or not near.isdisjoint(second[max(other - 3, 0) : other - 1]):
+                    ends.setdefault(reach, edits)
+    return list(ends.items())
+
+
 def _before(words: list, place: int) -> list:
     return words[max(place - _LONGEST_EXTENSION, 0) : place][::-1]
 

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document holds too, even with a few words changed.
 
-1. Seeds are runs of eight words. Winnowing keeps the least of every seven in a row, so texts that
-   share fourteen words share a seed (Schleimer, Wilkerson and Aiken, 2003).
+1. Every run of a few words is a seed. The length is that of the unchanged run which even the most
+   edited passage must have: four words, for 50 words at an identity of 0.8.
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus
    makes a million matches, not all pairs of them.
 3. A document's matches with each source are chained in order, with a cost for gaps.
@@ -12,8 +12,9 @@ as one passage whatever their sources. One that is barely long enough can still
 its seeds first appeared in shorter ones. Words are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import cache, partial
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -29,10 +30,17 @@ from panelflow.llm.documents import IDENTITY, per_document, stored
 from panelflow.llm.seeds import repeated_seeds
 from panelflow.llm.words import Words
 
-_SEED_WORDS, _SEEDS_PER_WINDOW = 8, 7
-_BYTES_PER_SEED = 20
-_MARGIN_BYTES = 400
+_BYTES_PER_SEED = 5
+_LONGEST_PERIOD = 7
+# Shorter alignments arise by chance, so they do not add up to a passage.
+_LEAST_PART = 8
 _SEED_COLUMNS = "word int, byte int, size int"
+_PAIRS = (
+    "doc_id bigint, text_hash bigint, word int, hot_key bigint, "
+    "source_id bigint, source_hash bigint, source_word int, byte int, size int"
+)
+_RUN = ("source_id", "source_hash", "diagonal", "word", "stop", "first_byte", "stop_byte")
+_RUNS = ", ".join(f"{name} bigint" for name in (*IDENTITY, *_RUN))
 _CHAINS = (
     "doc_id bigint, text_hash bigint, source_id bigint, source_hash bigint, "
     "first_byte bigint, stop_byte bigint, anchors array<array<bigint>>"
@@ -63,13 +71,12 @@ def remove_repeated_passages(
     """
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
     expected = documents.corpus_bytes(docs) / _BYTES_PER_SEED
-    find = partial(_find_seeds, min_words)
-    seeds = stored(repeated_seeds(texts, find, _SEED_COLUMNS, expected, across="doc_id"))
-    # Edits destroy seeds, and a chain grows when it is aligned; so far shorter ones are tried.
-    chained = _matches(seeds).mapInArrow(partial(_chain, min_words // 3), _CHAINS)
-    excerpts = _with_excerpts(stored(chained), texts)
+    cutter = _Cutter(min_words, min_identity, max_gap)
+    runs = _shared_runs(texts, partial(_find_seeds, cutter), cutter.seed_words, expected)
+    matches = per_document(runs, F.struct(*_RUN), "matches")
+    excerpts = _with_excerpts(stored(matches.mapInArrow(partial(_chain, cutter), _CHAINS)), texts)
 
-    name, cutter = documents.unused_name(), _Cutter(min_words, min_identity, max_gap)
+    name = documents.unused_name()
     result = documents.over_texts(cutter.cut, _RESULT, documents.text_bytes(), F.col(name).chains)
     cut, found = documents.attach(docs, excerpts, name).withColumn(name, result), F.col(name)
     columns = {field: found[field] for field in ("n_words", "n_removed", "passages")}
@@ -77,75 +84,95 @@ def remove_repeated_passages(
     return cut.withColumns({"text": text, **columns}).drop(name)
 
 
-def _find_seeds(min_words: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
-    words = Words.of(texts)
-    hashes = arrays.hash_windows(words.hashes(), _SEED_WORDS)
-    counts = np.maximum(words.counts - _SEED_WORDS - _SEEDS_PER_WINDOW + 2, 0)
-    windows = arrays.ranges(words.offsets[:-1], counts)
-    least = arrays.window_minima(hashes, _SEEDS_PER_WINDOW)[windows]
-    firsts = least[arrays.run_offsets(least)[:-1]].astype(np.int64)
-    firsts, numbers = _number_stutters(words, hashes, firsts, min_words)
-    rows, lasts = words.text_of(firsts), firsts + _SEED_WORDS - 1
-    stops = words.starts[lasts] + words.lengths[lasts]
+def _find_seeds(cutter: "_Cutter", texts: pa.Array) -> tuple[np.ndarray, dict]:
+    """Every seed, with the bytes around it that an alignment needs."""
+    words, size = Words.of(texts), cutter.seed_words
+    rows, firsts, keys = _windows(words, size)
+    lows = np.maximum(firsts - cutter.margin, words.offsets[rows])
+    highs = np.minimum(firsts + size + cutter.margin, words.offsets[rows + 1]) - 1
     return rows, {
-        "key": hashes[firsts].view(np.int64) + numbers,
+        "key": keys + _stutter_numbers(keys, rows),
         "word": (firsts - words.offsets[rows]).astype(np.int32),
-        "byte": (words.starts[firsts] - words.text_offsets[rows]).astype(np.int32),
-        "size": (stops - words.starts[firsts]).astype(np.int32),
+        "byte": (words.starts[lows] - words.text_offsets[rows]).astype(np.int32),
+        "size": (words.starts[highs] + words.lengths[highs] - words.starts[lows]).astype(np.int32),
     }
 
 
-def _number_stutters(
-    words: Words, hashes: np.ndarray, seeds: np.ndarray, min_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the seeds to keep, and a number for each that tells a stutter's seeds apart.
+def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the first word and the hash of every run of `size` words."""
+    counts = np.maximum(words.counts - size + 1, 0)
+    firsts = arrays.ranges(words.offsets[:-1], counts)
+    keys = arrays.hash_windows(words.hashes(), size)[firsts].view(np.int64)
+    return arrays.owners(arrays.offsets_of(counts)), firsts, keys
+
+
+def _stutter_numbers(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """How often each seed has come before in its stutter.
 
-    A stutter gives the same seed again and again. Those that cover it are kept, and numbered by
-    their distance from its start, so that they match in order and only as far as the source goes.
-    One that is long enough to be a passage ends on the top number, so it matches one of any length.
+    Told apart like this, a stutter's seeds match in order and only as far as the source goes.
     """
-    rows, top = words.text_of(seeds), min_words - _SEED_WORDS
-    runs = arrays.run_offsets(hashes[seeds], rows)
-    repeats = arrays.ranges(np.zeros_like(runs[1:]), np.diff(runs))
-    distances = seeds - np.repeat(seeds[runs[:-1]], np.diff(runs))
-    periods = np.maximum(distances // np.maximum(repeats, 1), 1)
-    kept, numbers = repeats % (_SEEDS_PER_WINDOW // periods) == 0, np.minimum(distances, top)
-
-    # Winnowing may skip the few seeds at either end, which count towards the length all the same.
-    ends = runs[1:][np.diff(runs) > 1] - 1
-    last, first, period = seeds[ends], seeds[ends] - distances[ends], periods[ends]
-    before = np.minimum(_goes_on(hashes, first, -period), first - words.offsets[rows[ends]])
-    room = words.offsets[rows[ends] + 1] - _SEED_WORDS - last
-    after = np.minimum(_goes_on(hashes, last, period), room)
-    long = before + distances[ends] + after >= top
-    kept[ends[long]], numbers[ends[long]] = True, top
-    closing = (last + after - after % period)[long & (after >= period)]
-    return np.append(seeds[kept], closing), np.append(numbers[kept], np.full_like(closing, top))
-
-
-def _goes_on(hashes: np.ndarray, places: np.ndarray, periods: np.ndarray) -> np.ndarray:
-    """For how much of a window the hashes go on repeating; backwards if the period is negative."""
-    beyond = places + np.sign(periods) * np.arange(1, _SEEDS_PER_WINDOW)[:, None]
-    repeated = hashes.take(beyond, mode="clip") == hashes.take(beyond - periods, mode="clip")
-    return repeated.cumprod(axis=0).sum(axis=0)
-
-
-def _matches(seeds: DataFrame) -> DataFrame:
-    """For each document, its seeds that an earlier one has, each with its first occurrence."""
-    first = F.min(F.struct(*IDENTITY, "word", "byte", "size")).alias("first")
-    firsts = seeds.groupBy("key").agg(first, F.max("doc_id").alias("last_id"))
-    # Stored first, so that adaptive execution is free to split a hot key's side of the join.
-    firsts = stored(firsts.where("first.doc_id < last_id").drop("last_id"))
-    pairs = seeds.join(firsts, "key").where("first.doc_id < doc_id")
-    match = F.struct(
-        F.col("first.doc_id").alias("source_id"),
-        F.col("first.text_hash").alias("source_hash"),
-        (F.col("first.word") - F.col("word")).alias("diagonal"),
-        "word",
-        F.col("first.byte").alias("first_byte"),
-        (F.col("first.byte") + F.col("first.size")).alias("stop_byte"),
+    numbers = np.zeros(len(keys), np.int64)
+    for period in range(_LONGEST_PERIOD, 0, -1):
+        same = (keys[period:] == keys[:-period]) & (rows[period:] == rows[:-period])
+        again = np.flatnonzero(same) + period
+        lengths = np.diff(arrays.run_offsets(again - np.arange(len(again))))
+        numbers[again] = arrays.ranges(np.zeros_like(lengths), lengths) // period + 1
+    return numbers
+
+
+def _shared_runs(texts: DataFrame, find: Callable, size: int, expected: float) -> DataFrame:
+    """The `_RUNS` of seeds of `size` words that earlier documents have, by first occurrence."""
+    paired = repeated_seeds(
+        texts, find, _SEED_COLUMNS, expected, "doc_id", finish=_pair_with_firsts, returns=_PAIRS
     )
-    return per_document(pairs, match, "matches")
+    pairs, source = stored(paired), ("source_id", "source_hash", "source_word", "byte", "size")
+    hot = pairs.where("hot_key IS NOT NULL")
+    # Stored first, so that adaptive execution is free to split a hot key's side of the join.
+    firsts = stored(hot.groupBy("hot_key").agg(F.min(F.struct(*source)).alias("first")))
+    joined = hot.join(firsts, "hot_key").select(*IDENTITY, "word", "hot_key", "first.*")
+    matches = pairs.where("hot_key IS NULL").unionByName(joined).where("source_id < doc_id")
+    places = {
+        "diagonal": F.col("source_word") - F.col("word"),
+        "stop": F.col("word") + size,
+        "first_byte": F.col("byte"),
+        "stop_byte": F.col("byte") + F.col("size"),
+    }
+    ordered = matches.repartition(*IDENTITY).sortWithinPartitions("doc_id").withColumns(places)
+    return stored(ordered.select(*IDENTITY, *_RUN).mapInArrow(_merge_matches, _RUNS))
+
+
+def _pair_with_firsts(seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """A bucket's `_PAIRS`. A hot key is spread over buckets, so its seeds name themselves."""
+    key, doc_id = seeds["key"].to_numpy(), seeds["doc_id"].to_numpy()
+    hot = seeds["hot"].to_numpy(zero_copy_only=False)
+    order = np.lexsort((seeds["word"].to_numpy(), seeds["text_hash"].to_numpy(), doc_id, key))
+    runs = arrays.run_offsets(key[order])
+    firsts = np.where(hot[order], order, np.repeat(order[runs[:-1]], np.diff(runs)))
+    kept = hot[order] | (doc_id[firsts] < doc_id[order])
+    # In the order of arrival a document's seeds stand together, and take less room.
+    arrival = np.argsort(order[kept])
+    own, firsts = order[kept][arrival], firsts[kept][arrival]
+    columns = {name: seeds[name].take(own) for name in (*IDENTITY, "word")}
+    columns["hot_key"] = pa.array(key[own], mask=~hot[own])
+    renamed = {"doc_id": "source_id", "text_hash": "source_hash", "word": "source_word"}
+    for name in (*renamed, "byte", "size"):
+        columns[renamed.get(name, name)] = seeds[name].take(firsts)
+    return pa.record_batch(columns)
+
+
+def _merge_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
+        order = np.lexsort(columns[:-3][::-1])
+        yield pa.record_batch(_merged([column[order] for column in columns]), batch.schema.names)
+
+
+def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
+    """Sorted runs, with those that touch on one diagonal made one. The columns end as `_RUN`."""
+    *diagonal, word, stop, _, _ = columns
+    offsets = arrays.run_offsets(*diagonal, np.cumsum(word > np.roll(stop, 1)))
+    places = [offsets[:-1]] * len(diagonal) + [offsets[:-1], offsets[1:] - 1] * 2
+    return [column[rows] for column, rows in zip(columns, places, strict=True)]
 
 
 class _Chain(NamedTuple):
@@ -158,11 +185,11 @@ class _Chain(NamedTuple):
     anchors: list[Anchor]
 
 
-def _chain(min_span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chain(cutter: "_Cutter", batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows, kept = [], []
         for row, runs in _diagonal_runs(batch["matches"]):
-            chosen = _worth_aligning(_chains_of(runs), min_span)
+            chosen = _worth_aligning(_chains_of(_among_enough_seeds(runs, cutter).tolist()))
             rows += [row] * len(chosen)
             kept += chosen
         if kept:
@@ -171,19 +198,50 @@ def _chain(min_span: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
             yield pa.record_batch(columns)
 
 
-def _diagonal_runs(matches: pa.ListArray) -> Iterator[tuple[int, list]]:
-    """For each row, its sorted matches with those that touch on one diagonal merged into a run."""
+def _diagonal_runs(matches: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each row, the source, the anchor and the bytes of each of its whole runs."""
     rows = arrays.owners(arrays.offsets_of(arrays.lengths_of(matches)))
-    fields = (field.to_numpy() for field in matches.flatten().flatten())
-    source, source_hash, diagonal, word, first_byte, stop_byte = fields
-    apart = np.cumsum(np.diff(word, prepend=0) > _SEED_WORDS)
-    offsets = arrays.run_offsets(rows, source, source_hash, diagonal, apart)
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
-    starts = [column[firsts] for column in (source, source_hash, word, word + diagonal)]
-    lengths = word[lasts] + _SEED_WORDS - word[firsts]
-    runs = np.column_stack([*starts, lengths, first_byte[firsts], stop_byte[lasts]])
-    for start, stop in pairwise(arrays.run_offsets(rows[firsts])):
-        yield rows[firsts[start]], runs[start:stop].tolist()
+    fields = _merged([rows, *(field.to_numpy() for field in matches.flatten().flatten())])
+    rows, *source, diagonal, word, stop, first_byte, stop_byte = fields
+    runs = np.column_stack([*source, word, word + diagonal, stop - word, first_byte, stop_byte])
+    for first, last in pairwise(arrays.run_offsets(rows)):
+        yield rows[first], runs[first:last]
+
+
+def _among_enough_seeds(runs: np.ndarray, cutter: "_Cutter") -> np.ndarray:
+    """The runs in stretches with as many matched seeds, of any source, as a passage must have."""
+    size, starts = cutter.seed_words, runs[:, 2]
+    counts = runs[:, 4] - size + 1
+    seeds = np.sort(arrays.ranges(starts, counts))
+    numbers, reached = np.arange(len(seeds)), np.zeros(len(seeds), np.int64)
+    for least, length in _least_seeds(cutter.min_words, cutter.min_identity).items():
+        if least <= len(seeds):
+            spans = seeds[least - 1 :] + size - seeds[: len(seeds) - least + 1]
+            firsts = np.flatnonzero(spans <= length)
+            reached[firsts] = firsts + least
+    dense = seeds[np.maximum.accumulate(reached) > numbers]
+    return runs[np.searchsorted(dense, starts) < np.searchsorted(dense, starts + counts)]
+
+
+@cache
+def _seed_words(min_words: int, min_identity: float) -> int:
+    """The longest unchanged run that every passage has. A long one holds a short one as good."""
+    lengths = range(min_words, 2 * min_words + 1)
+    return max(min(n // (alignment.allowed_edits(n, min_identity) + 1) for n in lengths), 1)
+
+
+@cache
+def _least_seeds(min_words: int, min_identity: float) -> dict[int, int]:
+    """For rising numbers of shared seeds, the longest passage that may have so few.
+
+    An edit destroys at most as many seeds as one has words (Jokinen and Ukkonen, 1991).
+    """
+    size, longest = _seed_words(min_words, min_identity), {}
+    for length in range(2 * min_words, min_words - 1, -1):
+        least = max(length + 1 - size * (alignment.allowed_edits(length, min_identity) + 1), 1)
+        if least < min(longest, default=math.inf):
+            longest[least] = length
+    return dict(reversed(longest.items()))
 
 
 def _chains_of(runs: list) -> Iterator[_Chain]:
@@ -191,20 +249,20 @@ def _chains_of(runs: list) -> Iterator[_Chain]:
     for source_id, source_hash, *anchor, first_byte, stop_byte in runs:
         by_source.setdefault((source_id, source_hash), {})[Anchor(*anchor)] = first_byte, stop_byte
     for source, places in by_source.items():
-        for anchors in alignment.chains(sorted(places)):
+        for anchors in alignment.chains(sorted(places)) if len(places) > 1 else [list(places)]:
             first, last = anchors[0], anchors[-1]
             excerpt = places[first][0], places[last][1]
             yield _Chain(first.start, last.stop, *source, *excerpt, anchors)
 
 
-def _worth_aligning(chains: Iterable[_Chain], min_span: int) -> list[_Chain]:
-    """The chains of long enough groups that match a word which no longer chain matches.
+def _worth_aligning(chains: Iterable[_Chain]) -> list[_Chain]:
+    """The chains that match a word which no longer chain matches.
 
     A chain that lies within another's span may still fill one of its gaps, as where a passage from
     one source was put into the copy of another.
     """
     chosen = []
-    for start, stop, group in _overlapping(chains, min_span):
+    for start, stop, group in _overlapping(chains, 0):
         matched = np.zeros(stop - start, bool)
         for chain in sorted(group, key=lambda chain: chain.start - chain.stop):
             runs = [matched[each.start - start : each.stop - start] for each in chain.anchors]
@@ -228,10 +286,8 @@ def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[tuple[int
 
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Each document's chains, with the part of the source that each one needs."""
-    lead = F.least("first_byte", F.lit(_MARGIN_BYTES))
-    size = lead + F.col("stop_byte") - F.col("first_byte") + _MARGIN_BYTES
-    excerpt = F.substring("text", F.col("first_byte") - lead + 1, size)
-    chain = F.struct("source_id", "anchors", lead.alias("lead"), excerpt.alias("excerpt"))
+    excerpt = F.substring("text", F.col("first_byte") + 1, F.col("stop_byte") - F.col("first_byte"))
+    chain = F.struct("source_id", "anchors", excerpt.alias("excerpt"))
     key = ["source_id", "source_hash"]
     sources = texts.toDF(*key, "text").join(chains.select(key).distinct(), key, "left_semi")
     return per_document(chains.join(stored(sources.dropDuplicates(key)), key), chain, "chains")
@@ -249,9 +305,18 @@ class _Cutter(NamedTuple):
     min_identity: float
     max_gap: int
 
+    @property
+    def seed_words(self) -> int:
+        return _seed_words(self.min_words, self.min_identity)
+
+    @property
+    def margin(self) -> int:
+        """The words of a source, on either side of a seed, that let it grow into a passage."""
+        return self.min_words + alignment.allowed_edits(2 * self.min_words, self.min_identity)
+
     def cut(self, texts: pa.Array, chains: pa.ListArray) -> pa.Array:
         words, flat = Words.of(texts), chains.flatten()
-        hashes, excerpts = words.hashes(), _excerpts(flat)
+        hashes, excerpts = words.hashes(), _excerpts(flat, self.margin)
         passages, kept = [[] for _ in texts], [None] * len(texts)
         for row, count in enumerate(arrays.lengths_of(chains)):
             if count:
@@ -273,8 +338,9 @@ class _Cutter(NamedTuple):
             _Passage(start, stop, source_id, 1 - edits / (stop - start))
             for source_id, anchors, source in chains
             for start, stop, edits in alignment.align(
-                anchors, text, source, self.min_identity, self.max_gap
+                anchors, text, source, self.min_words, self.min_identity, self.max_gap
             )
+            if stop - start >= min(_LEAST_PART, self.min_words)
         )
         return [
             max(group, key=lambda part: part.stop - part.start)._replace(start=start, stop=stop)
@@ -282,15 +348,14 @@ class _Cutter(NamedTuple):
         ]
 
 
-def _excerpts(chains: pa.StructArray) -> Iterator[tuple[int, list[Anchor], list[int]]]:
+def _excerpts(chains: pa.StructArray, margin: int) -> Iterator[tuple[int, list[Anchor], list[int]]]:
     """Each chain's source id, its anchors counted within the excerpt, and that one's words."""
-    source_ids, anchors, leads, excerpts = chains.flatten()
+    source_ids, anchors, excerpts = chains.flatten()
     words = Words.of(excerpts)
     hashes = words.hashes()
-    firsts = np.searchsorted(words.starts, words.text_offsets[:-1] + leads.to_numpy())
     for number, chain in enumerate(anchors.to_pylist()):
         start, stop = words.offsets[number : number + 2]
-        shift = int(firsts[number] - start) - Anchor(*chain[0]).source_start
+        shift = min(margin - Anchor(*chain[0]).source_start, 0)
         moved = [Anchor(word, source_word + shift, length) for word, source_word, length in chain]
         yield source_ids[number].as_py(), moved, hashes[start:stop].tolist()
 

@@ -22,6 +22,8 @@ def repeated_seeds(
     expected: float,
     across: str,
     hot_count: int = 256,
+    finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda seeds: seeds,
+    returns: str | None = None,
 ) -> DataFrame:
     """The document's identity, the `key` and the further `columns` of each seed whose key repeats.
 
@@ -32,6 +34,9 @@ def repeated_seeds(
     Most seeds are unique and never become a row. A key with more than `hot_count` seeds is always
     kept, and marked as `hot`. Wherever that many meet on their way, one goes on to tell the key's
     bucket and the others stay, so no bucket gets more than a bounded share of a key.
+
+    `finish` may turn each bucket's result into other rows, with the columns `returns`. It sees all
+    the seeds of a key together, unless that is `hot`.
     """
     limit_batches(docs.sparkSession)
     buckets = Buckets(task_count(docs.sparkSession, expected, _SEEDS_PER_BUCKET))
@@ -59,11 +64,11 @@ def repeated_seeds(
         strangers = arrays.offsets_of(holders != np.repeat(holders[runs[:-1]], sizes))
         repeated = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
         repeated[order[np.repeat(np.diff(strangers[runs]) > 0, sizes)]] = True
-        return seeds.filter(repeated)
+        return finish(seeds.filter(repeated))
 
     # In a fixed order, a task that is run again sends each seed where it sent it before.
     packets = docs.sortWithinPartitions(*IDENTITY).mapInArrow(send, PACKETS)
-    returns = f"doc_id bigint, text_hash bigint, key bigint, {columns}, hot boolean"
+    returns = returns or f"doc_id bigint, text_hash bigint, key bigint, {columns}, hot boolean"
     return for_each_bucket(packets, buckets, keep_repeated, returns, forward)
 
 

@@ -1,5 +1,7 @@
 """Chaining and alignment against their definitions, and planted passages."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -59,6 +61,24 @@ def test_planted_passages_go_from_later_documents_only(spark):
     assert found[3].passages[0].identity == pytest.approx(114 / 120)
 
 
+@pytest.mark.parametrize(("min_identity", "steps"), [(0.8, (5, 7, 10)), (0.75, (4,))])
+def test_passages_with_evenly_spread_edits_go(spark, min_identity, steps):
+    texts, expected = [], []
+    for every, least, _ in product(steps, (50, 60, 100), range(5)):
+        size = least + (least % every == 0)
+        passage = prose(f"passage {len(texts)}", size)
+        texts += [passage, f"{prose(len(texts), 20)} {edited(passage, every)}"]
+        expected += [0, size]
+    cut = remove_repeated_passages(numbered(spark, texts), min_identity=min_identity)
+    assert rows_of(cut, "doc_id", "n_removed") == in_order(enumerate(expected))
+
+
+def test_a_lone_anchor_grows_across_a_burst_of_edits():
+    source = words("passage", 50)
+    text = source[:20] + words("burst", 10) + source[30:]
+    assert list(alignment.align([Anchor(0, 0, 4)], text, source, 50, 0.8, 32)) == [(0, 50, 10)]
+
+
 def test_a_passage_whose_parts_first_appeared_elsewhere_is_found(spark):
     passage = words("passage", 70)
     texts = [" ".join(part) for part in (passage[:45], passage[25:], passage, passage)]
