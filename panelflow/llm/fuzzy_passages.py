@@ -6,15 +6,16 @@
    makes a million matches, not all pairs of them.
 3. A document's matches with each source are chained in order, with a cost for gaps.
 4. Chains are aligned word by word with an excerpt of their source, and extended at both ends.
+5. Every window of the least length is looked up as well, so exact repeats go whatever their seeds.
 
 Parts of a passage may have first appeared in different documents, so overlapping alignments count
-as one passage whatever their sources. One that is barely long enough can still be missed, if all
-its seeds first appeared in shorter ones. Words are compared by 64-bit hashes.
+as one passage whatever their sources. An edited one can still be missed, if all the seeds that it
+shares with its source first appeared elsewhere. Words are compared by 64-bit hashes.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import islice, pairwise
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ from panelflow.llm.seeds import repeated_seeds
 from panelflow.llm.words import Words
 
 _BYTES_PER_SEED = 5
+_SEED_PASSES = 2
 _LONGEST_PERIOD = 7
 # Shorter alignments arise by chance, so they do not add up to a passage.
 _LEAST_PART = 8
@@ -72,32 +74,48 @@ def remove_repeated_passages(
     texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
     expected = documents.corpus_bytes(docs) / _BYTES_PER_SEED
     cutter = _Cutter(min_words, min_identity, max_gap)
-    runs = _shared_runs(texts, partial(_find_seeds, cutter), cutter.seed_words, expected)
-    matches = per_document(runs, F.struct(*_RUN), "matches")
+    repeats = _shared_runs(texts, [partial(_find_windows, min_words)], min_words, expected)
+    exact = stored(per_document(repeats, F.struct("word", "stop", "source_id"), "exact"))
+    passes = [partial(_find_seeds, cutter, share) for share in range(_SEED_PASSES)]
+    runs = _shared_runs(texts, passes, cutter.seed_words, expected)
+    matches = per_document(runs, F.struct(*_RUN), "matches").join(exact, list(IDENTITY), "left")
     excerpts = _with_excerpts(stored(matches.mapInArrow(partial(_chain, cutter), _CHAINS)), texts)
+    evidence = stored(excerpts.join(exact, list(IDENTITY), "full"))
 
     name = documents.unused_name()
-    result = documents.over_texts(cutter.cut, _RESULT, documents.text_bytes(), F.col(name).chains)
-    cut, found = documents.attach(docs, excerpts, name).withColumn(name, result), F.col(name)
+    found, own = F.col(name), documents.text_bytes()
+    result = documents.over_texts(cutter.cut, _RESULT, own, found.chains, found.exact)
+    cut = documents.attach(docs, evidence, name).withColumn(name, result)
     columns = {field: found[field] for field in ("n_words", "n_removed", "passages")}
     text = F.coalesce(found["kept"].cast("string"), F.col("text"))
     return cut.withColumns({"text": text, **columns}).drop(name)
 
 
-def _find_seeds(cutter: "_Cutter", texts: pa.Array) -> tuple[np.ndarray, dict]:
-    """Every seed, with the bytes around it that an alignment needs."""
+def _find_seeds(cutter: "_Cutter", share: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
+    """Every seed in one share of the keys, with the bytes around it that an alignment needs."""
     words, size = Words.of(texts), cutter.seed_words
     rows, firsts, keys = _windows(words, size)
+    keys += _stutter_numbers(keys, rows)
+    own = np.flatnonzero((keys >> 32) % _SEED_PASSES == share)
+    rows, firsts, keys = rows[own], firsts[own], keys[own]
     lows = np.maximum(firsts - cutter.margin, words.offsets[rows])
     highs = np.minimum(firsts + size + cutter.margin, words.offsets[rows + 1]) - 1
     return rows, {
-        "key": keys + _stutter_numbers(keys, rows),
+        "key": keys,
         "word": (firsts - words.offsets[rows]).astype(np.int32),
         "byte": (words.starts[lows] - words.text_offsets[rows]).astype(np.int32),
         "size": (words.starts[highs] + words.lengths[highs] - words.starts[lows]).astype(np.int32),
     }
 
 
+def _find_windows(size: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
+    """Every window as a seed. One that matches needs no alignment, and so no bytes."""
+    words = Words.of(texts)
+    rows, firsts, keys = _windows(words, size)
+    places, nothing = (firsts - words.offsets[rows]).astype(np.int32), np.zeros(len(rows), np.int32)
+    return rows, {"key": keys, "word": places, "byte": nothing, "size": nothing}
+
+
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the first word and the hash of every run of `size` words."""
     counts = np.maximum(words.counts - size + 1, 0)
@@ -120,12 +138,15 @@ def _stutter_numbers(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _shared_runs(texts: DataFrame, find: Callable, size: int, expected: float) -> DataFrame:
-    """The `_RUNS` of seeds of `size` words that earlier documents have, by first occurrence."""
-    paired = repeated_seeds(
-        texts, find, _SEED_COLUMNS, expected, "doc_id", finish=_pair_with_firsts, returns=_PAIRS
-    )
-    pairs, source = stored(paired), ("source_id", "source_hash", "source_word", "byte", "size")
+def _shared_runs(texts: DataFrame, passes: list[Callable], size: int, expected: float) -> DataFrame:
+    """The `_RUNS` of seeds of `size` words that earlier documents have, by first occurrence.
+
+    Each of the `passes` finds a share of the keys, so that only its seeds are on disk at once.
+    """
+    sift = partial(repeated_seeds, across="doc_id", finish=_pair_with_firsts, returns=_PAIRS)
+    shares = [stored(sift(texts, find, _SEED_COLUMNS, expected / len(passes))) for find in passes]
+    pairs = reduce(DataFrame.union, shares)
+    source = ("source_id", "source_hash", "source_word", "byte", "size")
     hot = pairs.where("hot_key IS NOT NULL")
     # Stored first, so that adaptive execution is free to split a hot key's side of the join.
     firsts = stored(hot.groupBy("hot_key").agg(F.min(F.struct(*source)).alias("first")))
@@ -189,7 +210,9 @@ def _chain(cutter: "_Cutter", batches: Iterable[pa.RecordBatch]) -> Iterator[pa.
     for batch in batches:
         rows, kept = [], []
         for row, runs in _diagonal_runs(batch["matches"]):
-            chosen = _worth_aligning(_chains_of(_among_enough_seeds(runs, cutter).tolist()))
+            chains = _chains_of(_among_enough_seeds(runs, cutter).tolist())
+            gone = _Gone(_exact_passages(batch["exact"][row]))
+            chosen = [chain for chain in chains if not gone.surrounds(chain.start, chain.stop)]
             rows += [row] * len(chosen)
             kept += chosen
         if kept:
@@ -255,24 +278,6 @@ def _chains_of(runs: list) -> Iterator[_Chain]:
             yield _Chain(first.start, last.stop, *source, *excerpt, anchors)
 
 
-def _worth_aligning(chains: Iterable[_Chain]) -> list[_Chain]:
-    """The chains that match a word which no longer chain matches.
-
-    A chain that lies within another's span may still fill one of its gaps, as where a passage from
-    one source was put into the copy of another.
-    """
-    chosen = []
-    for start, stop, group in _overlapping(chains, 0):
-        matched = np.zeros(stop - start, bool)
-        for chain in sorted(group, key=lambda chain: chain.start - chain.stop):
-            runs = [matched[each.start - start : each.stop - start] for each in chain.anchors]
-            if not all(run.all() for run in runs):
-                chosen.append(chain)
-                for run in runs:
-                    run.fill(True)
-    return chosen
-
-
 def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[tuple[int, int, list[Span]]]:
     """The start, stop and members of each group of overlapping spans that is long enough."""
     groups, reached = [], 0
@@ -300,6 +305,28 @@ class _Passage(NamedTuple):
     identity: float
 
 
+def _exact_passages(runs: pa.ListScalar) -> list[_Passage]:
+    return [_Passage(*run.values(), 1.0) for run in runs.as_py() or []]
+
+
+class _Gone:
+    """The words that are certain to be cut from a text."""
+
+    def __init__(self, passages: Iterable[_Passage], n_words: float = math.inf):
+        self.marks, self.n_words = bytearray(), n_words
+        for passage in passages:
+            self.add(passage.start, passage.stop)
+
+    def add(self, start: int, stop: int) -> None:
+        self.marks += bytes(max(stop - len(self.marks), 0))
+        self.marks[start:stop] = b"\1" * (stop - start)
+
+    def surrounds(self, start: int, stop: int) -> bool:
+        """True if these words go and so do their neighbours, into which they could grow."""
+        start, stop = max(start - _LEAST_PART, 0), min(stop + _LEAST_PART, self.n_words)
+        return self.marks.count(1, start, stop) == stop - start
+
+
 class _Cutter(NamedTuple):
     min_words: int
     min_identity: float
@@ -314,14 +341,16 @@ class _Cutter(NamedTuple):
         """The words of a source, on either side of a seed, that let it grow into a passage."""
         return self.min_words + alignment.allowed_edits(2 * self.min_words, self.min_identity)
 
-    def cut(self, texts: pa.Array, chains: pa.ListArray) -> pa.Array:
+    def cut(self, texts: pa.Array, chains: pa.ListArray, exact: pa.ListArray) -> pa.Array:
         words, flat = Words.of(texts), chains.flatten()
         hashes, excerpts = words.hashes(), _excerpts(flat, self.margin)
         passages, kept = [[] for _ in texts], [None] * len(texts)
         for row, count in enumerate(arrays.lengths_of(chains)):
-            if count:
+            repeats = _exact_passages(exact[row])
+            if count or repeats:
                 own = slice(*words.offsets[row : row + 2])
-                passages[row] = self._passages(hashes[own].tolist(), islice(excerpts, count))
+                text = hashes[own].tolist()
+                passages[row] = self._passages(text, islice(excerpts, count), repeats)
             if passages[row]:
                 starts = words.starts[own] - words.text_offsets[row]
                 kept[row] = _without(texts[row].as_py(), starts, passages[row])
@@ -333,15 +362,21 @@ class _Cutter(NamedTuple):
             passages=pa.array(passages, pa.list_(_PASSAGE)),
         )
 
-    def _passages(self, text: list[int], chains: Iterable[tuple]) -> list[_Passage]:
-        aligned = (
-            _Passage(start, stop, source_id, 1 - edits / (stop - start))
-            for source_id, anchors, source in chains
+    def _passages(
+        self, text: list[int], chains: Iterable[tuple], exact: list[_Passage]
+    ) -> list[_Passage]:
+        aligned, gone = list(exact), _Gone(exact, len(text))
+        longest_first = sorted(chains, key=lambda chain: chain[1][0].start - chain[1][-1].stop)
+        for source_id, anchors, source in longest_first:
+            if gone.surrounds(anchors[0].start, anchors[-1].stop):
+                continue
             for start, stop, edits in alignment.align(
                 anchors, text, source, self.min_words, self.min_identity, self.max_gap
-            )
-            if stop - start >= min(_LEAST_PART, self.min_words)
-        )
+            ):
+                if stop - start >= min(_LEAST_PART, self.min_words):
+                    aligned.append(_Passage(start, stop, source_id, 1 - edits / (stop - start)))
+                if stop - start >= self.min_words:
+                    gone.add(start, stop)
         return [
             max(group, key=lambda part: part.stop - part.start)._replace(start=start, stop=stop)
             for start, stop, group in _overlapping(aligned, self.min_words)

@@ -86,6 +86,29 @@ def test_a_passage_whose_parts_first_appeared_elsewhere_is_found(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 70), (3, 70)]
 
 
+def test_exact_repeats_go_wherever_their_seeds_first_appeared(spark):
+    earlier_parts = [
+        (80, [(0, 40), (40, 80)]),
+        (80, [(0, 40), (40, 80), (37, 43)]),
+        (50, [(0, 49)]),
+        (50, [(0, 49), (46, 50)]),
+        (60, [(first, first + 4) for first in range(57)]),
+    ]
+    texts, expected = [], []
+    for (size, parts), _ in product(earlier_parts, range(10)):
+        passage = words(f"passage {len(texts)}", size)
+        texts += [" ".join(passage[start:stop]) for start, stop in [*parts, *[(0, size)] * 3]]
+        expected += [0] * (len(parts) + 1) + [size] * 2
+    cut = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cut, "doc_id", "n_removed") == in_order(enumerate(expected))
+
+
+def test_a_very_common_passage_stays_in_its_first_document_only(spark):
+    texts = [SHARED] + [SHARED, edited(SHARED, every=9)] * 300
+    cut = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cut, "doc_id", "n_removed") == in_order(enumerate([0] + [70] * 600))
+
+
 def test_a_stutter_goes_only_if_an_earlier_one_is_long_enough(spark):
     texts = [f"{prose(n, 20)} {'la di ' * size}" for n, size in enumerate((10, 40, 30, 100))]
     cut = remove_repeated_passages(numbered(spark, texts))
