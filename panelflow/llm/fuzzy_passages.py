@@ -11,6 +11,9 @@
 Parts of a passage may have first appeared in different documents, so overlapping alignments count
 as one passage whatever their sources. An edited one can still be missed, if all the seeds that it
 shares with its source first appeared elsewhere. Words are compared by 64-bit hashes.
+
+Seeds, matches and excerpts can each be several times as large as the corpus. They are shuffled in
+passes, a share at a time, and what a step has stored is removed as soon as the next has used it.
 """
 
 import math
@@ -24,36 +27,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm import alignment, arrays, documents
+from panelflow.llm import alignment, arrays, documents, packets
 from panelflow.llm.alignment import Anchor
-from panelflow.llm.batches import struct_of
-from panelflow.llm.documents import IDENTITY, per_document, stored
-from panelflow.llm.seeds import repeated_seeds
+from panelflow.llm.batches import gathered, struct_of
+from panelflow.llm.documents import IDENTITY, per_document, short_storage, stored
+from panelflow.llm.packets import PACKETS, Buckets
+from panelflow.llm.seeds import repeated_seeds, seed_buckets
 from panelflow.llm.words import Words
+from panelflow.runtime import stored_bytes
 
 _BYTES_PER_SEED = 5
-_SEED_PASSES = 2
+# For each shuffle on the way to a bucket, as their files are on disk together.
+_PASSES = {"windows": 1, "seeds": 2}
+_LEAST_PASS_BYTES = 16 * 2**20
+_TEXT_BYTES_PER_BUCKET = 10 * 2**20
+_BYTES_SENT_AT_ONCE = 16 * 2**20
 _LONGEST_PERIOD = 7
 # Shorter alignments arise by chance, so they do not add up to a passage.
 _LEAST_PART = 8
 _SEED_COLUMNS = "word int, byte int, size int"
-_PAIRS = (
-    "doc_id bigint, text_hash bigint, word int, hot_key bigint, "
-    "source_id bigint, source_hash bigint, source_word int, byte int, size int"
-)
-_RUN = ("source_id", "source_hash", "diagonal", "word", "stop", "first_byte", "stop_byte")
-_RUNS = ", ".join(f"{name} bigint" for name in (*IDENTITY, *_RUN))
-_CHAINS = (
-    "doc_id bigint, text_hash bigint, source_id bigint, source_hash bigint, "
-    "first_byte bigint, stop_byte bigint, anchors array<array<bigint>>"
+_HOT_KEYS = (
+    "key bigint, seeds array<struct<doc_id: bigint, text_hash: bigint, word: int>>, "
+    "first struct<source_id: bigint, source_hash: bigint, source_word: int, byte: int, size: int>"
 )
+# The columns of a seed, with their names in a match whose source it is.
+_AS_SOURCE = {
+    "doc_id": "source_id",
+    "text_hash": "source_hash",
+    "word": "source_word",
+    "byte": "byte",
+    "size": "size",
+}
 _PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "stop", "source_id")] + [("identity", pa.float64())]
 )
-_RESULT = (
-    "n_words bigint, n_removed bigint, kept binary, "
-    "passages array<struct<start: bigint, stop: bigint, source_id: bigint, identity: double>>"
+_CHAIN = pa.struct(
+    [(name, pa.int64()) for name in ("source_id", "source_hash", "first_byte", "stop_byte")]
+    + [("anchors", pa.list_(pa.list_(pa.int64())))]
+)
+_PASSAGES = "array<struct<start: bigint, stop: bigint, source_id: bigint, identity: double>>"
+_EVIDENCE = (
+    f"doc_id bigint, text_hash bigint, exact {_PASSAGES}, chains array<struct<source_id: bigint, "
+    "source_hash: bigint, first_byte: bigint, stop_byte: bigint, anchors: array<array<bigint>>>>"
 )
+_RESULT = f"n_words bigint, n_removed bigint, kept binary, passages {_PASSAGES}"
 
 
 def remove_repeated_passages(
@@ -71,32 +88,69 @@ def remove_repeated_passages(
     A null text stays null. Rows with the same id take nothing from each other, and a row without an
     id neither loses words nor takes any from others. Repeats within one document stay.
     """
-    texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
-    expected = documents.corpus_bytes(docs) / _BYTES_PER_SEED
-    cutter = _Cutter(min_words, min_identity, max_gap)
-    repeats = _shared_runs(texts, [partial(_find_windows, min_words)], min_words, expected)
-    exact = stored(per_document(repeats, F.struct("word", "stop", "source_id"), "exact"))
-    passes = [partial(_find_seeds, cutter, share) for share in range(_SEED_PASSES)]
-    runs = _shared_runs(texts, passes, cutter.seed_words, expected)
-    matches = per_document(runs, F.struct(*_RUN), "matches").join(exact, list(IDENTITY), "left")
-    excerpts = _with_excerpts(stored(matches.mapInArrow(partial(_chain, cutter), _CHAINS)), texts)
-    evidence = stored(excerpts.join(exact, list(IDENTITY), "full"))
+    size, cutter = documents.corpus_bytes(docs), _Cutter(min_words, min_identity, max_gap)
+    with short_storage(docs.sparkSession) as store:
+        texts = _distinct_texts(docs, store)
+        evidence = _evidence(texts, cutter, size, store)
+        shares = _aligned_shares(evidence, texts, cutter, size, store)
+        passages = stored(_union(map(store, shares)))
 
     name = documents.unused_name()
-    found, own = F.col(name), documents.text_bytes()
-    result = documents.over_texts(cutter.cut, _RESULT, own, found.chains, found.exact)
-    cut = documents.attach(docs, evidence, name).withColumn(name, result)
+    found = F.col(name)
+    result = documents.over_texts(_cut, _RESULT, documents.text_bytes(), found.passages)
+    cut = documents.attach(docs, passages, name).withColumn(name, result)
     columns = {field: found[field] for field in ("n_words", "n_removed", "passages")}
     text = F.coalesce(found["kept"].cast("string"), F.col("text"))
     return cut.withColumns({"text": text, **columns}).drop(name)
 
 
-def _find_seeds(cutter: "_Cutter", share: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
+def _union(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, tables)
+
+
+def _pass_count(size: float, per_pass: float) -> int:
+    return max(math.ceil(size / max(per_pass, _LEAST_PASS_BYTES)), 1)
+
+
+def _distinct_texts(docs: DataFrame, store: Callable) -> DataFrame:
+    """Each document with an id once. If no id repeats, hashes are 0, which takes no room."""
+    texts = documents.identified(docs).where(F.col("doc_id").isNotNull())
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("text_hash", F.lit(0).cast("bigint"))
+    return store(texts.dropDuplicates(list(IDENTITY)))
+
+
+def _evidence(texts: DataFrame, cutter: "_Cutter", size: int, store: Callable) -> DataFrame:
+    """The `exact` passages and the `chains` of each document that has any."""
+    spark = texts.sparkSession
+    homes = Buckets(documents.task_count(spark, size, _TEXT_BYTES_PER_BUCKET))
+    matches = partial(_matches, texts, homes, size / _BYTES_PER_SEED)
+
+    def at_home(sent: DataFrame, compute: Callable, returns: str, keep: Callable) -> DataFrame:
+        passes = _pass_count(stored_bytes(sent) * len(homes.strides), size / 2)
+        shares = packets.shares_of(sent, homes, passes)
+        return _union(keep(packets.for_each_bucket(s, homes, compute, returns)) for s in shares)
+
+    with short_storage(spark) as for_chains:
+        with short_storage(spark) as for_runs:
+            windows = matches("windows", partial(_find_windows, cutter.min_words), for_runs)
+            exact = at_home(windows, partial(_exact_runs, cutter, homes), PACKETS, for_chains)
+        seeds = matches("seeds", partial(_find_seeds, cutter), for_chains)
+        return at_home(seeds.union(exact), partial(_chain, cutter), _EVIDENCE, store)
+
+
+def _in_share(keys: np.ndarray, share: int, shares: int) -> np.ndarray:
+    return np.flatnonzero((keys >> 32) % shares == share)
+
+
+def _find_seeds(
+    cutter: "_Cutter", share: int, shares: int, texts: pa.Array
+) -> tuple[np.ndarray, dict]:
     """Every seed in one share of the keys, with the bytes around it that an alignment needs."""
     words, size = Words.of(texts), cutter.seed_words
     rows, firsts, keys = _windows(words, size)
     keys += _stutter_numbers(keys, rows)
-    own = np.flatnonzero((keys >> 32) % _SEED_PASSES == share)
+    own = _in_share(keys, share, shares)
     rows, firsts, keys = rows[own], firsts[own], keys[own]
     lows = np.maximum(firsts - cutter.margin, words.offsets[rows])
     highs = np.minimum(firsts + size + cutter.margin, words.offsets[rows + 1]) - 1
@@ -108,10 +162,12 @@ def _find_seeds(cutter: "_Cutter", share: int, texts: pa.Array) -> tuple[np.ndar
     }
 
 
-def _find_windows(size: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
-    """Every window as a seed. One that matches needs no alignment, and so no bytes."""
+def _find_windows(size: int, share: int, shares: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
+    """Every window in one share of the keys. One that matches needs no alignment, so no bytes."""
     words = Words.of(texts)
     rows, firsts, keys = _windows(words, size)
+    own = _in_share(keys, share, shares)
+    rows, firsts, keys = rows[own], firsts[own], keys[own]
     places, nothing = (firsts - words.offsets[rows]).astype(np.int32), np.zeros(len(rows), np.int32)
     return rows, {"key": keys, "word": places, "byte": nothing, "size": nothing}
 
@@ -138,62 +194,110 @@ def _stutter_numbers(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return numbers
 
 
-def _shared_runs(texts: DataFrame, passes: list[Callable], size: int, expected: float) -> DataFrame:
-    """The `_RUNS` of seeds of `size` words that earlier documents have, by first occurrence.
+def _matches(
+    texts: DataFrame, homes: Buckets, expected: float, kind: str, find: Callable, store: Callable
+) -> DataFrame:
+    """Each seed that an earlier document has, with its first occurrence, in packets to `homes`.
 
-    Each of the `passes` finds a share of the keys, so that only its seeds are on disk at once.
+    A pass finds a share of the keys, so that only its seeds are on disk at once.
     """
-    sift = partial(repeated_seeds, across="doc_id", finish=_pair_with_firsts, returns=_PAIRS)
-    shares = [stored(sift(texts, find, _SEED_COLUMNS, expected / len(passes))) for find in passes]
-    pairs = reduce(DataFrame.union, shares)
-    source = ("source_id", "source_hash", "source_word", "byte", "size")
-    hot = pairs.where("hot_key IS NOT NULL")
+    passes = _PASSES[kind] * len(seed_buckets(texts.sparkSession, expected).strides)
+    finish, sent = partial(_pair_with_firsts, homes), []
+    sift = partial(repeated_seeds, texts, across="doc_id", finish=finish, returns=PACKETS)
+    for share in range(passes):
+        found = store(sift(partial(find, share, passes), _SEED_COLUMNS, expected / passes))
+        sent.append(found.where("kind = 'matches'"))
+        if not (hot := found.where("kind = 'hot'")).isEmpty():
+            sent.append(store(_hot_matches(hot, homes, store)))
+    return _union(sent)
+
+
+def _hot_matches(hot: DataFrame, homes: Buckets, store: Callable) -> DataFrame:
+    """The `_matches` of hot keys. These are spread over buckets, so their seeds meet in a join."""
+
+    def opened(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packet in batch["packet"]:
+                yield _by_key(packets.unpack([packet]))
+
+    def paired(keys: pa.RecordBatch) -> pa.RecordBatch:
+        own = pa.RecordBatch.from_struct_array(keys["seeds"].flatten())
+        firsts = keys["first"].take(keys["seeds"].value_parent_indices()).flatten()
+        pairs = pa.record_batch(own.columns + firsts, [*own.schema.names, *_AS_SOURCE.values()])
+        return pairs.filter(pairs["source_id"].to_numpy() < pairs["doc_id"].to_numpy())
+
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, matches in enumerate(gathered(map(paired, batches), _BYTES_SENT_AT_ONCE)):
+            yield _sent_home(homes, matches, "matches", number)
+
+    keys = hot.mapInArrow(opened, _HOT_KEYS)
     # Stored first, so that adaptive execution is free to split a hot key's side of the join.
-    firsts = stored(hot.groupBy("hot_key").agg(F.min(F.struct(*source)).alias("first")))
-    joined = hot.join(firsts, "hot_key").select(*IDENTITY, "word", "hot_key", "first.*")
-    matches = pairs.where("hot_key IS NULL").unionByName(joined).where("source_id < doc_id")
-    places = {
-        "diagonal": F.col("source_word") - F.col("word"),
-        "stop": F.col("word") + size,
-        "first_byte": F.col("byte"),
-        "stop_byte": F.col("byte") + F.col("size"),
-    }
-    ordered = matches.repartition(*IDENTITY).sortWithinPartitions("doc_id").withColumns(places)
-    return stored(ordered.select(*IDENTITY, *_RUN).mapInArrow(_merge_matches, _RUNS))
+    firsts = store(keys.groupBy("key").agg(F.min("first").alias("first")))
+    return keys.drop("first").join(firsts, "key").mapInArrow(send, PACKETS)
+
+
+def _by_key(seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """A bucket's `_HOT_KEYS`: for each key a row with its seeds there, and the first of them."""
+    keys = seeds["key"].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    offsets = arrays.run_offsets(keys[order])
+    firsts = seeds.take(_first_occurrences(seeds)[order[offsets[:-1]]])
+    own = seeds.select([*IDENTITY, "word"]).take(order).to_struct_array()
+    first = struct_of(**{renamed: firsts[name] for name, renamed in _AS_SOURCE.items()})
+    columns = {"key": firsts["key"], "seeds": arrays.lists(own, offsets), "first": first}
+    return pa.record_batch(columns)
+
+
+def _sent_home(homes: Buckets, records: pa.RecordBatch, kind: str, number=0) -> pa.RecordBatch:
+    """Packets that bring all the records of a document to one bucket."""
+    targets = homes.of(records["doc_id"].to_numpy() ^ records["text_hash"].to_numpy())
+    return homes.send(records, targets, homes.home(number), kind)
 
 
-def _pair_with_firsts(seeds: pa.RecordBatch) -> pa.RecordBatch:
-    """A bucket's `_PAIRS`. A hot key is spread over buckets, so its seeds name themselves."""
-    key, doc_id = seeds["key"].to_numpy(), seeds["doc_id"].to_numpy()
+def _pair_with_firsts(homes: Buckets, seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """Packets with a bucket's `_matches`, and one with the seeds of its hot keys."""
     hot = seeds["hot"].to_numpy(zero_copy_only=False)
-    order = np.lexsort((seeds["word"].to_numpy(), seeds["text_hash"].to_numpy(), doc_id, key))
-    runs = arrays.run_offsets(key[order])
-    firsts = np.where(hot[order], order, np.repeat(order[runs[:-1]], np.diff(runs)))
-    kept = hot[order] | (doc_id[firsts] < doc_id[order])
-    # In the order of arrival a document's seeds stand together, and take less room.
-    arrival = np.argsort(order[kept])
-    own, firsts = order[kept][arrival], firsts[kept][arrival]
+    waiting, seeds = seeds.filter(hot).drop_columns("hot"), seeds.filter(~hot)
+    firsts, doc_id = _first_occurrences(seeds), seeds["doc_id"].to_numpy()
+    own = np.flatnonzero(doc_id[firsts] < doc_id)
     columns = {name: seeds[name].take(own) for name in (*IDENTITY, "word")}
-    columns["hot_key"] = pa.array(key[own], mask=~hot[own])
-    renamed = {"doc_id": "source_id", "text_hash": "source_hash", "word": "source_word"}
-    for name in (*renamed, "byte", "size"):
-        columns[renamed.get(name, name)] = seeds[name].take(firsts)
+    columns |= {renamed: seeds[name].take(firsts[own]) for name, renamed in _AS_SOURCE.items()}
+    unpaired = homes.send(waiting, np.zeros(len(waiting), np.int32), 0, "hot")
+    return pa.concat_batches([_sent_home(homes, pa.record_batch(columns), "matches"), unpaired])
+
+
+def _first_occurrences(seeds: pa.RecordBatch) -> np.ndarray:
+    """For each seed, the row of the first with its key, by document and then by word."""
+    keys = seeds["key"].to_numpy()
+    order = least = np.argsort(keys)
+    for name in (*IDENTITY, "word"):
+        values, runs = seeds[name].to_numpy()[least], arrays.run_offsets(keys[least])
+        least = least[values == np.repeat(np.minimum.reduceat(values, runs[:-1]), np.diff(runs))]
+    firsts = np.empty_like(order)
+    firsts[order] = np.repeat(least, np.diff(arrays.run_offsets(keys[order])))
+    return firsts
+
+
+def _runs(matches: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    """Matches of `size` words by document, with those that touch on one diagonal made one."""
+    *pair, word, source_word, byte, length = (
+        matches[name].to_numpy()
+        for name in (*IDENTITY, "source_id", "source_hash", "word", "source_word", "byte", "size")
+    )
+    diagonal = [*pair, source_word - word]
+    order = np.lexsort([word, *reversed(diagonal)])
+    gaps = np.cumsum(np.diff(word[order], prepend=0) > size)
+    offsets = arrays.run_offsets(*(column[order] for column in diagonal), gaps)
+    first, last = order[offsets[:-1]], order[offsets[1:] - 1]
+    starts = matches.select([*IDENTITY, "source_id", "source_hash", "word", "source_word"])
+    columns = dict(zip(starts.schema.names, starts.take(first).columns, strict=True))
+    columns["length"] = word[last] + size - word[first]
+    columns |= {"first_byte": byte[first], "stop_byte": byte[last] + length[last]}
     return pa.record_batch(columns)
 
 
-def _merge_matches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        columns = [column.to_numpy().astype(np.int64) for column in batch.columns]
-        order = np.lexsort(columns[:-3][::-1])
-        yield pa.record_batch(_merged([column[order] for column in columns]), batch.schema.names)
-
-
-def _merged(columns: list[np.ndarray]) -> list[np.ndarray]:
-    """Sorted runs, with those that touch on one diagonal made one. The columns end as `_RUN`."""
-    *diagonal, word, stop, _, _ = columns
-    offsets = arrays.run_offsets(*diagonal, np.cumsum(word > np.roll(stop, 1)))
-    places = [offsets[:-1]] * len(diagonal) + [offsets[:-1], offsets[1:] - 1] * 2
-    return [column[rows] for column, rows in zip(columns, places, strict=True)]
+def _exact_runs(cutter: "_Cutter", homes: Buckets, arrived: pa.Table) -> pa.RecordBatch:
+    return _sent_home(homes, _runs(packets.unpack(arrived["packet"]), cutter.min_words), "exact")
 
 
 class _Chain(NamedTuple):
@@ -206,29 +310,31 @@ class _Chain(NamedTuple):
     anchors: list[Anchor]
 
 
-def _chain(cutter: "_Cutter", batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, kept = [], []
-        for row, runs in _diagonal_runs(batch["matches"]):
-            chains = _chains_of(_among_enough_seeds(runs, cutter).tolist())
-            gone = _Gone(_exact_passages(batch["exact"][row]))
-            chosen = [chain for chain in chains if not gone.surrounds(chain.start, chain.stop)]
-            rows += [row] * len(chosen)
-            kept += chosen
-        if kept:
-            columns = {name: batch[name].take(rows) for name in IDENTITY}
-            columns |= {name: [getattr(each, name) for each in kept] for name in _Chain._fields[2:]}
-            yield pa.record_batch(columns)
-
-
-def _diagonal_runs(matches: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each row, the source, the anchor and the bytes of each of its whole runs."""
-    rows = arrays.owners(arrays.offsets_of(arrays.lengths_of(matches)))
-    fields = _merged([rows, *(field.to_numpy() for field in matches.flatten().flatten())])
-    rows, *source, diagonal, word, stop, first_byte, stop_byte = fields
-    runs = np.column_stack([*source, word, word + diagonal, stop - word, first_byte, stop_byte])
-    for first, last in pairwise(arrays.run_offsets(rows)):
-        yield rows[first], runs[first:last]
+def _chain(cutter: "_Cutter", arrived: pa.Table) -> pa.RecordBatch:
+    """The `_EVIDENCE` for the documents of a bucket."""
+    runs = {"exact": {}, "matches": {}}
+    for kind, records in packets.by_kind(arrived):
+        runs[kind] = _by_document(records if kind == "exact" else _runs(records, cutter.seed_words))
+    rows, nothing = [], np.zeros((0, 7), np.int64)
+    for document in sorted(runs["exact"].keys() | runs["matches"].keys()):
+        repeats = runs["exact"].get(document, nothing)[:, [0, 2, 4]].tolist()
+        exact = [_Passage(word, word + length, source, 1.0) for source, word, length in repeats]
+        dense = _among_enough_seeds(runs["matches"].get(document, nothing), cutter)
+        gone, chains = _Gone(exact), _chains_of(dense.tolist())
+        chosen = [chain[2:] for chain in chains if not gone.surrounds(chain.start, chain.stop)]
+        if exact or chosen:
+            rows.append((*document, exact, chosen))
+    lists = [("exact", pa.list_(_PASSAGE)), ("chains", pa.list_(_CHAIN))]
+    row_type = pa.struct([(name, pa.int64()) for name in IDENTITY] + lists)
+    return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+
+def _by_document(runs: pa.RecordBatch) -> dict[tuple[int, int], np.ndarray]:
+    """For each document, the source, the anchor and the bytes of each of its `_runs`."""
+    table = np.column_stack([column.to_numpy() for column in runs.columns])
+    table = table[np.lexsort((table[:, 1], table[:, 0]))]
+    spans = pairwise(arrays.run_offsets(table[:, 0], table[:, 1]))
+    return {tuple(table[first, :2].tolist()): table[first:last, 2:] for first, last in spans}
 
 
 def _among_enough_seeds(runs: np.ndarray, cutter: "_Cutter") -> np.ndarray:
@@ -289,13 +395,39 @@ def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[tuple[int
     return [(start, stop, members) for start, stop, members in groups if stop - start >= min_length]
 
 
+def _aligned_shares(
+    evidence: DataFrame, texts: DataFrame, cutter: "_Cutter", size: int, store: Callable
+) -> Iterator[DataFrame]:
+    """The documents' `passages`, in shares whose excerpts take about `size` bytes at most."""
+    chains = evidence.select(*IDENTITY, F.inline("chains"))
+    passes = _pass_count(chains.selectExpr("sum(stop_byte - first_byte)").first()[0] or 0, size)
+    # The join leaves a source's excerpts side by side, where their overlaps compress away.
+    quoted = store(_with_excerpts(chains, texts))
+    for share in range(passes):
+        own = F.pmod(F.xxhash64(*IDENTITY), F.lit(passes)) == share
+        excerpts = per_document(quoted.where(own).repartition(*IDENTITY), F.col("chain"), "chains")
+        known = evidence.where(own).drop("chains").join(excerpts, list(IDENTITY), "left")
+        found = documents.over_texts(cutter.find, _PASSAGES, "text", "chains", "exact")
+        columns = documents.text_hash().alias("text_hash"), found.alias("passages")
+        aligned = _with_text(known, texts.where(own), *IDENTITY).select("doc_id", *columns)
+        yield aligned.where(F.size("passages") > 0)
+
+
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each document's chains, with the part of the source that each one needs."""
+    """Each `chain` with the part of its source that it needs."""
     excerpt = F.substring("text", F.col("first_byte") + 1, F.col("stop_byte") - F.col("first_byte"))
     chain = F.struct("source_id", "anchors", excerpt.alias("excerpt"))
-    key = ["source_id", "source_hash"]
-    sources = texts.toDF(*key, "text").join(chains.select(key).distinct(), key, "left_semi")
-    return per_document(chains.join(stored(sources.dropDuplicates(key)), key), chain, "chains")
+    sourced = _with_text(chains, texts, "source_id", "source_hash")
+    return sourced.select(*IDENTITY, chain.alias("chain"))
+
+
+def _with_text(df: DataFrame, texts: DataFrame, *key: str) -> DataFrame:
+    """Add the `text` of the document that two columns name.
+
+    Behind a generator a constant hash stays a part of the key, so that rows which are already
+    grouped by document are not shuffled again.
+    """
+    return df.join(texts.select(F.inline(F.array(F.struct("*")))).toDF(*key, "text"), list(key))
 
 
 class _Passage(NamedTuple):
@@ -305,8 +437,8 @@ class _Passage(NamedTuple):
     identity: float
 
 
-def _exact_passages(runs: pa.ListScalar) -> list[_Passage]:
-    return [_Passage(*run.values(), 1.0) for run in runs.as_py() or []]
+def _passage_lists(rows: pa.ListArray) -> list[list[_Passage]]:
+    return [[_Passage(**passage) for passage in row or []] for row in rows.to_pylist()]
 
 
 class _Gone:
@@ -341,26 +473,13 @@ class _Cutter(NamedTuple):
         """The words of a source, on either side of a seed, that let it grow into a passage."""
         return self.min_words + alignment.allowed_edits(2 * self.min_words, self.min_identity)
 
-    def cut(self, texts: pa.Array, chains: pa.ListArray, exact: pa.ListArray) -> pa.Array:
-        words, flat = Words.of(texts), chains.flatten()
-        hashes, excerpts = words.hashes(), _excerpts(flat, self.margin)
-        passages, kept = [[] for _ in texts], [None] * len(texts)
-        for row, count in enumerate(arrays.lengths_of(chains)):
-            repeats = _exact_passages(exact[row])
-            if count or repeats:
-                own = slice(*words.offsets[row : row + 2])
-                text = hashes[own].tolist()
-                passages[row] = self._passages(text, islice(excerpts, count), repeats)
-            if passages[row]:
-                starts = words.starts[own] - words.text_offsets[row]
-                kept[row] = _without(texts[row].as_py(), starts, passages[row])
-        removed = [sum(each.stop - each.start for each in found) for found in passages]
-        return struct_of(
-            n_words=words.counts,
-            n_removed=pa.array(removed, pa.int64()),
-            kept=pa.array(kept, pa.binary()),
-            passages=pa.array(passages, pa.list_(_PASSAGE)),
-        )
+    def find(self, texts: pa.Array, chains: pa.ListArray, exact: pa.ListArray) -> pa.Array:
+        words, counts, passages = Words.of(texts), arrays.lengths_of(chains), []
+        hashes, excerpts = words.hashes(), _excerpts(chains.flatten(), self.margin)
+        for row, repeats in enumerate(_passage_lists(exact)):
+            text = hashes[slice(*words.offsets[row : row + 2])].tolist()
+            passages.append(self._passages(text, islice(excerpts, counts[row]), repeats))
+        return pa.array(passages, pa.list_(_PASSAGE))
 
     def _passages(
         self, text: list[int], chains: Iterable[tuple], exact: list[_Passage]
@@ -395,6 +514,20 @@ def _excerpts(chains: pa.StructArray, margin: int) -> Iterator[tuple[int, list[A
         yield source_ids[number].as_py(), moved, hashes[start:stop].tolist()
 
 
+def _cut(texts: pa.Array, found: pa.ListArray) -> pa.Array:
+    words, passages, kept = Words.of(texts), _passage_lists(found), [None] * len(texts)
+    for row in np.flatnonzero(arrays.lengths_of(found)):
+        starts = words.starts[slice(*words.offsets[row : row + 2])] - words.text_offsets[row]
+        kept[row] = _without(texts[row].as_py(), starts, passages[row])
+    removed = [sum(each.stop - each.start for each in own) for own in passages]
+    return struct_of(
+        n_words=words.counts,
+        n_removed=pa.array(removed, pa.int64()),
+        kept=pa.array(kept, pa.binary()),
+        passages=pa.array(passages, pa.list_(_PASSAGE)),
+    )
+
+
 def _without(text: bytes, word_starts: np.ndarray, passages: list[_Passage]) -> bytes:
     """The text less these passages, each with the punctuation and spacing that follow it."""
     starts = np.append(word_starts, len(text))

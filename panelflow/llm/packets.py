@@ -85,6 +85,12 @@ def for_each_bucket(
     return arrived.applyInArrow(lambda group: pa.Table.from_batches([compute(group)]), returns)
 
 
+def shares_of(packets: DataFrame, buckets: Buckets, count: int) -> list[DataFrame]:
+    """Split packets that were just sent into shares of whole buckets, to `deliver` one by one."""
+    share = f"route DIV {buckets.strides[0]} % {count}"
+    return [packets.where(f"{share} = {number}") for number in range(count)]
+
+
 def by_kind(arrived: pa.Table) -> Iterator[tuple[str, pa.RecordBatch]]:
     for kind in arrived["kind"].unique().to_pylist():
         yield kind, unpack(arrived["packet"].filter(pc.equal(arrived["kind"], kind)))

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelflow.llm import arrays
 from panelflow.llm.batches import gathered, text_slices
@@ -15,6 +15,10 @@ _SEEDS_PER_BUCKET = 800_000
 _BYTES_SENT_AT_ONCE = 16 * 2**20
 
 
+def seed_buckets(spark: SparkSession, expected: float) -> Buckets:
+    return Buckets(task_count(spark, expected, _SEEDS_PER_BUCKET))
+
+
 def repeated_seeds(
     docs: DataFrame,
     find: Callable[[pa.Array], tuple[np.ndarray, dict]],
@@ -39,7 +43,7 @@ def repeated_seeds(
     the seeds of a key together, unless that is `hot`.
     """
     limit_batches(docs.sparkSession)
-    buckets = Buckets(task_count(docs.sparkSession, expected, _SEEDS_PER_BUCKET))
+    buckets = seed_buckets(docs.sparkSession, expected)
 
     def seeds_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows, values = find(batch["text"])
@@ -47,10 +51,12 @@ def repeated_seeds(
         return pa.record_batch(holders | values | {"hot": np.zeros(len(rows), bool)})
 
     def forward(kind: str, seeds: pa.RecordBatch, home: int, hop: int) -> list[pa.RecordBatch]:
-        seeds, order, runs = _tally(seeds, hot_count)
-        stays = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
-        stays[order[runs[:-1]]] = False
-        targets = np.where(stays, home, buckets.of(seeds["key"].to_numpy()))
+        targets = buckets.of(seeds["key"].to_numpy())
+        if _any_hot(seeds, hot_count):
+            seeds, order, runs = _tally(seeds, hot_count)
+            stays = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
+            stays[order[runs[:-1]]] = False
+            targets = np.where(stays, home, targets)
         return [buckets.send(seeds, targets, home, kind, hop)]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,6 +78,13 @@ def repeated_seeds(
     return for_each_bucket(packets, buckets, keep_repeated, returns, forward)
 
 
+def _any_hot(seeds: pa.RecordBatch, hot_count: int) -> bool:
+    """Far quicker than a `_tally`, as only the keys are sorted."""
+    keys = np.sort(seeds["key"].to_numpy())
+    later = keys[hot_count:]
+    return bool(seeds["hot"].true_count or (later == keys[: len(later)]).any())
+
+
 def _tally(seeds: pa.RecordBatch, hot_count: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     """The seeds with `hot` brought up to date, their order by key, and the runs of each key."""
     keys = seeds["key"].to_numpy()

@@ -9,6 +9,8 @@ from hypothesis import strategies as st
 from panelflow.llm import alignment, queries
 from panelflow.llm.alignment import Anchor
 from panelflow.llm.fuzzy_passages import remove_repeated_passages
+from panelflow.runtime import shared_folder
+from panelflow.sources.folders import Folder
 from tests.helpers import in_order, rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, SHARED, edited, numbered, prose, words
@@ -135,6 +137,16 @@ def test_a_passage_inside_the_copy_of_another_text_goes_too(spark):
     assert rows_of(cut, "doc_id", "n_removed") == [(0, 0), (1, 0), (2, 680)]
 
 
+def test_many_passes_cut_the_same_and_leave_only_the_passages_on_disk(spark, two_hops, monkeypatch):
+    monkeypatch.setattr("panelflow.llm.fuzzy_passages._pass_count", lambda *_: 2, raising=False)
+    scratch = Folder(spark, shared_folder(spark))
+    before = scratch.names()
+    texts = [SHARED] + [SHARED, edited(SHARED, every=9)] * 300
+    cut = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cut, "doc_id", "n_removed") == in_order(enumerate([0] + [70] * 600))
+    assert len(scratch.names()) == len(before) + 1
+
+
 def test_odd_rows(odd_docs, no_docs):
     changed = {7: "", 8: dict(ODD_ROWS)[8].removesuffix(SHARED), 11: "", 2**63 - 1: "12345"}
     expected = [(doc_id, changed.get(doc_id, text), "own") for doc_id, text in ODD_ROWS]
