@@ -5,6 +5,7 @@ header and joined to its lines, so one plan reads any number of files, whatever
 and periods and the order of either.
 """
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame
@@ -109,6 +110,12 @@ def named_lines(archive: Archive, years: range) -> DataFrame:
     return _well_formed(lines).selectExpr("*", f"concat_ws(',', {pairs}) AS series")
 
 
+def bare_cells(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Lines as they are best shuffled: the `keys`, the release, and the cells still as one text."""
+    cut = f"substring(line, length({_SERIES_KEY}) + 1) AS line"
+    return lines.selectExpr(*keys, "released_at", "file_id", "year_fields", cut)
+
+
 def keep_members(df: DataFrame, column: str, members: DataFrame) -> DataFrame:
     """The rows whose `column` is exactly a `code` of the member list.
 

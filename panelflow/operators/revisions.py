@@ -1,6 +1,7 @@
 """How published values changed from release to release, and whether their cuts add up."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -8,7 +9,13 @@ from pyspark.sql import functions as F
 
 from panelflow.functions.lookups import nested_literal
 from panelflow.operators.lines import named_lines
-from panelflow.operators.series import BREAKDOWN_KEYS, newest_statements, yearly_statements
+from panelflow.operators.series import (
+    BREAKDOWN_KEYS,
+    FAMILY_KEYS,
+    newest_statements,
+    per_family,
+    yearly_statements,
+)
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, FLOWS, Study
 
@@ -63,6 +70,7 @@ def reconcile_breakdowns(
     Only the newest published numbers count, never filled gaps. The `status` is ``incomplete`` if a
     part is lacking, and else ``balanced`` or ``unbalanced``. Each series is filed under the names
     of the totals that it belongs to, so totals meet their parts in an aggregate and not in a join.
+    Series that differ only in the `splits` go to one task, so the lines are shuffled just once.
     """
     roles = {
         f"{name}={member}": {
@@ -74,20 +82,32 @@ def reconcile_breakdowns(
         for member in (split.total, *split.parts)
     }
     lines = named_lines(archive.only(study.only(*FLOWS).datasets), study.years)
+    family = F.array_except(F.split("series", ","), F.lit(list(roles)).cast("array<string>"))
+    return per_family(lines, partial(_reconciled, roles, study.years), family)
+
+
+def _reconciled(roles: dict, years: range, lines: DataFrame) -> DataFrame:
     of_total = "transform(split(series, ','), other -> if(other = pair, role.total_pair, other))"
     filed = (
-        newest_statements(lines, BREAKDOWN_KEYS, study.years, flags=False)
+        newest_statements(lines, FAMILY_KEYS, years, flags=False)
+        .selectExpr(*FAMILY_KEYS, "statements.value AS values")
         .withColumn("pair", F.explode(F.split("series", ",")))
         .withColumn("role", F.try_element_at(nested_literal(roles, _ROLES), "pair"))
         .where("role IS NOT NULL")
         .withColumn("series", F.concat_ws(",", F.expr(of_total)))
         .selectExpr("*", "role.*", "pair = role.total_pair AS is_total")
     )
-    values = yearly_statements(filed, [*BREAKDOWN_KEYS, "dimension", "expected", "is_total"])
-    sums = values.groupBy(*BREAKDOWN_KEYS, "year", "dimension", "expected").agg(
-        F.expr("max(value) FILTER (WHERE is_total) AS total"),
-        F.expr("int(count(value) FILTER (WHERE NOT is_total)) AS parts"),
-        F.expr("sum(value) FILTER (WHERE NOT is_total) AS parts_sum"),
+    of_years = ", ".join(
+        f"""struct({year} AS year, max(values[{slot}]) FILTER (WHERE is_total) AS total,
+            int(count(values[{slot}]) FILTER (WHERE NOT is_total)) AS parts,
+            sum(values[{slot}]) FILTER (WHERE NOT is_total) AS parts_sum)"""
+        for slot, year in enumerate(years)
+    )
+    sums = (
+        filed.groupBy(*FAMILY_KEYS, "dimension", "expected")
+        .agg(F.expr(f"array({of_years}) AS sums"))
+        .select("*", F.inline_outer("sums"))
+        .select(*BREAKDOWN_KEYS, "year", "dimension", "expected", "total", "parts", "parts_sum")
     )
     status = "if(parts < expected, 'incomplete', if(gap = 0, 'balanced', 'unbalanced')) AS status"
     return (

@@ -5,22 +5,34 @@ The study's years bound the size of that row, and every shuffle moves a series'
 once per year.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from itertools import starmap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.functions import cells
 from panelflow.functions.numbers import finite_or_null
 from panelflow.functions.series import fill_linearly
-from panelflow.operators.lines import keep_members, named_lines, study_lines, with_numbers
+from panelflow.operators.lines import (
+    bare_cells,
+    keep_members,
+    named_lines,
+    split_lines,
+    study_lines,
+    with_numbers,
+)
+from panelflow.runtime import parallelism
 from panelflow.sources.tables import Archive
 from panelflow.study import DEFAULT_STUDY, Study
 
 COUNTRY_KEYS = ("measure", "code")
 BREAKDOWN_KEYS = ("dataset", "series")
+FAMILY_KEYS = ("family", *BREAKDOWN_KEYS)
 
+_LINES_PER_TASK = 100_000
+_COUNTED_SLOTS = 2**14
 _STATED = "filter(statements, slot -> slot IS NOT NULL)"
 
 
@@ -83,6 +95,30 @@ def country_series(
     return keep_members(collect_series(lines, COUNTRY_KEYS, study.years), "code", members)
 
 
+def per_family(
+    lines: DataFrame, reduce: Callable[[DataFrame], DataFrame], family: Column | str = "series"
+) -> DataFrame:
+    """Apply `reduce` to `named_lines` in tasks of bounded size. It must group by `family` first.
+
+    Parsed cells take many times the room of their text. So the lines of a family of series meet
+    before they are parsed, and `reduce` needs no shuffle. Families too large for a task are found
+    by a count and dealt out evenly instead, so that `reduce` combines their lines before they meet.
+    """
+    lines = bare_cells(lines, BREAKDOWN_KEYS).withColumn("family", F.xxhash64("dataset", family))
+    slot = F.pmod("family", F.lit(_COUNTED_SLOTS))
+    counts = dict(lines.groupBy(slot).count().collect())
+    most = _LINES_PER_TASK + sum(counts.values()) / _COUNTED_SLOTS
+    crowded = {number: count for number, count in counts.items() if count > most}
+
+    def reduced(share: DataFrame, size: int, *keys: str) -> DataFrame:
+        tasks = max(parallelism(lines.sparkSession), math.ceil(size / _LINES_PER_TASK))
+        return reduce(split_lines(share.repartition(tasks, *keys))).drop("family")
+
+    is_crowded, size = slot.isin(list(crowded)), sum(crowded.values())
+    usual = reduced(lines.where(~is_crowded), sum(counts.values()) - size, "family")
+    return usual.union(reduced(lines.where(is_crowded), size)) if crowded else usual
+
+
 def breakdown_series(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every published series, of all cuts and places, without flags, by `dataset` and `series`."""
     lines = named_lines(archive, study.years)
