@@ -29,9 +29,10 @@ _REVISION = "-revision"
 class VersionedTable:
     """A table in a folder. Without a `schema`, reads take it from the files."""
 
-    def __init__(self, folder: Folder, schema: str | None = None):
+    def __init__(self, folder: Folder, schema: str | None = None, compression: str | None = None):
         self.folder = folder
         self.schema = schema
+        self.compression = compression
 
     def current(self) -> Folder | None:
         """The newest committed version."""
@@ -81,7 +82,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows`, which may derive from the table, its content. Returns them as read back."""
         version = self._next_version()
-        _write(rows, version / _segment_name(0))
+        _write(rows, version / _segment_name(0), self.compression)
         version.mark(_COMMITTED)
         return self._scan([version.path], rows.drop(PART).schema)
 
@@ -96,7 +97,7 @@ class VersionedTable:
         """The rows are written under a name that readers skip, and appear in one rename."""
         version = self.create()
         pending = version / f"_pending-{uuid.uuid4().hex}"
-        _write(rows, pending)
+        _write(rows, pending, self.compression)
         segment = version / (_segment_name(len(self.segments())) + suffix)
         pending.rename(segment)
         return segment
@@ -132,5 +133,6 @@ def _segment_name(index: int) -> str:
     return f"s{index:06d}"
 
 
-def _write(rows: DataFrame, target: Folder) -> None:
-    rows.write.parquet(target.path, partitionBy=PART if PART in rows.columns else None)
+def _write(rows: DataFrame, target: Folder, compression: str | None) -> None:
+    parts = PART if PART in rows.columns else None
+    rows.write.parquet(target.path, partitionBy=parts, compression=compression)

@@ -2,6 +2,9 @@
 
 from abc import abstractmethod
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +13,7 @@ from panelflow.operators.lines import keep_members, named_lines, study_lines, wi
 from panelflow.sources.tables import FILES_SCHEMA, LINES_SCHEMA, Archive
 from panelflow.sources.versioned import VersionedTable
 from panelflow.streaming.job import StreamJob
-from panelflow.streaming.state import KeyedTable
+from panelflow.streaming.state import KeyedTable, PackedTable
 from panelflow.study import DEFAULT_STUDY, Study
 
 _STATEMENT = "year int, value double, flag string, file_id bigint, released_at timestamp_ntz"
@@ -57,6 +60,18 @@ def _newest(statements: DataFrame, keys: list[str]) -> DataFrame:
     return statements.groupBy(*keys, "year").agg(newest).select(*keys, "year", "newest.*")
 
 
+def _newest_in_batch(statements: pa.RecordBatch, keys: list[str]) -> pa.RecordBatch:
+    """As `_newest`, for the rows of one task of a `PackedTable`."""
+    cell = {key: statements[key].indices.fill_null(-1) for key in keys}
+    cell["year"] = statements["year"]
+    rank = {name: statements[name] for name in ("released_at", "file_id", "value")}
+    columns = cell | rank | {"flag": statements["flag"].dictionary_decode()}
+    descending = [(name, "descending") for name in columns]
+    order = pc.sort_indices(pa.record_batch(columns), descending).to_numpy()
+    steps = [np.diff(column.to_numpy()[order]) != 0 for column in cell.values()]
+    return statements.take(order[np.append(True, np.logical_or.reduce(steps))])
+
+
 class NewestValues(_ReleaseJob):
     """Keeps the newest published value of every series and year in the table ``newest_values``."""
 
@@ -66,12 +81,15 @@ class NewestValues(_ReleaseJob):
         super().__init__(spark, files, location)
         self.years = study.years
         schema = f"dataset string, series string, {_STATEMENT}"
-        self.table = KeyedTable(self.folder / "newest_values", schema, series.BREAKDOWN_KEYS)
+        self.table = PackedTable(self.folder / "newest_values", schema, series.BREAKDOWN_KEYS)
 
     def absorb_release(self, archive: Archive) -> None:
-        lines, keys = named_lines(archive, self.years), self.table.keys
-        stated = series.newest_statements(lines, keys, self.years)
-        self.table.update(series.yearly_statements(stated, keys), _newest)
+        def stated(lines: DataFrame) -> DataFrame:
+            newest = series.newest_statements(lines, series.FAMILY_KEYS, self.years)
+            return series.yearly_statements(newest, self.table.keys)
+
+        changes = series.per_family(named_lines(archive, self.years), stated)
+        self.table.update(changes, _newest_in_batch)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -1,15 +1,22 @@
 """A stream's table, kept in buckets so that an instalment costs only those that it touches."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelflow.runtime import cached, parallelism
 from panelflow.sources.folders import Folder
 from panelflow.sources.versioned import PART, VersionedTable
 
 _BUCKETS = "_buckets-"
+_ROWS_PER_TASK = 1_000_000
+_ROWS_PER_BATCH = 10_000
 
 
 class KeyedTable:
@@ -21,7 +28,7 @@ class KeyedTable:
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], max_segments: int = 64):
         self.keys, self.max_segments = list(keys), max_segments
-        self._table = VersionedTable(folder, schema)
+        self._table = VersionedTable(folder, schema, compression="zstd")
         self._table.create()
         marks = [name for name in folder.names() if name.startswith(_BUCKETS)]
         self.buckets = int(marks[0].removeprefix(_BUCKETS)) if marks else parallelism(folder.spark)
@@ -36,14 +43,69 @@ class KeyedTable:
         `reduce` gets the columns to group by, and must leave rows without a change as they are.
         The changes should already be reduced themselves, so that no key is hot.
         """
-        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int").alias(PART)
+        bucket = self._share(self.buckets).alias(PART)
         with cached(changes):
             touched = {str(number) for (number,) in changes.select(bucket).distinct().collect()}
             if not touched:
                 return
             whole = len(touched) == self.buckets or len(self._table.segments()) >= self.max_segments
             stored = self._table.read_parts(lambda name: whole or name in touched)
-            rows = stored.unionByName(changes, allowMissingColumns=True).select("*", bucket)
-            reduced = reduce(rows.repartitionById(self.buckets, PART), [PART, *self.keys])
             write = self._table.replace if whole else self._table.revise
-            write(reduced.select(*stored.columns, PART))
+            write(self._merged(stored, changes, reduce).select(*stored.columns, PART))
+
+    def _share(self, shares: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(shares)).cast("int")
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, reduce: Callable) -> DataFrame:
+        rows = stored.unionByName(changes, allowMissingColumns=True)
+        rows = rows.withColumn(PART, self._share(self.buckets))
+        return reduce(rows.repartitionById(self.buckets, PART), [PART, *self.keys])
+
+
+class PackedTable(KeyedTable):
+    """A `KeyedTable` of very many short rows, which are shuffled as compressed Arrow batches.
+
+    A bucket is merged in as many tasks as its size needs. `reduce` takes and returns an Arrow batch
+    with all the rows of a task, in which texts are dictionary-encoded.
+    """
+
+    def _merged(self, stored: DataFrame, changes: DataFrame, reduce: Callable) -> DataFrame:
+        needed = (stored.count() + changes.count()) / (self.buckets * _ROWS_PER_TASK)
+        # As tasks only ever double, the rows of a stored file go to few of them.
+        tasks = self.buckets * 2 ** math.ceil(math.log2(max(needed, 1)))
+        old, new = (df.withColumn("task", self._share(tasks)) for df in (stored, changes))
+        rows = old.unionByName(new.sortWithinPartitions("task"))
+        packets = rows.mapInArrow(_packed, "task int, packet binary").repartitionById(tasks, "task")
+        merge = partial(_unpacked, reduce, self.keys, to_arrow_schema(stored.schema))
+        return packets.mapInArrow(merge, stored.schema).withColumn(PART, self._share(self.buckets))
+
+
+def _packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        targets, rows = batch["task"].to_numpy(), batch.drop_columns("task")
+        tasks = np.unique(targets)
+        packets = [_packet(rows.filter(targets == task)) for task in tasks]
+        yield pa.record_batch({"task": tasks, "packet": packets})
+
+
+def _packet(rows: pa.RecordBatch) -> bytes:
+    texts = pa.string(), pa.large_string()
+    columns = [each.dictionary_encode() if each.type in texts else each for each in rows.columns]
+    encoded, sink = pa.record_batch(columns, rows.schema.names), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, encoded.schema, options=options) as stream:
+        stream.write_batch(encoded)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(
+    reduce: Callable, keys: list[str], schema: pa.Schema, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    packets = (packet.as_buffer() for batch in batches for packet in batch["packet"])
+    if tables := [pa.ipc.open_stream(packet, options=options).read_all() for packet in packets]:
+        arrived = pa.concat_tables(tables).unify_dictionaries()
+        columns = [column.combine_chunks() for column in arrived.columns]
+        rows = reduce(pa.record_batch(columns, arrived.column_names), keys)
+        for start in range(0, len(rows), _ROWS_PER_BATCH):
+            yield rows.slice(start, _ROWS_PER_BATCH).cast(schema)

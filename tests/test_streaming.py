@@ -117,6 +117,16 @@ def test_an_instalment_of_one_series_reads_only_its_bucket(spark, files, inbox,
     deliver(job, inbox, (3, 1, "C7\t3"))
 
 
+def test_a_large_bucket_is_merged_in_several_tasks(spark, files, inbox, location, monkeypatch):
+    monkeypatch.setattr("panelflow.streaming.state._ROWS_PER_TASK", 40, raising=False)
+    job = NewestValues(spark, files, location)
+    for cells in ("1 z\t:\t5", "1 é\t-2\t4 p"):
+        deliver(job, inbox, *((1, number, f"C{number}\t{cells}") for number in range(100)))
+    expected = [(2008, 1, "é"), (2009, -2, None), (2010, 5, None)] * 100
+    assert rows_of(job.read(), "year", "value", "flag") == sorted(expected)
+    assert len(job.read().inputFiles()) > 8
+
+
 def test_a_checked_instalment_leaves_nothing_behind(spark, small_tables, inbox, location):
     job = CheckedLoad(spark, TableFolder(spark, small_tables), FACT_INDICATOR, location)
     scratch = Folder(spark, shared_folder(spark))
