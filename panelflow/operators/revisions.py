@@ -42,11 +42,14 @@ def revision_history(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFram
     a number, while leaving the series or the year out changes nothing. `change` is the step from
     the version before.
     """
-    lines = named_lines(archive, study.years).withColumn("moment", F.col("released_at"))
-    per_moment = newest_statements(lines, [*BREAKDOWN_KEYS, "moment"], study.years)
-    # A release of a series is shuffled as one row, and only then split into years.
-    stated = yearly_statements(per_moment.repartition(*BREAKDOWN_KEYS), BREAKDOWN_KEYS)
-    in_time = Window.partitionBy(*BREAKDOWN_KEYS, "year").orderBy("released_at")
+    return per_family(named_lines(archive, study.years), partial(_versions, study.years))
+
+
+def _versions(years: range, lines: DataFrame) -> DataFrame:
+    lines = lines.withColumn("moment", F.col("released_at"))
+    per_moment = newest_statements(lines, [*FAMILY_KEYS, "moment"], years)
+    stated = yearly_statements(per_moment, FAMILY_KEYS)
+    in_time = Window.partitionBy(*FAMILY_KEYS, "year").orderBy("released_at")
     content = F.struct("value", "flag")
     changes = stated.withColumn("same", F.lag(content).over(in_time).eqNullSafe(content))
     return changes.where("NOT same").select(

@@ -26,3 +26,9 @@ def test_a_family_too_large_for_a_task_is_dealt_out_and_stays_whole(spark, small
     found = revisions.reconcile_breakdowns(releases(spark, lines))
     assert "RoundRobinPartitioning" in plan_of(found)
     assert rows_of(found, "total", "status") == [(3, "incomplete"), (49, "balanced")]
+
+
+def test_versions_are_numbered_after_one_shuffle(spark):
+    found = revisions.revision_history(releases(spark, ["AT,T\t1"], ["AT,T\t1"], ["AT,T\t4"]))
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+    assert rows_of(found, "version", "file_id", "change") == [(1, 1, None), (2, 3, 3)]
