@@ -7,6 +7,7 @@ once per year.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -121,8 +122,8 @@ def per_family(
 
 def breakdown_series(archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Every published series, of all cuts and places, without flags, by `dataset` and `series`."""
-    lines = named_lines(archive, study.years)
-    return collect_series(lines, BREAKDOWN_KEYS, study.years, flags=False)
+    collect = partial(collect_series, keys=FAMILY_KEYS, years=study.years, flags=False)
+    return per_family(named_lines(archive, study.years), collect)
 
 
 def yearly_rows(series: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -75,3 +75,10 @@ def test_errors_cover_all_pairs_without_forming_them(spark, capsys):
     assert found.pairs == size**2
     assert found.rmse == pytest.approx(math.sqrt((size**2 - 1) / 6))
     assert shuffled_rows(errors, capsys) <= 3 * TASKS
+
+
+def test_more_series_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("panelflow.operators.series._LINES_PER_TASK", 100, raising=False)
+    found = series.breakdown_series(one_file(spark, 3000, "id", "concat('C', id, '\t1')"))
+    sizes = found.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert sum(size for _, size in sizes) == 3000 and max(size for _, size in sizes) <= 150
