@@ -5,6 +5,8 @@ series are spread instead. A forest is used for a few known points and then drop
 growing only the branches that those points follow, in all trees at once.
 """
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -29,20 +31,28 @@ def forest_predictions(
     """
 
     def predict_batch(features: pa.Array, targets: pa.Array, queries: pa.Array) -> pa.Array:
-        draws, predictions = {}, []
-        for row in zip(features.to_pylist(), targets.to_pylist(), queries.to_pylist(), strict=True):
-            x, y, at = (np.array(values, dtype=float) for values in row)
-            if x.shape not in draws:
-                draws[x.shape] = draw(*x.shape, trees, depth, seed)
-            with np.errstate(all="ignore"):
-                predictions.append(predict(x, y, at, *draws[x.shape]))
-        return pa.array(predictions, pa.list_(pa.float64()))
+        return predict_rows(features, targets, queries, trees, depth, seed)
 
     # Forests are repeatable; the marking only stops the optimiser from copying them into filters.
     udf = F.arrow_udf(predict_batch, "array<double>").asNondeterministic()
     return udf(features, target, queries)
 
 
+def predict_rows(
+    features: pa.Array, targets: pa.Array, queries: pa.Array, trees: int, depth: int, seed: int
+) -> pa.Array:
+    """The predictions for a batch. Only one row at a time is turned into Python objects."""
+    draws, values, offsets = {}, array("d"), array("i", [0])
+    for row in zip(features, targets, queries, strict=True):
+        x, y, at = (np.array(cell.as_py(), dtype=float) for cell in row)
+        if x.shape not in draws:
+            draws[x.shape] = draw(*x.shape, trees, depth, seed)
+        with np.errstate(all="ignore"):
+            values.extend(predict(x, y, at, *draws[x.shape]))
+        offsets.append(len(values))
+    return pa.ListArray.from_arrays(np.array(offsets), np.array(values))
+
+
 def draw(features: int, rows: int, trees: int, depth: int, seed: int) -> tuple:
     """How often each tree draws each row, and factors just above 1 that break ties at random.
 

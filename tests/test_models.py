@@ -1,6 +1,9 @@
 """The numeric kernels against literal versions of their definitions."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import assume, given, settings
 from hypothesis import strategies as st
@@ -66,3 +69,18 @@ def test_the_forest_agrees_with_recursive_trees(rows):
     at = random.uniform(x.min(axis=1), x.max(axis=1) + 1, size=(6, 3)).T
     predicted = forest.predict(x, y, at, *forest.draw(3, rows, trees=4000, depth=4, seed=42))
     assert predicted == pytest.approx(brute_force.forest(x.T, y, at.T, 600), abs=0.03 * np.ptp(y))
+
+
+def test_a_batch_of_forests_is_never_held_as_python_objects():
+    x = np.random.default_rng(0).random((3, 17))
+
+    def peak(rows):
+        batch = [pa.array([cell.tolist()] * rows) for cell in (x, x[0], x[:, :5])]
+        tracemalloc.start()
+        try:
+            assert len(forest.predict_rows(*batch, trees=2, depth=1, seed=42)) == rows
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(1100) - peak(100) < 1000 * 300
