@@ -110,8 +110,8 @@ def extension(first: Sequence, second: Sequence, edit_cost: float) -> tuple[int,
     """
     reach, spent = 0, 0
     for edits, front in enumerate(_wavefronts(first, second)):
-        if max(front.values()) - reach > edit_cost * (edits - spent):
-            reach, spent = max(front.values()), edits
+        if (farthest := max(front.values())) - reach > edit_cost * (edits - spent):
+            reach, spent = farthest, edits
         if edits - spent >= _FRUITLESS_EDITS or reach == len(first):
             return reach, spent
 
@@ -120,6 +120,13 @@ def allowed_edits(length: int, min_identity: float) -> int:
     return int(length / _edit_cost(min_identity))
 
 
+def most_insertions(source_words: int, min_identity: float) -> int:
+    """By how many words an extension can outrun a source of this length."""
+    if min_identity <= 0:
+        return _LONGEST_EXTENSION
+    return min(int(source_words / min_identity) + 1 - source_words, _LONGEST_EXTENSION)
+
+
 def _edit_cost(min_identity: float) -> float:
     """The words that pay for one edit; a hair less, so that rounding refuses no exact tie."""
     return 1 / (1 - min_identity + 1e-12)
@@ -160,14 +167,20 @@ def align(
             long = (pair for pair in product(lefts, rights) if pair[0][0] + pair[1][0] >= lacking)
             return [found for found in starmap(grown, long) if score(found) >= 0]
 
+        def bounds() -> tuple[list[int], list[int]]:
+            return _bounds(*before, most_edits), _bounds(*after, most_edits)
+
+        limits = None
         if paying[0][0] + paying[1][0] < lacking:
-            back, ahead = _bounds(*before, most_edits), _bounds(*after, most_edits)
+            back, ahead = limits = bounds()
             if max(map(add, back, reversed(ahead))) < lacking:
                 return grown(*paying)
         ragged = [extension(*side, _RAGGED_COST) for side in (before, after)]
         if found := passages(*zip(paying, ragged, strict=True)):
             return max(found, key=lambda each: each.stop - each.start)
-        found = passages(_ends(*before, most_edits), _ends(*after, most_edits))
+        credit = score(grown((0, 0), (0, 0)))
+        back, ahead = _affordable_edits(*(limits or bounds()), lacking, credit, edit_cost)
+        found = passages(_ends(*before, back), _ends(*after, ahead))
         return max(found, key=score, default=grown(*paying))
 
     first, edits = chain[0], 0
@@ -190,6 +203,19 @@ def _bounds(first: list, second: list, most_edits: int) -> list[int]:
     return places + [len(first)] * (most_edits + 1 - len(places))
 
 
+def _affordable_edits(
+    back: list[int], ahead: list[int], lacking: int, credit: float, edit_cost: float
+) -> tuple[int, int]:
+    """The most edits at either end with which its `_bounds` still allow a passage."""
+    most_back = most_ahead = 0
+    for (left_edits, left), (right_edits, right) in product(enumerate(back), enumerate(ahead)):
+        reach = left + right
+        # One word to spare, so that rounding refuses no exact tie.
+        if reach >= lacking and credit + reach + 1 >= edit_cost * (left_edits + right_edits):
+            most_back, most_ahead = left_edits, max(most_ahead, right_edits)
+    return most_back, most_ahead
+
+
 def _ends(first: list, second: list, most_edits: int) -> list[tuple[int, int]]:
     """How far into `first` an alignment with the start of `second` can end, and its least edits.
 
@@ -219,10 +245,12 @@ def _wavefronts(first: Sequence, second: Sequence) -> Iterator[dict[int, int]]:
     front, size, other_size = {0: -1}, len(first), len(second)
     for edits in count():
         before, front = front.get, {}
-        for shift in range(max(-edits, -size), min(edits, other_size) + 1):
-            reach = max(before(shift, -2) + 1, before(shift + 1, -2) + 1, before(shift - 1, -2))
-            limit = min(size, other_size - shift)
+        lowest = max(-edits, -size)
+        below, same = before(lowest - 1, -2), before(lowest, -2)
+        for shift in range(lowest, min(edits, other_size) + 1):
+            above = before(shift + 1, -2)
+            reach, limit = max(same + 1, above + 1, below), min(size, other_size - shift)
             while reach < limit and first[reach] == second[reach + shift]:
                 reach += 1
-            front[shift] = min(reach, limit)
+            front[shift], below, same = reach if reach < limit else limit, same, above
         yield front

@@ -38,6 +38,22 @@ def run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def key_order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit hashes, far quicker than by `argsort` alone.
+
+    Sorting their leading bits together with their positions leaves next to nothing out of order.
+    """
+    low = 2 ** len(keys).bit_length() - 1
+    order = keys & ~low
+    order |= np.arange(len(keys))
+    order.sort()
+    order &= low
+    ordered = keys[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut a sequence into slices whose sizes add up to `limit` at most, or that hold one item."""
     offsets, start = offsets_of(sizes), 0
@@ -107,19 +123,32 @@ def eight_bytes(data: np.ndarray) -> np.ndarray:
 
 def hash_substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each of these non-empty stretches of bytes."""
-    counts = (lengths + 7) >> 3
-    steps = 8 * ranges(np.zeros_like(starts), counts)
-    chunks = eight_bytes(data)[np.repeat(starts, counts) + steps]
-    chunks &= _LOW_BYTES[np.minimum(np.repeat(lengths, counts) - steps, 8)]
-    return np.add.reduceat(mix(chunks + steps.view(np.uint64) * _GOLDEN), offsets_of(counts)[:-1])
+    eights = eight_bytes(data)
+    hashes = mix(eights[starts] & _LOW_BYTES.take(lengths, mode="clip"))
+    long = np.flatnonzero(lengths > 8)
+    starts, lengths = starts[long], lengths[long]
+    counts = (lengths - 1) >> 3
+    steps = 8 * ranges(np.ones_like(starts), counts)
+    chunks = eights[np.repeat(starts, counts) + steps]
+    chunks &= _LOW_BYTES.take(np.repeat(lengths, counts) - steps, mode="clip")
+    chunks = mix(chunks + steps.view(np.uint64) * _GOLDEN)
+    hashes[long] += np.add.reduceat(chunks, offsets_of(counts)[:-1])
+    return hashes
 
 
 def hash_windows(hashes: np.ndarray, width: int, step: int = 1) -> np.ndarray:
-    """For each position with room for them, a hash of `width` hashes that lie `step` apart."""
-    count = max(len(hashes) - (width - 1) * step, 0)
-    combined = np.zeros(count, np.uint64)
-    for first in range(0, width * step, step):
-        combined += hashes[first : first + count]
+    """For each position with room for them, a hash of `width` hashes that lie `step` apart.
+
+    The hash is a polynomial, so a window's follows from those of its halves.
+    """
+    if width == 1:
+        return hashes * _GOLDEN
+    count, half = max(len(hashes) - (width - 1) * step, 0), width // 2
+    halves = hash_windows(hashes, half, step)
+    combined = halves[:count] * np.uint64(pow(int(_GOLDEN), half, 2**64))
+    combined += halves[half * step :][:count]
+    if width % 2:
+        combined += hashes[(width - 1) * step :]
         combined *= _GOLDEN
     return combined
 

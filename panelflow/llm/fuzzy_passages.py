@@ -5,8 +5,9 @@
 2. Each seed is joined to its first occurrence in the corpus. A passage in a million documents thus
    makes a million matches, not all pairs of them.
 3. A document's matches with each source are chained in order, with a cost for gaps.
-4. Chains are aligned word by word with an excerpt of their source, and extended at both ends.
-5. Every window of the least length is looked up as well, so exact repeats go whatever their seeds.
+4. Most chains are a phrase shared by chance. Sketches of both texts show that these cannot grow.
+5. The others are aligned word by word with an excerpt of their source, and extended at both ends.
+6. Every window of the least length is looked up as well, so exact repeats go whatever their seeds.
 
 Parts of a passage may have first appeared in different documents, so overlapping alignments count
 as one passage whatever their sources. An edited one can still be missed, if all the seeds that it
@@ -24,15 +25,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelflow.llm import alignment, arrays, documents, packets
+from panelflow.llm import alignment, arrays, documents, packets, sketches
 from panelflow.llm.alignment import Anchor
 from panelflow.llm.batches import gathered, struct_of
 from panelflow.llm.documents import IDENTITY, per_document, short_storage, stored
 from panelflow.llm.packets import PACKETS, Buckets
 from panelflow.llm.seeds import repeated_seeds, seed_buckets
+from panelflow.llm.sketches import SKETCH, WORDS_PER_MARK
 from panelflow.llm.words import Words
 from panelflow.runtime import stored_bytes
 
@@ -45,30 +47,23 @@ _BYTES_SENT_AT_ONCE = 16 * 2**20
 _LONGEST_PERIOD = 7
 # Shorter alignments arise by chance, so they do not add up to a passage.
 _LEAST_PART = 8
-_SEED_COLUMNS = "word int, byte int, size int"
 _HOT_KEYS = (
     "key bigint, seeds array<struct<doc_id: bigint, text_hash: bigint, word: int>>, "
-    "first struct<source_id: bigint, source_hash: bigint, source_word: int, byte: int, size: int>"
+    "first struct<source_id: bigint, source_hash: bigint, source_word: int>"
 )
+_SOURCE = ("source_id", "source_hash")
 # The columns of a seed, with their names in a match whose source it is.
-_AS_SOURCE = {
-    "doc_id": "source_id",
-    "text_hash": "source_hash",
-    "word": "source_word",
-    "byte": "byte",
-    "size": "size",
-}
+_AS_SOURCE = {"doc_id": "source_id", "text_hash": "source_hash", "word": "source_word"}
 _PASSAGE = pa.struct(
     [(name, pa.int64()) for name in ("start", "stop", "source_id")] + [("identity", pa.float64())]
 )
 _CHAIN = pa.struct(
-    [(name, pa.int64()) for name in ("source_id", "source_hash", "first_byte", "stop_byte")]
-    + [("anchors", pa.list_(pa.list_(pa.int64())))]
+    [(name, pa.int64()) for name in _SOURCE] + [("anchors", pa.list_(pa.list_(pa.int64())))]
 )
 _PASSAGES = "array<struct<start: bigint, stop: bigint, source_id: bigint, identity: double>>"
 _EVIDENCE = (
     f"doc_id bigint, text_hash bigint, exact {_PASSAGES}, chains array<struct<source_id: bigint, "
-    "source_hash: bigint, first_byte: bigint, stop_byte: bigint, anchors: array<array<bigint>>>>"
+    "source_hash: bigint, anchors: array<array<bigint>>>>"
 )
 _RESULT = f"n_words bigint, n_removed bigint, kept binary, passages {_PASSAGES}"
 
@@ -140,44 +135,33 @@ def _evidence(texts: DataFrame, cutter: "_Cutter", size: int, store: Callable) -
 
 
 def _in_share(keys: np.ndarray, share: int, shares: int) -> np.ndarray:
-    return np.flatnonzero((keys >> 32) % shares == share)
+    return np.flatnonzero((keys.view(np.uint64) >> 32) * np.uint64(shares) >> 32 == share)
 
 
 def _find_seeds(
     cutter: "_Cutter", share: int, shares: int, texts: pa.Array
 ) -> tuple[np.ndarray, dict]:
-    """Every seed in one share of the keys, with the bytes around it that an alignment needs."""
-    words, size = Words.of(texts), cutter.seed_words
-    rows, firsts, keys = _windows(words, size)
+    """Every seed in one share of the keys."""
+    rows, places, keys = _windows(Words.of(texts), cutter.seed_words)
     keys += _stutter_numbers(keys, rows)
     own = _in_share(keys, share, shares)
-    rows, firsts, keys = rows[own], firsts[own], keys[own]
-    lows = np.maximum(firsts - cutter.margin, words.offsets[rows])
-    highs = np.minimum(firsts + size + cutter.margin, words.offsets[rows + 1]) - 1
-    return rows, {
-        "key": keys,
-        "word": (firsts - words.offsets[rows]).astype(np.int32),
-        "byte": (words.starts[lows] - words.text_offsets[rows]).astype(np.int32),
-        "size": (words.starts[highs] + words.lengths[highs] - words.starts[lows]).astype(np.int32),
-    }
+    return rows[own], {"key": keys[own], "word": places[own]}
 
 
 def _find_windows(size: int, share: int, shares: int, texts: pa.Array) -> tuple[np.ndarray, dict]:
-    """Every window in one share of the keys. One that matches needs no alignment, so no bytes."""
-    words = Words.of(texts)
-    rows, firsts, keys = _windows(words, size)
+    """Every window in one share of the keys."""
+    rows, places, keys = _windows(Words.of(texts), size)
     own = _in_share(keys, share, shares)
-    rows, firsts, keys = rows[own], firsts[own], keys[own]
-    places, nothing = (firsts - words.offsets[rows]).astype(np.int32), np.zeros(len(rows), np.int32)
-    return rows, {"key": keys, "word": places, "byte": nothing, "size": nothing}
+    return rows[own], {"key": keys[own], "word": places[own]}
 
 
 def _windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The text, the first word and the hash of every run of `size` words."""
+    """The text, the place in it and the hash of every run of `size` words."""
     counts = np.maximum(words.counts - size + 1, 0)
     firsts = arrays.ranges(words.offsets[:-1], counts)
     keys = arrays.hash_windows(words.hashes(), size)[firsts].view(np.int64)
-    return arrays.owners(arrays.offsets_of(counts)), firsts, keys
+    rows = arrays.owners(arrays.offsets_of(counts))
+    return rows, (firsts - words.offsets[rows]).astype(np.int32), keys
 
 
 def _stutter_numbers(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -187,8 +171,8 @@ def _stutter_numbers(keys: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """
     numbers = np.zeros(len(keys), np.int64)
     for period in range(_LONGEST_PERIOD, 0, -1):
-        same = (keys[period:] == keys[:-period]) & (rows[period:] == rows[:-period])
-        again = np.flatnonzero(same) + period
+        again = np.flatnonzero(keys[period:] == keys[:-period]) + period
+        again = again[rows[again] == rows[again - period]]
         lengths = np.diff(arrays.run_offsets(again - np.arange(len(again))))
         numbers[again] = arrays.ranges(np.zeros_like(lengths), lengths) // period + 1
     return numbers
@@ -205,7 +189,7 @@ def _matches(
     finish, sent = partial(_pair_with_firsts, homes), []
     sift = partial(repeated_seeds, texts, across="doc_id", finish=finish, returns=PACKETS)
     for share in range(passes):
-        found = store(sift(partial(find, share, passes), _SEED_COLUMNS, expected / passes))
+        found = store(sift(partial(find, share, passes), "word int", expected / passes))
         sent.append(found.where("kind = 'matches'"))
         if not (hot := found.where("kind = 'hot'")).isEmpty():
             sent.append(store(_hot_matches(hot, homes, store)))
@@ -239,7 +223,7 @@ def _hot_matches(hot: DataFrame, homes: Buckets, store: Callable) -> DataFrame:
 def _by_key(seeds: pa.RecordBatch) -> pa.RecordBatch:
     """A bucket's `_HOT_KEYS`: for each key a row with its seeds there, and the first of them."""
     keys = seeds["key"].to_numpy()
-    order = np.argsort(keys, kind="stable")
+    order = arrays.key_order(keys)
     offsets = arrays.run_offsets(keys[order])
     firsts = seeds.take(_first_occurrences(seeds)[order[offsets[:-1]]])
     own = seeds.select([*IDENTITY, "word"]).take(order).to_struct_array()
@@ -269,31 +253,39 @@ def _pair_with_firsts(homes: Buckets, seeds: pa.RecordBatch) -> pa.RecordBatch:
 def _first_occurrences(seeds: pa.RecordBatch) -> np.ndarray:
     """For each seed, the row of the first with its key, by document and then by word."""
     keys = seeds["key"].to_numpy()
-    order = least = np.argsort(keys)
+    order = arrays.key_order(keys)
+    groups = arrays.owners(arrays.run_offsets(keys[order]))
+    least, left = order, groups
     for name in (*IDENTITY, "word"):
-        values, runs = seeds[name].to_numpy()[least], arrays.run_offsets(keys[least])
-        least = least[values == np.repeat(np.minimum.reduceat(values, runs[:-1]), np.diff(runs))]
+        values = seeds[name].to_numpy()[least]
+        minima = np.full(len(left), np.iinfo(values.dtype).max, values.dtype)
+        np.minimum.at(minima, left, values)
+        kept = np.flatnonzero(values == minima[left])
+        least, left = least[kept], left[kept]
     firsts = np.empty_like(order)
-    firsts[order] = np.repeat(least, np.diff(arrays.run_offsets(keys[order])))
+    firsts[order] = least[groups]
     return firsts
 
 
 def _runs(matches: pa.RecordBatch, size: int) -> pa.RecordBatch:
     """Matches of `size` words by document, with those that touch on one diagonal made one."""
-    *pair, word, source_word, byte, length = (
-        matches[name].to_numpy()
-        for name in (*IDENTITY, "source_id", "source_hash", "word", "source_word", "byte", "size")
-    )
+    names = [*IDENTITY, *_SOURCE, "word", "source_word"]
+    *pair, word, source_word = (matches[name].to_numpy() for name in names)
     diagonal = [*pair, source_word - word]
-    order = np.lexsort([word, *reversed(diagonal)])
-    gaps = np.cumsum(np.diff(word[order], prepend=0) > size)
-    offsets = arrays.run_offsets(*(column[order] for column in diagonal), gaps)
+    # A quick order by text and word joins direct neighbours, which leaves far less to sort in full.
+    places = arrays.mix((pair[0] ^ pair[1]).view(np.uint64)).view(np.int64)
+    order = arrays.key_order(places + (word.astype(np.int64) << len(word).bit_length()))
+    steps = word[order] - np.arange(len(word))
+    offsets = arrays.run_offsets(*(column[order] for column in diagonal), steps)
     first, last = order[offsets[:-1]], order[offsets[1:] - 1]
-    starts = matches.select([*IDENTITY, "source_id", "source_hash", "word", "source_word"])
-    columns = dict(zip(starts.schema.names, starts.take(first).columns, strict=True))
-    columns["length"] = word[last] + size - word[first]
-    columns |= {"first_byte": byte[first], "stop_byte": byte[last] + length[last]}
-    return pa.record_batch(columns)
+
+    order = np.lexsort([column[first] for column in (word, *reversed(diagonal))])
+    first, last = first[order], last[order]
+    gaps = np.cumsum(word[first] - np.roll(word[last], 1) > size)
+    offsets = arrays.run_offsets(*(column[first] for column in diagonal), gaps)
+    first, last = first[offsets[:-1]], last[offsets[1:] - 1]
+    lengths = pa.array(word[last] + size - word[first])
+    return matches.select(names).take(first).append_column("length", lengths)
 
 
 def _exact_runs(cutter: "_Cutter", homes: Buckets, arrived: pa.Table) -> pa.RecordBatch:
@@ -305,8 +297,6 @@ class _Chain(NamedTuple):
     stop: int
     source_id: int
     source_hash: int
-    first_byte: int
-    stop_byte: int
     anchors: list[Anchor]
 
 
@@ -314,13 +304,15 @@ def _chain(cutter: "_Cutter", arrived: pa.Table) -> pa.RecordBatch:
     """The `_EVIDENCE` for the documents of a bucket."""
     runs = {"exact": {}, "matches": {}}
     for kind, records in packets.by_kind(arrived):
-        runs[kind] = _by_document(records if kind == "exact" else _runs(records, cutter.seed_words))
-    rows, nothing = [], np.zeros((0, 7), np.int64)
+        if kind == "matches":
+            records = _runs(records, cutter.seed_words)
+        table = _in_document_order(records)
+        runs[kind] = _by_document(table if kind == "exact" else _among_enough_seeds(table, cutter))
+    rows, nothing = [], np.zeros((0, 5), np.int64)
     for document in sorted(runs["exact"].keys() | runs["matches"].keys()):
         repeats = runs["exact"].get(document, nothing)[:, [0, 2, 4]].tolist()
         exact = [_Passage(word, word + length, source, 1.0) for source, word, length in repeats]
-        dense = _among_enough_seeds(runs["matches"].get(document, nothing), cutter)
-        gone, chains = _Gone(exact), _chains_of(dense.tolist())
+        gone, chains = _Gone(exact), _chains_of(runs["matches"].get(document, nothing).tolist())
         chosen = [chain[2:] for chain in chains if not gone.surrounds(chain.start, chain.stop)]
         if exact or chosen:
             rows.append((*document, exact, chosen))
@@ -329,18 +321,23 @@ def _chain(cutter: "_Cutter", arrived: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
 
 
-def _by_document(runs: pa.RecordBatch) -> dict[tuple[int, int], np.ndarray]:
-    """For each document, the source, the anchor and the bytes of each of its `_runs`."""
+def _in_document_order(runs: pa.RecordBatch) -> np.ndarray:
     table = np.column_stack([column.to_numpy() for column in runs.columns])
-    table = table[np.lexsort((table[:, 1], table[:, 0]))]
-    spans = pairwise(arrays.run_offsets(table[:, 0], table[:, 1]))
-    return {tuple(table[first, :2].tolist()): table[first:last, 2:] for first, last in spans}
+    return table[np.lexsort((table[:, 1], table[:, 0]))]
+
+
+def _by_document(runs: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
+    """For each document, the source and the anchor of each of its `_runs`."""
+    spans = pairwise(arrays.run_offsets(runs[:, 0], runs[:, 1]))
+    return {tuple(runs[first, :2].tolist()): runs[first:last, 2:] for first, last in spans}
 
 
 def _among_enough_seeds(runs: np.ndarray, cutter: "_Cutter") -> np.ndarray:
     """The runs in stretches with as many matched seeds, of any source, as a passage must have."""
-    size, starts = cutter.seed_words, runs[:, 2]
-    counts = runs[:, 4] - size + 1
+    # The documents are laid out so far apart that no stretch reaches from one into the next.
+    starts = (arrays.owners(arrays.run_offsets(runs[:, 0], runs[:, 1])) << 32) + runs[:, 4]
+    size = cutter.seed_words
+    counts = runs[:, 6] - size + 1
     seeds = np.sort(arrays.ranges(starts, counts))
     numbers, reached = np.arange(len(seeds)), np.zeros(len(seeds), np.int64)
     for least, length in _least_seeds(cutter.min_words, cutter.min_identity).items():
@@ -375,13 +372,11 @@ def _least_seeds(min_words: int, min_identity: float) -> dict[int, int]:
 
 def _chains_of(runs: list) -> Iterator[_Chain]:
     by_source = {}
-    for source_id, source_hash, *anchor, first_byte, stop_byte in runs:
-        by_source.setdefault((source_id, source_hash), {})[Anchor(*anchor)] = first_byte, stop_byte
-    for source, places in by_source.items():
-        for anchors in alignment.chains(sorted(places)) if len(places) > 1 else [list(places)]:
-            first, last = anchors[0], anchors[-1]
-            excerpt = places[first][0], places[last][1]
-            yield _Chain(first.start, last.stop, *source, *excerpt, anchors)
+    for source_id, source_hash, *anchor in runs:
+        by_source.setdefault((source_id, source_hash), set()).add(Anchor(*anchor))
+    for source, found in by_source.items():
+        for anchors in alignment.chains(sorted(found)) if len(found) > 1 else [list(found)]:
+            yield _Chain(anchors[0].start, anchors[-1].stop, *source, anchors)
 
 
 def _overlapping[Span](spans: Iterable[Span], min_length: int) -> list[tuple[int, int, list[Span]]]:
@@ -399,35 +394,80 @@ def _aligned_shares(
     evidence: DataFrame, texts: DataFrame, cutter: "_Cutter", size: int, store: Callable
 ) -> Iterator[DataFrame]:
     """The documents' `passages`, in shares whose excerpts take about `size` bytes at most."""
-    chains = evidence.select(*IDENTITY, F.inline("chains"))
-    passes = _pass_count(chains.selectExpr("sum(stop_byte - first_byte)").first()[0] or 0, size)
-    # The join leaves a source's excerpts side by side, where their overlaps compress away.
-    quoted = store(_with_excerpts(chains, texts))
-    for share in range(passes):
-        own = F.pmod(F.xxhash64(*IDENTITY), F.lit(passes)) == share
+    with short_storage(texts.sparkSession) as for_excerpts:
+        chains = _promising_chains(evidence, texts, cutter, size, for_excerpts)
+        passes = _pass_count(chains.selectExpr("sum(stop_byte - first_byte)").first()[0] or 0, size)
+        # The join leaves a source's excerpts side by side, where their overlaps compress away.
+        quoted = store(_with_excerpts(chains, texts))
+    for own in _document_shares(passes):
         excerpts = per_document(quoted.where(own).repartition(*IDENTITY), F.col("chain"), "chains")
         known = evidence.where(own).drop("chains").join(excerpts, list(IDENTITY), "left")
+        known = known.where("chains IS NOT NULL OR size(exact) > 0")
         found = documents.over_texts(cutter.find, _PASSAGES, "text", "chains", "exact")
         columns = documents.text_hash().alias("text_hash"), found.alias("passages")
-        aligned = _with_text(known, texts.where(own), *IDENTITY).select("doc_id", *columns)
+        aligned = _with_document(known, texts.where(own), *IDENTITY).select("doc_id", *columns)
         yield aligned.where(F.size("passages") > 0)
 
 
+def _document_shares(count: int) -> list[Column]:
+    return [F.pmod(F.xxhash64(*IDENTITY), F.lit(count)) == share for share in range(count)]
+
+
+def _promising_chains(
+    evidence: DataFrame, texts: DataFrame, cutter: "_Cutter", size: int, store: Callable
+) -> DataFrame:
+    """The chains that may become part of a passage, with the bytes that they need of their source.
+
+    The others multiply faster than the corpus grows, and are ruled out by sketches alone.
+    """
+    sketched = documents.with_fields(texts, documents.over_texts(sketches.sketch, SKETCH, "text"))
+    marks = F.array_append("marks", F.octet_length("text")).alias("marks")
+    sketched = store(sketched.select(*IDENTITY, "sketch", marks))
+
+    def surroundings(side: int, margin: int) -> tuple[Column, Column, Column]:
+        first, last = F.element_at("anchors", 1), F.element_at("anchors", -1)
+        start, stop = F.greatest(first[side] - margin, F.lit(0)), last[side] + last[2] + margin
+        return start, stop, F.substring("sketch", start + 1, stop - start)
+
+    def mark(number: Column) -> Column:
+        return F.get("marks", F.least(number, F.size("marks") - 1).cast("int"))
+
+    start, stop, of_source = surroundings(1, cutter.margin)
+    *_, of_text = surroundings(0, cutter.reach)
+    excerpt = {
+        "first_byte": mark(F.floor(start / WORDS_PER_MARK)),
+        "stop_byte": mark(F.ceil(stop / WORDS_PER_MARK)),
+    }
+    extents = partial(sketches.shared_extents, cutter.seed_words)
+
+    def promising(own: Column) -> DataFrame:
+        chains = evidence.where(own).select(*IDENTITY, F.inline("chains"))
+        sourced = _with_document(chains, sketched, *_SOURCE)
+        sourced = sourced.withColumns(excerpt | {"of_source": of_source}).drop("sketch", "marks")
+        paired = _with_document(sourced, sketched.where(own).drop("marks"), *IDENTITY)
+        extent = documents.over_texts(extents, "int", "of_source", of_text)
+        kept = paired.withColumn("extent", extent).where(F.col("extent") >= cutter.least_extent)
+        return store(kept.select(*chains.columns, *excerpt))
+
+    count = evidence.selectExpr("sum(size(chains))").first()[0] or 0
+    return _union(map(promising, _document_shares(_pass_count(2 * cutter.margin * count, size))))
+
+
 def _with_excerpts(chains: DataFrame, texts: DataFrame) -> DataFrame:
     """Each `chain` with the part of its source that it needs."""
     excerpt = F.substring("text", F.col("first_byte") + 1, F.col("stop_byte") - F.col("first_byte"))
     chain = F.struct("source_id", "anchors", excerpt.alias("excerpt"))
-    sourced = _with_text(chains, texts, "source_id", "source_hash")
-    return sourced.select(*IDENTITY, chain.alias("chain"))
+    return _with_document(chains, texts, *_SOURCE).select(*IDENTITY, chain.alias("chain"))
 
 
-def _with_text(df: DataFrame, texts: DataFrame, *key: str) -> DataFrame:
-    """Add the `text` of the document that two columns name.
+def _with_document(df: DataFrame, texts: DataFrame, *key: str) -> DataFrame:
+    """Add what `texts` holds on the document that two columns name.
 
     Behind a generator a constant hash stays a part of the key, so that rows which are already
     grouped by document are not shuffled again.
     """
-    return df.join(texts.select(F.inline(F.array(F.struct("*")))).toDF(*key, "text"), list(key))
+    generated = texts.select(F.inline(F.array(F.struct("*"))))
+    return df.join(generated.toDF(*key, *texts.columns[len(key) :]), list(key))
 
 
 class _Passage(NamedTuple):
@@ -438,7 +478,8 @@ class _Passage(NamedTuple):
 
 
 def _passage_lists(rows: pa.ListArray) -> list[list[_Passage]]:
-    return [[_Passage(**passage) for passage in row or []] for row in rows.to_pylist()]
+    passages = map(_Passage, *(field.to_numpy().tolist() for field in rows.flatten().flatten()))
+    return [list(islice(passages, count)) for count in arrays.lengths_of(rows).tolist()]
 
 
 class _Gone:
@@ -473,6 +514,22 @@ class _Cutter(NamedTuple):
         """The words of a source, on either side of a seed, that let it grow into a passage."""
         return self.min_words + alignment.allowed_edits(2 * self.min_words, self.min_identity)
 
+    @property
+    def reach(self) -> int:
+        """The words of a text, on either side of a short chain, that can align with the margin."""
+        excerpt = 2 * self.margin + _LEAST_PART
+        return self.margin + alignment.most_insertions(excerpt, self.min_identity)
+
+    @property
+    def least_extent(self) -> int:
+        """The words of an excerpt over which the seeds that it shares must be spread, to matter.
+
+        Growing past an edit pays only if another whole seed follows, and is otherwise done only
+        for a whole passage. So a chain needs a long run, two seeds apart, or those of a passage.
+        """
+        of_passage = min(_least_seeds(self.min_words, self.min_identity)) + self.seed_words - 1
+        return min(_LEAST_PART, self.min_words, 2 * self.seed_words, of_passage)
+
     def find(self, texts: pa.Array, chains: pa.ListArray, exact: pa.ListArray) -> pa.Array:
         words, counts, passages = Words.of(texts), arrays.lengths_of(chains), []
         hashes, excerpts = words.hashes(), _excerpts(chains.flatten(), self.margin)
@@ -507,11 +564,15 @@ def _excerpts(chains: pa.StructArray, margin: int) -> Iterator[tuple[int, list[A
     source_ids, anchors, excerpts = chains.flatten()
     words = Words.of(excerpts)
     hashes = words.hashes()
-    for number, chain in enumerate(anchors.to_pylist()):
-        start, stop = words.offsets[number : number + 2]
-        shift = min(margin - Anchor(*chain[0]).source_start, 0)
-        moved = [Anchor(word, source_word + shift, length) for word, source_word, length in chain]
-        yield source_ids[number].as_py(), moved, hashes[start:stop].tolist()
+    triples = iter(anchors.flatten().flatten().to_numpy().reshape(-1, 3).tolist())
+    for number, count in enumerate(arrays.lengths_of(anchors).tolist()):
+        chain = list(islice(triples, count))
+        first = max(Anchor(*chain[0]).source_start - margin, 0)
+        size = Anchor(*chain[-1]).source_stop + margin - first
+        between_marks = hashes[slice(*words.offsets[number : number + 2])]
+        source = between_marks[first % WORDS_PER_MARK :][:size]
+        moved = [Anchor(word, source_word - first, length) for word, source_word, length in chain]
+        yield source_ids[number].as_py(), moved, source.tolist()
 
 
 def _cut(texts: pa.Array, found: pa.ListArray) -> pa.Array:

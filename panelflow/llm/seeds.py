@@ -65,7 +65,8 @@ def repeated_seeds(
             yield from forward("seeds", seeds, buckets.home(number), 0)
 
     def keep_repeated(arrived: pa.Table) -> pa.RecordBatch:
-        seeds, order, runs = _tally(unpack(arrived["packet"]).drop_columns("bucket"), hot_count)
+        seeds = _without_lone_keys(unpack(arrived["packet"]).drop_columns("bucket"))
+        seeds, order, runs = _tally(seeds, hot_count)
         holders, sizes = seeds[across].to_numpy()[order], np.diff(runs)
         strangers = arrays.offsets_of(holders != np.repeat(holders[runs[:-1]], sizes))
         repeated = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
@@ -78,6 +79,16 @@ def repeated_seeds(
     return for_each_bucket(packets, buckets, keep_repeated, returns, forward)
 
 
+def _without_lone_keys(seeds: pa.RecordBatch) -> pa.RecordBatch:
+    """The seeds that are hot or share their key with another."""
+    keys = seeds["key"].to_numpy()
+    order = arrays.key_order(keys)
+    twins = np.flatnonzero(np.diff(keys[order]) == 0)
+    kept = seeds["hot"].to_numpy(zero_copy_only=False, writable=True)
+    kept[order[twins]] = kept[order[twins + 1]] = True
+    return seeds.take(np.flatnonzero(kept))
+
+
 def _any_hot(seeds: pa.RecordBatch, hot_count: int) -> bool:
     """Far quicker than a `_tally`, as only the keys are sorted."""
     keys = np.sort(seeds["key"].to_numpy())
@@ -88,7 +99,7 @@ def _any_hot(seeds: pa.RecordBatch, hot_count: int) -> bool:
 def _tally(seeds: pa.RecordBatch, hot_count: int) -> tuple[pa.RecordBatch, np.ndarray, np.ndarray]:
     """The seeds with `hot` brought up to date, their order by key, and the runs of each key."""
     keys = seeds["key"].to_numpy()
-    order = np.argsort(keys)
+    order = arrays.key_order(keys)
     runs = arrays.run_offsets(keys[order])
     weights = np.where(seeds["hot"].to_numpy(zero_copy_only=False)[order], hot_count + 1, 1)
     hot = np.zeros(len(keys), bool)

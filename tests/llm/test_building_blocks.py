@@ -25,6 +25,12 @@ def test_words_are_those_of_the_pattern_and_hash_alike_only_if_equal(texts):
     assert len(pairs) == len(set(found.to_pylist())) == len(set(words.hashes().tolist()))
 
 
+@given(st.lists(st.integers(-3, 3) | st.integers(-(2**63), 2**63 - 1)))
+def test_keys_are_put_in_stable_order(keys):
+    order = arrays.key_order(np.array(keys, np.int64))
+    assert order.tolist() == sorted(range(len(keys)), key=keys.__getitem__)
+
+
 @given(st.lists(st.integers(0, 5), max_size=40), st.integers(1, 12))
 def test_each_window_chooses_its_first_least_hash(values, width):
     hashes = np.array(values, np.uint64) << 32

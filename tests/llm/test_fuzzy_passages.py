@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelflow.llm import alignment, queries
+from panelflow.llm import alignment, fuzzy_passages, queries
 from panelflow.llm.alignment import Anchor
 from panelflow.llm.fuzzy_passages import remove_repeated_passages
 from panelflow.runtime import shared_folder
@@ -147,6 +147,22 @@ def test_many_passes_cut_the_same_and_leave_only_the_passages_on_disk(spark, two
     assert len(scratch.names()) == len(before) + 1
 
 
+def test_no_excerpts_are_fetched_for_phrases_shared_by_chance(spark, monkeypatch):
+    sources = [words(f"source {number}", 200) for number in range(40)]
+    patchwork = " ".join(" ".join([*each[100:104], f"x{n}"]) for n, each in enumerate(sources))
+    texts = [*map(" ".join, sources), patchwork, edited(" ".join(sources[0][:61]), every=5)]
+    fetch, fetched = fuzzy_passages._with_excerpts, set()
+
+    def watched(chains, texts):
+        fetched.update(rows_of(chains, "doc_id", "source_id"))
+        return fetch(chains, texts)
+
+    monkeypatch.setattr(fuzzy_passages, "_with_excerpts", watched)
+    cut = remove_repeated_passages(numbered(spark, texts))
+    assert rows_of(cut, "doc_id", "n_removed") == in_order(enumerate([0] * 41 + [61]))
+    assert fetched == {(41, 0)}
+
+
 def test_odd_rows(odd_docs, no_docs):
     changed = {7: "", 8: dict(ODD_ROWS)[8].removesuffix(SHARED), 11: "", 2**63 - 1: "12345"}
     expected = [(doc_id, changed.get(doc_id, text), "own") for doc_id, text in ODD_ROWS]
