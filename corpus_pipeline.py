@@ -5,12 +5,14 @@ tables ``documents``, ``labels`` and ``benchmark``. All but the last return the
 were given, extra ones included. An empty table passes through every stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import bpe
 from panelflow.llm.decontamination import find_contamination
-from panelflow.llm.documents import keeping_columns, stored
+from panelflow.llm.documents import keeping_columns, short_storage, stored
 from panelflow.llm.fuzzy_passages import remove_repeated_passages
 from panelflow.llm.near_duplicates import drop_near_duplicates
 from panelflow.llm.queries import (
@@ -78,8 +80,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages. Each one's result is written to the shared folder and read by the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages. Each one's result is written to the shared folder and read by the next.
+
+    A result is about as large as the corpus, so it is removed as soon as the next one is written.
+    """
+
+    def result_of(stages: list, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        if not stages:
+            return read_documents(spark, sf_dir)
+        *earlier, (_, last) = stages
+        with short_storage(spark) as for_input:
+            return store(last(spark, result_of(earlier, for_input), sf_dir))
+
+    return result_of(STAGES, stored)

@@ -1,5 +1,6 @@
 """What a stage of the pipeline leaves on disk for the stages after it."""
 
+import corpus_pipeline
 from corpus_pipeline import cut_repeated_passages
 from panelflow.runtime import shared_folder
 from tests.helpers import files_below, rows_of
@@ -14,3 +15,19 @@ def test_cutting_passages_leaves_far_less_on_disk_than_the_texts_take(spark):
     assert rows_of(kept, "doc_id") == [(number,) for number in range(20)]
     left = files_below(scratch).keys() - before
     assert 0 < sum(path.stat().st_size for path in left) < sum(map(len, texts)) / 4
+
+
+def test_a_stage_finds_only_its_own_input_on_disk(spark, tmp_path, monkeypatch):
+    docs = numbered(spark, [prose(number, 20) for number in range(5)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    scratch = shared_folder(spark).removeprefix("file:")
+    before, given, copies = files_below(scratch).keys(), files_below(tmp_path), []
+
+    def count_copies(spark, docs, folder):
+        copies.append(len({path.parent for path in files_below(scratch).keys() - before}))
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("count", count_copies)] * 4)
+    assert rows_of(corpus_pipeline.run(spark, str(tmp_path))) == rows_of(docs)
+    assert copies == [0, 1, 1, 1]
+    assert files_below(tmp_path) == given
