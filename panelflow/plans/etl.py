@@ -50,8 +50,8 @@ def load(
     archive: Archive,
     members: DataFrame | None = None,
     study: Study = DEFAULT_STUDY,
-) -> None:
-    """Fill the gaps, build and check all seven tables, and write them.
+) -> DataFrame:
+    """Fill the gaps, build, check and write all seven tables, and return the filled series.
 
     Faulty lines and facts that break a column rule go to quarantine tables. Every write replaces
     a whole table, so a load that was stopped can simply be started again.
@@ -59,7 +59,7 @@ def load(
     _refuse_if_loaded(warehouse)
     spark = warehouse.spark
     members = star.eu_members(spark) if members is None else members
-    (tables, rejected), _ = run_together(
+    (series, tables, rejected), _ = run_together(
         spark,
         [
             lambda: _checked_tables(archive, members, study),
@@ -70,10 +70,13 @@ def load(
     set_aside = [partial(warehouse.quarantine(f.name).replace, rejected[f]) for f in OBSERVED]
     run_together(spark, [partial(warehouse.load, tables, ordered=True), *set_aside])
     warehouse.record(LOAD_FINISHED)
+    return series
 
 
-def _checked_tables(archive: Archive, members: DataFrame, study: Study) -> tuple[dict, dict]:
-    """The tables to load, known to keep every constraint, and the rows rejected from each fact."""
+def _checked_tables(
+    archive: Archive, members: DataFrame, study: Study
+) -> tuple[DataFrame, dict, dict]:
+    """The series, the tables to load, which keep all constraints, and each fact's rejected rows."""
     spark = members.sparkSession
     countries, series = run_together(
         spark,
@@ -92,7 +95,7 @@ def _checked_tables(archive: Archive, members: DataFrame, study: Study) -> tuple
         **{fact: sound_rows(rows) for fact, rows in marked.items()},
     }
     require_valid(tables, tables.get)
-    return tables, {fact: faulty_rows(rows) for fact, rows in marked.items()}
+    return series, tables, {fact: faulty_rows(rows) for fact, rows in marked.items()}
 
 
 def _refuse_if_loaded(warehouse: Warehouse) -> None:

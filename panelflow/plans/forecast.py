@@ -33,14 +33,21 @@ def run_forecast(
     return refresh(Warehouse(spark, location), archive, study)
 
 
-def refresh(warehouse: Warehouse, archive: Archive, study: Study = DEFAULT_STUDY) -> DataFrame:
+def refresh(
+    warehouse: Warehouse,
+    archive: Archive,
+    study: Study = DEFAULT_STUDY,
+    series: DataFrame | None = None,
+) -> DataFrame:
     """Replace the stored forecasts, write the quality report, and return the new forecast fact.
 
     Each flow series gets the forecast of its better time-series model and that of a forest. Both
-    learn from the files, not from the stored facts, which are rounded and may be older.
+    learn from the files, not from the stored facts, which are rounded and may be older. A caller
+    that has stored the archive's `country_series` passes them as `series`, to save parsing it.
     """
     spark, countries = warehouse.spark, warehouse.read(DIM_COUNTRY)
-    series = durable(country_series(archive, countries, study.only(*FLOWS, *COVARIATES)))
+    if series is None:
+        series = durable(country_series(archive, countries, study.only(*FLOWS, *COVARIATES)))
     selection = forecasting.select_models(series.where(F.col("measure").isin(*FLOWS)), FLOW_KEYS)
     selected, forests = run_together(
         spark,

@@ -43,16 +43,19 @@ def run_full_refresh(
     def archive() -> Archive:
         return read_published_files(spark, input_folder, study.datasets)
 
+    results = {}
     stages = {
         etl.LOAD_FINISHED: lambda: etl.load(warehouse, archive(), members, study),
         "analysis-finished": lambda: run_analysis(spark, warehouse, output_folder, study),
-        "forecast-finished": lambda: forecast.refresh(warehouse, archive(), study),
+        "forecast-finished": lambda: forecast.refresh(
+            warehouse, archive(), study, series=results.get(etl.LOAD_FINISHED)
+        ),
     }
     for milestone, stage in stages.items():
         if warehouse.has_reached(milestone):
             _log.info("Skipping a stage, as an earlier run recorded %s", milestone)
             continue
-        stage()
+        results[milestone] = stage()
         warehouse.record(milestone)
 
     totals = VersionedTable(Folder(spark, output_folder) / "yearly_totals").read()

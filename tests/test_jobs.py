@@ -125,6 +125,14 @@ def test_an_update_that_was_stopped_between_its_merges_completes(spark, download
     assert list(map(len, parts)) == [2, 3, 2]
 
 
+def test_a_refresh_parses_the_series_once_for_load_and_forecast(spark, downloads, tmp_path):
+    location, output = str(tmp_path / "warehouse"), str(tmp_path / "analysis")
+    with stopping_at(forecast, "country_series"):
+        summary = refresh.run_full_refresh(spark, downloads, location, output)
+    expected = [(y, 27, 0) if y < 2025 else (y, 0, 108) for y in range(2008, 2030)]
+    assert rows_of(summary, "year", "panel_rows", "forecast_rows") == expected
+
+
 def test_a_warehouse_filled_by_other_means_is_not_loaded_over(spark, downloads, tmp_path):
     Warehouse(spark, str(tmp_path)).load({DIM_COUNTRY: country_dimension(eu_members(spark))})
     with pytest.raises(etl.AlreadyLoaded):
