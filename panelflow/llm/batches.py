@@ -1,6 +1,8 @@
 """Cutting and joining Arrow batches inside a task, so that its memory stays bounded."""
 
-from collections.abc import Iterable, Iterator
+import ctypes
+import sys
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 
@@ -32,5 +34,26 @@ def gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Recor
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand back to the system what Arrow's allocator and the C library keep for later use."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
+def releasing(step: Callable[..., Iterator[pa.RecordBatch]], *arguments) -> Callable:
+    """``step(batches, *arguments)`` for `mapInArrow`, with a `release_memory` before and after.
+
+    Python workers outlive their tasks, and each would stay as large as its largest task made it.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from step(batches, *arguments)
+        release_memory()
+
+    return run
+
+
 def struct_of(**fields) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelflow.llm import arrays, documents
-from panelflow.llm.batches import SLICE_BYTES
+from panelflow.llm.batches import SLICE_BYTES, release_memory, releasing
 from panelflow.llm.packets import PACKETS, Buckets, deliver, unpack
 
 # Contractions, then runs of letters, digits or other marks with a leading space, then white space.
@@ -33,6 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MOST_TOKENS = 2**20
 _WORDS_AT_ONCE = 2**17
+_BYTES_MERGED_AT_ONCE = 2**16
 _SLOT_BYTES = ("byte_0", "byte_1", "byte_2", "byte_3")
 
 
@@ -82,6 +83,13 @@ class Vocabulary:
                 heapq.heappush(merges, (rank, start, stops[stop]))
         return [ranks[word[start:stop]] for start, stop in enumerate(stops) if stop]
 
+    def encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Only a slice of the words is held as Python objects at a time."""
+        parts = arrays.slices(arrays.lengths_of(words), _BYTES_MERGED_AT_ONCE)
+        encoded = (map(self.encode_word, words[part].to_pylist()) for part in parts)
+        ids = pa.list_(pa.int32())
+        return pa.chunked_array([pa.array(each, ids) for each in encoded], ids).combine_chunks()
+
     def token_bytes(self) -> pa.Array:
         """The table of each id's bytes, by position; null for an id that is not used."""
         tokens = {rank: token for token, rank in self.ranks.items()}
@@ -106,12 +114,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = 40 * 2**2
     # In a fixed order, a task that is run again forms the same blocks.
     texts = docs.select(F.col("doc_id").cast("bigint"), documents.valid_text().alias("text"))
     texts = texts.sortWithinPartitions("doc_id", "text")
-    exploded = deliver(texts.mapInArrow(explode, PACKETS), buckets)
+    exploded = deliver(texts.mapInArrow(releasing(explode), PACKETS), buckets)
     words = _packets_of(exploded, "words")
-    answers = words.mapInArrow(lambda rows: _answer(rows, vocabulary, buckets), PACKETS)
+    answers = words.mapInArrow(releasing(_answer, vocabulary, buckets), PACKETS)
     ids = _packets_of(deliver(answers, buckets), "ids")
     blocks = _packets_of(exploded, "layouts").join(ids.hint("merge"), "route", "left")
-    return blocks.mapInArrow(_reassemble, "doc_id bigint, ids array<int>")
+    return blocks.mapInArrow(releasing(_reassemble), "doc_id bigint, ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -159,6 +167,7 @@ class _Block:
         """Empty the block into layouts for its `home` bucket, and words for their own buckets."""
         words = pa.array(list(self.numbers), pa.binary())
         self.numbers.clear()
+        release_memory()
         # Common words get low slots, so a column for each byte of a slot compresses well.
         uses = sum(np.bincount(numbers, minlength=len(words)) for _, numbers, _ in self.batches)
         order = np.argsort(-uses, kind="stable")
@@ -209,8 +218,7 @@ def _answer(
             if len(packets):
                 entries = unpack(packets.values)
                 coded = entries["word"].dictionary_encode()
-                encoded = (vocabulary.encode_word(word.as_py()) for word in coded.dictionary)
-                ids = pa.array(encoded, pa.list_(pa.int32())).take(coded.indices)
+                ids = vocabulary.encode_words(coded.dictionary).take(coded.indices)
                 answers = entries.select(["block", "slot"]).append_column("ids", ids)
                 yield buckets.send(answers, entries["home"].to_numpy(), route, "ids")
 
@@ -219,6 +227,7 @@ def _reassemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for layouts, answers in zip(batch["layouts"], batch["ids"], strict=True):
             ids = _ids_by_slot(unpack(answers.values)) if answers.is_valid else {}
+            release_memory()
             for packet in layouts:
                 layout = unpack([packet])
                 own = ids.get(layout["block"][0].as_py(), pa.array([], pa.list_(pa.int32())))

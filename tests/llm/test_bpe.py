@@ -1,11 +1,15 @@
 """Byte-level BPE against the tiktoken library, and back to the text."""
 
+import tracemalloc
+
+import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from panelflow.llm import bpe, queries
+from panelflow.llm import batches, bpe, packets, queries
 from panelflow.sources.tables import literal_table
 from tests.helpers import in_order, plan_of, rows_of
 from tests.llm import brute_force
@@ -57,6 +61,30 @@ def test_merges_stay_within_the_matches_of_a_given_pattern(spark):
     assert rows_of(decoded) == [(1, [*b"it", 257], b"it's")]
 
 
+def test_a_bucket_is_encoded_without_a_python_list_for_every_word(vocabulary, ids_of):
+    words, buckets = [f" {10**9 + number}" for number in range(30_000)], packets.Buckets(1)
+    zeros = np.zeros(len(words), np.int32)
+    entries = {"home": zeros, "block": zeros, "slot": zeros, "word": pa.array(words, pa.binary())}
+    sent = buckets.send(pa.record_batch(entries), zeros, 0)
+    bucket = pa.record_batch({"route": [0], "words": [sent["packet"].to_pylist()]})
+    tracemalloc.start()
+    try:
+        (answers,) = bpe._answer([bucket], vocabulary, buckets)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert packets.unpack(answers["packet"])["ids"].to_pylist() == list(map(ids_of, words))
+    assert peak < 70 * len(words)
+
+
+def test_a_task_hands_its_memory_back_after_its_last_batch(monkeypatch):
+    events = []
+    monkeypatch.setattr(batches, "release_memory", lambda: events.append("released"))
+    for batch in batches.releasing(iter)(["first", "last"]):
+        events.append(batch)
+    assert events == ["released", "first", "last", "released"]
+
+
 def test_unknown_ids_decode_to_null(spark, vocabulary):
     rows = [([vocabulary.ranks[b"\xff"]],), ([],), (None,), ([None],), ([-1],), ([10**6],)]
     decoded = bpe.decode(literal_table(spark, rows, "ids array<int>"), vocabulary)
